@@ -1,0 +1,84 @@
+"""Feature configurations as JSON, so that a new data set needs no code.
+
+An object with a ``type`` stands for the rule, condition or measure of that name, and its other
+members are the fields. Dates are written yyyy-MM-dd.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping
+from dataclasses import fields, is_dataclass
+from typing import Any
+
+from tripcast.functions import conditions
+from tripcast.operators import cleaning, measures
+from tripcast.operators.calendar import CalendarRules
+from tripcast.operators.features import FeatureConfig
+from tripcast.operators.tables import Cohort
+
+_TYPES = {
+    kind.__name__: kind
+    for kind in (
+        conditions.Contains,
+        conditions.Equals,
+        conditions.Matches,
+        conditions.OneOf,
+        cleaning.AnomalyFlags,
+        cleaning.AsCategory,
+        cleaning.Canonicalize,
+        cleaning.CombinationFlag,
+        cleaning.Derive,
+        cleaning.Flag,
+        cleaning.ParseDate,
+        cleaning.ParsePackedTimestamp,
+        cleaning.RepairAge,
+        measures.Custom,
+        measures.DistinctCount,
+        measures.Latest,
+        measures.Maximum,
+        measures.Median,
+        measures.Minimum,
+        measures.Range,
+        measures.RowCount,
+        measures.Share,
+        measures.SketchedMedian,
+    )
+}
+
+
+def config_from_json(document: Mapping[str, Any]) -> FeatureConfig:
+    """Build a configuration from parsed JSON."""
+    values = {name: _build(value) for name, value in document.items()}
+    if cohort := values.get("cohort"):
+        values["cohort"] = Cohort(cohort["column"], dt.date.fromisoformat(cohort["start"]))
+    if "calendar" in values:
+        values["calendar"] = CalendarRules(**values["calendar"])
+    return FeatureConfig(**values)
+
+
+def config_to_json(value: Any) -> Any:
+    """A configuration, or a part of one, in the form that ``config_from_json`` reads."""
+    if is_dataclass(value):
+        name = type(value).__name__
+        members = {f.name: config_to_json(getattr(value, f.name)) for f in fields(value)}
+        return {"type": name, **members} if name in _TYPES else members
+    if isinstance(value, Mapping):
+        return {name: config_to_json(member) for name, member in value.items()}
+    if isinstance(value, tuple):
+        return [config_to_json(member) for member in value]
+    return value.isoformat() if isinstance(value, dt.date) else value
+
+
+def _build(value: Any) -> Any:
+    if isinstance(value, list):
+        return tuple(_build(member) for member in value)
+    if not isinstance(value, Mapping):
+        return value
+    members = {name: _build(member) for name, member in value.items()}
+    if not isinstance(members.get("type"), str):
+        return members
+    name = members.pop("type")
+    if name not in _TYPES:
+        raise ValueError(f"unknown type {name!r}; choose from {sorted(_TYPES)}")
+    return _TYPES[name](**members)

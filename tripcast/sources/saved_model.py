@@ -1,0 +1,73 @@
+"""A tree model that arrives as a table of nodes, and the features that its splits name.
+
+A feature is a numeric user column, a statistic of the user's actions, or ``column=text``. On a
+user column the latter is 1 or 0; on a log column it is the share of the user's rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tripcast.boosting.forest import Forest, Split, collect_nodes
+from tripcast.functions.columns import named
+from tripcast.functions.conditions import Equals
+from tripcast.operators.measures import Measure, RowCount, Share, attach_measures, spread_of
+from tripcast.operators.ranking import rank_classes
+from tripcast.sources import schemas
+
+_ACTION_COUNT = RowCount("sessions_nb")
+_STATISTICS = {measure.name: measure for measure in (_ACTION_COUNT, *spread_of("secs_elapsed"))}
+
+
+class SavedModel:
+    """The model's trees, and the ``measures`` of the log that it needs."""
+
+    def __init__(self, nodes: DataFrame):
+        self.nodes = nodes
+        self.forest = Forest.from_nodes(
+            (node["round_no"], node["country"], node["node_id"], _content(node))
+            for node in collect_nodes(nodes)
+        )
+        self.measures: list[Measure] = [_ACTION_COUNT]
+        self._values = {feature: self._resolve(feature) for feature in self.forest.features}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SavedModel:
+        """Read the Parquet table at ``path``."""
+        return cls(schemas.require_schema(spark.read.parquet(path), schemas.SAVED_MODEL, path))
+
+    def measure(self, users: DataFrame, sessions: DataFrame) -> DataFrame:
+        """Raw user rows with the ``measures`` of their actions."""
+        return attach_measures(users, "id", sessions, "user_id", self.measures)
+
+    def inputs(self, measured: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Measured users as the ``keep`` columns and the forest's ``inputs``."""
+        return self.forest.select_inputs(measured, self._values.get, keep)
+
+    def rank(self, measured: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
+        """The ``keep`` columns of measured users, with their ``k`` likeliest countries."""
+        scored = self.forest.score(self.inputs(measured, keep))
+        return rank_classes(scored, self.forest.classes, k).drop("margins", "probabilities")
+
+    def _resolve(self, feature: str) -> Column:
+        column, is_test, text = feature.partition("=")
+        if column in schemas.TEST_USERS.names:
+            return (named(column).eqNullSafe(text) if is_test else named(column)).cast("double")
+        if is_test and column in schemas.SESSIONS.names:
+            measure = Share(f"share_{len(self.measures)}", Equals(column, text), strict=True)
+        elif feature in _STATISTICS:
+            measure = _STATISTICS[feature]
+        else:
+            raise ValueError(f"the model splits on {feature!r}, which is not a known feature")
+        if measure not in self.measures:
+            self.measures.append(measure)
+        return named(measure.name)
+
+
+def _content(node: dict) -> Split | float:
+    if node["is_leaf"]:
+        return node["leaf_value"]
+    children = node["yes_id"], node["no_id"], node["missing_id"]
+    return Split(node["feature"], node["threshold"], *children)
