@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +19,9 @@ from tripcast.operators.tables import melt
 
 DEFAULT_MAX_BINS = 32
 
-
-class BinTest(NamedTuple):
-    """A split in terms of bins: whether a column's bin is in the range ``first`` to ``last``.
-
-    The range never holds the bin of missing values. So if those go left, the range is the right
-    side of the split, and otherwise the left.
-    """
-
-    column: int
-    first: int
-    last: int
-    missing_left: bool
+# A split as (column, first, last, missing_left): whether the column's bin is from first to last.
+# That range never holds the missing values, so it is the side to which they do not go.
+BinTest = tuple[int, int, int, bool]
 
 
 class Candidate(NamedTuple):
@@ -40,6 +31,11 @@ class Candidate(NamedTuple):
     threshold: float
     test: BinTest
 
+    @property
+    def split(self) -> tuple[int, float, bool]:
+        """The feature, the threshold and whether missing values go left."""
+        return self.feature, self.threshold, self.test[-1]
+
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], max_bins: int) -> DataFrame:
     """At most ``max_bins`` rows (feature, bin, low, high, n) per numeric column.
@@ -62,52 +58,72 @@ def value_ranges(rows: DataFrame, columns: Sequence[str], max_bins: int) -> Data
     )
 
 
-@dataclass(frozen=True)
-class Bins:
-    """The bins of all columns, numbered in one sequence.
+class ColumnBins(NamedTuple):
+    """One column's bins and about how many rows each holds. Bin 0 is for missing values.
 
-    Every column starts with a bin for missing values. A numeric column goes on with one bin
-    below its first cut and one from each cut upwards. A category has one bin per level, so all
-    of its indicators together cost no more than one numeric column.
+    A numeric column goes on with one bin below its first cut and one from each cut upwards. A
+    category has no cuts but one bin per level, so all of its indicators together cost no more
+    than one numeric column.
     """
 
-    cuts: tuple[tuple[float, ...], ...]
-    has_missing: tuple[bool, ...]
-    level_counts: tuple[int, ...]
+    name: str
+    cuts: tuple[float, ...] | None
+    counts: tuple[int, ...]
+
 
-    @cached_property
-    def starts(self) -> list[int]:
-        """Each column's first bin, followed by the number of all bins."""
-        widths = [len(cuts) + 2 for cuts in self.cuts] + [n + 1 for n in self.level_counts]
-        return np.cumsum([0, *widths]).tolist()
+@dataclass(frozen=True)
+class Bins:
+    """The bins of a layout's numeric and then category columns, side by side in a histogram."""
+
+    columns: tuple[ColumnBins, ...]
 
     @property
     def size(self) -> int:
-        """The number of bins."""
-        return self.starts[-1]
-
-    def encode(self, numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The bins of numeric values and level positions; all three hold a column per row."""
-        bins = np.empty((len(self.starts) - 1, numbers.shape[1]), np.min_scalar_type(self.size))
-        for column, values in enumerate([*numbers, *positions]):
-            is_numeric = column < len(self.cuts)
-            place = np.searchsorted(self.cuts[column], values, "right") if is_numeric else values
-            bins[column] = self.starts[column] + np.where(np.isnan(values), 0, place + 1)
+        """The number of all bins."""
+        return sum(len(column.counts) for column in self.columns)
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each column's bins start in a histogram."""
+        return np.cumsum([0, *(len(column.counts) for column in self.columns[:-1])])
+
+    @property
+    def fullest(self) -> np.ndarray:
+        """Where each column's fullest bin lies in a histogram."""
+        return self.starts + [np.argmax(column.counts) for column in self.columns]
+
+    def encode(self, values: np.ndarray) -> np.ndarray:
+        """The bins of a (column, row) matrix of numbers and level positions."""
+        widest = max(len(column.counts) for column in self.columns)
+        bins = np.empty(values.shape, np.min_scalar_type(widest))
+        for i, (_, cuts, _) in enumerate(self.columns):
+            place = values[i] if cuts is None else np.searchsorted(cuts, values[i], "right")
+            bins[i] = np.where(np.isnan(values[i]), 0, place + 1)
         return bins
 
+    def entries(self, bins: np.ndarray) -> np.ndarray:
+        """Per row, its places in a histogram other than the fullest bins, padded with ``size``.
+
+        That leaves out about half of the work: what a fullest bin holds is known by subtraction.
+        """
+        places = bins.T + self.starts
+        places = np.sort(np.where(places == self.fullest, self.size, places), axis=1)
+        used = (places < self.size).any(axis=0)
+        return np.ascontiguousarray(places[:, used], np.min_scalar_type(self.size))
+
     def candidates(self) -> Iterator[Candidate]:
         """Every possible split, by feature and threshold."""
-        for column, cuts in enumerate(self.cuts):
-            lowest, highest = self.starts[column] + 1, self.starts[column + 1] - 1
-            for below, cut in enumerate(cuts, start=lowest):
-                yield Candidate(column, cut, BinTest(column, below + 1, highest, True))
-                if self.has_missing[column]:
-                    yield Candidate(column, cut, BinTest(column, lowest, below, False))
-        feature = len(self.cuts)
-        for column in range(len(self.cuts), len(self.starts) - 1):
-            for level_bin in range(self.starts[column] + 1, self.starts[column + 1]):
-                yield Candidate(feature, 0.5, BinTest(column, level_bin, level_bin, True))
-                feature += 1
+        features = count()
+        for column, (_, cuts, counts) in enumerate(self.columns):
+            if cuts is None:
+                for level in range(1, len(counts)):
+                    yield Candidate(next(features), 0.5, (column, level, level, True))
+                continue
+            feature = next(features)
+            for below, cut in enumerate(cuts, start=1):
+                yield Candidate(feature, cut, (column, below + 1, len(counts) - 1, True))
+                if counts[0]:
+                    yield Candidate(feature, cut, (column, 1, below, False))
 
 
 def fit_bins(rows: DataFrame, layout: FeatureLayout, row_count: int, max_bins: int) -> Bins:
@@ -116,13 +132,16 @@ def fit_bins(rows: DataFrame, layout: FeatureLayout, row_count: int, max_bins: i
     if layout.numeric:
         for row in sorted(value_ranges(rows, layout.numeric, max_bins).collect()):
             ranges[row.feature].append(row)
-    cuts, has_missing = [], []
+    columns = []
     for name in layout.numeric:
-        lows, highs = [r.low for r in ranges[name]], [r.high for r in ranges[name]]
+        lows, highs, counts = ([r[field] for r in ranges[name]] for field in ("low", "high", "n"))
         # The first cut lies at the minimum: it parts missing values from all others.
-        cuts.append((*lows[:1], *map(_between, highs, lows[1:])))
-        has_missing.append(sum(r.n for r in ranges[name]) < row_count)
-    return Bins(tuple(cuts), tuple(has_missing), layout.vocabulary.widths)
+        cuts = (*lows[:1], *map(_between, highs, lows[1:]))
+        columns.append(ColumnBins(name, cuts, (row_count - sum(counts), 0, *counts)))
+    for name in layout.vocabulary.columns:
+        counts = [level.n for level in layout.vocabulary.levels_of(name)]
+        columns.append(ColumnBins(name, None, (0, *counts)))
+    return Bins(tuple(columns))
 
 
 def _between(lower: float, upper: float) -> float:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from tripcast.sources.files import checkpoint
 
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 UPDATES_PER_CHECKPOINT = 5
 MERGE_FAN_IN = 64
@@ -28,8 +29,13 @@ MAX_SUM_BYTES = 512 * 2**20
 
 Sums = dict[tuple[int, ...], np.ndarray]
 
-_BLOCK_SCHEMA = "block binary"
-_SUM_SCHEMA = "key array<bigint>, source int, sums binary"
+_BLOCK_SCHEMA = StructType().add("block", BinaryType())
+_SUM_SCHEMA = (
+    StructType()
+    .add("key", ArrayType(LongType()))
+    .add("source", IntegerType())
+    .add("sums", BinaryType())
+)
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -60,7 +66,7 @@ class Blocks:
     """
 
     def __init__(self, table: DataFrame, tasks: int):
-        self._table = table.persist()
+        self._table = checkpoint(table).persist()
         self._tasks = tasks
         self._outdated: list[DataFrame] = []
         self._updates = 0

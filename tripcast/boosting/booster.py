@@ -8,8 +8,8 @@ number of rows. The rows themselves are shuffled once, at the start, and never c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -68,16 +68,10 @@ class TrainingSet:
         """The number of training rows."""
         return sum(self.class_counts.values())
 
-    def without(self, columns: Iterable[str]) -> TrainingSet:
+    def without(self, columns: Collection[str]) -> TrainingSet:
         """The same rows without some numeric or category columns. Runs no job."""
-        layout = self.layout.without(columns)
-        numeric = [self.layout.numeric.index(name) for name in layout.numeric]
-        bins = Bins(
-            tuple(self.bins.cuts[i] for i in numeric),
-            tuple(self.bins.has_missing[i] for i in numeric),
-            layout.vocabulary.widths,
-        )
-        return TrainingSet(self.rows, layout, self.id_column, self.label, self.class_counts, bins)
+        bins = Bins(tuple(column for column in self.bins.columns if column.name not in columns))
+        return replace(self, layout=self.layout.without(columns), bins=bins)
 
 
 @dataclass(frozen=True)
@@ -238,36 +232,39 @@ def _exact_scale(row_count: int) -> float:
 def _pack_rows(
     rows: DataFrame, data: TrainingSet, fit: int, held_out: bool, tasks: int
 ) -> DataFrame:
-    layout, bins, class_count = data.layout, data.bins, len(data.classes)
+    vocabulary, bins, class_count = data.layout.vocabulary, data.bins, len(data.classes)
 
     def make_block(batch: pa.RecordBatch) -> Block:
+        encoded = bins.encode(as_matrix(batch["values"]))
+        entries = bins.entries(encoded)
+        lengths = (entries < bins.size).sum(axis=1, dtype=np.int32)
+        order = lengths.argsort(kind="stable")
         return Block(
             fit,
             held_out,
-            labels=batch["label"].fill_null(-1).to_numpy(),
-            id_hashes=batch["id_hash"].to_numpy().view(np.uint64),
-            bins=bins.encode(as_matrix(batch["numbers"]), as_matrix(batch["positions"])),
+            labels=batch["label"].fill_null(-1).to_numpy()[order],
+            id_hashes=batch["id_hash"].to_numpy().view(np.uint64)[order],
+            bins=encoded.take(order, axis=1),
+            entries=entries[order],
+            lengths=lengths[order],
             margins=np.zeros((class_count, batch.num_rows)),
         )
 
-    numbers = [named(name) for name in layout.numeric]
-    positions = [layout.vocabulary.position(name) for name in layout.vocabulary.columns]
+    values = [*map(named, data.layout.numeric), *map(vocabulary.position, vocabulary.columns)]
     selected = rows.select(
         encode_label(named(data.label).cast("string"), data.classes).alias("label"),
         F.xxhash64(named(data.id_column)).alias("id_hash"),
-        F.array(*numbers).cast("array<double>").alias("numbers"),
-        F.array(*positions).cast("array<double>").alias("positions"),
+        F.array(*values).cast("array<double>").alias("values"),
     )
     return pack(selected.repartition(tasks), make_block)
 
 
 def _binned_trees(nodes: Iterable[Node], search: SplitSearch) -> list[BinnedTree]:
-    tests = {(c.feature, c.threshold, c.test.missing_left): c.test for c in search.candidates}
     trees: dict[tuple[int, int], BinnedTree] = {}
     for node in nodes:
         tree = trees.setdefault((node.round_no, node.class_id), BinnedTree(node.class_id, {}, {}))
         if node.feature is None:
             tree.leaves[node.node_no] = node.leaf_value
         else:
-            tree.tests[node.node_no] = tests[node.feature, node.threshold, node.missing_left]
+            tree.tests[node.node_no] = search.tests[node.feature, node.threshold, node.missing_left]
     return list(trees.values())

@@ -30,17 +30,19 @@ class Node(NamedTuple):
 class SplitSearch:
     """Scores every candidate split of a node from its histogram.
 
-    A histogram has one row per bin: the sums of first and second derivatives, times ``scale``.
+    A histogram holds the sums of the first and second derivatives, times ``scale``, in one row
+    per bin and a last one for the whole node. The fullest bins are left empty.
     """
 
     def __init__(self, bins: Bins, settings: BoostSettings, scale: float):
         self.settings = settings
         self.scale = scale
         self.candidates = list(bins.candidates())
-        self._first_column = slice(*bins.starts[:2])
+        self.tests = {candidate.split: candidate.test for candidate in self.candidates}
+        self._starts, self._fullest = bins.starts, bins.fullest
         self._features = np.array([c.feature for c in self.candidates], int)
-        self._before = np.array([c.test.first - 1 for c in self.candidates], int)
-        self._last = np.array([c.test.last for c in self.candidates], int)
+        columns, first, last, _ = np.array([c.test for c in self.candidates], int).reshape(-1, 4).T
+        self._before, self._last = self._starts[columns] + [first - 1, last]
 
     def draw_candidates(self, random: np.random.Generator) -> np.ndarray:
         """Which candidates lie on the features that one tree may use."""
@@ -50,8 +52,8 @@ class SplitSearch:
 
     def totals(self, histogram: np.ndarray) -> tuple[float, float]:
         """The node's summed first derivative and its cover."""
-        gradient, cover = histogram[self._first_column].sum(axis=0) / self.scale
-        return float(gradient), float(cover)
+        gradient, cover = (histogram[-1] / self.scale).tolist()
+        return gradient, cover
 
     def leaf_value(self, gradient: float, cover: float) -> float:
         """What a leaf with these sums adds to the margin."""
@@ -62,8 +64,11 @@ class SplitSearch:
     ) -> tuple[Candidate, float, tuple[float, float]] | None:
         """The first split with the highest gain, that gain and the left side's totals."""
         gradient, cover = self.totals(histogram)
+        sums = histogram[:-1].T.astype(np.int64, order="C")
+        others = np.add.reduceat(sums, self._starts, axis=1)
+        sums[:, self._fullest] = histogram[-1:].T - others
         # Whole numbers: differences stay exact even where the running sum wraps around.
-        running = histogram.T.astype(np.int64).cumsum(axis=1)
+        running = sums.cumsum(axis=1)
         covers = (running[1][self._last] - running[1][self._before]) / self.scale
         least = max(self.settings.min_child_weight, 1 / self.scale)
         allowed = np.flatnonzero(offered & (covers >= least) & (cover - covers >= least))
@@ -79,7 +84,8 @@ class SplitSearch:
         candidate = self.candidates[allowed[at]]
         inside = float(g[at]), float(h[at])
         outside = gradient - inside[0], cover - inside[1]
-        return candidate, gain, outside if candidate.test.missing_left else inside
+        *_, missing_left = candidate.test
+        return candidate, gain, outside if missing_left else inside
 
     def _step(self, gradient, cover):
         step = -gradient / (cover + self.settings.l2)
@@ -126,10 +132,9 @@ class GrowingTree:
         if not found:
             self._add_leaf(node_no, gradient, cover)
             return
-        (feature, threshold, test), gain, left = found
-        split = (feature, threshold, test.missing_left, gain)
-        self.nodes.append(Node(*self._place, node_no, cover, None, *split))
-        self.tests[node_no] = test
+        candidate, gain, left = found
+        self.nodes.append(Node(*self._place, node_no, cover, None, *candidate.split, gain))
+        self.tests[node_no] = candidate.test
         children = {2 * node_no: left, 2 * node_no + 1: (gradient - left[0], cover - left[1])}
         lighter, heavier = sorted(children, key=lambda child: children[child][1])
         if self._can_split(heavier, children[heavier][1]):

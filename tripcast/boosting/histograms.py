@@ -12,17 +12,22 @@ from tripcast.boosting.blocks import Sums
 from tripcast.boosting.softmax import derivatives, softmax
 
 # Rows added to a histogram at once; few enough for the temporary arrays to stay in the CPU cache.
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 512
 
 
 class Block(NamedTuple):
-    """Some rows of one fit. ``bins`` and ``margins`` hold a column per row."""
+    """Some rows of one fit, ordered by their number of ``entries``, which ``lengths`` holds.
+
+    ``bins`` is a (column, row) matrix and ``margins`` a (class, row) matrix.
+    """
 
     fit: int
     held_out: bool
     labels: np.ndarray
     id_hashes: np.ndarray
     bins: np.ndarray
+    entries: np.ndarray
+    lengths: np.ndarray
     margins: np.ndarray
 
 
@@ -80,9 +85,8 @@ def in_sample(id_hashes: np.ndarray, key: int, fraction: float) -> np.ndarray:
 
 
 def _add_derivatives(request: Request, sums: Sums, block: Block) -> None:
-    """Per (fit, class, node), the sums of first and second derivatives in each bin, interleaved."""
+    """Per (fit, class, node), the sums of both derivatives by entry, and last over all rows."""
     first, second = derivatives(block.margins, block.labels)
-    bins_by_row = np.ascontiguousarray(block.bins.T)
     for class_id, nodes in enumerate(request.nodes):
         if not nodes:
             continue
@@ -94,8 +98,8 @@ def _add_derivatives(request: Request, sums: Sums, block: Block) -> None:
         for node in nodes:
             key = (block.fit, class_id, node)
             if key not in sums:
-                sums[key] = np.zeros(request.bin_count, complex)
-            _scatter(sums[key], bins_by_row, pairs, np.flatnonzero(members[node]))
+                sums[key] = np.zeros(request.bin_count + 1, complex)
+            _scatter(sums[key], block, pairs, np.flatnonzero(members[node]))
 
 
 def _add_quality(sums: Sums, block: Block) -> None:
@@ -120,15 +124,20 @@ def _members(
     """Which rows reach each node. The children of node n are 2n and 2n + 1."""
     members = {1: at_root}
     for node, (column, first, last, missing_left) in sorted(tests.items()):
-        inside = members[node] & (bins[column] >= first) & (bins[column] <= last)
+        # Bins are unsigned, so those below the range wrap around to above it.
+        inside = members[node] & (bins[column] - first <= bins.dtype.type(last - first))
         outside = members[node] ^ inside
         sides = (outside, inside) if missing_left else (inside, outside)
         members[2 * node], members[2 * node + 1] = sides
     return members
 
 
-def _scatter(histogram: np.ndarray, bins: np.ndarray, pairs: np.ndarray, rows: np.ndarray) -> None:
+def _scatter(histogram: np.ndarray, block: Block, pairs: np.ndarray, rows: np.ndarray) -> None:
+    total = histogram[-1] + pairs[rows].sum()
     for start in range(0, len(rows), _ROWS_AT_ONCE):
         some = rows[start : start + _ROWS_AT_ONCE]
-        places = bins.take(some, axis=0).ravel().astype(np.intp)
-        np.add.at(histogram, places, pairs[some].repeat(bins.shape[1]))
+        longest = block.lengths[some[-1]]
+        places = block.entries.take(some, axis=0)[:, :longest].astype(np.intp).ravel()
+        np.add.at(histogram, places, pairs[some].repeat(longest))
+    # The last place has taken the padding.
+    histogram[-1] = total

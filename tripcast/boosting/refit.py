@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -38,7 +37,8 @@ def refit_leaves(
         return batch["label"].fill_null(-1).to_numpy(), np.array(reached)
 
     spark = rows.sparkSession
-    rows = checkpoint(rows.select(encode_label(named(label), forest.classes).alias("label"), INPUTS))
+    class_id = encode_label(named(label), forest.classes)
+    rows = checkpoint(rows.select(class_id.alias("label"), INPUTS))
     tasks = task_count(rows.count(), spark.sparkContext.defaultParallelism)
     fitted: list[tuple[int, np.ndarray]] = []
     leaves = []
@@ -49,7 +49,8 @@ def refit_leaves(
             task = partial(_add_by_leaf, len(forest.classes), tuple(fitted), shapes)
             sums = blocks.sum(task, 24 * sum(size for _, size in shapes))
             for tree in trees:
-                counts, gradients, covers = sums[(tree.class_id,)].reshape(3, -1)
+                no_rows = np.zeros(3 * len(tree.leaf_ids))
+                counts, gradients, covers = sums.get((tree.class_id,), no_rows).reshape(3, -1)
                 values = -settings.learning_rate * gradients / (covers + settings.l2)
                 fitted.append((tree.class_id, values))
                 reported = np.where(np.abs(values) <= NEGLIGIBLE, 0.0, values)
