@@ -25,11 +25,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_packed_timestamp(number: Column) -> Column:
     """The time without zone, if the number's 14 digits spell a real yyyyMMddHHmmss."""
-    digits = number.try_cast("long").cast("string")
-    year = F.substring(digits, 1, 4).try_cast("int")
-    month, day, hour, minute, second = (
-        F.substring(digits, start, 2).try_cast("int") for start in (5, 7, 9, 11, 13)
-    )
+    year = F.floor(number / 10**10)
+    month, day, hour, minute, second = (F.floor(number / 10**k) % 100 for k in (8, 6, 4, 2, 0))
     # Spark would read second 60 as the start of the next minute.
     well_formed = number.between(10**13, 10**14 - 1) & (second < 60)
     return F.when(well_formed, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))

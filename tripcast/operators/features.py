@@ -13,7 +13,7 @@ from tripcast.operators.calendar import CalendarRules, expand_dates
 from tripcast.operators.cleaning import Rule, apply_rules
 from tripcast.operators.encoding import DEFAULT_MIN_SHARE, Vocabulary
 from tripcast.operators.layout import FeatureLayout
-from tripcast.operators.measures import Measure, attach_measures
+from tripcast.operators.measures import Measure, summarize
 from tripcast.operators.tables import Cohort, columns_of_type, split_by_label
 from tripcast.sources import files
 
@@ -143,14 +143,25 @@ def build_features(
 
     Rarity is judged on the whole cohort, unless the ``vocabulary`` of an earlier build is given.
     """
+    summary = summarize(log, config.log_key, config.measures)
+    return assemble_features(entities, summary, config, holidays, vocabulary)
+
+
+def assemble_features(
+    entities: DataFrame,
+    summary: DataFrame,
+    config: FeatureConfig,
+    holidays: DataFrame | None = None,
+    vocabulary: Vocabulary | None = None,
+) -> FeatureTable:
+    """``build_features`` from a ``summary`` of the log, which several builds can share."""
     prepared = prepare_entities(entities, config, holidays)
     _refuse_clashes(prepared, config)
     if vocabulary is None:
         categories = category_columns(prepared, config)
         vocabulary = Vocabulary.fit(prepared, categories, config.min_level_share)
-    rows = attach_measures(
-        vocabulary.merge_rare(prepared), config.id_column, log, config.log_key, config.measures
-    )
+    measures = summary.withColumnRenamed(config.log_key, config.id_column)
+    rows = vocabulary.merge_rare(prepared).join(measures, config.id_column, "left")
     is_labelled = named(config.label).isNotNull() if config.label else F.lit(False)
     booleans = columns_of_type(rows, BooleanType, skip=config.non_features)
     rows = rows.withColumns(
@@ -166,7 +177,8 @@ def _refuse_clashes(prepared: DataFrame, config: FeatureConfig) -> None:
     absent = [name for name in config.non_features if name not in prepared.columns]
     if absent:
         raise ValueError(f"the entity table lacks the columns {absent}")
-    names = [name.lower() for name in (*prepared.columns, *(m.name for m in config.measures), SPLIT)]
+    measures = [measure.name for measure in config.measures]
+    names = [name.lower() for name in (*prepared.columns, *measures, SPLIT)]
     repeated = sorted({name for name in names if names.count(name) > 1})
     if repeated:
         raise ValueError(f"the feature table would hold these columns twice: {repeated}")

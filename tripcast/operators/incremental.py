@@ -17,11 +17,11 @@ from tripcast.operators.measures import (
     RowCount,
     Share,
     TableMeasure,
-    summarize,
 )
 from tripcast.operators.skew import HotKeys
 from tripcast.operators.tables import restrict_events
 from tripcast.sources.commits import AppendTable, UpsertTable
+from tripcast.sources.files import checkpoint
 
 _ROWS = "_rows"
 
@@ -29,9 +29,9 @@ _ROWS = "_rows"
 class MeasureStore:
     """Measures per key that always equal ``summarize`` over all batches so far.
 
-    The log is never read twice. Counts, shares and extremes are merged into the stored row. For
-    exact medians and distinct counts, the values of their columns are kept as tallies, and only
-    the keys in a batch are worked out again. No row and no task holds all of a key's values.
+    An earlier batch is never read again. Counts, shares and extremes are merged into the stored
+    row. For exact medians and distinct counts, the values of their columns are kept as tallies,
+    and only the keys in a batch are worked out anew. No row or task holds all of a key's values.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, measures: Sequence[Measure]):
@@ -40,29 +40,30 @@ class MeasureStore:
         self._summaries = UpsertTable(spark, f"{path}/measures", [key])
         self._tallies = AppendTable(spark, f"{path}/values")
         self._from_values = [m for m in measures if isinstance(m, TableMeasure)]
-        self._mergeable = [RowCount(_ROWS), *(m for m in measures if m not in self._from_values)]
-        for measure in measures:
-            if isinstance(measure, Range):
-                self._mergeable += _ends(measure)
-        self._merged = [_merge(measure).alias(measure.name) for measure in self._mergeable]
+        mergeable = [RowCount(_ROWS), *(m for m in measures if m not in self._from_values)]
+        mergeable += [end for m in measures if isinstance(m, Range) for end in _ends(m)]
+        self._merged = [_merge(measure).alias(measure.name) for measure in mergeable]
+        self._aggregates = [measure.aggregate().alias(measure.name) for measure in mergeable]
 
     def absorb(self, name: str, log: DataFrame) -> bool:
         """Take in one batch, unless ``name`` has been taken in before; tell whether it was new."""
         absorbed = self._summaries.commit_names()
         if name in absorbed:
             return False
-        summary = summarize(log, self.key, self._mergeable)
+        key = named(self.key)
+        log = log.where(key.isNotNull())
         columns = dict.fromkeys([self.key, *(measure.column for measure in self._from_values)])
-        tallies = log.where(named(self.key).isNotNull()).groupBy(*map(named, columns))
-        self._tallies.commit(name, tallies.agg(F.count("*").alias(_ROWS)))
+        self._tallies.commit(name, log.groupBy(*map(named, columns)).agg(F.count("*").alias(_ROWS)))
 
-        values = self._tallies.read()
-        hot = HotKeys.find(values, self.key)
+        summary, values = log.groupBy(key).agg(*self._aggregates), self._tallies.read()
         if absorbed:
             touched = self.touched_by(name)
-            values = restrict_events(values, self.key, touched, self.key, hot)
             both = summary.unionByName(self._summaries.lookup(touched), allowMissingColumns=True)
-            summary = both.groupBy(named(self.key)).agg(*self._merged)
+            summary = checkpoint(both.groupBy(key).agg(*self._merged))
+            hot = HotKeys.find(summary, self.key, weight=_ROWS)
+            values = checkpoint(restrict_events(values, self.key, touched, self.key, hot))
+        else:
+            hot = HotKeys.find(values, self.key)
         for measure in self._from_values:
             table = measure.table(values, self.key, named(_ROWS), hot)
             summary = summary.join(table, self.key, "left")

@@ -144,9 +144,9 @@ class DistinctCount(TableMeasure):
     count_null: bool = True
 
     def table(self, log: DataFrame, key: str, weight: Column, hot: HotKeys) -> DataFrame:
-        values = log.select(named(key), named(self.column).alias("value")).distinct()
+        values = log.select(named(key), named(self.column)).toDF("key", "value").distinct()
         counted = F.count("*" if self.count_null else "value")
-        return values.groupBy(named(key)).agg(counted.alias(self.name))
+        return values.groupBy("key").agg(counted).toDF(key, self.name)
 
 
 @dataclass(frozen=True)
@@ -155,8 +155,8 @@ class Median(TableMeasure):
 
     def table(self, log: DataFrame, key: str, weight: Column, hot: HotKeys) -> DataFrame:
         value = finite(named(self.column).cast("double"))
-        values = log.select(named(key), value.alias("value"), weight.alias("n"))
-        return exact_median(values, key, hot).withColumnRenamed("median", self.name)
+        values = log.select(named(key), value, weight).toDF("key", "value", "n")
+        return exact_median(values, hot).toDF(key, self.name)
 
 
 def equal_shares(column: str, values: Mapping[str, str]) -> tuple[Share, ...]:
@@ -209,7 +209,5 @@ def attach_measures(
 
     The log is summarized first and joined afterwards, so no raw event is shuffled for the join.
     """
-    if not measures:
-        return entities
     summary = summarize(log, key, measures).withColumnRenamed(key, id_column)
     return entities.join(summary, id_column, "left")

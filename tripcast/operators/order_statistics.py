@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import named
@@ -46,35 +46,35 @@ def running_totals(rows: DataFrame, key: str, order: str, amounts: Sequence[str]
     )
 
 
-def median_of_tallies(tallies: DataFrame, key: str) -> DataFrame:
-    """Exact ``median`` per key of (key, value, n) rows with distinct, non-null values."""
-    return _middle(running_totals(tallies, key, "value", ["n"]), key)
+def median_of_tallies(tallies: DataFrame) -> DataFrame:
+    """(key, median) of (key, value, n) rows, in which a key's values are distinct and not null."""
+    return _middle(running_totals(tallies, "key", "value", ["n"]))
 
 
-def exact_median(values: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Exact ``median`` per key of (key, value, n) rows, each standing for ``n`` equal values.
+def exact_median(values: DataFrame, hot: HotKeys) -> DataFrame:
+    """(key, median) of (key, value, n) rows, each of which stands for ``n`` equal values.
 
     Nulls are skipped. An ordinary key is sorted in a window. The values of a hot key are tallied
     and then shared out by range.
     """
     values = values.where(F.isnotnull("value"))
-    so_far = _rows_so_far(key, "value")
+    so_far = _rows_so_far("key", "value")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {"n_through": F.sum("n").over(so_far), "n_total": F.sum("n").over(whole)}
     if not hot:
-        return _middle(values.withColumns(totals), key)
-    ordinary = values.where(~hot.test()).withColumns(totals)
-    tallies = values.where(hot.test()).groupBy(named(key), "value").agg(F.sum("n").alias("n"))
-    return _middle(ordinary, key).unionByName(median_of_tallies(tallies, key))
+        return _middle(values.withColumns(totals))
+    is_hot = hot.test(F.col("key"))
+    tallies = values.where(is_hot).groupBy("key", "value").agg(F.sum("n").alias("n"))
+    return _middle(values.where(~is_hot).withColumns(totals)).union(median_of_tallies(tallies))
 
 
-def _rows_so_far(key: str, order: str):
+def _rows_so_far(key: str, order: str) -> WindowSpec:
     ordered = Window.partitionBy(named(key)).orderBy(named(order))
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _middle(accumulated: DataFrame, key: str) -> DataFrame:
-    """Average the one or two values that have at most half of the others on either side."""
+def _middle(accumulated: DataFrame) -> DataFrame:
+    """Average the one or two values that have at most half of all values on either side."""
     central = accumulated.where("2 * n_through >= n_total AND 2 * (n_through - n) <= n_total")
     median = F.min("value") / 2 + F.max("value") / 2
-    return central.groupBy(named(key)).agg(median.alias("median"))
+    return central.groupBy("key").agg(median.alias("median"))

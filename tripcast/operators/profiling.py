@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import named
+from tripcast.operators.encoding import is_rare
 from tripcast.operators.order_statistics import median_of_tallies
 from tripcast.operators.tables import melt
 from tripcast.sources.files import checkpoint
@@ -16,8 +17,8 @@ from tripcast.sources.files import checkpoint
 # A quantile sketch misplaces a value by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 1_000
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
+# The standard error of a sketched distinct count.
+DISTINCT_COUNT_ERROR = 0.02
 
 _SKETCH_MERGE_GROUPS = 64
 
@@ -44,7 +45,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], by: str) -> DataFr
         F.max(value).alias("max_value"),
         F.try_divide(F.sum(value * n), present).alias("mean_value"),
     )
-    medians = median_of_tallies(tallies.where(value.isNotNull()), "key")
+    medians = median_of_tallies(tallies.where(value.isNotNull()))
     return statistics.join(medians, "key", "left").select(
         "key.*", *statistics.columns[1:], F.col("median").alias("median_value")
     )
@@ -68,7 +69,7 @@ def sketch_quantiles(rows: DataFrame, columns: Sequence[str], bins: int) -> Data
 
 def sketch_reach(rows: DataFrame, columns: Sequence[str], entity: str) -> DataFrame:
     """(column_name, value, n, entities): exact rows and estimated distinct entities per value."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("_entity", DISTINCT_SKETCH_BITS))
+    estimate = F.approx_count_distinct("_entity", DISTINCT_COUNT_ERROR)
     hashed = rows.withColumn("_entity", F.xxhash64(named(entity)))
     return (
         melt(hashed, columns, "string", ("column_name", "value"), keep=["_entity"])
@@ -92,8 +93,10 @@ def sketch_frequent_levels(rows: DataFrame, columns: Sequence[str], min_share: f
         .groupBy("column_name", "_group")
         .agg(F.expr(f"approx_top_k_accumulate(v, {tracked}) AS sketch"), F.count("*").alias("n"))
         .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
+        )
         .selectExpr("column_name", "total", f"inline(approx_top_k_estimate(sketch, {reported}))")
-        .where(F.col("count") >= F.col("total") * min_share * (1 - 1e-12))
+        .where(~is_rare(F.col("count"), F.col("total"), min_share))
         .selectExpr("column_name", "item AS level", "count AS n", "total")
     )

@@ -16,7 +16,7 @@ from tripcast.functions.ranking import decode_label, discounted_gain, rank_of, t
 
 
 def rank_classes(scored: DataFrame, classes: Sequence[str], k: int) -> DataFrame:
-    """Add the ranking of rows with ``margins`` and ``probabilities``; ties go to earlier classes."""
+    """Rank rows with ``margins`` and ``probabilities``; a tie goes to the earlier class."""
     if k < 1:
         raise ValueError("a list holds at least one class")
     top = F.col("_top")

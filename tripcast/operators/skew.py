@@ -27,17 +27,17 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Count the key column in one narrow job.
+    def find(cls, rows: DataFrame, key: str, weight: str | None = None) -> HotKeys:
+        """Count the key column in one narrow job; ``weight`` names a column of row counts.
 
         A key is hot above the number of rows set in ``spark.tripcast.hotKeyRows``.
         """
         setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
         busiest = (
             rows.groupBy(F.xxhash64(named(key)).alias("hash"))
-            .count()
-            .where(F.col("count") > int(setting))
-            .orderBy(F.desc("count"), "hash")
+            .agg((F.sum(named(weight)) if weight else F.count("*")).alias("n"))
+            .where(F.col("n") > int(setting))
+            .orderBy(F.desc("n"), "hash")
             .limit(MAX_HOT_KEYS)
         )
         return cls(key, tuple(row.hash for row in busiest.collect()))
@@ -45,9 +45,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def test(self) -> Column:
-        """Whether a row's key is hot; never null."""
-        return F.xxhash64(named(self.key)).isin(list(self.hashes))
+    def test(self, value: Column | None = None) -> Column:
+        """Whether a row's key, or another ``value`` of the same type, is hot; never null."""
+        return F.xxhash64(named(self.key) if value is None else value).isin(list(self.hashes))
 
 
 def join_spread(
@@ -66,8 +66,8 @@ def join_spread(
         return rows.join(lookup, key, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(hot.test(), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(hot.test(), salts - 1).otherwise(0)
     # Equal numbers hash alike only when they have the same type.
-    lookup = lookup.withColumn(key, named(key).try_cast(rows.schema[key].dataType))
+    like_rows = named(key).try_cast(rows.schema[key].dataType.simpleString())
+    last_salt = F.when(hot.test(like_rows), salts - 1).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")

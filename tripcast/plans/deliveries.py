@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from tripcast import preset
 from tripcast.boosting.settings import BoostSettings
+from tripcast.operators.encoding import Vocabulary
 from tripcast.operators.features import FeatureTable, build_features
+from tripcast.operators.layout import FeatureLayout
 from tripcast.operators.ranking import to_long
 from tripcast.operators.upsert import upsert
+from tripcast.plans.training import train_destination_model
 from tripcast.plans.users import all_users
 from tripcast.plans.workspace import Workspace
+from tripcast.sources import files
 from tripcast.sources.csv_lines import SESSION_CSV, USER_CSV, CsvFormat, CsvTable, read_csv_lines
-from tripcast.sources.files import output_folder, publish, published_names
+from tripcast.sources.files import output_folder
 from tripcast.sources.tables import read_checked, read_table
 
 
@@ -54,7 +58,7 @@ def upsert_csv_users(
     lines. It starts from the latest merge, or from the user tables of the data folder.
     """
     folder = f"{output_folder(spark, output_dir, 'users')}/merges"
-    earlier = published_names(spark, folder)
+    earlier = files.published_names(spark, folder)
     if earlier:
         stored = spark.read.parquet(f"{folder}/{earlier[-1]}/users").drop("line_id", "change")
     else:
@@ -62,7 +66,7 @@ def upsert_csv_users(
     lines = _lines(spark, data_dir, csv_dir, USER_CSV)
     merged = upsert(stored, USER_CSV.accepted_rows(lines).where(F.col("id") != ""), "id", "line_id")
     path = f"{folder}/{len(earlier) + 1:06d}"
-    with publish(spark, path) as draft:
+    with files.publish(spark, path) as draft:
         merged.write.parquet(f"{draft}/users")
         USER_CSV.rejected_lines(lines).write.parquet(f"{draft}/rejected")
     return spark.read.schema(merged.schema).parquet(f"{path}/users")
@@ -80,7 +84,7 @@ def build_feature_tables_from_csv(
     return _store_features(workspace, data_dir, csv_dir).listed()
 
 
-def csv_to_submission(
+def run_delivery(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -102,7 +106,46 @@ def csv_to_submission(
     return to_long(workspace.submit(k), ["line_id", "id"], "country", "probability")
 
 
-def _store_features(workspace: Workspace, data_dir: str, csv_dir: str | None) -> FeatureTable:
+def csv_to_submission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    settings: BoostSettings = BoostSettings(),
+) -> DataFrame:
+    """``run_delivery`` in two runs: the first stops once the feature tables are written."""
+    folder = output_folder(spark, output_dir, "csv-submission")
+    _store_features(Workspace(spark, folder), data_dir, csv_dir)
+    return run_delivery(spark, data_dir, folder, csv_dir, settings=settings)
+
+
+def rank_delivery_with_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    delivery: str = "delivery",
+    model_version: str = preset.MODEL_VERSION,
+    k: int = preset.LIST_LENGTH,
+) -> DataFrame:
+    """Rank a delivery's unlabelled users with the model of the stored users, without refitting.
+
+    The delivery is encoded with the model's own category levels. The model is trained first only
+    if ``output_dir`` does not have it yet.
+    """
+    folder = output_folder(spark, output_dir, "delivery-ranking")
+    workspace = Workspace(spark, folder, delivery, model_version)
+    if not files.exists(spark, workspace.model_path):
+        train_destination_model(spark, data_dir, folder, model_version=model_version)
+    vocabulary = FeatureLayout.load(spark, workspace.model_path).vocabulary
+    _store_features(workspace, data_dir, csv_dir, vocabulary)
+    ranking = workspace.submit(k, name=f"{model_version}_{delivery}")
+    return to_long(ranking, ["line_id", "id"], "country", "probability")
+
+
+def _store_features(
+    workspace: Workspace, data_dir: str, csv_dir: str | None, vocabulary: Vocabulary | None = None
+) -> FeatureTable:
     spark, folder = workspace.spark, f"{workspace.root}/loaded/{workspace.feature_version}"
 
     def build() -> FeatureTable:
@@ -112,7 +155,7 @@ def _store_features(workspace: Workspace, data_dir: str, csv_dir: str | None) ->
         )
         holidays = read_checked(spark, data_dir, "holiday_calendar")
         config = replace(preset.FEATURES, carry=("line_id",))
-        return build_features(users, sessions, config, holidays)
+        return build_features(users, sessions, config, holidays, vocabulary)
 
     return workspace.store_features(build)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+from tripcast.plans.feature_tables_sql import FEATURE_TABLES
 from tripcast.plans.users_sql import STACKED_USERS
 from tripcast.sources import schemas
 
@@ -13,7 +14,7 @@ def _typed(text: str, type_name: str) -> str:
         return f"nullif({text}, 'NA')"
     shape = " *[-+0-9.eE]+ *" if type_name == "double" else " *[-+]?[0-9]+ *"
     number = f"TRY_CAST({text} AS {type_name})"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def _loaded(lines: str, schema: StructType, field_count: str) -> str:
@@ -57,3 +58,16 @@ FROM winners
 UNION ALL
 SELECT *, NULL, 'unchanged' FROM stored WHERE id NOT IN (SELECT id FROM winners)
 """
+
+# The lines stand in for the user tables, with line_id as their key.
+CSV_FEATURE_TABLES = f"""
+WITH user_lines AS (SELECT * EXCLUDE (accepted) FROM ({LOADED_USERS}) WHERE accepted),
+train_users AS (SELECT line_id AS id, * EXCLUDE (line_id, id) FROM user_lines),
+test_users AS (SELECT * FROM train_users WHERE false),
+sessions AS (
+    SELECT user_lines.line_id AS user_id, acts.* EXCLUDE (line_id, accepted, user_id)
+    FROM ({LOADED_SESSIONS}) acts JOIN user_lines ON acts.user_id = user_lines.id
+)
+SELECT line_id, user_lines.id, features.* EXCLUDE (id)
+FROM ({FEATURE_TABLES}) features JOIN user_lines ON features.id = line_id
+"""

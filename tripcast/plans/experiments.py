@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,14 @@ from tripcast.boosting.model import Model
 from tripcast.boosting.settings import BoostSettings
 from tripcast.boosting.training import best_round, fit_models, held_out_quality, learning_curve
 from tripcast.functions.ranking import discounted_gain, encode_label
-from tripcast.operators.features import FeatureTable
+from tripcast.operators.features import FeatureTable, assemble_features
 from tripcast.operators.labels import by_frequency, class_counts
+from tripcast.operators.measures import summarize
 from tripcast.operators.ranking import rank_classes, true_rank
-from tripcast.plans.feature_tables import stored_features
+from tripcast.plans.feature_tables import checked_inputs, stored_features
 from tripcast.plans.users import calendar_features
-from tripcast.sources.files import output_folder, publish_json
+from tripcast.plans.workspace import Workspace
+from tripcast.sources.files import checkpoint, claim, output_folder
 from tripcast.sources.tables import small_table
 
 # In each list, the value that makes the simpler model comes first and wins a tie.
@@ -79,19 +81,21 @@ def grid_search(
     output_dir: str | None = None,
     settings: BoostSettings = BoostSettings(),
     grid: Mapping[str, Sequence[float]] | None = None,
+    name: str = "best",
 ) -> DataFrame:
     """Compare held-out NDCG over a grid of values for any of the settings.
 
-    Of equally good combinations the first wins. It is saved as ``best_settings.json``.
+    Of equally good combinations the first wins. It is saved as ``settings/<name>.json``.
     """
     grid = grid or DEFAULT_GRID
     points = list(product(*grid.values()))
     candidates = [replace(settings, **dict(zip(grid, point))) for point in points]
     folder = output_folder(spark, output_dir, "grid-search")
+    claim(spark, f"{folder}/grids/{name}.json", [asdict(candidate) for candidate in candidates])
     base = _split_by_time(stored_features(spark, data_dir, folder), settings)
     qualities = held_out_quality([replace(base, settings=candidate) for candidate in candidates])
     best = max(range(len(points)), key=lambda i: qualities[i].ndcg(preset.LIST_LENGTH) or 0.0)
-    publish_json(spark, f"{folder}/best_settings.json", asdict(candidates[best]))
+    claim(spark, f"{folder}/settings/{name}.json", asdict(candidates[best]))
 
     baseline = _baseline_ndcg(base)
     rows = [
@@ -164,10 +168,13 @@ def cohort_start_comparison(
 ) -> DataFrame:
     """Held-out quality when the features and the model are rebuilt from other cohort starts."""
     folder = output_folder(spark, output_dir, "cohort-starts")
+    users, sessions, holidays = checked_inputs(spark, data_dir)
+    summary = checkpoint(summarize(sessions, "user_id", preset.SESSION_MEASURES))
     fits = []
     for start in starts:
         config = replace(preset.FEATURES, cohort=replace(preset.COHORT, start=start))
-        table = stored_features(spark, data_dir, folder, config, version=f"from_{start}")
+        build = partial(assemble_features, users, summary, config, holidays)
+        table = Workspace(spark, folder, f"from_{start}").store_features(build)
         fits.append(_split_by_time(table, settings))
     rows = [
         (start, *_scores(fit, quality), _baseline_ndcg(fit))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,40 +18,47 @@ from tripcast.operators.profiling import describe_numbers, sketch_quantiles
 from tripcast.operators.tables import stack
 from tripcast.plans.users import USER_TABLES, labelled_users
 from tripcast.plans.workspace import Workspace
-from tripcast.sources.files import output_folder, publish, publish_table
+from tripcast.sources.config import config_to_json
+from tripcast.sources.files import claim, exists, output_folder, publish, publish_table
 from tripcast.sources.tables import read_checked
 
 
+def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stacked users, the action log and the holidays, each with the schema it must have."""
+    train, test, sessions, holidays = (
+        read_checked(spark, data_dir, name)
+        for name in (*USER_TABLES, "sessions", "holiday_calendar")
+    )
+    return stack(train, test), sessions, holidays
+
+
 def user_features(
-    spark: SparkSession,
-    data_dir: str,
-    config: FeatureConfig = preset.FEATURES,
-    vocabulary: Vocabulary | None = None,
+    spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None
 ) -> FeatureTable:
-    """Check the input schemas and build the features. Further user columns become features too."""
-    users = stack(*(read_checked(spark, data_dir, name) for name in USER_TABLES))
-    sessions = read_checked(spark, data_dir, "sessions")
-    holidays = read_checked(spark, data_dir, "holiday_calendar")
-    return build_features(users, sessions, config, holidays, vocabulary)
+    """The standard features. Any further column of the user tables becomes a feature too."""
+    users, sessions, holidays = checked_inputs(spark, data_dir)
+    return build_features(users, sessions, preset.FEATURES, holidays, vocabulary)
 
 
 def stored_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    config: FeatureConfig = preset.FEATURES,
-    version: str = preset.FEATURE_VERSION,
+    feature_version: str = preset.FEATURE_VERSION,
 ) -> FeatureTable:
-    """A version of the feature tables, which is built unless ``output_dir`` already has it."""
-    workspace = Workspace(spark, output_folder(spark, output_dir, "features"), version)
-    return workspace.store_features(lambda: user_features(spark, data_dir, config))
+    """A version of the feature tables; the standard ones are built if ``output_dir`` lacks it."""
+    workspace = Workspace(spark, output_folder(spark, output_dir, "features"), feature_version)
+    return workspace.store_features(lambda: user_features(spark, data_dir))
 
 
 def build_feature_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_version: str = preset.FEATURE_VERSION,
 ) -> DataFrame:
     """Build and store the features: a row per modelled user, with 87 numbers and 12 indicators."""
-    return stored_features(spark, data_dir, output_dir).listed()
+    return stored_features(spark, data_dir, output_dir, feature_version).listed()
 
 
 def build_features_from_config(
@@ -56,13 +66,27 @@ def build_features_from_config(
     data_dir: str,
     output_dir: str | None = None,
     config: FeatureConfig = preset.FEATURES,
-    version: str = preset.FEATURE_VERSION,
+    entity_tables: Sequence[str] = USER_TABLES,
+    log_table: str = "sessions",
+    holiday_table: str | None = "holiday_calendar",
+    feature_version: str = preset.FEATURE_VERSION,
 ) -> DataFrame:
-    """Build and store features by the caller's configuration, one 0/1 column per indicator.
+    """Build and store features of any entities and log, and return them with 0/1 indicators.
 
-    For tables of other names and shapes, call ``operators.features.build_features`` on them.
+    With a label, the wide train and test tables are also exported, for other learners.
     """
-    table = stored_features(spark, data_dir, output_dir, config, version)
+    workspace = Workspace(spark, output_folder(spark, output_dir, "features"), feature_version)
+    claim(spark, f"{workspace.root}/configs/{feature_version}.json", config_to_json(config))
+
+    def build() -> FeatureTable:
+        entities = reduce(stack, (read_checked(spark, data_dir, name) for name in entity_tables))
+        holidays = read_checked(spark, data_dir, holiday_table) if holiday_table else None
+        return build_features(entities, read_checked(spark, data_dir, log_table), config, holidays)
+
+    table = workspace.store_features(build)
+    export_path = f"{workspace.root}/exports/{feature_version}"
+    if config.label and not exists(spark, export_path):
+        table.export(export_path)
     return table.wide()
 
 
@@ -77,7 +101,7 @@ def label_dictionary(
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each user's class number and all features as one array, whose order is saved as ``layout``."""
+    """Each user's class number and array of features, whose order is saved as ``layout``."""
     table = user_features(spark, data_dir)
     with publish(spark, f"{output_folder(spark, output_dir, 'design')}/layout") as draft:
         table.layout.save(spark, draft)

@@ -52,7 +52,8 @@ numbers AS (
     GROUP BY id, country_destination
 ),
 indicators AS (
-    SELECT id, list((own.level = known.level)::INT::DOUBLE ORDER BY column_name, known.level) AS bits
+    SELECT id,
+        list((own.level = known.level)::INT::DOUBLE ORDER BY column_name, known.level) AS bits
     FROM user_levels own
     JOIN (SELECT DISTINCT column_name, level FROM user_levels) known USING (column_name)
     GROUP BY id

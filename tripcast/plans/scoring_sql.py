@@ -4,7 +4,7 @@ from tripcast.plans.users_sql import COHORT_USERS, LABELLED_USERS, UNLABELLED_US
 
 
 def reached_leaves(users: str, log: str = "SELECT * FROM sessions") -> str:
-    """(id, round_no, country, leaf_value) for each of ``users`` in each tree."""
+    """(id, round_no, country, node_id, leaf_value) for each of ``users`` in each tree."""
     return f"""
 WITH RECURSIVE scored_users AS ({users}),
 their_log AS (SELECT * FROM ({log}) WHERE user_id IN (SELECT id FROM scored_users)),
@@ -45,7 +45,9 @@ walk (id, node_id) AS (
     FROM walk JOIN saved_model USING (node_id) LEFT JOIN features USING (id, feature)
     WHERE NOT is_leaf
 )
-SELECT id, round_no, country, leaf_value FROM walk JOIN saved_model USING (node_id) WHERE is_leaf
+SELECT id, round_no, country, node_id, leaf_value
+FROM walk JOIN saved_model USING (node_id)
+WHERE is_leaf
 """
 
 
@@ -62,7 +64,9 @@ FROM (
 
 PROBABILITIES = f"SELECT id, country, margin, probability FROM ({ranked_countries(COHORT_USERS)})"
 
-SUBMISSION = f"SELECT * EXCLUDE (margin) FROM ({ranked_countries(UNLABELLED_USERS)}) WHERE rank <= 5"
+SUBMISSION = f"""
+SELECT * EXCLUDE (margin) FROM ({ranked_countries(UNLABELLED_USERS)}) WHERE rank <= 5
+"""
 
 FEATURE_IMPORTANCE = """
 SELECT feature,

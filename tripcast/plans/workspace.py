@@ -46,11 +46,6 @@ class Workspace:
         """The finished model and its importance table."""
         return f"{self.root}/models/{self.model_version}"
 
-    @property
-    def submission_path(self) -> str:
-        """The submission CSV."""
-        return f"{self.root}/submissions/res_{self.model_version}"
-
     def store_features(self, build: Callable[[], FeatureTable]) -> FeatureTable:
         """The stored feature tables; ``build`` is called only if there are none yet."""
         if files.exists(self.spark, self.features_path):
@@ -76,20 +71,26 @@ class Workspace:
         if model:
             model.save(self.spark, self.model_path)
 
-    def submit(self, k: int = preset.LIST_LENGTH) -> DataFrame:
-        """Rank the stored test table with the saved model, write the CSV, return the ranking."""
-        folder = f"{self.root}/rankings/{self.model_version}"
-        origin = {"feature_version": self.feature_version, "list_length": k}
-        files.claim(self.spark, f"{folder}/origin.json", origin)
+    def submit(self, k: int = preset.LIST_LENGTH, name: str | None = None) -> DataFrame:
+        """Rank the stored test table with the saved model, and return the ranking.
+
+        It is also written as the CSV ``submissions/res_<name>``, by default named after the model.
+        """
+        name = name or self.model_version
         table = FeatureTable.load(self.spark, self.features_path)
+        folder, csv_path = f"{self.root}/rankings/{name}", f"{self.root}/submissions/res_{name}"
+        origin = {"features": self.feature_version, "model": self.model_version, "list_length": k}
+        files.claim(self.spark, f"{folder}/origin.json", origin)
         if not files.exists(self.spark, f"{folder}/lists"):
-            model = Model.load(self.spark, self.model_path)
-            if not set(model.layout.names) <= set(table.layout.names):
-                raise ValueError(f"features {self.feature_version} lack some of the model's")
-            scored = model.score(table.test, keep=[*table.carry, table.id_column])
-            ranking = rank_classes(scored, model.classes, k).drop("margins", "probabilities")
-            files.publish_table(ranking, f"{folder}/lists")
+            files.publish_table(self._rank(table, k), f"{folder}/lists")
         ranking = self.spark.read.parquet(f"{folder}/lists")
-        if not files.exists(self.spark, self.submission_path):
-            write_submission(ranking.withColumnRenamed(table.id_column, "id"), self.submission_path)
+        if not files.exists(self.spark, csv_path):
+            write_submission(ranking.withColumnRenamed(table.id_column, "id"), csv_path)
         return ranking
+
+    def _rank(self, table: FeatureTable, k: int) -> DataFrame:
+        model = Model.load(self.spark, self.model_path)
+        if table.layout != model.layout:
+            raise ValueError(f"features {self.feature_version} are not laid out as the model's")
+        scored = model.score(table.test, keep=[*table.carry, table.id_column])
+        return rank_classes(scored, model.classes, k).drop("margins", "probabilities")

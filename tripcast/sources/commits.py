@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripcast.sources import files
 
@@ -29,6 +30,7 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.compact_after = compact_after
+        self._schema: StructType | None = None
 
     def commit_names(self) -> list[str]:
         """The names committed so far, oldest first."""
@@ -52,7 +54,7 @@ class AppendTable:
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit brought."""
         entry = self._entries("commits")[self.commit_names().index(name)]
-        return self.spark.read.parquet(f"{self.path}/commits/{entry}").drop(_COMMIT_NO)
+        return self._scan(f"{self.path}/commits/{entry}").drop(_COMMIT_NO)
 
     def _current(self) -> DataFrame:
         return self._stored()
@@ -64,7 +66,11 @@ class AppendTable:
         folders += [f"{self.path}/commits/{entry}" for entry in self._entries("commits")[covered:]]
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self._scan(*folders)
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
 
     def _entries(self, folder: str) -> list[str]:
         return files.published_names(self.spark, f"{self.path}/{folder}")
@@ -72,6 +78,7 @@ class AppendTable:
     def _write(self, entry: str, rows: DataFrame) -> None:
         with files.publish(self.spark, f"{self.path}/{entry}") as draft:
             rows.write.parquet(draft)
+        self._schema = rows.schema
 
 
 class UpsertTable(AppendTable):

@@ -19,6 +19,7 @@ from tripcast.sources.commits import AppendTable
 from tripcast.sources.files import checkpoint
 
 LINE_KEY = ["line_id", "file_name", "line_no"]
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -103,6 +104,9 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
         (F.sum("n").over(in_file) - F.expr("n + first")).alias("to_line_no"),
         (F.sum("n").over(in_delivery) - F.expr("n + first")).alias("to_line_id"),
     )
+    offsets = checkpoint(offsets)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return lines.join(offsets, "split").select(
         (F.expr("place + to_line_id") + first_id).alias("line_id"),
         "split.file_name",
@@ -133,8 +137,9 @@ class CsvTable:
         """Add those lines whose file name and line number have not been loaded before."""
         parts = {self.rows: self.format.accepted_rows, self.quarantine: self.format.rejected_lines}
         for table, select in parts.items():
-            loads = len(table.commit_names())
-            new = lines.join(table.read(), ["file_name", "line_no"], "left_anti") if loads else lines
+            loads, new = len(table.commit_names()), lines
+            if loads:
+                new = lines.join(table.read(), ["file_name", "line_no"], "left_anti")
             table.commit(f"load-{loads + 1}", select(new))
 
     def verdicts(self) -> DataFrame:

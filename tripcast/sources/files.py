@@ -109,6 +109,8 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small document."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -120,5 +122,5 @@ def claim(spark: SparkSession, path: str, purpose: Any) -> None:
     """Note at ``path`` what some output is made from, or check it against the earlier note."""
     if not exists(spark, path):
         publish_json(spark, path, purpose)
-    elif (earlier := read_json(spark, path)) != purpose:
-        raise ValueError(f"{path} belongs to a run with {earlier}, not {purpose}")
+    elif read_json(spark, path) != purpose:
+        raise ValueError(f"{path} belongs to a run with other inputs; choose a new version or name")

@@ -26,7 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read all of a table's columns, refusing it if a declared one is absent or mistyped."""
-    return require_schema(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
+    table = spark.read.parquet(table_path(data_dir, name))
+    return require_schema(table, TABLES.get(name, StructType()), name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tripcast.sources.commits import UpsertTable
+from tripcast.sources.files import published_names
 from tripcast.sources.schemas import TABLES
 
 
@@ -56,17 +57,24 @@ def each_batch(
     rows: DataFrame, handle: Callable[[str, DataFrame], object], folder: str, job: str, pace: Pace
 ) -> None:
     """Call ``handle(name, batch)`` per batch. After a stop, a name may come a second time."""
-    writer = rows.writeStream.outputMode("update")
 
     def call(batch: DataFrame, number: int) -> None:
         handle(f"batch-{number}", batch)
 
-    _run(writer.foreachBatch(call), folder, job, pace)
+    spark = rows.sparkSession
+    _run(rows.writeStream.outputMode("update").foreachBatch(call), folder, job, pace)
+    if not published_names(spark, f"{_checkpoint_path(folder, job)}/commits"):
+        # Before any input has arrived, the job's tables are empty rather than absent.
+        handle("no-input", spark.createDataFrame([], rows.schema))
+
+
+def _checkpoint_path(folder: str, job: str) -> str:
+    return f"{folder}/checkpoints/{job}"
 
 
 def _run(writer: DataStreamWriter, folder: str, job: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{job}")
+    query = writer.trigger(**trigger).start(checkpointLocation=_checkpoint_path(folder, job))
     try:
         query.awaitTermination()
     finally:

@@ -45,7 +45,7 @@ def stream_user_features(
 def stream_daily_cohort(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``daily_cohort`` current: the users per day of first activity, however late they come."""
+    """Keep ``daily_cohort`` current: users per day of first activity, however late they come."""
     users = apply_rules(preset.COHORT.select(_signups(spark, data_dir, pace)), preset.DATE_RULES)
     day = F.to_date("first_active")
     days = users.groupBy(day.alias("first_active_date")).agg(
@@ -105,7 +105,8 @@ def stream_rank_new_users(
     without_actions = users.withColumns({measure.name: unknown for measure in model.measures})
     ranking = model.rank(without_actions, ["id"], preset.LIST_LENGTH)
     rows = to_long(ranking, ["id"], "country", "probability")
-    return append_stream(rows, output_folder(spark, output_dir, "new-users"), "first_rankings", pace)
+    folder = output_folder(spark, output_dir, "new-users")
+    return append_stream(rows, folder, "first_rankings", pace)
 
 
 def _signups(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
