@@ -86,10 +86,10 @@ def test_the_median_is_exact_for_ordinary_and_hot_keys(spark, rows):
 
 
 def test_one_keys_running_total_is_shared_out_over_tasks(spark):
-    rows = spark.range(4000).selectExpr("nullif(1, 1) AS key", "id", "id % 7 AS x")
+    rows = spark.range(4000).selectExpr("nullif(1, 1) AS key", "id AS value", "id % 7 AS x")
     with session_settings(spark, SEPARATE_TASKS):
-        totals = running_totals(rows, "key", "id", ["x"]).withColumn("task", F.spark_partition_id())
-        found = totals.toArrow().sort_by("id").to_pydict()
+        totals = running_totals(rows, ["x"]).withColumn("task", F.spark_partition_id())
+        found = totals.toArrow().sort_by("value").to_pydict()
     assert found["x_through"] == list(accumulate(found["x"]))
     assert set(found["x_total"]) == {sum(found["x"])}
     assert max(Counter(found["task"]).values()) < 2000

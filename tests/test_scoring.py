@@ -22,13 +22,13 @@ from tripcast.sources.config import config_from_json
 def test_the_submission_file_holds_the_returned_ranking(spark, awkward_dir, tmp_path):
     ranking = scoring.submission_from_saved_model(spark, awkward_dir, str(tmp_path), k=9)
     lists = lists_by_id(ranking)
-    assert read_submission(tmp_path / "submission") == lists
+    assert read_submission(tmp_path / "submission" / "csv") == lists
     assert {len(countries) for countries in lists.values()} == {7}
 
 
 def test_the_segment_ranking_is_written_as_a_submission(spark, awkward_dir, tmp_path):
     ranking = baselines.segment_frequency_ranking(spark, awkward_dir, str(tmp_path))
-    assert read_submission(tmp_path / "submission") == lists_by_id(ranking)
+    assert read_submission(tmp_path / "segment_submission" / "csv") == lists_by_id(ranking)
 
 
 def test_refitting_equals_boosting_user_by_user(spark, awkward_dir, tmp_path):

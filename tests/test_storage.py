@@ -54,18 +54,19 @@ def test_a_claimed_path_refuses_another_purpose(spark, tmp_path):
         files.claim(spark, f"{tmp_path}/origin.json", {"k": 3, "name": "é"})
 
 
-def test_a_name_is_committed_once_also_across_snapshots(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), compact_after=2)
-    added = [table.commit(name, pairs(spark, (name, 1))) for name in ("a-1", "b", "a-1", "c", "b")]
-    assert added == [True, True, False, True, False]
-    assert len(files.published_names(spark, f"{tmp_path}/snapshots")) == 1
+def test_a_name_is_committed_once_also_after_commits_are_merged(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), merge_every=2)
+    names = ["a-1", *"bcdefg"]
+    assert all(table.commit(name, pairs(spark, (name, 1))) for name in names)
+    assert not any(table.commit(name, pairs(spark, (name, 2))) for name in names)
     reopened = AppendTable(spark, str(tmp_path))
-    assert sorted(rows_of(reopened.read())) == [("a-1", 1), ("b", 1), ("c", 1)]
+    assert sorted(rows_of(reopened.read())) == [(name, 1) for name in names]
+    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) == 3
     assert rows_of(reopened.read_commit("b")) == [("b", 1)]
 
 
 def test_the_latest_row_of_a_key_wins(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], compact_after=3)
+    table = UpsertTable(spark, str(tmp_path), ["key"], merge_every=3)
     table.commit("first", pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     at_first = table.read()
     table.commit("empty", pairs(spark))

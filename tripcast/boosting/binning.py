@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.columns import finite
 from tripcast.operators.layout import FeatureLayout
 from tripcast.operators.order_statistics import running_totals
-from tripcast.operators.tables import melt
+from tripcast.operators.tables import melt_numbers
 
 DEFAULT_MAX_BINS = 32
 
@@ -38,22 +38,22 @@ class Candidate(NamedTuple):
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], max_bins: int) -> DataFrame:
-    """At most ``max_bins`` rows (feature, bin, low, high, n) per numeric column.
+    """At most ``max_bins`` rows (key, bin, low, high, n) per column, ``key`` being its position.
 
     Half of the resolution follows the rows and half the distinct values, so a share that is 0
     for nearly everyone still has bins for the rest. Ranks are exact, which makes the bins, and
     with them the model, independent of how the rows are partitioned.
     """
     tallies = (
-        melt(rows, columns, "double", ("feature", "value"))
+        melt_numbers(rows, columns)
         .where(finite(F.col("value")).isNotNull())
-        .groupBy("feature", "value")
+        .groupBy("key", "value")
         .agg(F.count("*").alias("n"), F.lit(1).alias("one"))
     )
     position = F.expr("((n_through - n) / n_total + (one_through - 1) / one_total) / 2")
     return (
-        running_totals(tallies, "feature", "value", ["n", "one"])
-        .groupBy("feature", F.floor(position * max_bins).alias("bin"))
+        running_totals(tallies, ["n", "one"])
+        .groupBy("key", F.floor(position * max_bins).alias("bin"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("n"))
     )
 
@@ -131,7 +131,7 @@ def fit_bins(rows: DataFrame, layout: FeatureLayout, row_count: int, max_bins: i
     ranges = defaultdict(list)
     if layout.numeric:
         for row in sorted(value_ranges(rows, layout.numeric, max_bins).collect()):
-            ranges[row.feature].append(row)
+            ranges[layout.numeric[row.key]].append(row)
     columns = []
     for name in layout.numeric:
         lows, highs, counts = ([r[field] for r in ranges[name]] for field in ("low", "high", "n"))

@@ -29,6 +29,7 @@ MAX_SUM_BYTES = 512 * 2**20
 
 Sums = dict[tuple[int, ...], np.ndarray]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_SCHEMA = StructType().add("block", BinaryType())
 _SUM_SCHEMA = (
     StructType()
@@ -72,9 +73,14 @@ class Blocks:
         self._updates = 0
 
     def __enter__(self) -> Blocks:
+        # One block to an Arrow batch lets the JVM send the next while Python works on the last.
+        settings = self._table.sparkSession.conf
+        self._usual_batch_bytes = settings.get(_BATCH_BYTES_SETTING)
+        settings.set(_BATCH_BYTES_SETTING, "1m")
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self._table.sparkSession.conf.set(_BATCH_BYTES_SETTING, self._usual_batch_bytes)
         self._table.unpersist()
         self._free_outdated()
 

@@ -143,6 +143,7 @@ class Booster:
         self._blocks = Blocks(reduce(DataFrame.union, tables), all_tasks)
 
     def __enter__(self) -> Booster:
+        self._blocks.__enter__()
         return self
 
     def __exit__(self, *exception: object) -> None:

@@ -18,7 +18,7 @@ def feature_importance(splits: DataFrame) -> DataFrame:
         F.count("*").alias("frequency"),
     )
     # The window holds one row per feature of the model.
-    by_gain = Window.partitionBy(F.isnull("feature")).orderBy(F.desc("gain"), "feature")
+    by_gain = Window.orderBy(F.desc("gain"), "feature")
     model = by_gain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fractions = [
         F.try_divide(F.col(name), F.sum(name).over(model)).alias(name)

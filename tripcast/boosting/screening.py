@@ -13,7 +13,7 @@ from tripcast.boosting.settings import BoostSettings
 from tripcast.functions.columns import named
 from tripcast.functions.ranking import decode_label, encode_label
 from tripcast.operators.order_statistics import running_totals
-from tripcast.operators.tables import melt
+from tripcast.operators.tables import melt_numbers
 from tripcast.sources.tables import small_table
 
 _SCHEMA = "label string, feature string, gain double, threshold double, missing_left boolean"
@@ -47,30 +47,32 @@ def best_root_splits(
     left, left_of_class = F.col("left_n"), F.col("left_of_class")
     of_class = F.get(F.lit([counts[name] for name in classes]), F.col("class_id"))
     both_sides = score(left, left_of_class) + score(total - left, of_class - left_of_class)
-    best = (
+    names = decode_label(F.col("class_id"), classes), decode_label(F.col("key"), columns)
+    return (
         _left_sides(rows, columns, label, counts)
         .where(left.between(least_rows, total - least_rows))
         .select("*", F.posexplode("left_by_class").alias("class_id", "left_of_class"))
         .withColumn("gain", (both_sides - score(F.lit(total), of_class)) / 2)
         .where(F.col("gain") > 0)
-        .groupBy("class_id", "feature")
-        .agg(F.max(F.struct("gain", "threshold", "missing_left")).alias("best"))
+        .groupBy("class_id", "key")
+        .agg(F.max(F.struct("gain", "value", "missing_left")).alias("best"))
+        .select(*names, "best.*")
+        .toDF("label", "feature", "gain", "threshold", "missing_left")
     )
-    return best.select(decode_label(F.col("class_id"), classes).alias("label"), "feature", "best.*")
 
 
 def _left_sides(
     rows: DataFrame, columns: Sequence[str], label: str, counts: Mapping[str, int]
 ) -> DataFrame:
-    """Per feature, threshold and side for nulls: the rows on the left, in all and by class."""
+    """Per column, value and side for nulls: the rows on the left, in all and by class."""
     classes = sorted(counts)
     totals = {"n": sum(counts.values())} | {f"c{i}": counts[c] for i, c in enumerate(classes)}
     by_class = [F.count_if(F.col("_class") == i).alias(f"c{i}") for i in range(len(classes))]
-    encoded = rows.withColumn("_class", encode_label(named(label).cast("string"), classes))
+    class_id = encode_label(named(label).cast("string"), classes).alias("_class")
     tallies = (
-        melt(encoded, columns, "double", ("feature", "threshold"), keep=["_class"])
-        .where(F.isnotnull("threshold"))
-        .groupBy("feature", "threshold")
+        melt_numbers(rows.select("*", class_id), columns, F.col("_class"))
+        .where(F.isnotnull("value"))
+        .groupBy("key", "value")
         .agg(F.count("*").alias("n"), *by_class)
     )
     left_n, *left_by_class = [
@@ -78,11 +80,11 @@ def _left_sides(
         for name, total in totals.items()
     ]
     return (
-        running_totals(tallies, "feature", "threshold", list(totals))
+        running_totals(tallies, list(totals))
         .withColumn("missing_left", F.explode(F.lit([False, True])))
         .select(
-            "feature",
-            "threshold",
+            "key",
+            "value",
             "missing_left",
             left_n.alias("left_n"),
             F.array(*left_by_class).alias("left_by_class"),

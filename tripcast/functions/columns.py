@@ -9,9 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as it has to be written in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or spaces."""
-    return F.expr("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def flag(predicate: Column) -> Column:

@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import flag, is_in, named
+from tripcast.functions.columns import is_in, named, quoted
 from tripcast.functions.ranking import encode_label
 from tripcast.operators.skew import join_spread
 from tripcast.operators.tables import melt
@@ -181,12 +181,12 @@ class Vocabulary:
         """Replace columns of merged levels by one 0/1 column per level."""
         others = [name for name in merged.columns if name not in self.columns]
         names = safe_names([level.safe_name for level in self.levels], taken=others)
-        values = {column: named(column) for column in self.columns}
         indicators = [
-            flag(values[level.column_name].eqNullSafe(level.level)).alias(name)
+            f"int({quoted(level.column_name)} <=> {level.position}) AS {quoted(name)}"
             for level, name in zip(self.levels, names)
         ]
-        return merged.select(*map(named, others), *indicators)
+        positions = merged.withColumns({column: self.position(column) for column in self.columns})
+        return positions.selectExpr(*map(quoted, others), *indicators)
 
 
 def count_unseen(

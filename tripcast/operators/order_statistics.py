@@ -1,4 +1,8 @@
-"""Running totals and exact medians within groups of any size."""
+"""Running totals and exact medians within groups of any size.
+
+A window would sort a whole group in one task. Here the rows are cut into evenly sized ranges
+instead. Each range accumulates on its own, and adds the sums of the same key's earlier ranges.
+"""
 
 from __future__ import annotations
 
@@ -7,58 +11,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import named
 from tripcast.operators.skew import HotKeys
 from tripcast.sources.files import checkpoint
 
 
-def running_totals(rows: DataFrame, key: str, order: str, amounts: Sequence[str]) -> DataFrame:
-    """Accumulate ``amounts`` along ``order`` within each key, without one task per key.
+def running_totals(tallies: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Accumulate ``amounts`` along ``value`` within each ``key``, which holds a value only once.
 
-    Adds ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``. A key
-    must hold each ``order`` value once. The rows are cut into evenly sized ranges; every range
-    accumulates on its own and then adds the sums of the same key's earlier ranges.
+    Adds ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``.
     """
-    # Range bounds are sampled, so both uses below have to read the same stored copy.
-    ranges = checkpoint(
-        rows.repartitionByRange(named(key), named(order)).withColumn(
-            "_range", F.struct(named(key).alias("key"), F.spark_partition_id().alias("number"))
-        )
-    )
-    across_ranges = Window.partitionBy("_range.key").orderBy("_range.number")
-    all_ranges = across_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            "_range",
-            *[(F.sum(a).over(across_ranges) - named(a)).alias(f"{a}_through") for a in amounts],
-            *[F.sum(a).over(all_ranges).alias(f"{a}_total") for a in amounts],
-        )
-    )
-    within_range = _rows_so_far("_range", order)
-    return (
-        ranges.join(offsets, "_range")
-        .withColumns(
-            {f"{a}_through": named(f"{a}_through") + F.sum(a).over(within_range) for a in amounts}
-        )
-        .drop("_range")
-    )
+    rows, ranges = _cut_into_ranges(tallies, amounts)
+    return _accumulate(rows.join(ranges, "_range"), amounts)
 
 
 def median_of_tallies(tallies: DataFrame) -> DataFrame:
-    """(key, median) of (key, value, n) rows, in which a key's values are distinct and not null."""
-    return _middle(running_totals(tallies, "key", "value", ["n"]))
+    """(key, median) of (key, value, n) rows, in which a key's values are distinct and not null.
+
+    Only the one or two ranges around a key's middle are sorted. Their list is broadcast, so the
+    keys have to be of a known, small number, as hot keys and feature columns are.
+    """
+    rows, ranges = _cut_into_ranges(tallies, ["n"])
+    central = ranges.where("2 * n_before <= n_total AND 2 * (n_before + n_within) >= n_total")
+    return _middle(_accumulate(rows.join(F.broadcast(central), "_range"), ["n"]))
 
 
 def exact_median(values: DataFrame, hot: HotKeys) -> DataFrame:
     """(key, median) of (key, value, n) rows, each of which stands for ``n`` equal values.
 
     Nulls are skipped. An ordinary key is sorted in a window. The values of a hot key are tallied
-    and then shared out by range.
+    and then cut into ranges.
     """
     values = values.where(F.isnotnull("value"))
-    so_far = _rows_so_far("key", "value")
+    so_far = _rows_so_far("key")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {"n_through": F.sum("n").over(so_far), "n_total": F.sum("n").over(whole)}
     if not hot:
@@ -68,8 +52,31 @@ def exact_median(values: DataFrame, hot: HotKeys) -> DataFrame:
     return _middle(values.where(~is_hot).withColumns(totals)).union(median_of_tallies(tallies))
 
 
-def _rows_so_far(key: str, order: str) -> WindowSpec:
-    ordered = Window.partitionBy(named(key)).orderBy(named(order))
+def _cut_into_ranges(tallies: DataFrame, amounts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_range``, and each range's sums: within it, before it and in total."""
+    place = F.struct("key", F.spark_partition_id().alias("number"))
+    # Spark draws the range bounds anew on every run, so both results must read one stored copy.
+    rows = checkpoint(tallies.repartitionByRange("key", "value").withColumn("_range", place))
+    in_order = Window.partitionBy("_range.key").orderBy("_range.number")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = rows.groupBy("_range").agg(*[F.sum(a).alias(f"{a}_within") for a in amounts])
+    sums = {}
+    for amount in amounts:
+        within = F.col(f"{amount}_within")
+        sums[f"{amount}_before"] = F.sum(within).over(in_order) - within
+        sums[f"{amount}_total"] = F.sum(within).over(whole)
+    return rows, ranges.withColumns(sums)
+
+
+def _accumulate(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    so_far = _rows_so_far("_range")
+    through = {f"{a}_through": F.col(f"{a}_before") + F.sum(a).over(so_far) for a in amounts}
+    helpers = [f"{amount}_{part}" for amount in amounts for part in ("before", "within")]
+    return rows.withColumns(through).drop("_range", *helpers)
+
+
+def _rows_so_far(group: str) -> WindowSpec:
+    ordered = Window.partitionBy(group).orderBy("value")
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

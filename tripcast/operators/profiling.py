@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import named
+from tripcast.functions.ranking import decode_label
 from tripcast.operators.encoding import is_rare
 from tripcast.operators.order_statistics import median_of_tallies
-from tripcast.operators.tables import melt
+from tripcast.operators.tables import melt, melt_numbers
 from tripcast.sources.files import checkpoint
 
 # A quantile sketch misplaces a value by at most 1 / QUANTILE_ACCURACY of the rows.
@@ -31,10 +32,10 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], by: str) -> DataFr
     """
     value, n = F.col("value"), F.col("n")
     tallies = checkpoint(
-        melt(rows, columns, "double", ("feature", "value"), keep=[by])
-        .groupBy(named(by), "feature", "value")
+        melt_numbers(rows, columns, named(by).alias("group"))
+        .groupBy("group", "key", "value")
         .agg(F.count("*").alias("n"))
-        .select(F.struct(named(by), "feature").alias("key"), value, n)
+        .select(F.struct("group", F.col("key").alias("column")).alias("key"), value, n)
     )
     present = F.sum(F.when(value.isNotNull(), n).otherwise(0))
     statistics = tallies.groupBy("key").agg(
@@ -47,22 +48,26 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], by: str) -> DataFr
     )
     medians = median_of_tallies(tallies.where(value.isNotNull()))
     return statistics.join(medians, "key", "left").select(
-        "key.*", *statistics.columns[1:], F.col("median").alias("median_value")
+        F.col("key.group").alias(by),
+        decode_label(F.col("key.column"), columns).alias("feature"),
+        *statistics.columns[1:],
+        F.col("median").alias("median_value"),
     )
 
 
 def sketch_quantiles(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """(feature, k, edge, n_present, n_missing), ``edge`` being a value near quantile k / bins."""
     fractions = [k / bins for k in range(1, bins)]
+    feature = decode_label(F.col("key"), columns).alias("feature")
     return (
-        melt(rows, columns, "double", ("feature", "value"))
-        .groupBy("feature")
+        melt_numbers(rows, columns)
+        .groupBy("key")
         .agg(
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("edges"),
             F.count("value").alias("n_present"),
             F.count_if(F.isnull("value")).alias("n_missing"),
         )
-        .select("feature", F.posexplode("edges").alias("k", "edge"), "n_present", "n_missing")
+        .select(feature, F.posexplode("edges").alias("k", "edge"), "n_present", "n_missing")
         .withColumn("k", F.col("k") + 1)
     )
 
@@ -74,7 +79,7 @@ def sketch_reach(rows: DataFrame, columns: Sequence[str], entity: str) -> DataFr
     return (
         melt(hashed, columns, "string", ("column_name", "value"), keep=["_entity"])
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n"), F.least(estimate, F.count("*")).alias("entities"))
+        .agg(F.count("*").alias("n"), estimate.alias("entities"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tripcast.functions.columns import named
+from tripcast.functions.columns import named, quoted
 from tripcast.functions.dates import packed_midnight, parse_date, parse_packed_timestamp
 from tripcast.operators.skew import HotKeys, join_spread
 
@@ -52,6 +52,15 @@ def melt(
     return rows.unpivot(kept, cast, *into)
 
 
+def melt_numbers(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
+    """``melt`` into (key, value) for many numeric columns, ``key`` being a column's position.
+
+    Grouping by a position costs much less than grouping by a name.
+    """
+    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+    return rows.select(*keep, F.posexplode(values.cast("array<double>")).alias("key", "value"))
+
+
 def restrict_events(
     events: DataFrame, key: str, entities: DataFrame, id_column: str, hot: HotKeys | None = None
 ) -> DataFrame:

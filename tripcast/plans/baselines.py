@@ -22,11 +22,12 @@ def segment_frequency_ranking(
 ) -> DataFrame:
     """Rank countries for each unlabelled user by the choices of users with the same first device.
 
-    The ranking is also written as a submission CSV.
+    The ranking is also written as a submission, in ``segment_submission/csv``.
     """
     labelled, users = labelled_users(spark, data_dir), unlabelled_users(spark, data_dir)
     ranking = rank_by_segment(labelled, users, segment, preset.LABEL, k)
-    stored = publish_ranking(ranking, output_folder(spark, output_dir, "segment-ranking"))
+    folder = output_folder(spark, output_dir, "segment-ranking")
+    stored = publish_ranking(ranking, f"{folder}/segment_submission")
     return to_long(stored, ["id"], "country", "segment_share")
 
 

@@ -10,7 +10,7 @@ from tripcast.operators.encoding import Vocabulary, count_unseen, mark_rare, tal
 from tripcast.operators.features import category_columns, prepare_entities
 from tripcast.operators.tables import melt
 from tripcast.plans.users import all_users
-from tripcast.sources.files import output_folder, publish_table
+from tripcast.sources.files import output_folder, publish, publish_table
 
 
 def level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,16 @@ def encode_with_train_vocabulary(
     ``unseen`` counts the user's values that no labelled user has.
     """
     users, columns = _categories(spark, data_dir)
-    folder = output_folder(spark, output_dir, "train-vocabulary")
-    labelled = users.where(F.isnotnull(preset.LABEL))
-    tallies = publish_table(tally_levels(labelled, columns), f"{folder}/level_counts")
-    fitted = Vocabulary.from_tallies(tallies, columns, preset.MIN_LEVEL_SHARE)
-    saved = publish_table(fitted.to_table(spark), f"{folder}/vocabulary")
-
-    vocabulary = Vocabulary.from_table(saved, columns)
+    path = f"{output_folder(spark, output_dir, 'encoder')}/train_encoder"
+    with publish(spark, path) as draft:
+        labelled = users.where(F.isnotnull(preset.LABEL))
+        tally_levels(labelled, columns).write.parquet(f"{draft}/level_counts")
+        tallies = spark.read.parquet(f"{draft}/level_counts")
+        fitted = Vocabulary.from_tallies(tallies, columns, preset.MIN_LEVEL_SHARE)
+        fitted.to_table(spark).write.parquet(f"{draft}/vocabulary")
+
+    vocabulary = Vocabulary.from_table(spark.read.parquet(f"{path}/vocabulary"), columns)
+    tallies = spark.read.parquet(f"{path}/level_counts")
     new_users = count_unseen(users.where(F.isnull(preset.LABEL)), "id", vocabulary, tallies)
     indicators = vocabulary.indicator_list().alias("indicators")
     return vocabulary.merge_rare(new_users).select("id", indicators, "unseen")

@@ -49,11 +49,11 @@ def submission_from_saved_model(
     model_path: str | None = None,
     k: int = preset.LIST_LENGTH,
 ) -> DataFrame:
-    """Rank the likeliest countries of every unlabelled user, and write the submission CSV."""
+    """Rank the likeliest countries of every unlabelled user, and write ``submission/csv``."""
     model = load_saved_model(spark, data_dir, model_path)
     sessions = read_table(spark, data_dir, "sessions")
     ranking = model.rank(model.measure(unlabelled_users(spark, data_dir), sessions), ["id"], k)
-    stored = publish_ranking(ranking, output_folder(spark, output_dir, "submission"))
+    stored = publish_ranking(ranking, f"{output_folder(spark, output_dir, 'scoring')}/submission")
     return to_long(stored, ["id"], "country", "probability")
 
 

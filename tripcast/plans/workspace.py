@@ -85,7 +85,8 @@ class Workspace:
             files.publish_table(self._rank(table, k), f"{folder}/lists")
         ranking = self.spark.read.parquet(f"{folder}/lists")
         if not files.exists(self.spark, csv_path):
-            write_submission(ranking.withColumnRenamed(table.id_column, "id"), csv_path)
+            with files.publish(self.spark, csv_path) as draft:
+                write_submission(ranking.withColumnRenamed(table.id_column, "id"), draft)
         return ranking
 
     def _rank(self, table: FeatureTable, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tripcast.sources import files
 
-COMPACT_AFTER = 32
+MERGE_EVERY = 16
 
 _COMMIT_NO = "_commit_no"
 
@@ -22,14 +22,15 @@ _COMMIT_NO = "_commit_no"
 class AppendTable:
     """A table that holds every row of every commit.
 
-    ``commits/<number>-<name>`` holds a commit. Every ``compact_after`` commits, the whole table
-    is written to ``snapshots/<number>``, and readers skip everything older.
+    ``commits/<number>-<name>`` holds a commit. So that readers have few folders to open, every
+    ``merge_every`` commits are also written as one, ``merged/<first>-<last>``, and so are every
+    ``merge_every`` of those. A row is thus rewritten only a few times in the table's life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.path = path
-        self.compact_after = compact_after
+        self.merge_every = merge_every
         self._schema: StructType | None = None
 
     def commit_names(self) -> list[str]:
@@ -43,40 +44,52 @@ class AppendTable:
             return False
         number = len(names) + 1
         self._write(f"commits/{number:010d}-{name}", rows.withColumn(_COMMIT_NO, F.lit(number)))
-        if number % self.compact_after == 0:
-            self._write(f"snapshots/{number:010d}", self._current().hint("rebalance"))
+        span = 1
+        while number % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span > 1:
+            first = number - span + 1
+            merged = self._combine(self._folders(first)).hint("rebalance")
+            self._write(f"merged/{first:010d}-{number:010d}", merged)
         return True
 
     def read(self) -> DataFrame:
         """The table as it stands; later commits do not change the DataFrame."""
-        return self._current().drop(_COMMIT_NO)
+        return self._combine(self._folders()).drop(_COMMIT_NO)
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit brought."""
         entry = self._entries("commits")[self.commit_names().index(name)]
-        return self._scan(f"{self.path}/commits/{entry}").drop(_COMMIT_NO)
+        return self._scan([f"commits/{entry}"]).drop(_COMMIT_NO)
 
-    def _current(self) -> DataFrame:
-        return self._stored()
-
-    def _stored(self) -> DataFrame:
-        snapshots = self._entries("snapshots")[-1:]
-        covered = int(snapshots[0]) if snapshots else 0
-        folders = [f"{self.path}/snapshots/{entry}" for entry in snapshots]
-        folders += [f"{self.path}/commits/{entry}" for entry in self._entries("commits")[covered:]]
-        if not folders:
+    def _folders(self, number: int = 1) -> list[str]:
+        """The fewest folders that hold the commits from ``number`` on, oldest first."""
+        commits = self._entries("commits")
+        if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._scan(*folders)
-
-    def _scan(self, *folders: str) -> DataFrame:
+        longest = {i: (f"commits/{entry}", i) for i, entry in enumerate(commits, start=1)}
+        for entry in self._entries("merged"):
+            first, last = map(int, entry.split("-"))
+            longest[first] = f"merged/{entry}", last
+        folders = []
+        while number in longest:
+            folder, last = longest[number]
+            folders.append(folder)
+            number = last + 1
+        return folders
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _entries(self, folder: str) -> list[str]:
         return files.published_names(self.spark, f"{self.path}/{folder}")
 
-    def _write(self, entry: str, rows: DataFrame) -> None:
-        with files.publish(self.spark, f"{self.path}/{entry}") as draft:
+    def _write(self, folder: str, rows: DataFrame) -> None:
+        with files.publish(self.spark, f"{self.path}/{folder}") as draft:
             rows.write.parquet(draft)
         self._schema = rows.schema
 
@@ -88,22 +101,25 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        compact_after: int = COMPACT_AFTER,
+        self, spark: SparkSession, path: str, key: Sequence[str], merge_every: int = MERGE_EVERY
     ):
-        super().__init__(spark, path, compact_after)
+        super().__init__(spark, path, merge_every)
         self.key = list(key)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that ``keys`` lists."""
-        wanted = self._stored().join(keys.select(self.key), self.key, "left_semi")
-        return self._latest(wanted).drop(_COMMIT_NO)
-
-    def _current(self) -> DataFrame:
-        return self._latest(self._stored())
+        folders = self._folders()
+        wanted = self._scan(folders).join(keys.select(self.key), self.key, "left_semi")
+        return (self._latest(wanted) if len(folders) > 1 else wanted).drop(_COMMIT_NO)
+
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        """The oldest folder is usually most of the table, so only the others are sorted."""
+        oldest = self._scan(folders[:1])
+        if len(folders) == 1:
+            return oldest
+        newer = self._scan(folders[1:])
+        same_key = [oldest[name].eqNullSafe(newer[name]) for name in self.key]
+        return oldest.join(newer, same_key, "left_anti").unionByName(self._latest(newer))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT_NO))

@@ -98,7 +98,7 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
     # One row per file split: no more than Spark already lists to plan the scan.
     splits = lines.groupBy("split").agg(F.count("*").alias("n"), F.min("place").alias("first"))
     in_file = Window.partitionBy("split.file_name").orderBy("split")
-    in_delivery = Window.partitionBy(F.col("n") > 0).orderBy("split")
+    in_delivery = Window.orderBy("split")
     offsets = splits.select(
         "split",
         (F.sum("n").over(in_file) - F.expr("n + first")).alias("to_line_no"),

@@ -21,19 +21,20 @@ _CSV_OPTIONS = {
 
 
 def write_submission(ranking: DataFrame, path: str) -> None:
-    """Publish a ranking as a folder of CSV files, quoted only where a value needs it.
+    """Write a ranking as a folder of CSV files, quoted only where a value needs it.
 
     The file has no rank column: a user's lines follow one another, best first. Each list is
     unrolled in the task that writes it, so no sort is needed.
     """
     lines = ranking.select("id", F.explode("top_labels").alias("country"))
-    with files.publish(ranking.sparkSession, path) as draft:
-        lines.write.options(**_CSV_OPTIONS).csv(draft)
+    lines.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def publish_ranking(ranking: DataFrame, folder: str) -> DataFrame:
-    """Store a ranking as the table ``ranking`` and the CSV ``submission``; return the former."""
-    lists = ranking.select("id", "top_labels", "top_scores")
-    stored = files.publish_table(lists, f"{folder}/ranking")
-    write_submission(stored, f"{folder}/submission")
-    return stored
+def publish_ranking(ranking: DataFrame, path: str) -> DataFrame:
+    """Publish a ranking as the table ``lists`` and the submission ``csv``; return the table."""
+    spark, lists = ranking.sparkSession, ranking.select("id", "top_labels", "top_scores")
+    reader = spark.read.schema(lists.schema)
+    with files.publish(spark, path) as draft:
+        lists.write.parquet(f"{draft}/lists")
+        write_submission(reader.parquet(f"{draft}/lists"), f"{draft}/csv")
+    return reader.parquet(f"{path}/lists")
