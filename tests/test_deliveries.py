@@ -1,5 +1,6 @@
 import gzip
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -37,13 +38,17 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert found == older + newer
 
 
-def test_a_folder_is_loaded_once_as_its_files_arrive(spark, awkward_dir, tmp_path):
-    delivered, landing = Path(write_csv_files(awkward_dir, tmp_path / "all")), tmp_path / "landing"
-    landing.mkdir()
-    for name in ("train_users_0.csv", "test_users_0.csv", "sessions_0.csv"):
-        (landing / name).write_bytes((delivered / name).read_bytes())
+def test_a_file_is_loaded_once_however_often_it_is_delivered(spark, awkward_dir, tmp_path):
+    delivered = Path(write_csv_files(awkward_dir, tmp_path / "all"))
+    for number, pattern in enumerate(["test*", "train*", "*"]):
+        landing = tmp_path / f"landing{number}"
+        landing.mkdir()
+        for path in delivered.glob(pattern):
+            shutil.copy(path, landing)
         loaded = deliveries.load_user_csv(spark, awkward_dir, f"{tmp_path}/out", str(landing))
-    assert_matches_sql(loaded, awkward_dir, LOADED_USERS)
+    expected = f"SELECT * EXCLUDE (line_id) FROM ({LOADED_USERS})"
+    assert_matches_sql(loaded.drop("line_id"), awkward_dir, expected)
+    assert loaded.select("line_id").distinct().count() == loaded.count()
 
 
 def test_a_stopped_load_is_completed_with_its_quarantine(spark, awkward_dir, tmp_path, monkeypatch):

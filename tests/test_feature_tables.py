@@ -9,10 +9,10 @@ import pytest
 
 from tests.support import assert_same_rows, query, rows_of
 from tripcast import preset
+from tripcast.config import config_from_json, config_to_json
 from tripcast.operators.features import FeatureConfig, FeatureTable, build_features
 from tripcast.operators.measures import Median, RowCount
 from tripcast.plans import feature_tables, reports
-from tripcast.sources.config import config_from_json, config_to_json
 from tripcast.sources.schemas import SchemaError
 from tripcast.sources.tables import small_table
 

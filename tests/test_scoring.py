@@ -12,11 +12,11 @@ from tests.support import (
     rows_of,
     write_table,
 )
+from tripcast.config import config_from_json
 from tripcast.operators.measures import summarize
 from tripcast.plans import baselines, behaviour, scoring, signals
 from tripcast.plans.scoring_sql import reached_leaves
 from tripcast.plans.users_sql import LABELLED_USERS
-from tripcast.sources.config import config_from_json
 
 
 def test_the_submission_file_holds_the_returned_ranking(spark, awkward_dir, tmp_path):

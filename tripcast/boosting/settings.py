@@ -9,7 +9,7 @@ MAX_DEPTH = 12
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Each boosting round adds one tree per class.
+    """Each boosting round adds one tree per class. The defaults are the destination model's.
 
     Attributes:
         rounds: Number of boosting rounds.

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripcast.config import config_from_json
 from tripcast.plans import (
     baselines,
     behaviour,
@@ -29,7 +30,6 @@ from tripcast.plans import (
 )
 from tripcast.session import build_session
 from tripcast.sources import files
-from tripcast.sources.config import config_from_json
 from tripcast.streaming import actions, csv_stream, signups
 
 _JOB_MODULES = (

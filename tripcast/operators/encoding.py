@@ -21,8 +21,10 @@ from tripcast.operators.skew import join_spread
 from tripcast.operators.tables import melt
 from tripcast.sources.tables import small_table
 
+# The levels that stand for all rare values, and for a null that is common.
 RARE_LEVEL = "Z_RARE"
 NULL_LEVEL = "NA"
+
 DEFAULT_MIN_SHARE = 0.001
 SMALLEST_MIN_SHARE = 0.0001
 

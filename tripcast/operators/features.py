@@ -14,6 +14,7 @@ from tripcast.operators.cleaning import Rule, apply_rules
 from tripcast.operators.encoding import DEFAULT_MIN_SHARE, Vocabulary
 from tripcast.operators.layout import FeatureLayout
 from tripcast.operators.measures import Measure, summarize
+from tripcast.operators.skew import join_spread
 from tripcast.operators.tables import Cohort, columns_of_type, split_by_label
 from tripcast.sources import files
 
@@ -26,13 +27,15 @@ class FeatureConfig:
 
     Apart from the id, the label and the ``carry`` columns, which travel along untouched, every
     column left after ``drop`` becomes features by its type: numbers and booleans as they are,
-    dates and timestamps by the calendar, text by one-hot encoding.
+    dates and timestamps by the calendar, text by one-hot encoding. With ``repeated_ids``, any
+    number of entity rows may have the same id, and each gets that id's measures.
     """
 
     id_column: str
     log_key: str
     label: str | None = None
     carry: tuple[str, ...] = ()
+    repeated_ids: bool = False
     cohort: Cohort | None = None
     rules: tuple[Rule, ...] = ()
     drop: tuple[str, ...] = ()
@@ -161,7 +164,8 @@ def assemble_features(
         categories = category_columns(prepared, config)
         vocabulary = Vocabulary.fit(prepared, categories, config.min_level_share)
     measures = summary.withColumnRenamed(config.log_key, config.id_column)
-    rows = vocabulary.merge_rare(prepared).join(measures, config.id_column, "left")
+    join = join_spread if config.repeated_ids else DataFrame.join
+    rows = join(vocabulary.merge_rare(prepared), measures, config.id_column, "left")
     is_labelled = named(config.label).isNotNull() if config.label else F.lit(False)
     booleans = columns_of_type(rows, BooleanType, skip=config.non_features)
     rows = rows.withColumns(

@@ -4,13 +4,12 @@ from tripcast import preset
 from tripcast.plans.users_sql import COHORT_USERS
 
 
-def equality_shares(column: str, prefix: str, *values: str | tuple[str, str]) -> str:
-    """Shares that one null makes null; a value is its own short name unless given as a pair."""
-    pairs = [(value, value) if isinstance(value, str) else value for value in values]
+def equality_shares(column: str, prefix: str, **values: str) -> str:
+    """For each name and value, ``<prefix>_<name>_pct``: a share that one null makes null."""
     return ", ".join(
         f"CASE WHEN bool_and({column} IS NOT NULL) "
         f"THEN count(*) FILTER ({column} = '{value}') / count(*) END AS {prefix}_{name}_pct"
-        for name, value in pairs
+        for name, value in values.items()
     )
 
 
@@ -32,10 +31,18 @@ def _per_user(*measures: str) -> str:
 
 _TYPES = (
     "count(*) AS sessions_nb",
-    equality_shares("action_type", "type", "view", "data", "click", ("null", "")),
-    equality_shares("action_type", "type", ("unk", "-unknown-"), "submit"),
-    equality_shares("action_type", "type", ("message", "message_post")),
-    equality_shares("action_type", "type", ("request", "booking_request")),
+    equality_shares(
+        "action_type",
+        "type",
+        view="view",
+        data="data",
+        click="click",
+        null="",
+        unk="-unknown-",
+        submit="submit",
+        message="message_post",
+        request="booking_request",
+    ),
     _share(f"action_type IN {preset.ACTIVE_TYPES}", "type_active"),
     _share(f"action_type IN {preset.PASSIVE_TYPES}", "type_passive"),
 )
@@ -43,25 +50,25 @@ _ACTIONS = (
     equality_shares(
         "action",
         "action",
-        ("plans", "travel_plans_current"),
-        "book",
-        ("apply_coupon", "apply_coupon_click"),
-        ("ask_q", "ask_question"),
-        "respond",
-        "apply_reservation",
-        "requested",
-        "update",
-        "search",
-        "social_connections",
-        "complete_status",
-        "pending",
-        "travel_plans_current",
-        "reviews",
-        "active",
-        "manage_listing",
-        "identity",
-        "verify",
-        "personalize",
+        plans="travel_plans_current",
+        book="book",
+        apply_coupon="apply_coupon_click",
+        ask_q="ask_question",
+        respond="respond",
+        apply_reservation="apply_reservation",
+        requested="requested",
+        update="update",
+        search="search",
+        social_connections="social_connections",
+        complete_status="complete_status",
+        pending="pending",
+        travel_plans_current="travel_plans_current",
+        reviews="reviews",
+        active="active",
+        manage_listing="manage_listing",
+        identity="identity",
+        verify="verify",
+        personalize="personalize",
     ),
     _share("contains(action, 'translate')", "action_translate"),
     _share("contains(action, 'message_to_host')", "action_message_host"),
@@ -76,14 +83,14 @@ _DETAILS = (
     equality_shares(
         "action_detail",
         "detail",
-        "contact_host",
-        "p5",
-        "update_listing",
-        "message_thread",
-        "your_trips",
-        "listing_reviews",
-        "post_checkout_action",
-        "create_phone_numbers",
+        contact_host="contact_host",
+        p5="p5",
+        update_listing="update_listing",
+        message_thread="message_thread",
+        your_trips="your_trips",
+        listing_reviews="listing_reviews",
+        post_checkout_action="post_checkout_action",
+        create_phone_numbers="create_phone_numbers",
     ),
     _share("contains(action_detail, 'list')", "detail_listing"),
 )
@@ -92,14 +99,14 @@ _DEVICES = (
     equality_shares(
         "device_type",
         "device",
-        ("iphone", "iPhone"),
-        ("mac", "Mac Desktop"),
-        ("androidapp", "Android App Unknown Phone/Tablet"),
-        ("androidphone", "Android Phone"),
-        ("windows", "Windows Desktop"),
-        ("ipodtouch", "iPodtouch"),
-        ("ipad", "iPad Tablet"),
-        ("unk", "-unknown-"),
+        iphone="iPhone",
+        mac="Mac Desktop",
+        androidapp="Android App Unknown Phone/Tablet",
+        androidphone="Android Phone",
+        windows="Windows Desktop",
+        ipodtouch="iPodtouch",
+        ipad="iPad Tablet",
+        unk="-unknown-",
     ),
 )
 _DURATIONS = spread("secs_elapsed", "secs_elapsed")

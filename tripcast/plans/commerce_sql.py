@@ -2,11 +2,13 @@
 
 from tripcast.plans.behaviour_sql import equality_shares, spread
 
+_EVENT_TYPES = {kind: kind for kind in ("click", "error", "purchase", "signup", "view")}
+
 CUSTOMER_ACTIVITY = f"""
 SELECT c_custkey, activity.* EXCLUDE (user_id)
 FROM customer LEFT JOIN (
     SELECT user_id, count(*) AS events_nb,
-        {equality_shares("event_type", "type", "click", "error", "purchase", "signup", "view")},
+        {equality_shares("event_type", "type", **_EVENT_TYPES)},
         count(DISTINCT [event_type]) AS event_type_nb,
         {spread("CASE WHEN isfinite(value) THEN value END", "value")}
     FROM events

@@ -154,15 +154,17 @@ def _store_features(
             for kind in (USER_CSV, SESSION_CSV)
         )
         holidays = read_checked(spark, data_dir, "holiday_calendar")
-        config = replace(preset.FEATURES, carry=("line_id",))
+        config = replace(preset.FEATURES, carry=("line_id",), repeated_ids=True)
         return build_features(users, sessions, config, holidays, vocabulary)
 
     return workspace.store_features(build)
 
 
-def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None, kind: CsvFormat) -> DataFrame:
+def _lines(
+    spark: SparkSession, data_dir: str, csv_dir: str | None, kind: CsvFormat, first_id: int = 1
+) -> DataFrame:
     if csv_dir:
-        return read_csv_lines(spark, csv_dir, kind.file_pattern)
+        return read_csv_lines(spark, csv_dir, kind.file_pattern, first_id)
     return read_table(spark, data_dir, f"{kind.name}_csv_lines")
 
 
@@ -170,5 +172,5 @@ def _load(
     spark: SparkSession, data_dir: str, csv_dir: str | None, kind: CsvFormat, folder: str
 ) -> CsvTable:
     table = CsvTable(spark, f"{folder}/{kind.name}s", kind)
-    table.load(_lines(spark, data_dir, csv_dir, kind))
+    table.load(_lines(spark, data_dir, csv_dir, kind, table.next_line_id()))
     return table

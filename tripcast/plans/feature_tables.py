@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripcast import preset
 from tripcast.boosting import screening
+from tripcast.config import config_to_json
 from tripcast.functions.ranking import encode_label
 from tripcast.operators.encoding import Vocabulary
 from tripcast.operators.features import SPLIT, FeatureConfig, FeatureTable, build_features
@@ -18,7 +19,6 @@ from tripcast.operators.profiling import describe_numbers, sketch_quantiles
 from tripcast.operators.tables import stack
 from tripcast.plans.users import USER_TABLES, labelled_users
 from tripcast.plans.workspace import Workspace
-from tripcast.sources.config import config_to_json
 from tripcast.sources.files import claim, exists, output_folder, publish, publish_table
 from tripcast.sources.tables import read_checked
 

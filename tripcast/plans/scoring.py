@@ -16,9 +16,9 @@ from tripcast.functions.dates import month_label, parse_packed_timestamp
 from tripcast.functions.ranking import encode_label
 from tripcast.operators.ranking import confusions, ndcg_by_length, ranking_quality, to_long
 from tripcast.operators.tables import melt
+from tripcast.plans.saved_model import SavedModel
 from tripcast.plans.users import cohort_users, labelled_users, unlabelled_users
 from tripcast.sources.files import output_folder, publish_table
-from tripcast.sources.saved_model import SavedModel
 from tripcast.sources.submission import publish_ranking
 from tripcast.sources.tables import read_table, small_table, table_path
 

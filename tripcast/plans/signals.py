@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import preset
+from tripcast.config import config_to_json
 from tripcast.functions.conditions import OneOf
 from tripcast.operators.measures import Share
 from tripcast.operators.skew import HotKeys, join_spread
 from tripcast.operators.tables import melt
 from tripcast.plans.users import cohort_users, labelled_users
-from tripcast.sources.config import config_to_json
 from tripcast.sources.files import checkpoint, output_folder, publish_json
 from tripcast.sources.tables import read_table
 

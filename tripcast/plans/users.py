@@ -99,4 +99,5 @@ def extended_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _derived(users: DataFrame, rules: Sequence[Rule], also: Sequence[str] = ()) -> DataFrame:
     cleaned = apply_rules(users, rules)
-    return cleaned.select("id", *also, *cleaned.columns[len(users.columns) :])
+    added = [name for name in cleaned.columns if name not in users.columns]
+    return cleaned.select("id", *also, *added)

@@ -28,11 +28,17 @@ UNKNOWN = "-unknown-"
 # Filled only once a user has booked, so it gives the label away.
 LEAKING_COLUMN = "date_first_booking"
 
+# Older users are left out; the last labelled quarter stands in for the future in experiments.
 COHORT = Cohort("timestamp_first_active", dt.date(2013, 7, 1))
 HOLDOUT_START = dt.date(2014, 4, 1)
+
+# A category level below this share of the users is rare.
 MIN_LEVEL_SHARE = 0.001
+
+# Countries submitted per user.
 LIST_LENGTH = 5
 
+# The names under which features and model are stored by default.
 FEATURE_VERSION = "10_02"
 MODEL_VERSION = "10_02_01"
 
@@ -209,12 +215,6 @@ HIGH_NO_BOOKING_ACTIONS = (
     "set_user",
     "recommend",
 )
-VERY_LOW_NO_BOOKING_ACTIONS = (
-    "receipt",
-    "guest_booked_elsewhere",
-    "email_itinerary_colorbox",
-    "add_guests",
-)
 LOW_NO_BOOKING_ACTIONS = (
     "message_to_host_focus",
     "phone_verification_success",
@@ -228,7 +228,16 @@ LOW_NO_BOOKING_ACTIONS = (
     "ajax_price_and_availability",
     "itinerary",
     "requested",
-    *VERY_LOW_NO_BOOKING_ACTIONS,
+    "receipt",
+    "guest_booked_elsewhere",
+    "email_itinerary_colorbox",
+    "add_guests",
+)
+VERY_LOW_NO_BOOKING_ACTIONS = (
+    "receipt",
+    "guest_booked_elsewhere",
+    "email_itinerary_colorbox",
+    "add_guests",
 )
 LOW_NO_BOOKING_DETAILS = (
     "at_checkpoint",

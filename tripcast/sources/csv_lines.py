@@ -115,9 +115,9 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str, pattern: str, first_id: int = 1) -> DataFrame:
     """The numbered lines of the files in ``folder`` whose names match a glob ``pattern``."""
-    return number_lines(with_origin(spark.read.text(folder, pathGlobFilter=pattern)))
+    return number_lines(with_origin(spark.read.text(folder, pathGlobFilter=pattern)), first_id)
 
 
 class CsvTable:
@@ -128,6 +128,11 @@ class CsvTable:
         self.rows = AppendTable(spark, f"{path}/rows")
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
+    def next_line_id(self) -> int:
+        """The id from which the lines of further files are to be numbered."""
+        tables = [table.read() for table in (self.rows, self.quarantine) if table.commit_names()]
+        return 1 + max((table.agg(F.max("line_id")).first()[0] or 0 for table in tables), default=0)
+
     def append(self, name: str, lines: DataFrame) -> None:
         """Add a batch of lines that are known to be new, unless ``name`` was added before."""
         self.rows.commit(name, self.format.accepted_rows(lines))

@@ -31,8 +31,7 @@ def stream_session_csv(
 ) -> DataFrame:
     """Load arriving lines into a typed table and a quarantine; return the audit row of each file.
 
-    The stream is the folder of CSV files ``csv_dir``, whose line ids start anew in each batch, or
-    without one the table ``session_csv_lines``.
+    The stream is the folder of CSV files ``csv_dir`` or, without one, ``session_csv_lines``.
     """
     folder = output_folder(spark, output_dir, "session-csv")
     table = CsvTable(spark, f"{folder}/sessions", SESSION_CSV)
@@ -44,7 +43,7 @@ def stream_session_csv(
         stream = stream_table(spark, data_dir, "session_csv_lines", pace)
 
     def load(name: str, batch: DataFrame) -> None:
-        lines = number_lines(batch) if csv_dir else batch
+        lines = number_lines(batch, table.next_line_id()) if csv_dir else batch
         table.append(name, lines)
         judged = table.rows.read_commit(name).withColumn("verdict", F.lit("accepted"))
         for verdict, others in (
