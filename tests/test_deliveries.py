@@ -18,6 +18,7 @@ from tests.support import (
 from tripcast.plans import deliveries
 from tripcast.plans.deliveries_sql import LOADED_SESSIONS, LOADED_USERS
 from tripcast.sources.csv_lines import SESSION_CSV, CsvTable, read_csv_lines
+from tripcast.sources.schemas import TEST_USERS
 
 
 def rejected(lines, loaded):
@@ -70,3 +71,17 @@ def test_merging_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path,
     set_aside = spark.read.parquet(f"{tmp_path}/merges/000001/rejected")
     expected = query(awkward_dir, rejected("user_csv_lines", LOADED_USERS))
     assert_same_rows(rows_of(set_aside), expected)
+
+
+def test_further_declared_columns_become_features(spark, awkward_dir, tmp_path):
+    # An account made up for this test.
+    profile = "u1,2014-1-2,20140102030405,,MALE,30,basic,0,en,none,none,Web,iPad,Safari"
+    (tmp_path / "train_users.csv").write_text(f"header\n{profile},gold,2.5,AA\n")
+    (tmp_path / "sessions.csv").write_text("header\nu1,book,,p5,iPhone,NA\n")
+    columns = f"{TEST_USERS.toDDL()}, tier string, credit double"
+    table = deliveries.build_feature_tables_from_csv(
+        spark, awkward_dir, csv_dir=str(tmp_path), user_columns=columns
+    )
+    [user] = table.collect()
+    assert (user.country_destination, user.credit, user.type_null_pct) == ("AA", 2.5, 1.0)
+    assert "tier_gold" in user.indicators

@@ -2,14 +2,17 @@
 
 A delivery is the folder of CSV files ``csv_dir`` or, without one, the tables ``user_csv_lines``
 and ``session_csv_lines`` of the data folder, which hold such files line by line.
+``user_columns`` declares the columns of user files that differ from the standard ones, as in
+``"id string, ..."``, without the label.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripcast import preset
 from tripcast.boosting.settings import BoostSettings
@@ -22,20 +25,68 @@ from tripcast.plans.training import train_destination_model
 from tripcast.plans.users import all_users
 from tripcast.plans.workspace import Workspace
 from tripcast.sources import files
-from tripcast.sources.csv_lines import SESSION_CSV, USER_CSV, CsvFormat, CsvTable, read_csv_lines
+from tripcast.sources.csv_lines import (
+    SESSION_CSV,
+    USER_CSV,
+    CsvFormat,
+    CsvTable,
+    read_csv_lines,
+    user_format,
+)
 from tripcast.sources.files import output_folder
 from tripcast.sources.tables import read_checked, read_table
 
 
+@dataclass(frozen=True)
+class _Delivery:
+    spark: SparkSession
+    data_dir: str
+    csv_dir: str | None
+    user_columns: str | None = None
+
+    @property
+    def users(self) -> CsvFormat:
+        return user_format(StructType.fromDDL(self.user_columns)) if self.user_columns else USER_CSV
+
+    def lines(self, kind: CsvFormat, first_id: int = 1) -> DataFrame:
+        if self.csv_dir:
+            return read_csv_lines(self.spark, self.csv_dir, kind.file_pattern, first_id)
+        return read_table(self.spark, self.data_dir, f"{kind.name}_csv_lines")
+
+    def load(self, kind: CsvFormat, folder: str) -> CsvTable:
+        table = CsvTable(self.spark, f"{folder}/{kind.name}s", kind)
+        table.load(self.lines(kind, table.next_line_id()))
+        return table
+
+    def store_features(
+        self, workspace: Workspace, vocabulary: Vocabulary | None = None
+    ) -> FeatureTable:
+        def build() -> FeatureTable:
+            folder = f"{workspace.root}/loaded/{workspace.feature_version}"
+            users, sessions = (
+                self.load(kind, folder).rows.read().drop("file_name", "line_no")
+                for kind in (self.users, SESSION_CSV)
+            )
+            holidays = read_checked(self.spark, self.data_dir, "holiday_calendar")
+            config = replace(preset.FEATURES, carry=("line_id",), repeated_ids=True)
+            return build_features(users, sessions, config, holidays, vocabulary)
+
+        return workspace.store_features(build)
+
+
 def load_user_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    user_columns: str | None = None,
 ) -> DataFrame:
     """Load user files into a typed table and a quarantine; return each line's verdict and fields.
 
     Lines loaded before are skipped, so the job can be repeated as more files arrive.
     """
-    folder = output_folder(spark, output_dir, "user-csv")
-    return _load(spark, data_dir, csv_dir, USER_CSV, folder).verdicts()
+    delivery = _Delivery(spark, data_dir, csv_dir, user_columns)
+    return delivery.load(delivery.users, output_folder(spark, output_dir, "user-csv")).verdicts()
 
 
 def load_session_csv(
@@ -46,7 +97,7 @@ def load_session_csv(
     Lines loaded before are skipped, so the job can be repeated as more files arrive.
     """
     folder = output_folder(spark, output_dir, "session-csv")
-    return _load(spark, data_dir, csv_dir, SESSION_CSV, folder).verdicts()
+    return _Delivery(spark, data_dir, csv_dir).load(SESSION_CSV, folder).verdicts()
 
 
 def upsert_csv_users(
@@ -63,7 +114,7 @@ def upsert_csv_users(
         stored = spark.read.parquet(f"{folder}/{earlier[-1]}/users").drop("line_id", "change")
     else:
         stored = all_users(spark, data_dir)
-    lines = _lines(spark, data_dir, csv_dir, USER_CSV)
+    lines = _Delivery(spark, data_dir, csv_dir).lines(USER_CSV)
     merged = upsert(stored, USER_CSV.accepted_rows(lines).where(F.col("id") != ""), "id", "line_id")
     path = f"{folder}/{len(earlier) + 1:06d}"
     with files.publish(spark, path) as draft:
@@ -77,11 +128,12 @@ def build_feature_tables_from_csv(
     data_dir: str,
     output_dir: str | None = None,
     csv_dir: str | None = None,
+    user_columns: str | None = None,
     feature_version: str = preset.FEATURE_VERSION,
 ) -> DataFrame:
     """Build and store the features of a delivery: a row per accepted user line in the cohort."""
     workspace = Workspace(spark, output_folder(spark, output_dir, "csv-features"), feature_version)
-    return _store_features(workspace, data_dir, csv_dir).listed()
+    return _Delivery(spark, data_dir, csv_dir, user_columns).store_features(workspace).listed()
 
 
 def run_delivery(
@@ -89,6 +141,7 @@ def run_delivery(
     data_dir: str,
     output_dir: str | None = None,
     csv_dir: str | None = None,
+    user_columns: str | None = None,
     feature_version: str = preset.FEATURE_VERSION,
     model_version: str = preset.MODEL_VERSION,
     settings: BoostSettings = BoostSettings(),
@@ -101,7 +154,7 @@ def run_delivery(
     """
     folder = output_folder(spark, output_dir, "csv-submission")
     workspace = Workspace(spark, folder, feature_version, model_version)
-    _store_features(workspace, data_dir, csv_dir)
+    _Delivery(spark, data_dir, csv_dir, user_columns).store_features(workspace)
     workspace.train(settings)
     return to_long(workspace.submit(k), ["line_id", "id"], "country", "probability")
 
@@ -115,7 +168,7 @@ def csv_to_submission(
 ) -> DataFrame:
     """``run_delivery`` in two runs: the first stops once the feature tables are written."""
     folder = output_folder(spark, output_dir, "csv-submission")
-    _store_features(Workspace(spark, folder), data_dir, csv_dir)
+    _Delivery(spark, data_dir, csv_dir).store_features(Workspace(spark, folder))
     return run_delivery(spark, data_dir, folder, csv_dir, settings=settings)
 
 
@@ -138,39 +191,6 @@ def rank_delivery_with_trained_model(
     if not files.exists(spark, workspace.model_path):
         train_destination_model(spark, data_dir, folder, model_version=model_version)
     vocabulary = FeatureLayout.load(spark, workspace.model_path).vocabulary
-    _store_features(workspace, data_dir, csv_dir, vocabulary)
+    _Delivery(spark, data_dir, csv_dir).store_features(workspace, vocabulary)
     ranking = workspace.submit(k, name=f"{model_version}_{delivery}")
     return to_long(ranking, ["line_id", "id"], "country", "probability")
-
-
-def _store_features(
-    workspace: Workspace, data_dir: str, csv_dir: str | None, vocabulary: Vocabulary | None = None
-) -> FeatureTable:
-    spark, folder = workspace.spark, f"{workspace.root}/loaded/{workspace.feature_version}"
-
-    def build() -> FeatureTable:
-        users, sessions = (
-            _load(spark, data_dir, csv_dir, kind, folder).rows.read().drop("file_name", "line_no")
-            for kind in (USER_CSV, SESSION_CSV)
-        )
-        holidays = read_checked(spark, data_dir, "holiday_calendar")
-        config = replace(preset.FEATURES, carry=("line_id",), repeated_ids=True)
-        return build_features(users, sessions, config, holidays, vocabulary)
-
-    return workspace.store_features(build)
-
-
-def _lines(
-    spark: SparkSession, data_dir: str, csv_dir: str | None, kind: CsvFormat, first_id: int = 1
-) -> DataFrame:
-    if csv_dir:
-        return read_csv_lines(spark, csv_dir, kind.file_pattern, first_id)
-    return read_table(spark, data_dir, f"{kind.name}_csv_lines")
-
-
-def _load(
-    spark: SparkSession, data_dir: str, csv_dir: str | None, kind: CsvFormat, folder: str
-) -> CsvTable:
-    table = CsvTable(spark, f"{folder}/{kind.name}s", kind)
-    table.load(_lines(spark, data_dir, csv_dir, kind, table.next_line_id()))
-    return table

@@ -7,11 +7,13 @@ to be scored also come after everyone in training. Models that are compared shar
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 from functools import partial, reduce
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,8 @@ def cross_validated_ranking(
     table = stored_features(spark, data_dir, output_dir)
     rows = table.train.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
     fold = F.col("fold")
-    models = fit_models(
-        [Fit(_training_set(table, rows.where(fold != i)), settings) for i in range(folds)]
-    )
+    sets = _side_by_side(spark, lambda i: _training_set(table, rows.where(fold != i)), range(folds))
+    models = fit_models([Fit(data, settings) for data in sets])
     rankings = [
         _judged_rankings(model, rows.where(fold == i), keep=["id", "fold"])
         for i, model in enumerate(models)
@@ -170,12 +171,14 @@ def cohort_start_comparison(
     folder = output_folder(spark, output_dir, "cohort-starts")
     users, sessions, holidays = checked_inputs(spark, data_dir)
     summary = checkpoint(summarize(sessions, "user_id", preset.SESSION_MEASURES))
-    fits = []
-    for start in starts:
+
+    def prepare(start: dt.date) -> Fit:
         config = replace(preset.FEATURES, cohort=replace(preset.COHORT, start=start))
         build = partial(assemble_features, users, summary, config, holidays)
         table = Workspace(spark, folder, f"from_{start}").store_features(build)
-        fits.append(_split_by_time(table, settings))
+        return _split_by_time(table, settings)
+
+    fits = _side_by_side(spark, prepare, starts)
     rows = [
         (start, *_scores(fit, quality), _baseline_ndcg(fit))
         for start, fit, quality in zip(starts, fits, held_out_quality(fits))
@@ -183,6 +186,13 @@ def cohort_start_comparison(
     return small_table(spark, rows, f"cohort_start date, {_SCORES}")
 
 
+def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Run the independent Spark jobs of each item at the same time."""
+    with ThreadPoolExecutor() as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
 def _training_set(table: FeatureTable, rows: DataFrame) -> TrainingSet:
     return TrainingSet.prepare(rows, table.layout, table.id_column, table.label)
 

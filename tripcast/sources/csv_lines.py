@@ -60,13 +60,14 @@ class CsvFormat:
         return lines.where(holds_data() & ~self.accepts()).select(*LINE_KEY, "line")
 
 
-USER_CSV = CsvFormat(
-    "user",
-    "{train,test}_users*.csv{,.gz,.bz2}",
-    schemas.TRAIN_USERS,
-    field_count=len(schemas.TEST_USERS),
-    longer_files={"train": len(schemas.TRAIN_USERS)},
-)
+def user_format(profile: StructType) -> CsvFormat:
+    """User files with the ``profile`` columns, after which train files have the label."""
+    schema = StructType([*profile, schemas.LABEL_FIELD])
+    pattern = "{train,test}_users*.csv{,.gz,.bz2}"
+    return CsvFormat("user", pattern, schema, len(profile), longer_files={"train": len(schema)})
+
+
+USER_CSV = user_format(schemas.TEST_USERS)
 SESSION_CSV = CsvFormat(
     "session", "sessions*.csv{,.gz,.bz2}", schemas.SESSIONS, field_count=len(schemas.SESSIONS)
 )

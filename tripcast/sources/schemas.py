@@ -40,7 +40,8 @@ TEST_USERS = _schema(
     first_device_type=StringType(),
     first_browser=StringType(),
 )
-TRAIN_USERS = StructType([*TEST_USERS, StructField("country_destination", StringType())])
+LABEL_FIELD = StructField("country_destination", StringType())
+TRAIN_USERS = StructType([*TEST_USERS, LABEL_FIELD])
 
 SESSIONS = _schema(
     user_id=StringType(),
