@@ -116,7 +116,7 @@ def test_trees_equal_those_of_an_exhaustive_greedy_search(data, frame):
 
 
 def test_the_model_does_not_depend_on_how_the_work_is_shared_out(spark, data, model, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(booster, "MAX_BYTES_PER_TASK", 5_000)
     monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):

@@ -20,8 +20,6 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 
 from tripcast.sources.files import checkpoint
 
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
 UPDATES_PER_CHECKPOINT = 5
 MERGE_FAN_IN = 64
 COLLECT_BYTES = 64 * 2**20
@@ -45,12 +43,6 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(lists), len(values) // len(lists)).T)
 
 
-def task_count(row_count: int, cores: int) -> int:
-    """Enough tasks to use ``cores`` without starving any, and more if they would be too large."""
-    busy = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    return max(1, busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
-
-
 def pack(rows: DataFrame, make_block: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
     """A table with one block per Arrow batch of ``rows``."""
 
@@ -66,9 +58,9 @@ class Blocks:
     A lost cache partition is recomputed from the last checkpoint.
     """
 
-    def __init__(self, table: DataFrame, tasks: int):
+    def __init__(self, table: DataFrame):
         self._table = checkpoint(table).persist()
-        self._tasks = tasks
+        self._tasks = self._table.rdd.getNumPartitions()
         self._outdated: list[DataFrame] = []
         self._updates = 0
 

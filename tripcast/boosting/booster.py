@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.boosting.binning import DEFAULT_MAX_BINS, Bins, fit_bins
-from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack, task_count
+from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack
 from tripcast.boosting.growth import GrowingTree, Node, SplitSearch
 from tripcast.boosting.histograms import BinnedTree, Block, Request, add_block, add_trees
 from tripcast.boosting.model import Model
@@ -29,6 +29,9 @@ from tripcast.functions.ranking import encode_label
 from tripcast.operators.labels import class_counts
 from tripcast.operators.layout import FeatureLayout
 
+MIN_ROWS_PER_TASK = 8_000
+MAX_BYTES_PER_TASK = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -129,18 +132,7 @@ class Booster:
             SplitSearch(fit.data.bins, fit.settings, _exact_scale(fit.data.row_count))
             for fit in fits
         ]
-        cores = fits[0].data.rows.sparkSession.sparkContext.defaultParallelism
-        tables, all_tasks = [], 0
-        for number, fit in enumerate(fits):
-            parts = [(fit.data.rows, fit.data.row_count, False)]
-            if fit.held_out is not None:
-                parts.append((fit.held_out, fit.held_out.count(), True))
-            all_rows = max(1, sum(row_count for _, row_count, _ in parts))
-            for rows, row_count, held_out in parts:
-                tasks = task_count(row_count, round(cores * row_count / all_rows / len(fits)))
-                tables.append(_pack_rows(rows, fit.data, number, held_out, tasks))
-                all_tasks += tasks
-        self._blocks = Blocks(reduce(DataFrame.union, tables), all_tasks)
+        self._blocks = Blocks(_pack_fits(fits))
 
     def __enter__(self) -> Booster:
         self._blocks.__enter__()
@@ -230,6 +222,23 @@ def _exact_scale(row_count: int) -> float:
     return 2.0 ** (53 - row_count.bit_length())
 
 
+def _pack_fits(fits: Sequence[Fit]) -> DataFrame:
+    """The blocks of all fits, in tasks that are neither too large nor too small to be worth it."""
+    cores = fits[0].data.rows.sparkSession.sparkContext.defaultParallelism / len(fits)
+    tables = []
+    for number, fit in enumerate(fits):
+        parts = [(fit.data.rows, fit.data.row_count, False)]
+        if fit.held_out is not None:
+            parts.append((fit.held_out, fit.held_out.count(), True))
+        per_core = math.ceil(sum(row_count for _, row_count, _ in parts) / cores)
+        row_bytes = 3 * len(fit.data.bins.columns) + 8 * len(fit.data.classes)
+        per_task = min(max(per_core, MIN_ROWS_PER_TASK), MAX_BYTES_PER_TASK / row_bytes)
+        for rows, row_count, held_out in parts:
+            tasks = max(1, round(row_count / per_task))
+            tables.append(_pack_rows(rows, fit.data, number, held_out, tasks))
+    return reduce(DataFrame.union, tables)
+
+
 def _pack_rows(
     rows: DataFrame, data: TrainingSet, fit: int, held_out: bool, tasks: int
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from tripcast.boosting.settings import BoostSettings
 # Smaller gains are rounding noise.
 MIN_GAIN = 1e-6
 
+Numbers = float | np.ndarray
+
 
 class Node(NamedTuple):
     """A split or a leaf. The root is node 1, and the children of n are 2n (left) and 2n + 1."""
@@ -87,12 +89,12 @@ class SplitSearch:
         *_, missing_left = candidate.test
         return candidate, gain, outside if missing_left else inside
 
-    def _step(self, gradient, cover):
+    def _step(self, gradient: Numbers, cover: Numbers) -> Numbers:
         step = -gradient / (cover + self.settings.l2)
         cap = self.settings.max_leaf_step
         return np.clip(step, -cap, cap) if cap else step
 
-    def _score(self, gradient, cover):
+    def _score(self, gradient: Numbers, cover: Numbers) -> Numbers:
         """Twice the loss that a leaf with these sums saves."""
         if not self.settings.max_leaf_step:
             return gradient * gradient / (cover + self.settings.l2)

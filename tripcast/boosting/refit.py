@@ -9,13 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack, task_count
+from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack
 from tripcast.boosting.forest import INPUTS, Forest
 from tripcast.boosting.settings import BoostSettings
 from tripcast.boosting.softmax import derivatives
 from tripcast.functions.columns import named
 from tripcast.functions.ranking import encode_label
-from tripcast.sources.files import checkpoint
 from tripcast.sources.tables import small_table
 
 # A leaf value this close to 0 is what rounding left of gradients that cancel.
@@ -36,13 +35,10 @@ def refit_leaves(
         reached = [leaves for _, leaves in forest.reached_leaves(as_matrix(batch[INPUTS]))]
         return batch["label"].fill_null(-1).to_numpy(), np.array(reached)
 
-    spark = rows.sparkSession
-    class_id = encode_label(named(label), forest.classes)
-    rows = checkpoint(rows.select(class_id.alias("label"), INPUTS))
-    tasks = task_count(rows.count(), spark.sparkContext.defaultParallelism)
+    rows = rows.select(encode_label(named(label), forest.classes).alias("label"), INPUTS)
     fitted: list[tuple[int, np.ndarray]] = []
     leaves = []
-    with Blocks(pack(rows.repartition(tasks), make_block), tasks) as blocks:
+    with Blocks(pack(rows, make_block)) as blocks:
         for round_no in forest.rounds:
             trees = [tree for tree in forest.trees if tree.round_no == round_no]
             shapes = [(tree.class_id, len(tree.leaf_ids)) for tree in trees]
@@ -61,7 +57,7 @@ def refit_leaves(
     schema = (
         "node_id bigint, round_no int, label string, rows bigint, cover double, leaf_value double"
     )
-    return small_table(spark, leaves, schema)
+    return small_table(rows.sparkSession, leaves, schema)
 
 
 def _add_by_leaf(

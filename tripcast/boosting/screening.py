@@ -54,6 +54,9 @@ def best_root_splits(
         .select("*", F.posexplode("left_by_class").alias("class_id", "left_of_class"))
         .withColumn("gain", (both_sides - score(F.lit(total), of_class)) / 2)
         .where(F.col("gain") > 0)
+        # Numbers are aggregated in a hash table, whereas the struct below needs a sort.
+        .groupBy("class_id", "key", "missing_left")
+        .agg(F.max("gain").alias("gain"), F.max_by("value", "gain").alias("value"))
         .groupBy("class_id", "key")
         .agg(F.max(F.struct("gain", "value", "missing_left")).alias("best"))
         .select(*names, "best.*")

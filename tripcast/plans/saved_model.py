@@ -54,7 +54,8 @@ class SavedModel:
     def _resolve(self, feature: str) -> Column:
         column, is_test, text = feature.partition("=")
         if column in schemas.TEST_USERS.names:
-            return (named(column).eqNullSafe(text) if is_test else named(column)).cast("double")
+            value = named(column)
+            return (value.cast("string").eqNullSafe(text) if is_test else value).cast("double")
         if is_test and column in schemas.SESSIONS.names:
             measure = Share(f"share_{len(self.measures)}", Equals(column, text), strict=True)
         elif feature in _STATISTICS:
