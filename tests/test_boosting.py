@@ -181,9 +181,11 @@ def test_each_tree_keeps_to_its_sample_of_features(data):
 def test_held_out_rows_are_measured_but_not_learnt_from(data, model):
     held_out = data.rows.replace({"x": "y", "Z": "unknown"}, subset="label").replace(7.0, -1e308)
     with Booster([Fit(data, SAMPLED, held_out)]) as running:
+        running.boost()
+        running.held_out_quality()
         running.finish()
         assert running.models() == [model]
-        [(training, measured)] = running.quality()
+        [training], [measured] = running.training_quality(), running.held_out_quality()
     for rows, quality in ((data.rows, training), (held_out, measured)):
         ranking = rank_classes(model.score(rows, ["label"]), model.classes, 2)
         [expected] = rows_of(ranking_quality(ranking, "label"))

@@ -8,7 +8,9 @@ number of rows. The rows themselves are shuffled once, at the start, and never c
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -79,7 +81,7 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to be fitted. ``held_out`` rows are scored along the way, never learnt from."""
+    """One model to be fitted. ``held_out`` rows can be scored, and are never learnt from."""
 
     data: TrainingSet
     settings: BoostSettings = BoostSettings()
@@ -132,14 +134,16 @@ class Booster:
             SplitSearch(fit.data.bins, fit.settings, _exact_scale(fit.data.row_count))
             for fit in fits
         ]
-        self._blocks = Blocks(_pack_fits(fits))
+        self._held_out: Blocks | None = None
+        self._trees_for_held_out: dict[int, list[BinnedTree]] = defaultdict(list)
+        self._caches = ExitStack()
 
     def __enter__(self) -> Booster:
-        self._blocks.__enter__()
+        self._training = self._cache([(fit.data.rows, fit.data.row_count) for fit in self.fits])
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._blocks.__exit__(*exception)
+        self._caches.close()
 
     def boost(self) -> list[list[Node]]:
         """Add a round to every fit that has rounds left; return each fit's new nodes."""
@@ -161,18 +165,22 @@ class Booster:
         for number, fit_nodes in enumerate(nodes):
             self._nodes[number].extend(fit_nodes)
             trees[number] = _binned_trees(fit_nodes, self._searches[number])
-        self._blocks.update(partial(add_trees, trees))
+            self._trees_for_held_out[number] += trees[number]
+        self._training.update(partial(add_trees, trees))
         self.round_no, self._begun = round_no, None
 
-    def quality(self) -> list[tuple[Quality, Quality]]:
-        """Each fit's quality so far, on its training rows and on its held-out rows."""
+    def training_quality(self) -> list[Quality]:
+        """Each fit's quality so far on its training rows."""
         _, sums = self._begin_round()
+        return self._qualities(sums)
 
-        def of(fit: int, held_out: int) -> Quality:
-            loss, *by_rank = sums.get((fit, held_out), [0.0])
-            return Quality(float(loss), tuple(map(int, by_rank)))
-
-        return [(of(fit, 0), of(fit, 1)) for fit in range(len(self.fits))]
+    def held_out_quality(self) -> list[Quality]:
+        """Each fit's quality so far on its held-out rows, which are kept apart from training."""
+        if self._held_out is None:
+            self._held_out = self._cache([(f.held_out, f.held_out.count()) for f in self.fits])
+        self._held_out.update(partial(add_trees, self._trees_for_held_out))
+        self._trees_for_held_out = defaultdict(list)
+        return self._qualities(self._sum(self._held_out, {}, measure=True))
 
     def models(self) -> list[Model]:
         """The models as they stand."""
@@ -207,41 +215,40 @@ class Booster:
             for number, fit_trees in enumerate(trees)
             if any(tree.wanted for tree in fit_trees)
         }
-        sizes = [16 * r.bin_count * sum(map(len, r.nodes)) for r in requests.values()]
-        quality_size = max(8 * (len(fit.data.classes) + 2) for fit in self.fits)
-        task_bytes = max(sizes, default=0) + quality_size
-        sums = self._blocks.sum(partial(add_block, requests, measure), task_bytes)
+        sums = self._sum(self._training, requests, measure)
         for number in requests:
             for class_id, tree in enumerate(trees[number]):
                 tree.grow([sums[number, class_id, node].reshape(-1, 2) for node in tree.wanted])
         return sums
 
+    def _sum(self, blocks: Blocks, requests: Mapping[int, Request], measure: bool) -> Sums:
+        sizes = [16 * r.bin_count * sum(map(len, r.nodes)) for r in requests.values()]
+        quality_size = max(8 * (len(fit.data.classes) + 2) for fit in self.fits)
+        task_bytes = max(sizes, default=0) + quality_size
+        return blocks.sum(partial(add_block, requests, measure), task_bytes)
+
+    def _qualities(self, sums: Sums) -> list[Quality]:
+        found = (sums.get((number,), [0.0]) for number in range(len(self.fits)))
+        return [Quality(float(loss), tuple(map(int, by_rank))) for loss, *by_rank in found]
+
+    def _cache(self, counted_rows: Sequence[tuple[DataFrame, int]]) -> Blocks:
+        """Each fit's rows as blocks, in tasks that are neither too large nor too small to pay."""
+        tables = []
+        for number, (fit, (rows, row_count)) in enumerate(zip(self.fits, counted_rows)):
+            cores = rows.sparkSession.sparkContext.defaultParallelism / len(self.fits)
+            size = row_count * (3 * len(fit.data.bins.columns) + 8 * len(fit.data.classes))
+            worthwhile = round(min(cores, row_count / MIN_ROWS_PER_TASK))
+            tasks = max(1, worthwhile, math.ceil(size / MAX_BYTES_PER_TASK))
+            tables.append(_pack_rows(rows, fit.data, number, tasks))
+        return self._caches.enter_context(Blocks(reduce(DataFrame.union, tables)))
+
 
 def _exact_scale(row_count: int) -> float:
     """The finest fixed-point scale at which a sum over all rows still fits a double exactly."""
     return 2.0 ** (53 - row_count.bit_length())
 
 
-def _pack_fits(fits: Sequence[Fit]) -> DataFrame:
-    """The blocks of all fits, in tasks that are neither too large nor too small to be worth it."""
-    cores = fits[0].data.rows.sparkSession.sparkContext.defaultParallelism / len(fits)
-    tables = []
-    for number, fit in enumerate(fits):
-        parts = [(fit.data.rows, fit.data.row_count, False)]
-        if fit.held_out is not None:
-            parts.append((fit.held_out, fit.held_out.count(), True))
-        per_core = math.ceil(sum(row_count for _, row_count, _ in parts) / cores)
-        row_bytes = 3 * len(fit.data.bins.columns) + 8 * len(fit.data.classes)
-        per_task = min(max(per_core, MIN_ROWS_PER_TASK), MAX_BYTES_PER_TASK / row_bytes)
-        for rows, row_count, held_out in parts:
-            tasks = max(1, round(row_count / per_task))
-            tables.append(_pack_rows(rows, fit.data, number, held_out, tasks))
-    return reduce(DataFrame.union, tables)
-
-
-def _pack_rows(
-    rows: DataFrame, data: TrainingSet, fit: int, held_out: bool, tasks: int
-) -> DataFrame:
+def _pack_rows(rows: DataFrame, data: TrainingSet, fit: int, tasks: int) -> DataFrame:
     vocabulary, bins, class_count = data.layout.vocabulary, data.bins, len(data.classes)
 
     def make_block(batch: pa.RecordBatch) -> Block:
@@ -251,7 +258,6 @@ def _pack_rows(
         order = lengths.argsort(kind="stable")
         return Block(
             fit,
-            held_out,
             labels=batch["label"].fill_null(-1).to_numpy()[order],
             id_hashes=batch["id_hash"].to_numpy().view(np.uint64)[order],
             bins=encoded.take(order, axis=1),

@@ -22,7 +22,6 @@ class Block(NamedTuple):
     """
 
     fit: int
-    held_out: bool
     labels: np.ndarray
     id_hashes: np.ndarray
     bins: np.ndarray
@@ -58,7 +57,7 @@ class BinnedTree(NamedTuple):
 def add_block(requests: Mapping[int, Request], measure: bool, sums: Sums, fields: tuple) -> None:
     """Add a block to the requested histograms and, if ``measure``, to its fit's quality."""
     block = Block(*fields)
-    if block.fit in requests and not block.held_out:
+    if block.fit in requests:
         _add_derivatives(requests[block.fit], sums, block)
     if measure:
         _add_quality(sums, block)
@@ -103,7 +102,7 @@ def _add_derivatives(request: Request, sums: Sums, block: Block) -> None:
 
 
 def _add_quality(sums: Sums, block: Block) -> None:
-    """Per (fit, held_out), the summed log loss and then the rows by rank of their true class.
+    """Per fit, the summed log loss and then the rows by rank of their true class.
 
     Rank 0 stands for a label that training lacks, which adds nothing to the loss.
     """
@@ -115,7 +114,7 @@ def _add_quality(sums: Sums, block: Block) -> None:
     by_rank = np.bincount(ahead.sum(axis=0) + 1, minlength=len(margins) + 1)
     by_rank[0] = len(block.labels) - len(known)
     loss = -np.log(softmax(margins)[own]).sum()
-    sums[block.fit, int(block.held_out)] += np.array([loss, *by_rank])
+    sums[(block.fit,)] += np.array([loss, *by_rank])
 
 
 def _members(

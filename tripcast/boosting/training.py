@@ -36,7 +36,7 @@ def held_out_quality(fits: Sequence[Fit]) -> list[Quality]:
     """Fit several models together, and tell how well each ranks its held-out rows."""
     with Booster(fits) as booster:
         booster.finish()
-        return [held_out for _, held_out in booster.quality()]
+        return booster.held_out_quality()
 
 
 def fit_resumably(fit: Fit, folder: str, stop_after: int | None = None) -> Model | None:
@@ -55,7 +55,7 @@ def fit_resumably(fit: Fit, folder: str, stop_after: int | None = None) -> Model
             booster.adopt([[node for done in saved for node in done.nodes]], saved[-1].round_no)
         while booster.round_no < last:
             [nodes] = booster.boost()
-            [(quality, _)] = booster.quality()
+            [quality] = booster.training_quality()
             done = SavedRound(booster.round_no, run_no, nodes, quality)
             files.publish_json(spark, _round_path(folder, done.round_no), done._asdict())
         return booster.models()[0] if booster.round_no == fit.settings.rounds else None
@@ -82,7 +82,7 @@ def learning_curve(fit: Fit, k: int, patience: int) -> list[tuple[Quality, Quali
     with Booster([fit]) as booster:
         while len(curve) < min(fit.settings.rounds, best_round(curve, k) + patience):
             booster.boost()
-            curve += booster.quality()
+            curve += zip(booster.training_quality(), booster.held_out_quality())
     return curve
 
 
