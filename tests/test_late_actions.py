@@ -40,6 +40,8 @@ def test_the_store_follows_its_batches(spark, tmp_path):
     assert absorb("third", (2, "a", 4.0))
     expected = [(1, 4, 0.75, 2, 3.0, 8.0), (2, 3, None, 2, 4.0, 0.0), (3, 1, 0.0, 1, 2.0, 0.0)]
     assert sorted(rows_of(store.read())) == expected
+    with pytest.raises(ValueError, match="belongs to a run"):
+        MeasureStore(spark, str(tmp_path), "key", [Share("a", Equals("kind", "b"))])
 
 
 def test_a_measure_that_cannot_be_merged_is_refused(spark, tmp_path):
@@ -59,7 +61,7 @@ def test_merging_resumes_after_a_stop_and_then_rests(spark, awkward_dir, tmp_pat
 
 def test_only_affected_users_are_ranked_again(spark, awkward_dir, tmp_path):
     changes = late_actions.rerank_after_late_sessions(spark, awkward_dir, str(tmp_path))
-    stored = UpsertTable(spark, f"{tmp_path}/rankings", ["id"]).read()
+    stored = UpsertTable(spark, f"{tmp_path}/published_rankings", ["id"]).read()
     sql = f"""
     SELECT id, list(country ORDER BY rank)[:5]
     FROM ({ranked_countries(UNLABELLED_USERS, ALL_ACTIONS)}) GROUP BY id

@@ -21,7 +21,7 @@ from tripcast.operators.measures import (
 from tripcast.operators.skew import HotKeys
 from tripcast.operators.tables import restrict_events
 from tripcast.sources.commits import AppendTable, UpsertTable
-from tripcast.sources.files import checkpoint
+from tripcast.sources.files import checkpoint, claim
 
 _ROWS = "_rows"
 
@@ -32,6 +32,7 @@ class MeasureStore:
     An earlier batch is never read again. Counts, shares and extremes are merged into the stored
     row. For exact medians and distinct counts, the values of their columns are kept as tallies,
     and only the keys in a batch are worked out anew. No row or task holds all of a key's values.
+    A stored table can only be continued with the measures that it was started with.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, measures: Sequence[Measure]):
@@ -44,6 +45,7 @@ class MeasureStore:
         mergeable += [end for m in measures if isinstance(m, Range) for end in _ends(m)]
         self._merged = [_merge(measure).alias(measure.name) for measure in mergeable]
         self._aggregates = [measure.aggregate().alias(measure.name) for measure in mergeable]
+        claim(spark, f"{path}/definition.json", {"key": key, "measures": list(map(repr, measures))})
 
     def absorb(self, name: str, log: DataFrame) -> bool:
         """Take in one batch, unless ``name`` has been taken in before; tell whether it was new."""

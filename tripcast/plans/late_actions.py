@@ -13,7 +13,7 @@ from tripcast.operators.tables import restrict_events
 from tripcast.plans.scoring import load_saved_model
 from tripcast.plans.users import cohort_users, unlabelled_users
 from tripcast.sources.commits import UpsertTable
-from tripcast.sources.files import checkpoint, output_folder
+from tripcast.sources.files import checkpoint, claim, output_folder
 from tripcast.sources.tables import read_table
 
 _EXPORT = "export"
@@ -24,8 +24,8 @@ def merge_late_sessions(
 ) -> DataFrame:
     """Merge each day's late actions into the stored behaviour measures, oldest day first.
 
-    Days merged before are skipped, so the job can be repeated after a stop or a new delivery.
-    Returns the measures of every modelled user, with the day of their last delivery.
+    A day is merged once, so the job can be repeated after a stop or a new delivery, and a day's
+    rows have to arrive together. Returns every modelled user's measures and last delivery day.
     """
     measures = (*preset.SESSION_MEASURES, Latest("last_delivery", "delivered_on"))
     folder = output_folder(spark, output_dir, "late-sessions")
@@ -47,13 +47,15 @@ def rerank_after_late_sessions(
     model_path: str | None = None,
     k: int = preset.LIST_LENGTH,
 ) -> DataFrame:
-    """Rescore only the unlabelled users with late actions, and replace their stored ``rankings``.
+    """Rescore only the unlabelled users with late actions, and update ``published_rankings``.
 
     Returns their new rankings beside the ones they had before any late action.
     """
     model = load_saved_model(spark, data_dir, model_path)
     users, sessions = unlabelled_users(spark, data_dir), read_table(spark, data_dir, "sessions")
-    rankings = UpsertTable(spark, f"{output_folder(spark, output_dir, 'rerank')}/rankings", ["id"])
+    path = f"{output_folder(spark, output_dir, 'rerank')}/published_rankings"
+    claim(spark, f"{path}/origin.json", {"model": model_path, "list_length": k})
+    rankings = UpsertTable(spark, path, ["id"])
     if _EXPORT not in rankings.commit_names():
         rankings.commit(_EXPORT, model.rank(model.measure(users, sessions), ["id"], k))
 
