@@ -4,7 +4,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.support import session_settings
-from tripcast.operators.skew import HOT_KEY_ROWS_SETTING
+from tripcast.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tripcast.session import build_session
 
 
@@ -22,14 +22,20 @@ def spark():
     session.stop()
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +48,10 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the ways of large ones: keys turn hot, and nothing is broadcast."""
-    settings = {HOT_KEY_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        HOT_KEY_ROWS_SETTING: "50",
+        BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, session_settings
 from tripcast import preset
 from tripcast.functions.conditions import Equals
-from tripcast.operators import skew
 from tripcast.operators.measures import Custom, Median, Share, attach_measures, summarize
 from tripcast.operators.order_statistics import running_totals
-from tripcast.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, join_spread
+from tripcast.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    HotKeys,
+    Lookup,
+    join_spread,
+)
 from tripcast.sources.schemas import SESSIONS
 from tripcast.sources.tables import small_table
 
@@ -102,13 +107,24 @@ def skewed(spark):
     return spark.range(0, 1600, numPartitions=16).selectExpr(key)
 
 
-def test_the_busiest_keys_are_found(spark, skewed, as_if_large, monkeypatch):
-    def hot_values():
-        return set(rows_of(skewed.where(HotKeys.find(skewed, "key").test())))
+def test_the_busy_keys_are_found(skewed, as_if_large):
+    marked = HotKeys.find(skewed, "key").mark(skewed, F.col("key"), "hot")
+    assert set(rows_of(marked.where("hot").select("key"))) == {(0,), (None,)}
+    assert marked.count() == 1600
+
+
+def test_no_hot_key_is_left_out_however_many_there_are(spark):
+    rows = spark.range(60_001).selectExpr("id div 2 AS key")
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1"}):
+        marked = HotKeys.find(rows, "key").mark(rows, F.col("key"), "hot")
+    assert rows_of(marked.where("NOT hot")) == [(30_000, False)]
+
 
-    assert hot_values() == {(0,), (None,)}
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    assert hot_values() == {(0,)}
+def test_a_lookup_is_broadcast_only_while_its_measured_size_is_small(spark):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        assert Lookup.of(spark.range(3)).is_small
+        assert not Lookup.of(spark.range(3).selectExpr("repeat('x', 500)")).is_small
+        assert not Lookup.of(spark.range(300)).is_small
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,14 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def flag(predicate: Column) -> Column:
     """1 or 0, and null where the predicate is unknown."""
     return predicate.cast("int")

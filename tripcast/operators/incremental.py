@@ -62,7 +62,7 @@ class MeasureStore:
             touched = self.touched_by(name)
             both = summary.unionByName(self._summaries.lookup(touched), allowMissingColumns=True)
             summary = checkpoint(both.groupBy(key).agg(*self._merged))
-            hot = HotKeys.find(summary, self.key, weight=_ROWS)
+            hot = HotKeys.from_counts(summary, self.key, _ROWS)
             values = checkpoint(restrict_events(values, self.key, touched, self.key, hot))
         else:
             hot = HotKeys.find(values, self.key)

@@ -189,7 +189,7 @@ def summarize(
     log = log.where(named(key).isNotNull())
     if hot is None:
         needs_sorting = any(isinstance(measure, Median) for measure in measures)
-        hot = HotKeys.find(log, key) if needs_sorting else HotKeys(key)
+        hot = HotKeys.find(log, key) if needs_sorting else HotKeys()
     aggregates = [m.aggregate().alias(m.name) for m in measures if isinstance(m, AggregateMeasure)]
     if aggregates:
         summary = log.groupBy(named(key)).agg(*aggregates)

@@ -47,9 +47,9 @@ def exact_median(values: DataFrame, hot: HotKeys) -> DataFrame:
     totals = {"n_through": F.sum("n").over(so_far), "n_total": F.sum("n").over(whole)}
     if not hot:
         return _middle(values.withColumns(totals))
-    is_hot = hot.test(F.col("key"))
-    tallies = values.where(is_hot).groupBy("key", "value").agg(F.sum("n").alias("n"))
-    return _middle(values.where(~is_hot).withColumns(totals)).union(median_of_tallies(tallies))
+    values = hot.mark(values, F.col("key"), "hot")
+    tallies = values.where("hot").groupBy("key", "value").agg(F.sum("n").alias("n"))
+    return _middle(values.where("NOT hot").withColumns(totals)).union(median_of_tallies(tallies))
 
 
 def _cut_into_ranges(tallies: DataFrame, amounts: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining on them."""
+"""Joins that stay even when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
@@ -7,47 +7,100 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import named
+from tripcast.functions.columns import named, unused_name
+from tripcast.sources.files import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.tripcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
+BROADCAST_BYTES_SETTING = "spark.tripcast.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_BESIDE_A_ROW = 32
+_PLACES_PER_HASH = 256
+
+
+def shuffle_partitions(table: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(table: DataFrame) -> int:
+    """The number of rows above which a key is split over several tasks."""
+    return int(table.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table whose size has been measured, so that a join knows how to treat it."""
+
+    table: DataFrame
+    row_count: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        """Compute ``table`` once; it is small up to ``spark.tripcast.broadcastBytes``."""
+        stored = checkpoint(table)
+        width = F.octet_length(F.struct("*").cast("string")) + _BYTES_BESIDE_A_ROW
+        row_count, size = stored.agg(F.count("*"), F.sum(width)).first()
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return cls(stored, row_count, (size or 0) <= int(limit))
+
+    def __bool__(self) -> bool:
+        return self.row_count > 0
+
+    @property
+    def side(self) -> DataFrame:
+        """The table as the right side of a join: broadcast if small, else left to a shuffle."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+    def join_to(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        """Join ``rows`` to the table: without moving them if it is small, else spread evenly."""
+        if self.is_small:
+            return rows.join(self.side, key, how)
+        return join_spread(rows, self.table, key, how)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The busiest values of a key column, as 64-bit hashes.
+    """All the busy values of a key column, as a table of 64-bit hashes.
 
-    The list only decides which way a row travels, never what is computed from it. A key that is
-    listed by a hash collision is handled with needless care. A busy key that misses a full list
-    holds under 1/``MAX_HOT_KEYS`` of the rows and takes the ordinary way, which is exact too.
+    The table only decides which way a row travels, never what is computed from it. A key that is
+    listed by a hash collision is merely handled with needless care.
     """
 
-    key: str
-    hashes: tuple[int, ...] = ()
+    hashes: Lookup | None = None
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Count the key column in one narrow job."""
+        counts = rows.groupBy(F.xxhash64(named(key)).alias("hash")).count()
+        return cls(Lookup.of(counts.where(F.col("count") > hot_key_rows(rows)).select("hash")))
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, weight: str | None = None) -> HotKeys:
-        """Count the key column in one narrow job; ``weight`` names a column of row counts.
-
-        A key is hot above the number of rows set in ``spark.tripcast.hotKeyRows``.
-        """
-        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-        busiest = (
-            rows.groupBy(F.xxhash64(named(key)).alias("hash"))
-            .agg((F.sum(named(weight)) if weight else F.count("*")).alias("n"))
-            .where(F.col("n") > int(setting))
-            .orderBy(F.desc("n"), "hash")
-            .limit(MAX_HOT_KEYS)
-        )
-        return cls(key, tuple(row.hash for row in busiest.collect()))
+    def from_counts(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
+        """Read them off a table that has one row per key, with that key's number of rows."""
+        busy = counts.where(named(count) > hot_key_rows(counts))
+        return cls(Lookup.of(busy.select(F.xxhash64(named(key)).alias("hash")).distinct()))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def test(self, value: Column | None = None) -> Column:
-        """Whether a row's key, or another ``value`` of the same type, is hot; never null."""
-        return F.xxhash64(named(self.key) if value is None else value).isin(list(self.hashes))
+    def mark(self, rows: DataFrame, key: Column, flag: str) -> DataFrame:
+        """Add the column ``flag``, never null, which tells whether a row's ``key`` is hot."""
+        if not self:
+            return rows.withColumn(flag, F.lit(False))
+        hashes, own = self.hashes.side, F.xxhash64(key)
+        if not self.hashes.is_small:
+            # This join must not gather a hot key either, so each hash has many places.
+            every_place = F.explode(F.sequence(F.lit(0), F.lit(_PLACES_PER_HASH - 1)))
+            hashes = hashes.select("hash", every_place.alias("place")).select(F.struct("*"))
+            place = F.spark_partition_id() % _PLACES_PER_HASH
+            own = F.struct(own.alias("hash"), place.alias("place"))
+        sought = unused_name(f"{flag}_hash", rows)
+        found = hashes.toDF(sought).withColumn(flag, F.lit(True))
+        joined = rows.withColumn(sought, own).join(found, sought, "left").drop(sought)
+        return joined.withColumn(flag, named(flag).isNotNull())
 
 
 def join_spread(
@@ -64,10 +117,11 @@ def join_spread(
     hot = HotKeys.find(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(hot.test(), F.spark_partition_id() % salts).otherwise(0)
+    salts, salt = shuffle_partitions(rows), unused_name("_salt", rows, lookup)
+    own_salt = F.when(named(salt), F.spark_partition_id() % salts).otherwise(0)
+    salted = hot.mark(rows, named(key), salt).withColumn(salt, own_salt)
     # Equal numbers hash alike only when they have the same type.
     like_rows = named(key).try_cast(rows.schema[key].dataType.simpleString())
-    last_salt = F.when(hot.test(like_rows), salts - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    all_salts = F.sequence(F.lit(0), F.when(named(salt), salts - 1).otherwise(0))
+    copies = hot.mark(lookup, like_rows, salt).withColumn(salt, F.explode(all_salts))
+    return salted.join(copies, [key, salt], how).drop(salt)
