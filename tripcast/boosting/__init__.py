@@ -9,6 +9,6 @@ from pyspark import cloudpickle
 
 import tripcast
 
-# This is the only code that runs in Python workers. Sending it along with the tasks means that
-# executors need no copy of the package.
+# This code runs in Python workers. Sending it along with the tasks means that executors need no
+# copy of the package.
 cloudpickle.register_pickle_by_value(tripcast)

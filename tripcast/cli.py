@@ -8,6 +8,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,10 @@ _FROM_JSON: dict[str, Callable[[Any, Any], Any]] = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of (spark, data_dir, ...) that return a table, by name."""
     found = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, member in vars(module).items():
             if not name.startswith("_") and inspect.getmodule(member) is module:
                 signature = inspect.signature(member)
@@ -75,11 +76,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    """Run one job of the ``modules``, and show or save its result."""
+    offered = jobs(modules)
+    parser = _parser(offered)
     options = parser.parse_args(arguments)
-    job = jobs()[options.job]
+    job = offered[options.job]
     spark = build_session(options.master)
     given = {}
     for parameter in _optional_parameters(job):
@@ -97,10 +101,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the input tables")

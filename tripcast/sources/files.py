@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.tripcast.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder a job writes to: the chosen one, else a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The folder a job writes to: the chosen one, else a new one in ``spark.tripcast.outputDir``.
+
+    With neither, the run is a trial whose files are working data in the shared folder.
+    """
+    if chosen:
+        return chosen.rstrip("/")
+    parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -45,11 +52,29 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def working_table(table: DataFrame) -> DataFrame:
+    """Write ``table`` to the shared folder and read it from there.
+
+    Unlike a checkpoint, the result has its true size as its estimate. That matters in a loop of
+    joins, where the estimates would otherwise multiply without end.
+    """
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
