@@ -125,6 +125,40 @@ def test_the_model_does_not_depend_on_how_the_work_is_shared_out(spark, data, mo
     assert again.nodes == tuple(node for node in model.nodes if node.round_no <= 2)
 
 
+def test_a_level_too_large_for_one_pass_takes_several(data, model, monkeypatch):
+    monkeypatch.setattr(booster, "HISTOGRAM_BYTES_PER_PASS", 3 * 16 * data.bins.size)
+    [fitted] = fit_models([Fit(data, replace(SAMPLED, rounds=2))])
+    assert fitted.nodes == tuple(node for node in model.nodes if node.round_no <= 2)
+
+
+def test_fits_with_the_same_bins_pack_their_rows_once(data, monkeypatch):
+    packed, pack = [], booster.pack
+    monkeypatch.setattr(booster, "pack", lambda *given: packed.append(given) or pack(*given))
+    short, fewer = replace(SAMPLED, rounds=2), data.without(["amount"])
+    *_, together = fit_models([Fit(data, short), Fit(data, UNSAMPLED), Fit(fewer, short)])
+    assert len(packed) == 1
+    alone = TrainingSet.prepare(data.rows, fewer.layout, "id", "label")
+    assert fit_models([Fit(alone, short)]) == [together]
+
+
+@pytest.mark.parametrize("max_bins, cuts", [(32, 30), (4, 3)])
+def test_a_skewed_feature_keeps_every_threshold_that_fits(spark, max_bins, cuts):
+    rows = spark.range(5000).selectExpr("id", "if(id < 30, id, 0) AS x", "'a' AS label")
+    data = TrainingSet.prepare(rows, FeatureLayout(("x",), Vocabulary()), "id", "label", max_bins)
+    assert len(data.bins.columns[0].cuts) == cuts
+
+
+def test_sums_stay_exact_beyond_the_precision_of_a_double(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
+
+    def add(sums, block):
+        sums[(0,)] += np.array([2.0**52 + 1, -(2.0**52) - 3])
+
+    with blocks.Blocks(blocks.pack(spark.range(7, numPartitions=7), lambda _: ())) as table:
+        high, low = table.sum(add, 16)[(0,)]
+    assert [int(a) + int(b) for a, b in zip(high, low)] == [7 * (2**52 + 1), -7 * (2**52 + 3)]
+
+
 def test_training_survives_dying_workers_and_a_lost_cache(spark, data, model, monkeypatch):
     def die_at_first_attempt(*arguments):
         add_block(*arguments)

@@ -17,8 +17,6 @@ from tripcast.operators.layout import FeatureLayout
 from tripcast.operators.order_statistics import running_totals
 from tripcast.operators.tables import melt_numbers
 
-DEFAULT_MAX_BINS = 32
-
 # A split as (column, first, last, missing_left): whether the column's bin is from first to last.
 # That range never holds the missing values, so it is the side to which they do not go.
 BinTest = tuple[int, int, int, bool]
@@ -37,24 +35,31 @@ class Candidate(NamedTuple):
         return self.feature, self.threshold, self.test[-1]
 
 
-def value_ranges(rows: DataFrame, columns: Sequence[str], max_bins: int) -> DataFrame:
-    """At most ``max_bins`` rows (key, bin, low, high, n) per column, ``key`` being its position.
-
-    Half of the resolution follows the rows and half the distinct values, so a share that is 0
-    for nearly everyone still has bins for the rest. Ranks are exact, which makes the bins, and
-    with them the model, independent of how the rows are partitioned.
-    """
+def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's distinct finite values, with running counts of rows and of values."""
     tallies = (
         melt_numbers(rows, columns)
         .where(finite(F.col("value")).isNotNull())
         .groupBy("key", "value")
         .agg(F.count("*").alias("n"), F.lit(1).alias("one"))
     )
-    position = F.expr("((n_through - n) / n_total + (one_through - 1) / one_total) / 2")
-    return (
-        running_totals(tallies, ["n", "one"])
-        .groupBy("key", F.floor(position * max_bins).alias("bin"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("n"))
+    return running_totals(tallies, ["n", "one"])
+
+
+def value_ranges(ranked: DataFrame, max_bins: int) -> DataFrame:
+    """At most ``max_bins`` rows (key, bin, low, high, n, n_values) per column position ``key``.
+
+    Values that all fit get a bin each. Otherwise half of the resolution follows the rows and half
+    the distinct values, so a share that is 0 for nearly everyone still has bins for the rest.
+    Ranks are exact, which makes the bins, and with them the model, independent of partitioning.
+    """
+    position = "((n_through - n) / n_total + (one_through - 1) / one_total) / 2"
+    number = f"if(one_total <= {max_bins}, one_through - 1, floor({position} * {max_bins}))"
+    return ranked.groupBy("key", F.expr(number).alias("bin")).agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_values"),
     )
 
 
@@ -73,9 +78,14 @@ class ColumnBins(NamedTuple):
 
 @dataclass(frozen=True)
 class Bins:
-    """The bins of a layout's numeric and then category columns, side by side in a histogram."""
+    """The bins of a layout's numeric and then category columns, side by side in a histogram.
+
+    The ``unused`` columns are no part of the layout. They keep their place, so that models with
+    and without them can share the binned rows.
+    """
 
     columns: tuple[ColumnBins, ...]
+    unused: tuple[str, ...] = ()
 
     @property
     def size(self) -> int:
@@ -114,7 +124,9 @@ class Bins:
     def candidates(self) -> Iterator[Candidate]:
         """Every possible split, by feature and threshold."""
         features = count()
-        for column, (_, cuts, counts) in enumerate(self.columns):
+        for column, (name, cuts, counts) in enumerate(self.columns):
+            if name in self.unused:
+                continue
             if cuts is None:
                 for level in range(1, len(counts)):
                     yield Candidate(next(features), 0.5, (column, level, level, True))
@@ -130,7 +142,7 @@ def fit_bins(rows: DataFrame, layout: FeatureLayout, row_count: int, max_bins: i
     """Choose the cuts from the ``row_count`` training rows."""
     ranges = defaultdict(list)
     if layout.numeric:
-        for row in sorted(value_ranges(rows, layout.numeric, max_bins).collect()):
+        for row in sorted(value_ranges(ranked_values(rows, layout.numeric), max_bins).collect()):
             ranges[layout.numeric[row.key]].append(row)
     columns = []
     for name in layout.numeric:

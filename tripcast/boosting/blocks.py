@@ -23,11 +23,10 @@ from tripcast.sources.files import checkpoint
 UPDATES_PER_CHECKPOINT = 5
 MERGE_FAN_IN = 64
 COLLECT_BYTES = 64 * 2**20
-MAX_SUM_BYTES = 512 * 2**20
+LIMB = 2.0**26
 
 Sums = dict[tuple[int, ...], np.ndarray]
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_SCHEMA = StructType().add("block", BinaryType())
 _SUM_SCHEMA = (
     StructType()
@@ -65,14 +64,9 @@ class Blocks:
         self._updates = 0
 
     def __enter__(self) -> Blocks:
-        # One block to an Arrow batch lets the JVM send the next while Python works on the last.
-        settings = self._table.sparkSession.conf
-        self._usual_batch_bytes = settings.get(_BATCH_BYTES_SETTING)
-        settings.set(_BATCH_BYTES_SETTING, "1m")
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._table.sparkSession.conf.set(_BATCH_BYTES_SETTING, self._usual_batch_bytes)
         self._table.unpersist()
         self._free_outdated()
 
@@ -92,11 +86,11 @@ class Blocks:
     def sum(self, accumulate: Callable[[Sums, tuple], None], task_bytes: int) -> Sums:
         """Sum float arrays by key, each block adding its part with ``accumulate(sums, block)``.
 
-        ``task_bytes`` bounds one task's sums. While the tasks' sums together are too large to
-        collect, they are merged in shuffles, ``MERGE_FAN_IN`` of them to a group.
+        ``task_bytes`` bounds the sums of all keys. While the tasks' sums together are too large to
+        collect, they are merged in shuffles, ``MERGE_FAN_IN`` of them to a group. Each result has
+        two rows that add up to it, a multiple of ``LIMB`` and the rest. So whole numbers that are
+        exact within each task stay exact over millions of tasks.
         """
-        if task_bytes > MAX_SUM_BYTES:
-            raise ValueError(f"one pass would sum {task_bytes} bytes; use a smaller model")
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: Sums = defaultdict(float)
@@ -128,19 +122,26 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _sum_rows(sums: Sums, source: int) -> pa.RecordBatch:
+    parts = [(key, limb) for key, values in sums.items() for limb in np.atleast_2d(values)]
     return pa.record_batch(
         {
-            "key": pa.array(list(sums), pa.list_(pa.int64())),
-            "source": pa.array([source] * len(sums), pa.int32()),
-            "sums": pa.array([values.tobytes() for values in sums.values()], pa.binary()),
+            "key": pa.array([key for key, _ in parts], pa.list_(pa.int64())),
+            "source": pa.array([source] * len(parts), pa.int32()),
+            "sums": pa.array([limb.tobytes() for _, limb in parts], pa.binary()),
         }
     )
 
 
 def _add_by_key(partials: pa.Table) -> Sums:
-    sums: Sums = {}
+    parts = defaultdict(list)
     for key, value in zip(map(tuple, partials["key"].to_pylist()), partials["sums"]):
-        sums[key] = sums.get(key, 0.0) + np.frombuffer(value.as_buffer())
+        parts[key].append(np.frombuffer(value.as_buffer()))
+    sums: Sums = {}
+    for key, own in parts.items():
+        rest = np.array(own)
+        multiples = np.trunc(rest * (1 / LIMB))
+        rest -= multiples * LIMB
+        sums[key] = np.array([multiples.sum(axis=0) * LIMB, rest.sum(axis=0)])
     return sums
 
 

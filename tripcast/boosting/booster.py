@@ -2,7 +2,8 @@
 
 One pass over the binned rows serves one level of all classes' trees, and of all models that are
 fitted together. It yields histograms whose size depends on the models' shape and not on the
-number of rows. The rows themselves are shuffled once, at the start, and never collected.
+number of rows. The rows themselves are shuffled once, at the start, and never collected. Fits
+with the same rows and bins share one copy of them.
 """
 
 from __future__ import annotations
@@ -20,10 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.boosting.binning import DEFAULT_MAX_BINS, Bins, fit_bins
+from tripcast.boosting.binning import Bins, fit_bins
 from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack
 from tripcast.boosting.growth import GrowingTree, Node, SplitSearch
-from tripcast.boosting.histograms import BinnedTree, Block, Request, add_block, add_trees
+from tripcast.boosting.histograms import (
+    MAX_ROWS_PER_TASK,
+    BinnedTree,
+    Block,
+    Request,
+    add_block,
+    add_trees,
+)
 from tripcast.boosting.model import Model
 from tripcast.boosting.settings import BoostSettings
 from tripcast.functions.columns import named
@@ -33,11 +41,15 @@ from tripcast.operators.layout import FeatureLayout
 
 MIN_ROWS_PER_TASK = 8_000
 MAX_BYTES_PER_TASK = 128 * 2**20
+HISTOGRAM_BYTES_PER_PASS = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature rows, with what has to be known of them before boosting starts."""
+    """Labelled feature rows, with what has to be known of them before boosting starts.
+
+    ``layout`` is what a model may use of ``binned_layout``, whose columns ``bins`` describes.
+    """
 
     rows: DataFrame
     layout: FeatureLayout
@@ -45,6 +57,8 @@ class TrainingSet:
     label: str
     class_counts: Mapping[str, int]
     bins: Bins
+    max_bins: int
+    binned_layout: FeatureLayout
 
     @classmethod
     def prepare(
@@ -53,7 +67,7 @@ class TrainingSet:
         layout: FeatureLayout,
         id_column: str,
         label: str,
-        max_bins: int = DEFAULT_MAX_BINS,
+        max_bins: int = BoostSettings.max_bins,
     ) -> TrainingSet:
         """Count the classes and choose the bins. ``rows`` is read three times, so store it."""
         if not layout.numeric and not layout.vocabulary.columns:
@@ -61,7 +75,7 @@ class TrainingSet:
         rows = rows.where(named(label).isNotNull())
         counts = class_counts(rows, label)
         bins = fit_bins(rows, layout, sum(counts.values()), max_bins)
-        return cls(rows, layout, id_column, label, counts, bins)
+        return cls(rows, layout, id_column, label, counts, bins, max_bins, layout)
 
     @property
     def classes(self) -> tuple[str, ...]:
@@ -75,7 +89,7 @@ class TrainingSet:
 
     def without(self, columns: Collection[str]) -> TrainingSet:
         """The same rows without some numeric or category columns. Runs no job."""
-        bins = Bins(tuple(column for column in self.bins.columns if column.name not in columns))
+        bins = replace(self.bins, unused=tuple(sorted({*self.bins.unused, *columns})))
         return replace(self, layout=self.layout.without(columns), bins=bins)
 
 
@@ -87,6 +101,10 @@ class Fit:
     settings: BoostSettings = BoostSettings()
     held_out: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if self.data.max_bins != self.settings.max_bins:
+            raise ValueError("the rows were binned with another max_bins than the settings have")
+
 
 class Quality(NamedTuple):
     """How well the model so far ranks some rows. ``by_rank[r]`` rows have their label at rank r."""
@@ -130,10 +148,7 @@ class Booster:
         self.round_no = 0
         self._nodes: list[list[Node]] = [[] for _ in fits]
         self._begun: tuple[list[list[GrowingTree]], Sums] | None = None
-        self._searches = [
-            SplitSearch(fit.data.bins, fit.settings, _exact_scale(fit.data.row_count))
-            for fit in fits
-        ]
+        self._searches = [SplitSearch(fit.data.bins, fit.settings) for fit in fits]
         self._held_out: Blocks | None = None
         self._trees_for_held_out: dict[int, list[BinnedTree]] = defaultdict(list)
         self._caches = ExitStack()
@@ -203,53 +218,68 @@ class Booster:
         return self._begun
 
     def _grow_level(self, trees: list[list[GrowingTree]], measure: bool) -> Sums:
-        requests = {
-            number: Request(
-                tests=[tree.tests for tree in fit_trees],
-                nodes=[tree.wanted for tree in fit_trees],
-                sample_keys=[tree.sample_key for tree in fit_trees],
-                subsample=self.fits[number].settings.subsample,
-                scale=self._searches[number].scale,
-                bin_count=self.fits[number].data.bins.size,
-            )
-            for number, fit_trees in enumerate(trees)
-            if any(tree.wanted for tree in fit_trees)
-        }
-        sums = self._sum(self._training, requests, measure)
-        for number in requests:
-            for class_id, tree in enumerate(trees[number]):
-                tree.grow([sums[number, class_id, node].reshape(-1, 2) for node in tree.wanted])
+        """Settle a level of all trees, in as many passes as its histograms need."""
+        sums: Sums = {}
+        for turn, nodes in enumerate(self._passes(trees)):
+            requests = {
+                number: Request(
+                    tests=[tree.tests for tree in trees[number]],
+                    nodes=[by_class[class_id] for class_id in range(len(trees[number]))],
+                    sample_keys=[tree.sample_key for tree in trees[number]],
+                    subsample=self.fits[number].settings.subsample,
+                    bin_count=self.fits[number].data.bins.size,
+                )
+                for number, by_class in nodes.items()
+            }
+            sums |= self._sum(self._training, requests, measure and not turn)
+        for number, fit_trees in enumerate(trees):
+            for class_id, tree in enumerate(fit_trees):
+                keys = [(number, class_id, node) for node in tree.wanted]
+                tree.grow([sums.pop(key).reshape(2, -1, 2) for key in keys])
         return sums
 
+    def _passes(self, trees: list[list[GrowingTree]]) -> list[dict[int, dict[int, list[int]]]]:
+        """The wanted nodes by fit and class, in portions of ``HISTOGRAM_BYTES_PER_PASS``."""
+        passes, used = [{}], 0
+        for number, fit_trees in enumerate(trees):
+            size = 16 * self.fits[number].data.bins.size
+            for class_id, tree in enumerate(fit_trees):
+                for node in tree.wanted:
+                    if used and used + size > HISTOGRAM_BYTES_PER_PASS:
+                        passes.append({})
+                        used = 0
+                    passes[-1].setdefault(number, defaultdict(list))[class_id].append(node)
+                    used += size
+        return passes
+
     def _sum(self, blocks: Blocks, requests: Mapping[int, Request], measure: bool) -> Sums:
         sizes = [16 * r.bin_count * sum(map(len, r.nodes)) for r in requests.values()]
-        quality_size = max(8 * (len(fit.data.classes) + 2) for fit in self.fits)
-        task_bytes = max(sizes, default=0) + quality_size
-        return blocks.sum(partial(add_block, requests, measure), task_bytes)
+        sizes += [8 * (len(fit.data.classes) + 2) for fit in self.fits]
+        return blocks.sum(partial(add_block, requests, measure), sum(sizes))
 
     def _qualities(self, sums: Sums) -> list[Quality]:
-        found = (sums.get((number,), [0.0]) for number in range(len(self.fits)))
+        found = (np.sum(sums.get((number,), [[0.0]]), axis=0) for number in range(len(self.fits)))
         return [Quality(float(loss), tuple(map(int, by_rank))) for loss, *by_rank in found]
 
     def _cache(self, counted_rows: Sequence[tuple[DataFrame, int]]) -> Blocks:
-        """Each fit's rows as blocks, in tasks that are neither too large nor too small to pay."""
+        """The fits' rows as blocks, in tasks that are neither too large nor too small to pay."""
+        sharing = defaultdict(list)
+        for number, (fit, (rows, _)) in enumerate(zip(self.fits, counted_rows)):
+            sharing[id(rows), id(fit.data.rows), fit.data.bins.columns].append(number)
         tables = []
-        for number, (fit, (rows, row_count)) in enumerate(zip(self.fits, counted_rows)):
+        for numbers in sharing.values():
+            (rows, row_count), data = counted_rows[numbers[0]], self.fits[numbers[0]].data
             cores = rows.sparkSession.sparkContext.defaultParallelism / len(self.fits)
-            size = row_count * (3 * len(fit.data.bins.columns) + 8 * len(fit.data.classes))
-            worthwhile = round(min(cores, row_count / MIN_ROWS_PER_TASK))
-            tasks = max(1, worthwhile, math.ceil(size / MAX_BYTES_PER_TASK))
-            tables.append(_pack_rows(rows, fit.data, number, tasks))
+            size = row_count * (3 * len(data.bins.columns) + 8 * len(data.classes) * len(numbers))
+            worthwhile = round(len(numbers) * min(cores, row_count / MIN_ROWS_PER_TASK))
+            needed = math.ceil(max(size / MAX_BYTES_PER_TASK, row_count / MAX_ROWS_PER_TASK))
+            tables.append(_pack_rows(rows, data, numbers, max(1, worthwhile, needed)))
         return self._caches.enter_context(Blocks(reduce(DataFrame.union, tables)))
 
 
-def _exact_scale(row_count: int) -> float:
-    """The finest fixed-point scale at which a sum over all rows still fits a double exactly."""
-    return 2.0 ** (53 - row_count.bit_length())
-
-
-def _pack_rows(rows: DataFrame, data: TrainingSet, fit: int, tasks: int) -> DataFrame:
-    vocabulary, bins, class_count = data.layout.vocabulary, data.bins, len(data.classes)
+def _pack_rows(rows: DataFrame, data: TrainingSet, fits: Sequence[int], tasks: int) -> DataFrame:
+    layout, bins, class_count = data.binned_layout, data.bins, len(data.classes)
+    vocabulary = layout.vocabulary
 
     def make_block(batch: pa.RecordBatch) -> Block:
         encoded = bins.encode(as_matrix(batch["values"]))
@@ -257,16 +287,15 @@ def _pack_rows(rows: DataFrame, data: TrainingSet, fit: int, tasks: int) -> Data
         lengths = (entries < bins.size).sum(axis=1, dtype=np.int32)
         order = lengths.argsort(kind="stable")
         return Block(
-            fit,
             labels=batch["label"].fill_null(-1).to_numpy()[order],
             id_hashes=batch["id_hash"].to_numpy().view(np.uint64)[order],
             bins=encoded.take(order, axis=1),
             entries=entries[order],
             lengths=lengths[order],
-            margins=np.zeros((class_count, batch.num_rows)),
+            margins={fit: np.zeros((class_count, batch.num_rows)) for fit in fits},
         )
 
-    values = [*map(named, data.layout.numeric), *map(vocabulary.position, vocabulary.columns)]
+    values = [*map(named, layout.numeric), *map(vocabulary.position, vocabulary.columns)]
     selected = rows.select(
         encode_label(named(data.label).cast("string"), data.classes).alias("label"),
         F.xxhash64(named(data.id_column)).alias("id_hash"),

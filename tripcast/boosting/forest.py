@@ -91,7 +91,7 @@ class Forest:
                 margins[tree.class_id] += tree.leaf_values[leaves]
             return [margins, softmax(margins)]
 
-        return _map_inputs(rows, compute, "margins array<double>, probabilities array<double>")
+        return map_inputs(rows, compute, "margins array<double>, probabilities array<double>")
 
     def leaders_by_round(self, rows: DataFrame) -> DataFrame:
         """Replace ``inputs`` by ``leaders``: the top class's position after each of ``rounds``."""
@@ -106,7 +106,7 @@ class Forest:
                 leaders[place] = margins.argmax(axis=0)
             return [leaders]
 
-        return _map_inputs(rows, compute, "leaders array<int>")
+        return map_inputs(rows, compute, "leaders array<int>")
 
     def reached_leaves(self, values: np.ndarray) -> Iterator[tuple[Tree, np.ndarray]]:
         """Each tree, with the position in its leaves that each column of ``values`` reaches."""
@@ -146,9 +146,10 @@ def _assemble(round_no: int, class_id: int, nodes: dict[int, Split | float]) ->
     return Tree(round_no, class_id, order[0], splits, leaf_ids, values)
 
 
-def _map_inputs(
+def map_inputs(
     rows: DataFrame, compute: Callable[[np.ndarray], list[np.ndarray]], outputs: str
 ) -> DataFrame:
+    """Replace ``inputs`` by the array columns ``outputs``, computed as (value, row) matrices."""
     kept = [field for field in rows.schema if field.name != INPUTS]
     added = StructType.fromDDL(outputs)
     names = added.names

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tripcast.boosting.binning import Bins, BinTest, Candidate
+from tripcast.boosting.histograms import SCALE
 from tripcast.boosting.settings import BoostSettings
 
 # Smaller gains are rounding noise.
@@ -32,13 +33,12 @@ class Node(NamedTuple):
 class SplitSearch:
     """Scores every candidate split of a node from its histogram.
 
-    A histogram holds the sums of the first and second derivatives, times ``scale``, in one row
-    per bin and a last one for the whole node. The fullest bins are left empty.
+    A histogram holds the sums of the first and second derivatives, times ``SCALE``, by limb, bin
+    and derivative. A last bin stands for the whole node, and the fullest bins are left empty.
     """
 
-    def __init__(self, bins: Bins, settings: BoostSettings, scale: float):
+    def __init__(self, bins: Bins, settings: BoostSettings):
         self.settings = settings
-        self.scale = scale
         self.candidates = list(bins.candidates())
         self.tests = {candidate.split: candidate.test for candidate in self.candidates}
         self._starts, self._fullest = bins.starts, bins.fullest
@@ -54,7 +54,7 @@ class SplitSearch:
 
     def totals(self, histogram: np.ndarray) -> tuple[float, float]:
         """The node's summed first derivative and its cover."""
-        gradient, cover = (histogram[-1] / self.scale).tolist()
+        gradient, cover = (histogram[:, -1].sum(axis=0) / SCALE).tolist()
         return gradient, cover
 
     def leaf_value(self, gradient: float, cover: float) -> float:
@@ -66,18 +66,24 @@ class SplitSearch:
     ) -> tuple[Candidate, float, tuple[float, float]] | None:
         """The first split with the highest gain, that gain and the left side's totals."""
         gradient, cover = self.totals(histogram)
-        sums = histogram[:-1].T.astype(np.int64, order="C")
-        others = np.add.reduceat(sums, self._starts, axis=1)
-        sums[:, self._fullest] = histogram[-1:].T - others
-        # Whole numbers: differences stay exact even where the running sum wraps around.
-        running = sums.cumsum(axis=1)
-        covers = (running[1][self._last] - running[1][self._before]) / self.scale
-        least = max(self.settings.min_child_weight, 1 / self.scale)
+        limbs = histogram.transpose(2, 0, 1).copy()
+        sums, whole = limbs[..., :-1], limbs[..., -1:]
+        sums[..., self._fullest] = whole - np.add.reduceat(sums, self._starts, axis=2)
+        # Taking the total off where each column starts keeps the running sums small and exact.
+        sums[..., self._starts] -= whole
+        running = sums.cumsum(axis=2)
+
+        def within(derivative: int, which: np.ndarray | slice) -> np.ndarray:
+            own = running[derivative]
+            high, low = own.take(self._last[which], axis=1) - own.take(self._before[which], axis=1)
+            return (high + low) / SCALE
+
+        covers = within(1, slice(None))
+        least = max(self.settings.min_child_weight, 1 / SCALE)
         allowed = np.flatnonzero(offered & (covers >= least) & (cover - covers >= least))
         if not len(allowed):
             return None
-        h = covers[allowed]
-        g = (running[0][self._last[allowed]] - running[0][self._before[allowed]]) / self.scale
+        g, h = within(0, allowed), covers[allowed]
         scores = self._score(g, h) + self._score(gradient - g, cover - h)
         at = scores.argmax()
         gain = float(scores[at] - self._score(gradient, cover)) / 2

@@ -11,38 +11,40 @@ from tripcast.boosting.binning import BinTest
 from tripcast.boosting.blocks import Sums
 from tripcast.boosting.softmax import derivatives, softmax
 
+# Derivatives are rounded to whole multiples of 1 / SCALE, whatever the number of rows, so that
+# their sums are the same in any order. A double holds the sum over twice a task's rows exactly.
+SCALE = 2.0**32
+MAX_ROWS_PER_TASK = 2**20
+
 # Rows added to a histogram at once; few enough for the temporary arrays to stay in the CPU cache.
 _ROWS_AT_ONCE = 512
 
 
 class Block(NamedTuple):
-    """Some rows of one fit, ordered by their number of ``entries``, which ``lengths`` holds.
+    """Some rows, ordered by their number of ``entries``, which ``lengths`` holds.
 
-    ``bins`` is a (column, row) matrix and ``margins`` a (class, row) matrix.
+    ``bins`` is a (column, row) matrix. Each fit on these rows has (class, row) ``margins``.
     """
 
-    fit: int
     labels: np.ndarray
     id_hashes: np.ndarray
     bins: np.ndarray
     entries: np.ndarray
     lengths: np.ndarray
-    margins: np.ndarray
+    margins: dict[int, np.ndarray]
 
 
 class Request(NamedTuple):
     """The histograms that one fit needs next.
 
     ``tests`` holds each class's splits so far, by node number, and ``nodes`` its wanted nodes.
-    ``sample_keys`` has a random number per class. Derivatives are rounded to whole multiples of
-    1 / ``scale``, so that their sums are exact in any order.
+    ``sample_keys`` has a random number per class.
     """
 
     tests: Sequence[Mapping[int, BinTest]]
     nodes: Sequence[Sequence[int]]
     sample_keys: Sequence[int]
     subsample: float
-    scale: float
     bin_count: int
 
 
@@ -55,23 +57,25 @@ class BinnedTree(NamedTuple):
 
 
 def add_block(requests: Mapping[int, Request], measure: bool, sums: Sums, fields: tuple) -> None:
-    """Add a block to the requested histograms and, if ``measure``, to its fit's quality."""
+    """Add a block to the requested histograms and, if ``measure``, to its fits' quality."""
     block = Block(*fields)
-    if block.fit in requests:
-        _add_derivatives(requests[block.fit], sums, block)
-    if measure:
-        _add_quality(sums, block)
+    for fit in block.margins:
+        if fit in requests:
+            _add_derivatives(requests[fit], sums, block, fit)
+        if measure:
+            _add_quality(sums, block, fit)
 
 
 def add_trees(trees: Mapping[int, Sequence[BinnedTree]], fields: tuple) -> Block:
-    """The block with its fit's new trees added to the margins."""
+    """The block with its fits' new trees added to the margins."""
     block = Block(*fields)
-    margins = block.margins.copy()
+    margins = {fit: own.copy() for fit, own in block.margins.items()}
     everyone = np.ones(len(block.labels), bool)
-    for tree in trees.get(block.fit, ()):
-        members = _members(block.bins, tree.tests, everyone)
-        for node, value in tree.leaves.items():
-            margins[tree.class_id, np.flatnonzero(members[node])] += value
+    for fit, own in margins.items():
+        for tree in trees.get(fit, ()):
+            members = _members(block.bins, tree.tests, everyone)
+            for node, value in tree.leaves.items():
+                own[tree.class_id, np.flatnonzero(members[node])] += value
     return block._replace(margins=margins)
 
 
@@ -83,38 +87,38 @@ def in_sample(id_hashes: np.ndarray, key: int, fraction: float) -> np.ndarray:
     return (mixed >> 32) < round(fraction * 2**32)
 
 
-def _add_derivatives(request: Request, sums: Sums, block: Block) -> None:
+def _add_derivatives(request: Request, sums: Sums, block: Block, fit: int) -> None:
     """Per (fit, class, node), the sums of both derivatives by entry, and last over all rows."""
-    first, second = derivatives(block.margins, block.labels)
+    first, second = derivatives(block.margins[fit], block.labels)
     for class_id, nodes in enumerate(request.nodes):
         if not nodes:
             continue
         # As one complex number, both derivatives are added in a single scatter.
-        pairs = np.rint(first[class_id] * request.scale).astype(complex)
-        pairs.imag = np.rint(second[class_id] * request.scale)
+        pairs = np.rint(first[class_id] * SCALE).astype(complex)
+        pairs.imag = np.rint(second[class_id] * SCALE)
         sampled = in_sample(block.id_hashes, request.sample_keys[class_id], request.subsample)
         members = _members(block.bins, request.tests[class_id], sampled)
         for node in nodes:
-            key = (block.fit, class_id, node)
+            key = (fit, class_id, node)
             if key not in sums:
                 sums[key] = np.zeros(request.bin_count + 1, complex)
             _scatter(sums[key], block, pairs, np.flatnonzero(members[node]))
 
 
-def _add_quality(sums: Sums, block: Block) -> None:
+def _add_quality(sums: Sums, block: Block, fit: int) -> None:
     """Per fit, the summed log loss and then the rows by rank of their true class.
 
     Rank 0 stands for a label that training lacks, which adds nothing to the loss.
     """
     known = np.flatnonzero(block.labels >= 0)
-    labels, margins = block.labels[known], block.margins[:, known]
+    labels, margins = block.labels[known], block.margins[fit][:, known]
     own = (labels, np.arange(len(known)))
     earlier_class = np.arange(len(margins))[:, None] < labels
     ahead = (margins > margins[own]) | ((margins == margins[own]) & earlier_class)
     by_rank = np.bincount(ahead.sum(axis=0) + 1, minlength=len(margins) + 1)
     by_rank[0] = len(block.labels) - len(known)
     loss = -np.log(softmax(margins)[own]).sum()
-    sums[(block.fit,)] += np.array([loss, *by_rank])
+    sums[(fit,)] += np.array([loss, *by_rank])
 
 
 def _members(

@@ -45,8 +45,8 @@ def refit_leaves(
             task = partial(_add_by_leaf, len(forest.classes), tuple(fitted), shapes)
             sums = blocks.sum(task, 24 * sum(size for _, size in shapes))
             for tree in trees:
-                no_rows = np.zeros(3 * len(tree.leaf_ids))
-                counts, gradients, covers = sums.get((tree.class_id,), no_rows).reshape(3, -1)
+                limbs = sums.get((tree.class_id,), np.zeros((2, 3 * len(tree.leaf_ids))))
+                counts, gradients, covers = limbs.sum(axis=0).reshape(3, -1)
                 values = -settings.learning_rate * gradients / (covers + settings.l2)
                 fitted.append((tree.class_id, values))
                 reported = np.where(np.abs(values) <= NEGLIGIBLE, 0.0, values)

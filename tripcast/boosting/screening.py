@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.boosting.binning import ranked_values, value_ranges
 from tripcast.boosting.settings import BoostSettings
 from tripcast.functions.columns import named
 from tripcast.functions.ranking import decode_label, encode_label
 from tripcast.operators.order_statistics import running_totals
 from tripcast.operators.tables import melt_numbers
+from tripcast.sources.files import checkpoint
 from tripcast.sources.tables import small_table
 
-_SCHEMA = "label string, feature string, gain double, threshold double, missing_left boolean"
+_GAINS = "class_id int, key int, value double, missing_left boolean, gain double"
 
 
 def best_root_splits(
@@ -33,9 +36,66 @@ def best_root_splits(
     side. Before the first tree all classes are equally likely, so a side's derivatives follow
     from its row count and its count of the class.
     """
+    names = decode_label(F.col("class_id"), sorted(counts)), decode_label(F.col("key"), columns)
+    return (
+        _positive_gains(rows, columns, label, counts, settings)
+        # Numbers are aggregated in a hash table, whereas the struct below needs a sort.
+        .groupBy("class_id", "key", "missing_left")
+        .agg(F.max("gain").alias("gain"), F.max_by("value", "gain").alias("value"))
+        .groupBy("class_id", "key")
+        .agg(F.max(F.struct("gain", "value", "missing_left")).alias("best"))
+        .select(*names, "best.*")
+        .toDF("label", "feature", "gain", "threshold", "missing_left")
+    )
+
+
+def gains_by_resolution(
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    counts: Mapping[str, int],
+    resolutions: Sequence[int],
+) -> DataFrame:
+    """Per ``max_bins`` and column: where training starts its bins, and what that costs.
+
+    ``exact_gain`` is the highest gain of ``best_root_splits`` over all classes, or 0, and
+    ``binned_gain`` the highest among the splits that divide no bin.
+    """
+    gains = _positive_gains(rows, columns, label, counts, BoostSettings())
+    by_value = checkpoint(gains.groupBy("key", "value").max("gain").toDF("key", "high", "gain"))
+    ranked = ranked_values(rows, columns)
+    bins = [value_ranges(ranked, size).withColumn("max_bins", F.lit(size)) for size in resolutions]
+    starts = F.array_remove(F.sort_array(F.collect_list("low")), F.min("low"))
+    binned = (
+        reduce(DataFrame.union, bins)
+        .join(by_value, ["key", "high"], "left")
+        .groupBy("max_bins", "key")
+        .agg(F.sum("n_values"), starts, F.max("gain"))
+        .toDF("max_bins", "key", "n_values", "thresholds", "binned_gain")
+    )
+    exact = by_value.groupBy("key").agg(F.max("gain").alias("exact_gain"))
+    wanted = [(size, key, name) for size in resolutions for key, name in enumerate(columns)]
+    return (
+        small_table(rows.sparkSession, wanted, "max_bins int, key int, feature string")
+        .join(binned, ["max_bins", "key"], "left")
+        .join(exact, "key", "left")
+        .withColumn("thresholds", F.coalesce("thresholds", F.array()))
+        .fillna(0)
+        .select("max_bins", "feature", "n_values", "thresholds", "exact_gain", "binned_gain")
+    )
+
+
+def _positive_gains(
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    counts: Mapping[str, int],
+    settings: BoostSettings,
+) -> DataFrame:
+    """Every allowed root split that gains anything, by class and column position."""
     classes, total = sorted(counts), sum(counts.values())
     if len(classes) < 2:
-        return small_table(rows.sparkSession, [], _SCHEMA)
+        return small_table(rows.sparkSession, [], _GAINS)
     p = Fraction(1, len(classes))
     row_cover = 2 * p * (1 - p)
     least_rows = max(1, math.ceil(Fraction(settings.min_child_weight) / row_cover))
@@ -47,20 +107,12 @@ def best_root_splits(
     left, left_of_class = F.col("left_n"), F.col("left_of_class")
     of_class = F.get(F.lit([counts[name] for name in classes]), F.col("class_id"))
     both_sides = score(left, left_of_class) + score(total - left, of_class - left_of_class)
-    names = decode_label(F.col("class_id"), classes), decode_label(F.col("key"), columns)
     return (
         _left_sides(rows, columns, label, counts)
         .where(left.between(least_rows, total - least_rows))
         .select("*", F.posexplode("left_by_class").alias("class_id", "left_of_class"))
         .withColumn("gain", (both_sides - score(F.lit(total), of_class)) / 2)
         .where(F.col("gain") > 0)
-        # Numbers are aggregated in a hash table, whereas the struct below needs a sort.
-        .groupBy("class_id", "key", "missing_left")
-        .agg(F.max("gain").alias("gain"), F.max_by("value", "gain").alias("value"))
-        .groupBy("class_id", "key")
-        .agg(F.max(F.struct("gain", "value", "missing_left")).alias("best"))
-        .select(*names, "best.*")
-        .toDF("label", "feature", "gain", "threshold", "missing_left")
     )
 
 

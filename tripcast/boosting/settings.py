@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 MAX_DEPTH = 12
+MAX_BINS = 4096
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class BoostSettings:
         min_split_gain: Gain that a split has to exceed.
         max_leaf_step: Cap on a leaf value before the learning rate; 0 for none.
         seed: Chooses the sampled rows and features.
+        max_bins: Most bins of a numeric feature; splits are sought only between bins.
     """
 
     rounds: int = 21
@@ -34,11 +36,13 @@ class BoostSettings:
     min_split_gain: float = 0.0
     max_leaf_step: float = 0.0
     seed: int = 101
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
         requirements = {
             "rounds must be at least 1": self.rounds >= 1,
             f"max_depth must be from 1 to {MAX_DEPTH}": 1 <= self.max_depth <= MAX_DEPTH,
+            f"max_bins must be from 2 to {MAX_BINS}": 2 <= self.max_bins <= MAX_BINS,
             "subsample must be above 0 and at most 1": 0 < self.subsample <= 1,
             "colsample must be above 0 and at most 1": 0 < self.colsample <= 1,
             "learning_rate must be positive": self.learning_rate > 0,
