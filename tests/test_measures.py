@@ -87,7 +87,10 @@ def test_the_median_is_exact_for_ordinary_and_hot_keys(spark, rows):
     expected = [(key, statistics.median(some) if some else None) for key, some in values.items()]
     table = small_table(spark, rows, "key int, x double, w int")
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "4", **SEPARATE_TASKS}):
-        assert_same_rows(rows_of(summarize(table, "key", [Median("m", "x")], weight="w")), expected)
+        weighted = Median("m", "x").table(table, "key", F.col("w"), HotKeys.find(table, "key"))
+        assert_same_rows(rows_of(weighted), [row for row in expected if row[1] is not None])
+        repeated = table.select("key", "x", F.explode(F.sequence(F.lit(1), "w")))
+        assert_same_rows(rows_of(summarize(repeated, "key", [Median("m", "x")])), expected)
 
 
 def test_one_keys_running_total_is_shared_out_over_tasks(spark):

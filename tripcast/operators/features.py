@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class FeatureTable:
     """One row per entity, with ``split`` 'train' if it has a label and 'test' if not.
 
     A category is held as one column of merged levels, which is far smaller than its indicators.
-    ``wide`` and ``listed`` spell those out.
+    ``wide`` and ``listed`` spell those out. ``origin`` tells what a stored table was built from.
     """
 
     rows: DataFrame
@@ -62,6 +63,7 @@ class FeatureTable:
     id_column: str
     label: str | None
     carry: tuple[str, ...] = ()
+    origin: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def train(self) -> DataFrame:
@@ -97,6 +99,7 @@ class FeatureTable:
             "id_column": self.id_column,
             "label": self.label,
             "carry": self.carry,
+            "origin": self.origin,
             "schema": self.rows.schema.jsonValue(),
         }
         with files.publish(spark, path) as draft:
@@ -111,7 +114,8 @@ class FeatureTable:
         saved = files.read_json(spark, f"{path}/table.json")
         rows = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/rows")
         layout = FeatureLayout.load(spark, path)
-        return cls(rows, layout, saved["id_column"], saved["label"], tuple(saved["carry"]))
+        roles = saved["id_column"], saved["label"], tuple(saved["carry"])
+        return cls(rows, layout, *roles, saved.get("origin", {}))
 
     def _select(self, *categories: Column) -> DataFrame:
         label = [self.label] if self.label else []
@@ -146,8 +150,11 @@ def build_features(
 
     Rarity is judged on the whole cohort, unless the ``vocabulary`` of an earlier build is given.
     """
-    summary = summarize(log, config.log_key, config.measures)
-    return assemble_features(entities, summary, config, holidays, vocabulary)
+    prepared = _checked(prepare_entities(entities, config, holidays), config)
+    ids = prepared.select(named(config.id_column))
+    only = ids.distinct() if config.repeated_ids else ids
+    summary = summarize(log, config.log_key, config.measures, only)
+    return _assemble(prepared, summary, config, vocabulary)
 
 
 def assemble_features(
@@ -158,26 +165,42 @@ def assemble_features(
     vocabulary: Vocabulary | None = None,
 ) -> FeatureTable:
     """``build_features`` from a ``summary`` of the log, which several builds can share."""
-    prepared = prepare_entities(entities, config, holidays)
-    _refuse_clashes(prepared, config)
+    prepared = _checked(prepare_entities(entities, config, holidays), config)
+    return _assemble(prepared, summary, config, vocabulary)
+
+
+def _assemble(
+    prepared: DataFrame, summary: DataFrame, config: FeatureConfig, vocabulary: Vocabulary | None
+) -> FeatureTable:
     if vocabulary is None:
         categories = category_columns(prepared, config)
         vocabulary = Vocabulary.fit(prepared, categories, config.min_level_share)
     measures = summary.withColumnRenamed(config.log_key, config.id_column)
     join = join_spread if config.repeated_ids else DataFrame.join
     rows = join(vocabulary.merge_rare(prepared), measures, config.id_column, "left")
-    is_labelled = named(config.label).isNotNull() if config.label else F.lit(False)
-    booleans = columns_of_type(rows, BooleanType, skip=config.non_features)
+    return as_feature_table(rows, config.id_column, config.label, config.carry, vocabulary)
+
+
+def as_feature_table(
+    rows: DataFrame,
+    id_column: str,
+    label: str | None,
+    carry: tuple[str, ...] = (),
+    vocabulary: Vocabulary = Vocabulary(),
+) -> FeatureTable:
+    """Take finished rows as they are: every other number and boolean is a feature."""
+    roles = [id_column, label, *carry]
+    is_labelled = named(label).isNotNull() if label else F.lit(False)
+    booleans = columns_of_type(rows, BooleanType, skip=roles)
     rows = rows.withColumns(
         {name: flag(named(name)) for name in booleans}
         | {SPLIT: F.when(is_labelled, "train").otherwise("test")}
     )
-    numeric = sorted(columns_of_type(rows, NumericType, skip=config.non_features))
-    layout = FeatureLayout(tuple(numeric), vocabulary)
-    return FeatureTable(rows, layout, config.id_column, config.label, config.carry)
+    numeric = sorted(columns_of_type(rows, NumericType, skip=roles))
+    return FeatureTable(rows, FeatureLayout(tuple(numeric), vocabulary), id_column, label, carry)
 
 
-def _refuse_clashes(prepared: DataFrame, config: FeatureConfig) -> None:
+def _checked(prepared: DataFrame, config: FeatureConfig) -> DataFrame:
     absent = [name for name in config.non_features if name not in prepared.columns]
     if absent:
         raise ValueError(f"the entity table lacks the columns {absent}")
@@ -186,3 +209,4 @@ def _refuse_clashes(prepared: DataFrame, config: FeatureConfig) -> None:
     repeated = sorted({name for name in names if names.count(name) > 1})
     if repeated:
         raise ValueError(f"the feature table would hold these columns twice: {repeated}")
+    return prepared

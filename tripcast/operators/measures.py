@@ -1,8 +1,9 @@
 """Per-entity measures over an event log.
 
-Counts, shares and extremes have a state of fixed size, so they share one aggregation in which a
-busy entity collapses before the shuffle. Medians and distinct counts need the values themselves;
-each is a narrow job of its own that spreads a busy entity over many tasks.
+The log is scanned twice. Counts, shares and extremes have a state of fixed size, so they share one
+aggregation in which a busy entity collapses before the shuffle; it also shows who is busy. Medians
+and distinct counts need the values themselves, and share a narrow second scan. There, ordinary
+entities are shuffled once for all measures, and a busy one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import finite, named
 from tripcast.functions.conditions import Condition, Equals
 from tripcast.operators.order_statistics import exact_median
 from tripcast.operators.skew import HotKeys
+from tripcast.operators.tables import restrict_events
+from tripcast.sources.files import checkpoint, working_table
+
+_ROWS, _HOT = "_rows", "_hot"
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,14 @@ class TableMeasure(ABC):
     def table(self, log: DataFrame, key: str, weight: Column, hot: HotKeys) -> DataFrame:
         """The key and the measure. A key without a row here has a null measure."""
 
+    @abstractmethod
+    def per_row(self, group: WindowSpec) -> Column:
+        """For keys that fit one task: a window expression that ``finish`` makes the measure of."""
+
+    @abstractmethod
+    def finish(self, per_row: Column) -> Column:
+        """The measure, as an aggregate of the ``per_row`` values."""
+
 
 Measure = AggregateMeasure | TableMeasure
 
@@ -148,6 +161,14 @@ class DistinctCount(TableMeasure):
         counted = F.count("*" if self.count_null else "value")
         return values.groupBy("key").agg(counted).toDF(key, self.name)
 
+    def per_row(self, group: WindowSpec) -> Column:
+        value = named(self.column)
+        rank = F.dense_rank().over(group.orderBy(value.asc_nulls_last()))
+        return rank if self.count_null else F.when(value.isNotNull(), rank).otherwise(0)
+
+    def finish(self, per_row: Column) -> Column:
+        return F.max(per_row).cast("long")
+
 
 @dataclass(frozen=True)
 class Median(TableMeasure):
@@ -158,6 +179,18 @@ class Median(TableMeasure):
         values = log.select(named(key), value, weight).toDF("key", "value", "n")
         return exact_median(values, hot).toDF(key, self.name)
 
+    def per_row(self, group: WindowSpec) -> Column:
+        number = named(self.column).cast("double")
+        in_order = group.orderBy(number)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counted = F.count(finite(number))
+        past_middle = 2 * counted.over(so_far) - counted.over(whole)
+        return F.when(past_middle.isin(0, 1, 2), finite(number))
+
+    def finish(self, per_row: Column) -> Column:
+        return F.min(per_row) / 2 + F.max(per_row) / 2
+
 
 def equal_shares(column: str, values: Mapping[str, str]) -> tuple[Share, ...]:
     """A strict share for each (measure name, value of ``column``)."""
@@ -175,39 +208,52 @@ def spread_of(column: str) -> tuple[Measure, ...]:
 
 
 def summarize(
-    log: DataFrame,
-    key: str,
-    measures: Sequence[Measure],
-    hot: HotKeys | None = None,
-    weight: str | None = None,
+    log: DataFrame, key: str, measures: Sequence[Measure], only: DataFrame | None = None
 ) -> DataFrame:
     """One row per non-null ``key``, with a column per measure.
 
-    A struct column serves as a composite key, whose fields may be null. ``weight`` names a
-    column that tells a median how many equal values a row stands for.
+    A struct column serves as a composite key, whose fields may be null. ``only`` is a table of
+    one column with the wanted keys; the rows of others are dropped before anything is sorted.
     """
     log = log.where(named(key).isNotNull())
-    if hot is None:
-        needs_sorting = any(isinstance(measure, Median) for measure in measures)
-        hot = HotKeys.find(log, key) if needs_sorting else HotKeys()
     aggregates = [m.aggregate().alias(m.name) for m in measures if isinstance(m, AggregateMeasure)]
-    if aggregates:
-        summary = log.groupBy(named(key)).agg(*aggregates)
-    else:
-        summary = log.select(named(key)).distinct()
-    for measure in measures:
-        if isinstance(measure, TableMeasure):
-            table = measure.table(log, key, named(weight) if weight else F.lit(1), hot)
-            summary = summary.join(table, key, "left")
+    summary = log.groupBy(named(key)).agg(F.count("*").alias(_ROWS), *aggregates)
+    if only is not None:
+        # The optimizer moves this below the aggregation whenever the keys can be broadcast.
+        summary = summary.join(only.toDF(key), key, "left_semi")
+    if from_values := [measure for measure in measures if isinstance(measure, TableMeasure)]:
+        summary = checkpoint(summary)
+        hot = HotKeys.from_counts(summary, key, _ROWS)
+        columns = dict.fromkeys([key, *(measure.column for measure in from_values)])
+        values = log.select(*map(named, columns))
+        if only is not None:
+            values = restrict_events(values, key, only.toDF(key), key, hot)
+        summary = summary.join(_measure_values(values, key, from_values, hot), key, "left")
     return summary.select(named(key), *[named(measure.name) for measure in measures])
 
 
 def attach_measures(
     entities: DataFrame, id_column: str, log: DataFrame, key: str, measures: Sequence[Measure]
 ) -> DataFrame:
-    """Add the measures to each entity; they are all null for an entity without events.
+    """Add the measures to each entity; they are all null for an entity without events."""
+    summary = summarize(log, key, measures, only=entities.select(named(id_column)))
+    return entities.join(summary.withColumnRenamed(key, id_column), id_column, "left")
 
-    The log is summarized first and joined afterwards, so no raw event is shuffled for the join.
-    """
-    summary = summarize(log, key, measures).withColumnRenamed(key, id_column)
-    return entities.join(summary, id_column, "left")
+
+def _measure_values(
+    values: DataFrame, key: str, measures: Sequence[TableMeasure], hot: HotKeys
+) -> DataFrame:
+    def in_windows(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(named(key))
+        marked = rows.select(named(key), *[m.per_row(group).alias(m.name) for m in measures])
+        finished = [measure.finish(named(measure.name)).alias(measure.name) for measure in measures]
+        return marked.groupBy(named(key)).agg(*finished)
+
+    if not hot:
+        return in_windows(values)
+    values = working_table(hot.mark(values, named(key), _HOT))
+    busy = values.where(_HOT)
+    spread = busy.select(named(key)).distinct()
+    for measure in measures:
+        spread = spread.join(measure.table(busy, key, F.lit(1), hot), key, "left")
+    return in_windows(values.where(~F.col(_HOT))).unionByName(spread)

@@ -81,6 +81,8 @@ class HotKeys:
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """Read them off a table that has one row per key, with that key's number of rows."""
         busy = counts.where(named(count) > hot_key_rows(counts))
+        if not busy.count():
+            return cls()
         return cls(Lookup.of(busy.select(F.xxhash64(named(key)).alias("hash")).distinct()))
 
     def __bool__(self) -> bool:

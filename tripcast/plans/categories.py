@@ -10,7 +10,7 @@ from tripcast.operators.encoding import Vocabulary, count_unseen, mark_rare, tal
 from tripcast.operators.features import category_columns, prepare_entities
 from tripcast.operators.tables import melt
 from tripcast.plans.users import all_users
-from tripcast.sources.files import output_folder, publish, publish_table
+from tripcast.sources.files import checkpoint, output_folder, publish, publish_table
 
 
 def level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,7 @@ def indicator_vocabulary(
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's indicators as a list. The form with a 0/1 column each is saved as ``one_hot``."""
     vocabulary, users = _encoded(spark, data_dir)
+    users = checkpoint(users)
     folder = output_folder(spark, output_dir, "one-hot")
     publish_table(vocabulary.one_hot(users), f"{folder}/one_hot")
     return users.select("id", vocabulary.indicator_list().alias("indicators"))
