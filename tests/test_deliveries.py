@@ -17,8 +17,11 @@ from tests.support import (
 )
 from tripcast.plans import deliveries
 from tripcast.plans.deliveries_sql import LOADED_SESSIONS, LOADED_USERS
-from tripcast.sources.csv_lines import SESSION_CSV, CsvTable, read_csv_lines
-from tripcast.sources.schemas import TEST_USERS
+from tripcast.sources.csv_lines import LINE_KEY, SESSION_CSV
+from tripcast.sources.csv_table import CsvTable, Delivery
+from tripcast.sources.schemas import SESSIONS, TEST_USERS
+
+HEADER = ",".join(SESSIONS.names)
 
 
 def rejected(lines, loaded):
@@ -33,7 +36,10 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "sessions_d.csv.part").write_text("still being copied\n")
     os.utime(tmp_path / "sessions_b.csv", (0, 1_000_000))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = sorted(rows_of(read_csv_lines(spark, str(tmp_path), SESSION_CSV.file_pattern)))
+        delivery = Delivery.of_folder(spark, str(tmp_path), SESSION_CSV.file_pattern)
+        lines = delivery.judged_lines(SESSION_CSV, delivery.files, first_id=1)
+        found = sorted(rows_of(lines.select(*LINE_KEY, "line")))
+    assert [file.header for file in delivery.files] == ["header", "line 1"]
     older = [(n, "sessions_b.csv", n, text) for n, text in enumerate(texts, start=1)]
     newer = [(501, "sessions_a.csv.gz", 1, "header"), (502, "sessions_a.csv.gz", 2, "later")]
     assert found == older + newer
@@ -76,8 +82,9 @@ def test_merging_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path,
 def test_further_declared_columns_become_features(spark, awkward_dir, tmp_path):
     # An account made up for this test.
     profile = "u1,2014-1-2,20140102030405,,MALE,30,basic,0,en,none,none,Web,iPad,Safari"
-    (tmp_path / "train_users.csv").write_text(f"header\n{profile},gold,2.5,AA\n")
-    (tmp_path / "sessions.csv").write_text("header\nu1,book,,p5,iPhone,NA\n")
+    header = ",".join([*TEST_USERS.names, "tier", "credit", "country_destination"])
+    (tmp_path / "train_users.csv").write_text(f"{header}\n{profile},gold,2.5,AA\n")
+    (tmp_path / "sessions.csv").write_text(f"{HEADER}\nu1,book,,p5,iPhone,NA\n")
     columns = f"{TEST_USERS.toDDL()}, tier string, credit double"
     table = deliveries.build_feature_tables_from_csv(
         spark, awkward_dir, csv_dir=str(tmp_path), user_columns=columns
@@ -85,3 +92,47 @@ def test_further_declared_columns_become_features(spark, awkward_dir, tmp_path):
     [user] = table.collect()
     assert (user.country_destination, user.credit, user.type_null_pct) == ("AA", 2.5, 1.0)
     assert "tier_gold" in user.indicators
+
+
+def landing(folder, header, *lines, name="sessions.csv"):
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join([header, *lines]))
+    return str(folder)
+
+
+def test_new_content_under_a_known_name_is_loaded_whole(spark, tmp_path):
+    for number, users in enumerate(["ab", "cde", "ab"]):
+        folder = landing(tmp_path / f"d{number}", HEADER, *(f"{user},,,,,1" for user in users))
+        loaded = deliveries.load_session_csv(spark, "", f"{tmp_path}/out", folder)
+    found = sorted(rows_of(loaded.select("line_id", "user_id")))
+    assert found == [(2, "a"), (3, "b"), (5, "c"), (6, "d"), (7, "e")]
+
+
+@pytest.mark.parametrize("header", ["a,,,,,1", HEADER.replace("action,", "user_id,"), '"'])
+def test_a_wrong_header_is_refused_before_anything_is_loaded(spark, tmp_path, header):
+    landing(tmp_path / "in", HEADER, "a,,,,,1", name="sessions_good.csv")
+    with pytest.raises(ValueError, match="sessions.csv is refused"):
+        deliveries.load_session_csv(spark, "", f"{tmp_path}/out", landing(tmp_path / "in", header))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_stopped_load_has_to_be_finished_first(spark, tmp_path, monkeypatch):
+    first, second = (landing(tmp_path / user, HEADER, f"{user},,,,,1") for user in "ab")
+    with pytest.raises(Stopped), stop_before_publishing(monkeypatch, "/manifest/"):
+        deliveries.load_session_csv(spark, "", f"{tmp_path}/out", first)
+    with pytest.raises(ValueError, match="repeat it"):
+        deliveries.load_session_csv(spark, "", f"{tmp_path}/out", second)
+    assert deliveries.load_session_csv(spark, "", f"{tmp_path}/out", first).count() == 1
+
+
+def test_ingestion_matches_fields_by_header_and_records_each_file(spark, tmp_path):
+    monday = landing(tmp_path / "monday", "name,n", "a,1")
+    tuesday = landing(tmp_path / "tuesday", '"n",name', "2,b")
+    landing(tmp_path / "tuesday", "3,c", name="extra.csv")
+    for folder in (monday, tuesday, monday):
+        rows = deliveries.ingest_csv_delivery(spark, folder, str(tmp_path), "name string, n int")
+    found = sorted(rows_of(rows.select("delivery", "name", "n")))
+    assert found == [("monday", "a", 1), ("tuesday", "b", 2)]
+    history = CsvTable(spark, f"{tmp_path}/ingested", SESSION_CSV).history().collect()
+    assert [row.status for row in history] == ["loaded", "refused", "loaded", "repeated"]
+    assert "first line" in history[1].reason

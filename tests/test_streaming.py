@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, stop_before_publishing, write_csv_files
 from tripcast.plans.deliveries_sql import LOADED_SESSIONS
-from tripcast.sources.csv_lines import SESSION_CSV, CsvTable
+from tripcast.sources.csv_lines import SESSION_CSV
+from tripcast.sources.csv_table import CsvTable
 from tripcast.streaming import (
     actions,
     actions_sql,

@@ -6,6 +6,7 @@ import math
 import shutil
 from collections import Counter, defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,7 @@ from tripcast.operators.features import FeatureTable
 from tripcast.plans import deliveries, experiments, feature_tables, training
 from tripcast.plans.users_sql import DATED_USERS, LABELLED_USERS, UNLABELLED_USERS
 from tripcast.plans.workspace import Workspace
+from tripcast.sources.schemas import TEST_USERS
 
 SHORT = BoostSettings(rounds=2, max_depth=2, min_child_weight=1)
 
@@ -176,11 +178,24 @@ def test_a_run_from_csv_files_survives_a_stop_in_any_stage(spark, small_dir, tmp
 def test_a_later_delivery_is_encoded_as_the_model_expects(spark, medium_dir, small_dir, output):
     training.train_destination_model(spark, medium_dir, output, settings=SHORT)
     ranking = deliveries.rank_delivery_with_trained_model(spark, small_dir, output)
-    workspace = Workspace(spark, output, "delivery")
+    [version] = Path(output).glob("features/delivery_*")
+    workspace = Workspace(spark, output, version.name)
     table = FeatureTable.load(spark, workspace.features_path)
     assert table.layout == Model.load(spark, workspace.model_path).layout
     assert ranking.count() == 5 * table.test.count() > 0
 
+    # A second delivery, of one made-up account, is ranked under a name of its own.
+    landing = Path(output).parent / "landing"
+    landing.mkdir()
+    profile = "u1,2014-8-2,20140802030405,,MALE,30,basic,0,en,none,none,Web,iPad,Safari"
+    (landing / "test_users.csv").write_text(f"{','.join(TEST_USERS.names)}\n{profile}\n")
+    second = deliveries.rank_delivery_with_trained_model(spark, small_dir, output, str(landing))
+    assert rows_of(second.select("id")) == [("u1",)] * 5
+
     deliveries.build_feature_tables_from_csv(spark, small_dir, output, feature_version="own")
+    with pytest.raises(ValueError, match="other input"):
+        deliveries.run_delivery(spark, small_dir, output, str(landing), feature_version="own")
+    with pytest.raises(ValueError, match="other input"):
+        feature_tables.build_feature_tables(spark, small_dir, output)
     with pytest.raises(ValueError, match="not laid out"):
         Workspace(spark, output, "own").submit(name="own")

@@ -27,6 +27,7 @@ from tripcast.plans import (
     scoring,
     signals,
     training,
+    updates,
     users,
 )
 from tripcast.session import build_session
@@ -46,6 +47,7 @@ _JOB_MODULES = (
     baselines,
     deliveries,
     late_actions,
+    updates,
     signups,
     actions,
     csv_stream,
@@ -59,6 +61,7 @@ _FROM_JSON: dict[str, Callable[[Any, Any], Any]] = {
     "config": lambda document, _: config_from_json(document),
     "starts": lambda document, _: [dt.date.fromisoformat(day) for day in document],
     "grid": lambda document, _: document,
+    "resolutions": lambda document, _: document,
     "entity_tables": lambda document, _: document,
 }
 

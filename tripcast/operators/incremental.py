@@ -18,9 +18,10 @@ from tripcast.operators.measures import (
     Share,
     TableMeasure,
 )
-from tripcast.operators.skew import HotKeys
+from tripcast.operators.skew import HotKeys, Lookup
 from tripcast.operators.tables import restrict_events
-from tripcast.sources.commits import AppendTable, UpsertTable
+from tripcast.sources.commits import AppendTable, UpsertTable, near_keys
+from tripcast.sources.digests import table_digest
 from tripcast.sources.files import checkpoint, claim
 
 _ROWS = "_rows"
@@ -29,57 +30,89 @@ _ROWS = "_rows"
 class MeasureStore:
     """Measures per key that always equal ``summarize`` over all batches so far.
 
-    An earlier batch is never read again. Counts, shares and extremes are merged into the stored
-    row. For exact medians and distinct counts, the values of their columns are kept as tallies,
-    and only the keys in a batch are worked out anew. No row or task holds all of a key's values.
-    A stored table can only be continued with the measures that it was started with.
+    Counts, shares and extremes are merged into the stored row. For exact medians and distinct
+    counts, each column's values are kept as tallies. A batch reads back the stored rows and the
+    tallies of its own keys, skipping other pages. No row or task holds all of a key's values.
+
+    With ``members``, a table with the key column, the rows of other keys are ignored. A stored
+    table can only be continued with the measures and the members that it was started with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, measures: Sequence[Measure]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        measures: Sequence[Measure],
+        members: DataFrame | None = None,
+    ):
         self.key = key
         self.measures = list(measures)
         self._summaries = UpsertTable(spark, f"{path}/measures", [key])
-        self._tallies = AppendTable(spark, f"{path}/values")
         self._from_values = [m for m in measures if isinstance(m, TableMeasure)]
+        self._tallies = {
+            column: AppendTable(spark, f"{path}/values/{number}", key=[key])
+            for number, column in enumerate(dict.fromkeys(m.column for m in self._from_values))
+        }
         mergeable = [RowCount(_ROWS), *(m for m in measures if m not in self._from_values)]
         mergeable += [end for m in measures if isinstance(m, Range) for end in _ends(m)]
         self._merged = [_merge(measure).alias(measure.name) for measure in mergeable]
         self._aggregates = [measure.aggregate().alias(measure.name) for measure in mergeable]
-        claim(spark, f"{path}/definition.json", {"key": key, "measures": list(map(repr, measures))})
-
-    def absorb(self, name: str, log: DataFrame) -> bool:
-        """Take in one batch, unless ``name`` has been taken in before; tell whether it was new."""
-        absorbed = self._summaries.commit_names()
+        definition = {"key": key, "measures": list(map(repr, measures)), "members": None}
+        self._members = None
+        if members is not None:
+            self._members = Lookup.of(members.select(named(key)).dropna().distinct())
+            definition["members"] = table_digest(self._members.table)
+        claim(spark, f"{path}/definition.json", definition)
+
+    def batch_names(self) -> list[str]:
+        """The batches taken in so far, oldest first."""
+        return self._summaries.commit_names()
+
+    def absorb(self, name: str, log: DataFrame, enrol: bool = False) -> bool:
+        """Take in one batch, unless ``name`` has been taken in before; tell whether it was new.
+
+        In the first batch, ``enrol`` gives the members without any row a row of nulls.
+        """
+        absorbed = self.batch_names()
         if name in absorbed:
             return False
         key = named(self.key)
         log = log.where(key.isNotNull())
-        columns = dict.fromkeys([self.key, *(measure.column for measure in self._from_values)])
-        self._tallies.commit(name, log.groupBy(*map(named, columns)).agg(F.count("*").alias(_ROWS)))
+        for column, table in self._tallies.items():
+            tallies = log.groupBy(key, named(column)).agg(F.count("*").alias(_ROWS))
+            table.commit(name, self._of_members(tallies))
 
-        summary, values = log.groupBy(key).agg(*self._aggregates), self._tallies.read()
+        summary = checkpoint(self._of_members(log.groupBy(key).agg(*self._aggregates)))
+        touched, near = summary.select(key), F.lit(True)
         if absorbed:
-            touched = self.touched_by(name)
-            both = summary.unionByName(self._summaries.lookup(touched), allowMissingColumns=True)
+            near = near_keys(touched, [self.key])
+            stored = self._summaries.lookup(touched, near).where(F.isnotnull(_ROWS))
+            both = summary.unionByName(stored, allowMissingColumns=True)
             summary = checkpoint(both.groupBy(key).agg(*self._merged))
-            hot = HotKeys.from_counts(summary, self.key, _ROWS)
-            values = checkpoint(restrict_events(values, self.key, touched, self.key, hot))
-        else:
-            hot = HotKeys.find(values, self.key)
+        hot = HotKeys.from_counts(summary, self.key, _ROWS)
         for measure in self._from_values:
+            values = self._tallies[measure.column].read_near(near)
+            if absorbed:
+                values = restrict_events(values, self.key, touched, self.key, hot)
             table = measure.table(values, self.key, named(_ROWS), hot)
             summary = summary.join(table, self.key, "left")
+        if enrol and not absorbed:
+            summary = self._members.table.join(summary, self.key, "left")
         return self._summaries.commit(name, summary)
 
     def touched_by(self, name: str) -> DataFrame:
-        """The keys that occur in one batch."""
-        return self._tallies.read_commit(name).select(named(self.key)).distinct()
+        """The keys whose rows one batch wrote."""
+        return self._summaries.read_commit(name).select(named(self.key))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current measures of all keys, or of those that ``keys`` lists."""
         rows = self._summaries.read() if keys is None else self._summaries.lookup(keys)
         return rows.select(named(self.key), *[named(measure.name) for measure in self.measures])
 
+    def _of_members(self, rows: DataFrame) -> DataFrame:
+        return rows if self._members is None else self._members.join_to(rows, self.key, "left_semi")
+
 
 def _ends(measure: Range) -> list[Measure]:
     return [

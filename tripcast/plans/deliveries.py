@@ -9,6 +9,7 @@ and ``session_csv_lines`` of the data folder, which hold such files line by line
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,17 @@ from tripcast.plans.training import train_destination_model
 from tripcast.plans.users import all_users
 from tripcast.plans.workspace import Workspace
 from tripcast.sources import files
-from tripcast.sources.csv_lines import (
-    SESSION_CSV,
-    USER_CSV,
-    CsvFormat,
-    CsvTable,
-    read_csv_lines,
-    user_format,
-)
+from tripcast.sources.csv_lines import SESSION_CSV, USER_CSV, CsvFormat, user_format
+from tripcast.sources.csv_table import CsvTable, Delivery
+from tripcast.sources.digests import digest, table_digest
 from tripcast.sources.files import output_folder
 from tripcast.sources.tables import read_checked, read_table
 
 
 @dataclass(frozen=True)
-class _Delivery:
+class CsvInput:
+    """The user files and the action files of one delivery."""
+
     spark: SparkSession
     data_dir: str
     csv_dir: str | None
@@ -46,32 +44,47 @@ class _Delivery:
 
     @property
     def users(self) -> CsvFormat:
+        """The format of the user files."""
         return user_format(StructType.fromDDL(self.user_columns)) if self.user_columns else USER_CSV
 
-    def lines(self, kind: CsvFormat, first_id: int = 1) -> DataFrame:
+    @property
+    def digest(self) -> str:
+        """A name for the files' names and contents."""
+        return digest([delivery.files for _, delivery in self._both])
+
+    def survey(self, kind: CsvFormat) -> Delivery:
+        """The files of one kind."""
         if self.csv_dir:
-            return read_csv_lines(self.spark, self.csv_dir, kind.file_pattern, first_id)
-        return read_table(self.spark, self.data_dir, f"{kind.name}_csv_lines")
+            return Delivery.of_folder(self.spark, self.csv_dir, kind.file_pattern)
+        return Delivery.of_lines(read_table(self.spark, self.data_dir, f"{kind.name}_csv_lines"))
 
-    def load(self, kind: CsvFormat, folder: str) -> CsvTable:
+    def load(self, kind: CsvFormat, folder: str, delivery: Delivery | None = None) -> CsvTable:
+        """Add the files of one kind to that kind's table in ``folder``."""
         table = CsvTable(self.spark, f"{folder}/{kind.name}s", kind)
-        table.load(self.lines(kind, table.next_line_id()))
+        table.load(delivery or self.survey(kind))
         return table
 
+    def load_both(self, root: str) -> list[DataFrame]:
+        """The accepted users and actions of this delivery alone, stored under ``root``."""
+        tables = [self.load(kind, f"{root}/loaded/{self.digest}", own) for kind, own in self._both]
+        return [table.rows.read().drop("file_name", "line_no") for table in tables]
+
     def store_features(
         self, workspace: Workspace, vocabulary: Vocabulary | None = None
     ) -> FeatureTable:
+        """The delivery's features; a version that was built from other files is refused."""
+        holidays = read_checked(self.spark, self.data_dir, "holiday_calendar")
+
         def build() -> FeatureTable:
-            folder = f"{workspace.root}/loaded/{workspace.feature_version}"
-            users, sessions = (
-                self.load(kind, folder).rows.read().drop("file_name", "line_no")
-                for kind in (self.users, SESSION_CSV)
-            )
-            holidays = read_checked(self.spark, self.data_dir, "holiday_calendar")
             config = replace(preset.FEATURES, carry=("line_id",), repeated_ids=True)
-            return build_features(users, sessions, config, holidays, vocabulary)
+            return build_features(*self.load_both(workspace.root), config, holidays, vocabulary)
+
+        origin = digest([self.digest, self.user_columns, table_digest(holidays)])
+        return workspace.store_features(build, {"csv": origin})
 
-        return workspace.store_features(build)
+    @cached_property
+    def _both(self) -> list[tuple[CsvFormat, Delivery]]:
+        return [(kind, self.survey(kind)) for kind in (self.users, SESSION_CSV)]
 
 
 def load_user_csv(
@@ -83,9 +96,9 @@ def load_user_csv(
 ) -> DataFrame:
     """Load user files into a typed table and a quarantine; return each line's verdict and fields.
 
-    Lines loaded before are skipped, so the job can be repeated as more files arrive.
+    A file is skipped only if one of the same name and content was loaded before.
     """
-    delivery = _Delivery(spark, data_dir, csv_dir, user_columns)
+    delivery = CsvInput(spark, data_dir, csv_dir, user_columns)
     return delivery.load(delivery.users, output_folder(spark, output_dir, "user-csv")).verdicts()
 
 
@@ -94,10 +107,32 @@ def load_session_csv(
 ) -> DataFrame:
     """Load action files into a typed table and a quarantine; return each line's verdict and fields.
 
-    Lines loaded before are skipped, so the job can be repeated as more files arrive.
+    A file is skipped only if one of the same name and content was loaded before.
     """
     folder = output_folder(spark, output_dir, "session-csv")
-    return _Delivery(spark, data_dir, csv_dir).load(SESSION_CSV, folder).verdicts()
+    return CsvInput(spark, data_dir, csv_dir).load(SESSION_CSV, folder).verdicts()
+
+
+def ingest_csv_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: str | None = None,
+    file_pattern: str = "*.csv{,.gz,.bz2}",
+    delivery: str | None = None,
+) -> DataFrame:
+    """Append the CSV files in ``data_dir`` to the table ``ingested``, and return that table.
+
+    ``columns`` declares the fields, by default those of the action log; each file's header tells
+    their order. A file with a wrong header is refused whole while the others load. ``delivery``
+    marks the rows, and is by default the folder's name. Repeating a delivery adds nothing.
+    """
+    schema = StructType.fromDDL(columns) if columns else SESSION_CSV.schema
+    kind = CsvFormat("delivered", file_pattern, schema, len(schema))
+    table = CsvTable(spark, f"{output_folder(spark, output_dir, 'csv')}/ingested", kind)
+    label = delivery or data_dir.rstrip("/").rpartition("/")[2]
+    table.load(Delivery.of_folder(spark, data_dir, file_pattern), label, strict=False)
+    return table.rows.read()
 
 
 def upsert_csv_users(
@@ -106,7 +141,8 @@ def upsert_csv_users(
     """Merge new and corrected profiles into the stored users; of several lines the last one wins.
 
     Each merge publishes ``merges/<number>``, with the whole ``users`` table and the ``rejected``
-    lines. It starts from the latest merge, or from the user tables of the data folder.
+    lines, among them all of a file with a wrong header. It starts from the latest merge, or from
+    the user tables of the data folder.
     """
     folder = f"{output_folder(spark, output_dir, 'users')}/merges"
     earlier = files.published_names(spark, folder)
@@ -114,7 +150,8 @@ def upsert_csv_users(
         stored = spark.read.parquet(f"{folder}/{earlier[-1]}/users").drop("line_id", "change")
     else:
         stored = all_users(spark, data_dir)
-    lines = _Delivery(spark, data_dir, csv_dir).lines(USER_CSV)
+    delivery = CsvInput(spark, data_dir, csv_dir).survey(USER_CSV)
+    lines = delivery.judged_lines(USER_CSV, delivery.files, first_id=1)
     merged = upsert(stored, USER_CSV.accepted_rows(lines).where(F.col("id") != ""), "id", "line_id")
     path = f"{folder}/{len(earlier) + 1:06d}"
     with files.publish(spark, path) as draft:
@@ -133,7 +170,7 @@ def build_feature_tables_from_csv(
 ) -> DataFrame:
     """Build and store the features of a delivery: a row per accepted user line in the cohort."""
     workspace = Workspace(spark, output_folder(spark, output_dir, "csv-features"), feature_version)
-    return _Delivery(spark, data_dir, csv_dir, user_columns).store_features(workspace).listed()
+    return CsvInput(spark, data_dir, csv_dir, user_columns).store_features(workspace).listed()
 
 
 def run_delivery(
@@ -154,7 +191,7 @@ def run_delivery(
     """
     folder = output_folder(spark, output_dir, "csv-submission")
     workspace = Workspace(spark, folder, feature_version, model_version)
-    _Delivery(spark, data_dir, csv_dir, user_columns).store_features(workspace)
+    CsvInput(spark, data_dir, csv_dir, user_columns).store_features(workspace)
     workspace.train(settings)
     return to_long(workspace.submit(k), ["line_id", "id"], "country", "probability")
 
@@ -168,7 +205,7 @@ def csv_to_submission(
 ) -> DataFrame:
     """``run_delivery`` in two runs: the first stops once the feature tables are written."""
     folder = output_folder(spark, output_dir, "csv-submission")
-    _Delivery(spark, data_dir, csv_dir).store_features(Workspace(spark, folder))
+    CsvInput(spark, data_dir, csv_dir).store_features(Workspace(spark, folder))
     return run_delivery(spark, data_dir, folder, csv_dir, settings=settings)
 
 
@@ -177,20 +214,22 @@ def rank_delivery_with_trained_model(
     data_dir: str,
     output_dir: str | None = None,
     csv_dir: str | None = None,
-    delivery: str = "delivery",
+    delivery: str | None = None,
     model_version: str = preset.MODEL_VERSION,
     k: int = preset.LIST_LENGTH,
 ) -> DataFrame:
     """Rank a delivery's unlabelled users with the model of the stored users, without refitting.
 
     The delivery is encoded with the model's own category levels. The model is trained first only
-    if ``output_dir`` does not have it yet.
+    if ``output_dir`` does not have it yet. By default the delivery is named after its content.
     """
     folder = output_folder(spark, output_dir, "delivery-ranking")
+    delivered = CsvInput(spark, data_dir, csv_dir)
+    delivery = delivery or f"delivery_{digest([delivered.digest, model_version])}"
     workspace = Workspace(spark, folder, delivery, model_version)
     if not files.exists(spark, workspace.model_path):
         train_destination_model(spark, data_dir, folder, model_version=model_version)
     vocabulary = FeatureLayout.load(spark, workspace.model_path).vocabulary
-    _Delivery(spark, data_dir, csv_dir).store_features(workspace, vocabulary)
+    delivered.store_features(workspace, vocabulary)
     ranking = workspace.submit(k, name=f"{model_version}_{delivery}")
     return to_long(ranking, ["line_id", "id"], "country", "probability")

@@ -27,11 +27,12 @@ from tripcast.operators.features import FeatureTable, assemble_features
 from tripcast.operators.labels import by_frequency, class_counts
 from tripcast.operators.measures import summarize
 from tripcast.operators.ranking import rank_classes, true_rank
-from tripcast.plans.feature_tables import checked_inputs, stored_features
-from tripcast.plans.users import calendar_features
+from tripcast.plans.feature_tables import checked_inputs, input_origin, stored_features
+from tripcast.plans.scoring import load_saved_model, submission_from_saved_model
+from tripcast.plans.users import calendar_features, labelled_users
 from tripcast.plans.workspace import Workspace
-from tripcast.sources.files import checkpoint, claim, output_folder
-from tripcast.sources.tables import small_table
+from tripcast.sources.files import checkpoint, claim, exists, output_folder
+from tripcast.sources.tables import read_table, small_table, table_path
 
 # In each list, the value that makes the simpler model comes first and wins a tie.
 DEFAULT_GRID = {"max_depth": (3, 6), "min_child_weight": (20, 1)}
@@ -53,6 +54,55 @@ def holdout_ranking(
     return _judged_rankings(model, fit.held_out, keep=["id"])
 
 
+def promote_better_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    model_version: str = "candidate",
+    settings: BoostSettings = BoostSettings(),
+) -> DataFrame:
+    """Train a candidate, and publish its submission only if it beats the serving model.
+
+    The candidate is saved as ``models/<model_version>``, and the serving one is at ``model_path``.
+    Both are read from there and rank the same held-out users; the serving one wins a tie in NDCG.
+    ``promotions/<model_version>`` gets the scores and the winner's submission.
+    """
+    folder, k = output_folder(spark, output_dir, "promotion"), preset.LIST_LENGTH
+    promotion = f"{folder}/promotions/{model_version}"
+    paths = {
+        "serving": model_path or table_path(data_dir, "saved_model"),
+        "candidate": Workspace(spark, folder, model_version=model_version).model_path,
+    }
+    table = stored_features(spark, data_dir, folder)
+    is_saved = exists(spark, paths["candidate"])
+    if is_saved and not exists(spark, f"{promotion}/candidate.json"):
+        raise ValueError(f"model {model_version} may know the held-out users; choose a new version")
+    claim(spark, f"{promotion}/candidate.json", [table.origin, asdict(settings)])
+    if not is_saved:
+        fit_models([_split_by_time(table, settings)])[0].save(spark, paths["candidate"])
+
+    held_out = replace(preset.COHORT, start=preset.HOLDOUT_START)
+    users = held_out.select(labelled_users(spark, data_dir))
+    lists = users.select("id", preset.LABEL)
+    for role, path in paths.items():
+        model = load_saved_model(spark, data_dir, path)
+        measured = model.measure(users, read_table(spark, data_dir, "sessions"))
+        gain = discounted_gain(true_rank(preset.LABEL)).cast("decimal(18, 15)")
+        ranking = model.rank(measured, ["id", preset.LABEL], k).select("id", "top_labels", gain)
+        lists = lists.join(ranking.toDF("id", f"{role}_countries", role), "id")
+    lists = checkpoint(lists)
+    # Decimal sums do not depend on the order of the rows, so a tie stays a tie.
+    means = lists.agg(*map(F.avg, paths)).first()
+    scores = {role: float(mean or 0) for role, mean in zip(paths, means)}
+    winner = max(scores, key=scores.get)
+    decision = {"ndcg": scores, "winner": winner, "model": paths[winner]}
+    claim(spark, f"{promotion}/decision.json", decision)
+    if not exists(spark, f"{promotion}/submission"):
+        submission_from_saved_model(spark, data_dir, promotion, paths[winner])
+    return lists.drop(*paths).withColumn("winner", F.lit(winner))
+
+
 def cross_validated_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -67,7 +117,8 @@ def cross_validated_ranking(
     table = stored_features(spark, data_dir, output_dir)
     rows = table.train.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
     fold = F.col("fold")
-    sets = _side_by_side(spark, lambda i: _training_set(table, rows.where(fold != i)), range(folds))
+    others = [rows.where(fold != i) for i in range(folds)]
+    sets = _side_by_side(spark, partial(_training_set, table, settings), others)
     models = fit_models([Fit(data, settings) for data in sets])
     rankings = [
         _judged_rankings(model, rows.where(fold == i), keep=["id", "fold"])
@@ -93,8 +144,11 @@ def grid_search(
     candidates = [replace(settings, **dict(zip(grid, point))) for point in points]
     folder = output_folder(spark, output_dir, "grid-search")
     claim(spark, f"{folder}/grids/{name}.json", [asdict(candidate) for candidate in candidates])
-    base = _split_by_time(stored_features(spark, data_dir, folder), settings)
-    qualities = held_out_quality([replace(base, settings=candidate) for candidate in candidates])
+    table = stored_features(spark, data_dir, folder)
+    resolutions = {candidate.max_bins: candidate for candidate in candidates}
+    binned = {bins: _split_by_time(table, candidate) for bins, candidate in resolutions.items()}
+    base, *others = [replace(binned[one.max_bins], settings=one) for one in candidates]
+    qualities = held_out_quality([base, *others])
     best = max(range(len(points)), key=lambda i: qualities[i].ndcg(preset.LIST_LENGTH) or 0.0)
     claim(spark, f"{folder}/settings/{name}.json", asdict(candidates[best]))
 
@@ -171,11 +225,12 @@ def cohort_start_comparison(
     folder = output_folder(spark, output_dir, "cohort-starts")
     users, sessions, holidays = checked_inputs(spark, data_dir)
     summary = checkpoint(summarize(sessions, "user_id", preset.SESSION_MEASURES))
+    origin = input_origin(spark, data_dir)
 
     def prepare(start: dt.date) -> Fit:
         config = replace(preset.FEATURES, cohort=replace(preset.COHORT, start=start))
         build = partial(assemble_features, users, summary, config, holidays)
-        table = Workspace(spark, folder, f"from_{start}").store_features(build)
+        table = Workspace(spark, folder, f"from_{start}").store_features(build, origin)
         return _split_by_time(table, settings)
 
     fits = _side_by_side(spark, prepare, starts)
@@ -193,13 +248,13 @@ def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
         return [future.result() for future in futures]
 
 
-def _training_set(table: FeatureTable, rows: DataFrame) -> TrainingSet:
-    return TrainingSet.prepare(rows, table.layout, table.id_column, table.label)
+def _training_set(table: FeatureTable, settings: BoostSettings, rows: DataFrame) -> TrainingSet:
+    return TrainingSet.prepare(rows, table.layout, table.id_column, table.label, settings.max_bins)
 
 
 def _split_by_time(table: FeatureTable, settings: BoostSettings) -> Fit:
     is_earlier = F.col("first_active_date") < F.lit(preset.HOLDOUT_START)
-    data = _training_set(table, table.train.where(is_earlier))
+    data = _training_set(table, settings, table.train.where(is_earlier))
     return Fit(data, settings, held_out=table.train.where(~is_earlier))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tripcast.operators.profiling import describe_numbers, sketch_quantiles
 from tripcast.operators.tables import stack
 from tripcast.plans.users import USER_TABLES, labelled_users
 from tripcast.plans.workspace import Workspace
+from tripcast.sources.digests import listing_digest
 from tripcast.sources.files import claim, exists, output_folder, publish, publish_table
 from tripcast.sources.tables import read_checked
 
@@ -32,6 +33,12 @@ def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return stack(train, test), sessions, holidays
 
 
+def input_origin(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The state of the tables that the standard features are built from."""
+    tables = (*USER_TABLES, "sessions", "holiday_calendar")
+    return {"tables": listing_digest(spark, data_dir, tables)}
+
+
 def user_features(
     spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None
 ) -> FeatureTable:
@@ -45,10 +52,12 @@ def stored_features(
     data_dir: str,
     output_dir: str | None,
     feature_version: str = preset.FEATURE_VERSION,
+    any_kind: bool = True,
 ) -> FeatureTable:
     """A version of the feature tables; the standard ones are built if ``output_dir`` lacks it."""
     workspace = Workspace(spark, output_folder(spark, output_dir, "features"), feature_version)
-    return workspace.store_features(lambda: user_features(spark, data_dir))
+    build = partial(user_features, spark, data_dir)
+    return workspace.store_features(build, input_origin(spark, data_dir), any_kind)
 
 
 def build_feature_tables(
@@ -58,7 +67,7 @@ def build_feature_tables(
     feature_version: str = preset.FEATURE_VERSION,
 ) -> DataFrame:
     """Build and store the features: a row per modelled user, with 87 numbers and 12 indicators."""
-    return stored_features(spark, data_dir, output_dir, feature_version).listed()
+    return stored_features(spark, data_dir, output_dir, feature_version, any_kind=False).listed()
 
 
 def build_features_from_config(
@@ -83,7 +92,8 @@ def build_features_from_config(
         holidays = read_checked(spark, data_dir, holiday_table) if holiday_table else None
         return build_features(entities, read_checked(spark, data_dir, log_table), config, holidays)
 
-    table = workspace.store_features(build)
+    tables = filter(None, [*entity_tables, log_table, holiday_table])
+    table = workspace.store_features(build, {"configured": listing_digest(spark, data_dir, tables)})
     export_path = f"{workspace.root}/exports/{feature_version}"
     if config.label and not exists(spark, export_path):
         table.export(export_path)
@@ -128,3 +138,15 @@ def best_first_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = class_counts(labelled_users(spark, data_dir), preset.LABEL)
     splits = screening.best_root_splits(table.train, table.layout.numeric, preset.LABEL, counts)
     return splits.withColumnRenamed("label", "country")
+
+
+def split_resolution_loss(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resolutions: Sequence[int] = (16, 32, 256),
+) -> DataFrame:
+    """The trainer's thresholds at several ``max_bins``, and the gain each feature loses by them."""
+    table = stored_features(spark, data_dir, output_dir)
+    columns, counts = table.layout.numeric, class_counts(table.train, table.label)
+    return screening.gains_by_resolution(table.train, columns, table.label, counts, resolutions)

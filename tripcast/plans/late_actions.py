@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from tripcast import preset
 from tripcast.operators.incremental import MeasureStore
 from tripcast.operators.measures import Latest
 from tripcast.operators.ranking import to_long
-from tripcast.operators.tables import restrict_events
 from tripcast.plans.scoring import load_saved_model
-from tripcast.plans.users import cohort_users, unlabelled_users
+from tripcast.plans.users import USER_TABLES, cohort_users, unlabelled_users
 from tripcast.sources.commits import UpsertTable
-from tripcast.sources.files import checkpoint, claim, output_folder
+from tripcast.sources.digests import digest, listing_digest, row_sum
+from tripcast.sources.files import checkpoint, claim, output_folder, read_json
 from tripcast.sources.tables import read_table
 
 _EXPORT = "export"
@@ -24,20 +26,35 @@ def merge_late_sessions(
 ) -> DataFrame:
     """Merge each day's late actions into the stored behaviour measures, oldest day first.
 
-    A day is merged once, so the job can be repeated after a stop or a new delivery, and a day's
-    rows have to arrive together. Returns every modelled user's measures and last delivery day.
+    What a file holds of a day is merged once, so the job can be repeated after a stop or when
+    further files arrive, also for a day that it has seen. It refuses to go on if rows that it
+    has merged were changed. Returns every modelled user's measures and last delivery day.
     """
     measures = (*preset.SESSION_MEASURES, Latest("last_delivery", "delivered_on"))
-    folder = output_folder(spark, output_dir, "late-sessions")
-    store = MeasureStore(spark, f"{folder}/session_features", "user_id", measures)
-    sessions = read_table(spark, data_dir, "sessions")
-    store.absorb(_EXPORT, sessions.withColumn("delivered_on", F.lit(None).cast("date")))
+    path = f"{output_folder(spark, output_dir, 'late-sessions')}/session_features"
+    claim(spark, f"{path}/export.json", listing_digest(spark, data_dir, ["sessions"]))
+    store = MeasureStore(spark, path, "id", measures, members=cohort_users(spark, data_dir))
+    sessions = read_table(spark, data_dir, "sessions").withColumnRenamed("user_id", "id")
+    store.absorb(_EXPORT, sessions.withColumn("delivered_on", F.lit(None).cast("date")), enrol=True)
 
     late = read_table(spark, data_dir, "late_sessions")
-    for (day,) in sorted(late.select("delivered_on").distinct().collect()):
-        store.absorb(f"delivery-{day}", late.where(F.col("delivered_on") == day))
-    current = store.read().withColumnRenamed("user_id", "id")
-    return cohort_users(spark, data_dir).select("id").join(current, "id", "left")
+    content = row_sum(late.columns)
+    late = late.withColumn("file", F.col("_metadata.file_name"))
+    arrived = defaultdict(set)
+    for day, file, total in late.groupBy("delivered_on", "file").agg(content).collect():
+        arrived[str(day)].add((file, int(total)))
+    merged = defaultdict(set)
+    for name in store.batch_names()[1:]:
+        note = read_json(spark, f"{path}/deliveries/{name}.json")
+        merged[note["day"]].update(map(tuple, note["parts"]))
+
+    for day in sorted(arrived):
+        if parts := _new_parts(day, arrived[day], merged[day]):
+            name = f"delivery-{day}-{digest(parts)}"
+            claim(spark, f"{path}/deliveries/{name}.json", {"day": day, "parts": parts})
+            is_new = (F.col("delivered_on") == day) & F.col("file").isin([f for f, _ in parts])
+            store.absorb(name, late.where(is_new).withColumnRenamed("user_id", "id"))
+    return store.read()
 
 
 def rerank_after_late_sessions(
@@ -49,28 +66,30 @@ def rerank_after_late_sessions(
 ) -> DataFrame:
     """Rescore only the unlabelled users with late actions, and update ``published_rankings``.
 
-    Returns their new rankings beside the ones they had before any late action.
+    Each stored ranking notes the late rows behind it, so a later run rescores just the users
+    whose late rows have changed. Another model, export or user table is refused. Returns the
+    rankings of all users with late actions, beside the ones they had before any.
     """
     model = load_saved_model(spark, data_dir, model_path)
     users, sessions = unlabelled_users(spark, data_dir), read_table(spark, data_dir, "sessions")
     path = f"{output_folder(spark, output_dir, 'rerank')}/published_rankings"
-    claim(spark, f"{path}/origin.json", {"model": model_path, "list_length": k})
-    rankings = UpsertTable(spark, path, ["id"])
+    inputs = listing_digest(spark, data_dir, [*USER_TABLES, "sessions"])
+    claim(spark, f"{path}/origin.json", {"model": model.digest, "inputs": inputs, "list_length": k})
+    rankings, keep = UpsertTable(spark, path, ["id"]), ["id", "late_rows"]
     if _EXPORT not in rankings.commit_names():
-        rankings.commit(_EXPORT, model.rank(model.measure(users, sessions), ["id"], k))
+        on_time = users.withColumn("late_rows", F.lit(None).cast("string"))
+        rankings.commit(_EXPORT, model.rank(model.measure(on_time, sessions), keep, k))
 
-    late = read_table(spark, data_dir, "late_sessions")
-    last_day, row_count = late.agg(F.max("delivered_on"), F.count("*")).first()
-    update = f"late-{row_count}-rows-to-{last_day}"
-    if update not in rankings.commit_names():
-        late_ids = late.select(F.col("user_id").alias("id")).distinct()
-        affected = users.join(late_ids, "id")
-        actions = sessions.unionByName(late.drop("delivered_on"))
-        their_actions = checkpoint(restrict_events(actions, "user_id", affected, "id"))
-        rankings.commit(update, model.rank(model.measure(affected, their_actions), ["id"], k))
+    late = read_table(spark, data_dir, "late_sessions").drop("delivered_on")
+    now = late.groupBy("user_id").agg(row_sum(late.columns).cast("string")).toDF("id", "now")
+    changed = rankings.read().join(now, "id", "left").where("NOT late_rows <=> now")
+    affected = checkpoint(users.join(changed.select("id", "now").toDF(*keep), "id"))
+    if not affected.isEmpty():
+        ranking = model.rank(model.measure(affected, sessions.unionByName(late)), keep, k)
+        rankings.commit(f"late-{len(rankings.commit_names())}", ranking)
 
     before = rankings.read_commit(_EXPORT).select("id", F.col("top_labels").alias("before"))
-    both = rankings.read_commit(update).join(before, "id", "left")
+    both = rankings.read().where("late_rows IS NOT NULL").join(before, "id", "left")
     previous = F.get("before", F.col("rank") - 1)
     return to_long(both, ["id", "before"], "country", "probability").select(
         "id",
@@ -80,3 +99,13 @@ def rerank_after_late_sessions(
         "probability",
         (~previous.eqNullSafe(F.col("country"))).alias("changed"),
     )
+
+
+def _new_parts(day: str, arrived: set[tuple[str, int]], merged: set[tuple[str, int]]) -> list[list]:
+    """The (file, sum of row hashes) parts of a day that are still to be merged."""
+    new, gone = arrived - merged, merged - arrived
+    if new and gone:
+        if sum(total for _, total in new) != sum(total for _, total in gone):
+            raise ValueError(f"the merged rows of {day} were changed; add rows in new files only")
+        return []
+    return sorted(map(list, new))

@@ -1,7 +1,8 @@
-"""A tree model that arrives as a table of nodes, and the features that its splits name.
+"""Stored tree models, each with the way from raw users and actions to its features.
 
-A feature is a numeric user column, a statistic of the user's actions, or ``column=text``. On a
-user column the latter is 1 or 0; on a log column it is the share of the user's rows.
+A model from elsewhere is a table of nodes. Its features are numeric user columns, statistics of
+the user's actions, or ``column=text``. On a user column the latter is 1 or 0; on a log column it
+is the share of the user's rows. A model trained here is a folder, and uses the standard features.
 """
 
 from __future__ import annotations
@@ -9,26 +10,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripcast.boosting.forest import Forest, Split, collect_nodes
+from tripcast import preset
+from tripcast.boosting.forest import INPUTS, Forest, Split, collect_nodes
+from tripcast.boosting.model import Model
+from tripcast.boosting.settings import MAX_DEPTH
 from tripcast.functions.columns import named
 from tripcast.functions.conditions import Equals
+from tripcast.operators.features import prepare_entities
 from tripcast.operators.measures import Measure, RowCount, Share, attach_measures, spread_of
 from tripcast.operators.ranking import rank_classes
 from tripcast.sources import schemas
+from tripcast.sources.digests import digest
 
 _ACTION_COUNT = RowCount("sessions_nb")
 _STATISTICS = {measure.name: measure for measure in (_ACTION_COUNT, *spread_of("secs_elapsed"))}
 
 
 class SavedModel:
-    """The model's trees, and the ``measures`` of the log that it needs."""
+    """The model's trees, a ``digest`` of them, and the ``measures`` of the log that it needs."""
 
     def __init__(self, nodes: DataFrame):
         self.nodes = nodes
+        records = collect_nodes(nodes)
+        self.digest = digest(sorted(repr(sorted(node.items())) for node in records))
+        self.covers = {node["node_id"]: node["cover"] for node in records}
         self.forest = Forest.from_nodes(
-            (node["round_no"], node["country"], node["node_id"], _content(node))
-            for node in collect_nodes(nodes)
+            (node["round_no"], node["country"], node["node_id"], _content(node)) for node in records
         )
         self.measures: list[Measure] = [_ACTION_COUNT]
         self._values = {feature: self._resolve(feature) for feature in self.forest.features}
@@ -67,6 +76,46 @@ class SavedModel:
         return named(measure.name)
 
 
+class TrainedModel(SavedModel):
+    """A model that training saved, applied to raw rows with its own category levels."""
+
+    def __init__(self, model: Model, holidays: DataFrame):
+        self._layout, self._holidays = model.layout, holidays
+        super().__init__(_linked_nodes(model.node_table(holidays.sparkSession), len(model.classes)))
+        self.digest = digest([self.digest, model.layout.vocabulary.levels])
+
+    def inputs(self, measured: DataFrame, keep: Sequence[str]) -> DataFrame:
+        # Cleaning and encoding rewrite columns, so the kept ones travel in a struct.
+        rows = measured.withColumn("_kept", F.struct(*map(named, keep)))
+        prepared = prepare_entities(rows, preset.FEATURES, self._holidays)
+        encoded = self._layout.vocabulary.merge_rare(prepared)
+        return super().inputs(encoded, ["_kept"]).select("_kept.*", INPUTS)
+
+    def _resolve(self, feature: str) -> Column:
+        measured = (measure for measure in preset.SESSION_MEASURES if measure.name == feature)
+        self.measures += [measure for measure in measured if measure not in self.measures]
+        return self._layout.value(self._layout.names.index(feature))
+
+
+def _linked_nodes(nodes: DataFrame, class_count: int) -> DataFrame:
+    """A trained model's nodes, which are numbered within their tree, with ids and links."""
+    tree = f"(bigint(round_no) * {class_count} + class_id) * {2 ** (MAX_DEPTH + 1)}"
+    return nodes.selectExpr(
+        f"{tree} + node_no AS node_id",
+        "round_no",
+        "label AS country",
+        "feature IS NULL AS is_leaf",
+        "feature",
+        "threshold",
+        f"{tree} + 2 * node_no AS yes_id",
+        f"{tree} + 2 * node_no + 1 AS no_id",
+        f"{tree} + 2 * node_no + int(NOT missing_left) AS missing_id",
+        "leaf_value",
+        "gain",
+        "cover",
+    )
+
+
 def _content(node: dict) -> Split | float:
     if node["is_leaf"]:
         return node["leaf_value"]

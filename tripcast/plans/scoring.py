@@ -1,6 +1,7 @@
 """Jobs that score users with a saved model, judge its rankings and bring it up to date.
 
-The model is the ``saved_model`` table of the data folder, unless ``model_path`` names another.
+The model is the ``saved_model`` table of the data folder, unless ``model_path`` names another
+such table or the folder of a trained model.
 """
 
 from __future__ import annotations
@@ -9,22 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast import preset
+from tripcast.boosting.explanation import explain_top_class
 from tripcast.boosting.importance import feature_importance
+from tripcast.boosting.model import Model
 from tripcast.boosting.refit import refit_leaves
 from tripcast.functions.columns import text_array
 from tripcast.functions.dates import month_label, parse_packed_timestamp
 from tripcast.functions.ranking import encode_label
 from tripcast.operators.ranking import confusions, ndcg_by_length, ranking_quality, to_long
 from tripcast.operators.tables import melt
-from tripcast.plans.saved_model import SavedModel
+from tripcast.plans.saved_model import SavedModel, TrainedModel
 from tripcast.plans.users import cohort_users, labelled_users, unlabelled_users
-from tripcast.sources.files import output_folder, publish_table
+from tripcast.sources.files import exists, output_folder, publish_table
 from tripcast.sources.submission import publish_ranking
 from tripcast.sources.tables import read_table, small_table, table_path
 
 
 def load_saved_model(spark: SparkSession, data_dir: str, model_path: str | None) -> SavedModel:
     """The model at ``model_path``, or else that of the data folder."""
+    if _is_trained(spark, model_path):
+        holidays = read_table(spark, data_dir, "holiday_calendar")
+        return TrainedModel(Model.load(spark, model_path), holidays)
     return SavedModel.load(spark, model_path or table_path(data_dir, "saved_model"))
 
 
@@ -57,6 +63,17 @@ def submission_from_saved_model(
     return to_long(stored, ["id"], "country", "probability")
 
 
+def explain_top_country(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Divide the margin of each unlabelled user's first country among the tested features."""
+    model = load_saved_model(spark, data_dir, model_path)
+    sessions = read_table(spark, data_dir, "sessions")
+    inputs = model.inputs(model.measure(unlabelled_users(spark, data_dir), sessions), ["id"])
+    explained = explain_top_class(model.forest, model.covers, inputs)
+    return explained.withColumnRenamed("label", "country")
+
+
 def saved_model_importance(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +82,10 @@ def saved_model_importance(
     model_version: str = preset.MODEL_VERSION,
 ) -> DataFrame:
     """What each feature contributes to the model; also written under the model's version."""
-    nodes = spark.read.parquet(model_path or table_path(data_dir, "saved_model"))
+    if _is_trained(spark, model_path):
+        nodes = load_saved_model(spark, data_dir, model_path).nodes
+    else:
+        nodes = spark.read.parquet(model_path or table_path(data_dir, "saved_model"))
     folder = output_folder(spark, output_dir, "importance")
     importance = feature_importance(nodes.where(~F.col("is_leaf")))
     return publish_table(importance, f"{folder}/models/{model_version}/importance")
@@ -138,6 +158,8 @@ def refit_saved_model_leaves(
 
     The refitted node table is saved under the new ``model_version``, ready for ``model_path``.
     """
+    if _is_trained(spark, model_path):
+        raise ValueError("only a table of nodes can be refitted; train a new version instead")
     model, users = _measured_labelled_users(spark, data_dir, model_path)
     leaves = refit_leaves(model.forest, model.inputs(users, [preset.LABEL]), preset.LABEL)
     refitted = leaves.select("node_id", F.struct("cover", "leaf_value").alias("new"))
@@ -151,6 +173,10 @@ def refit_saved_model_leaves(
     return leaves.withColumnsRenamed({"label": "country", "rows": "users"})
 
 
+def _is_trained(spark: SparkSession, model_path: str | None) -> bool:
+    return bool(model_path) and exists(spark, f"{model_path}/model.json")
+
+
 def _measured_labelled_users(
     spark: SparkSession, data_dir: str, model_path: str | None
 ) -> tuple[SavedModel, DataFrame]:

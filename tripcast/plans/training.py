@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tripcast import preset
 from tripcast.boosting.settings import BoostSettings
 from tripcast.boosting.training import saved_rounds
+from tripcast.operators.features import as_feature_table
+from tripcast.operators.measures import summarize
 from tripcast.operators.ranking import to_long
-from tripcast.plans.feature_tables import user_features
+from tripcast.plans.feature_tables import stored_features
 from tripcast.plans.workspace import Workspace
-from tripcast.sources.files import output_folder
-from tripcast.sources.tables import small_table
+from tripcast.sources.digests import digest, table_digest
+from tripcast.sources.files import checkpoint, output_folder
+from tripcast.sources.tables import read_table, small_table
 
 
 def train_destination_model(
@@ -85,9 +88,45 @@ def resume_training(
     return small_table(spark, log, schema)
 
 
+def submission_for_other_target(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    label: str = "signup_app",
+    k: int = 3,
+    settings: BoostSettings = BoostSettings(),
+) -> DataFrame:
+    """Predict a profile column from behaviour alone, for logged users with no training profile."""
+    sessions = read_table(spark, data_dir, "sessions")
+    measures = summarize(sessions, "user_id", preset.SESSION_MEASURES)
+    labels = read_table(spark, data_dir, "train_users").select(F.col("id").alias("user_id"), label)
+    rows = checkpoint(measures.join(labels, "user_id", "left"))
+    workspace = Workspace(spark, output_folder(spark, output_dir, "other-target"), label, label)
+    return train_and_submit(rows, "user_id", label, k, workspace, settings)
+
+
+def train_and_submit(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    k: int,
+    workspace: Workspace,
+    settings: BoostSettings = BoostSettings(),
+) -> DataFrame:
+    """Train on the labelled rows of any feature table, and rank ``k`` classes for the others.
+
+    All numbers and booleans but the ``key`` and the ``label`` are features. The model and the
+    submission, headed by those two names, are saved. Returns (key, rank, label, probability).
+    """
+    origin = {"rows": digest([rows.columns, key, label, table_digest(rows)])}
+    workspace.store_features(lambda: as_feature_table(rows, key, label), origin)
+    workspace.train(settings)
+    return to_long(workspace.submit(k), [key], label, "probability")
+
+
 def _with_features(
     spark: SparkSession, data_dir: str, output_dir: str | None, *versions: str
 ) -> Workspace:
     workspace = Workspace(spark, output_folder(spark, output_dir, "training"), *versions)
-    workspace.store_features(lambda: user_features(spark, data_dir))
+    stored_features(spark, data_dir, workspace.root, workspace.feature_version)
     return workspace

@@ -1,13 +1,13 @@
 """The three stages from features to submission, each stored under a version.
 
 A version is written once and never changed. A stage that finds its version finished reuses it,
-so a stopped run is restarted by running it again, and new inputs call for a new version.
+so a stopped run is restarted by running it again, and other input under it is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +46,21 @@ class Workspace:
         """The finished model and its importance table."""
         return f"{self.root}/models/{self.model_version}"
 
-    def store_features(self, build: Callable[[], FeatureTable]) -> FeatureTable:
-        """The stored feature tables; ``build`` is called only if there are none yet."""
-        if files.exists(self.spark, self.features_path):
-            return FeatureTable.load(self.spark, self.features_path)
-        return build().save(self.features_path)
+    def store_features(
+        self, build: Callable[[], FeatureTable], origin: Mapping[str, str], any_kind: bool = False
+    ) -> FeatureTable:
+        """The stored feature tables; ``build`` is called only if there are none yet.
+
+        ``origin`` gives the kind of input and its digest. Tables of another origin are refused,
+        but ``any_kind`` accepts those that another job built from another kind of input.
+        """
+        if not files.exists(self.spark, self.features_path):
+            return replace(build(), origin=origin).save(self.features_path)
+        table = FeatureTable.load(self.spark, self.features_path)
+        if table.origin != origin and not (any_kind and table.origin.keys() != origin.keys()):
+            version = self.feature_version
+            raise ValueError(f"features {version} come from other input; choose a new version")
+        return table
 
     def train(
         self, settings: BoostSettings = BoostSettings(), stop_after: int | None = None
@@ -66,7 +76,8 @@ class Workspace:
                 raise ValueError(f"model {self.model_version} was trained with other settings")
             return
         table = FeatureTable.load(self.spark, self.features_path)
-        data = TrainingSet.prepare(table.train, table.layout, table.id_column, table.label)
+        roles = table.id_column, table.label
+        data = TrainingSet.prepare(table.train, table.layout, *roles, settings.max_bins)
         model = fit_resumably(Fit(data, settings), self.progress_path, stop_after)
         if model:
             model.save(self.spark, self.model_path)
@@ -85,8 +96,9 @@ class Workspace:
             files.publish_table(self._rank(table, k), f"{folder}/lists")
         ranking = self.spark.read.parquet(f"{folder}/lists")
         if not files.exists(self.spark, csv_path):
+            heading = "country" if table.label == preset.LABEL else table.label
             with files.publish(self.spark, csv_path) as draft:
-                write_submission(ranking.withColumnRenamed(table.id_column, "id"), draft)
+                write_submission(ranking, draft, table.id_column, heading)
         return ranking
 
     def _rank(self, table: FeatureTable, k: int) -> DataFrame:

@@ -7,16 +7,42 @@ nothing, so a job that stopped at any point can simply be repeated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripcast.functions.columns import named
 from tripcast.sources import files
 
 MERGE_EVERY = 16
+SLOTS = 2**16
+MAX_SLOT_RANGES = 64
 
-_COMMIT_NO = "_commit_no"
+# Without a dictionary, which would have to be read whole for any page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000, "parquet.enable.dictionary": False}
+_COMMIT_NO, _SLOT = "_commit_no", "_slot"
+
+
+def near_keys(keys: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that lets the scan of a keyed table skip the pages without any of ``keys``.
+
+    Their slots, of which there are ``SLOTS`` at most, are joined into ranges at the narrowest
+    gaps. So it passes some other keys too, and all of them if there is little to skip.
+    """
+    slots = sorted(slot for (slot,) in keys.select(_slot_of(key)).distinct().collect())
+    by_gap = sorted(range(1, len(slots)), key=lambda at: slots[at - 1] - slots[at])
+    cuts = [0, *sorted(by_gap[: MAX_SLOT_RANGES - 1]), len(slots)]
+    ranges = [(slots[start], slots[end - 1]) for start, end in pairwise(cuts) if slots]
+    if sum(high - low for low, high in ranges) > SLOTS / 2:
+        return F.lit(True)
+    tests = [f"({_SLOT} >= {low} AND {_SLOT} <= {high})" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def _slot_of(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*[named(name).cast("string") for name in key]), F.lit(SLOTS))
 
 
 class AppendTable:
@@ -25,9 +51,17 @@ class AppendTable:
     ``commits/<number>-<name>`` holds a commit. So that readers have few folders to open, every
     ``merge_every`` commits are also written as one, ``merged/<first>-<last>``, and so are every
     ``merge_every`` of those. A row is thus rewritten only a few times in the table's life.
+    With a ``key``, each file is sorted by a hash of it, so that a few keys are on few pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge_every: int = MERGE_EVERY,
+        key: Sequence[str] = (),
+    ):
+        self.key = list(key)
         self.spark = spark
         self.path = path
         self.merge_every = merge_every
@@ -55,12 +89,16 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it stands; later commits do not change the DataFrame."""
-        return self._combine(self._folders()).drop(_COMMIT_NO)
+        return self._combine(self._folders()).drop(_COMMIT_NO, _SLOT)
+
+    def read_near(self, near: Column) -> DataFrame:
+        """Every committed row that a condition from ``near_keys`` passes."""
+        return self._scan(self._folders()).where(near).drop(_COMMIT_NO, _SLOT)
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit brought."""
         entry = self._entries("commits")[self.commit_names().index(name)]
-        return self._scan([f"commits/{entry}"]).drop(_COMMIT_NO)
+        return self._scan([f"commits/{entry}"]).drop(_COMMIT_NO, _SLOT)
 
     def _folders(self, number: int = 1) -> list[str]:
         """The fewest folders that hold the commits from ``number`` on, oldest first."""
@@ -89,8 +127,12 @@ class AppendTable:
         return files.published_names(self.spark, f"{self.path}/{folder}")
 
     def _write(self, folder: str, rows: DataFrame) -> None:
+        options = {}
+        if self.key:
+            rows = rows.withColumn(_SLOT, _slot_of(self.key)).sortWithinPartitions(_SLOT)
+            options = _SMALL_PAGES
         with files.publish(self.spark, f"{self.path}/{folder}") as draft:
-            rows.write.parquet(draft)
+            rows.write.options(**options).parquet(draft)
         self._schema = rows.schema
 
 
@@ -103,14 +145,14 @@ class UpsertTable(AppendTable):
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], merge_every: int = MERGE_EVERY
     ):
-        super().__init__(spark, path, merge_every)
-        self.key = list(key)
+        super().__init__(spark, path, merge_every, key)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that ``keys`` lists."""
+    def lookup(self, keys: DataFrame, near: Column | None = None) -> DataFrame:
+        """The current rows of the keys that ``keys`` lists; pass their ``near_keys`` if known."""
         folders = self._folders()
-        wanted = self._scan(folders).join(keys.select(self.key), self.key, "left_semi")
-        return (self._latest(wanted) if len(folders) > 1 else wanted).drop(_COMMIT_NO)
+        near = near_keys(keys, self.key) if near is None else near
+        wanted = self._scan(folders).where(near).join(keys.select(self.key), self.key, "left_semi")
+        return (self._latest(wanted) if len(folders) > 1 else wanted).drop(_COMMIT_NO, _SLOT)
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         """The oldest folder is usually most of the table, so only the others are sorted."""

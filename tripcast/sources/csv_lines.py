@@ -5,17 +5,16 @@ Every line is judged alone, so a broken one never affects its neighbours.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripcast.functions.columns import named
 from tripcast.functions.csv_fields import is_record, split_record, typed_field
 from tripcast.sources import schemas
-from tripcast.sources.commits import AppendTable
 from tripcast.sources.files import checkpoint
 
 LINE_KEY = ["line_id", "file_name", "line_no"]
@@ -45,19 +44,40 @@ class CsvFormat:
             verdict = F.when(is_longer, is_record(line, count)).otherwise(verdict)
         return verdict
 
+    def names_in(self, file_name: str) -> list[str]:
+        """The fields that a file of this name has."""
+        counts = [n for prefix, n in self.longer_files.items() if file_name.startswith(prefix)]
+        return self.schema.names[: counts[-1] if counts else self.field_count]
+
+    def field_places(self, file_name: str, header: str) -> list[int] | None:
+        """Where each field stands in a file; ``None`` unless its header names each just once."""
+        expected = self.names_in(file_name)
+        try:
+            [found] = csv.reader([header], strict=True)
+        except csv.Error:
+            return None
+        return list(map(found.index, expected)) if sorted(found) == sorted(expected) else None
+
     def accepted_rows(self, lines: DataFrame) -> DataFrame:
-        """The typed fields of the accepted lines, after their line_id, file_name and line_no."""
-        accepted = lines.where(holds_data() & self.accepts())
-        split = accepted.select(*LINE_KEY, split_record(F.col("line")).alias("fields"))
-        typed = [
-            typed_field(F.get("fields", place), column.dataType).alias(column.name)
-            for place, column in enumerate(self.schema)
-        ]
+        """The typed fields of the accepted lines, after their line_id, file_name and line_no.
+
+        Lines may bring their verdict as ``accepted``, and their ``field_places`` as ``places``.
+        """
+        places = [name for name in lines.columns if name == "places"]
+        accepted = lines.where(holds_data() & self._verdict(lines))
+        split = accepted.select(*LINE_KEY, *places, split_record(F.col("line")).alias("fields"))
+        typed = []
+        for number, column in enumerate(self.schema):
+            text = F.get("fields", F.get("places", number) if places else number)
+            typed.append(typed_field(text, column.dataType).alias(column.name))
         return split.select(*LINE_KEY, *typed)
 
     def rejected_lines(self, lines: DataFrame) -> DataFrame:
         """The broken lines, as they came."""
-        return lines.where(holds_data() & ~self.accepts()).select(*LINE_KEY, "line")
+        return lines.where(holds_data() & ~self._verdict(lines)).select(*LINE_KEY, "line")
+
+    def _verdict(self, lines: DataFrame) -> Column:
+        return F.col("accepted") if "accepted" in lines.columns else self.accepts()
 
 
 def user_format(profile: StructType) -> CsvFormat:
@@ -89,7 +109,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
-    """Turn the output of ``with_origin`` into (line_id, file_name, line_no, line).
+    """Turn the output of ``with_origin`` into (line_id, file_name, line_no, line, ...).
 
     Ids run on from older files to newer ones. Large files stay split over many tasks: each split
     numbers its own lines and adds the lengths of the splits before it.
@@ -112,46 +132,5 @@ def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
         (F.expr("place + to_line_id") + first_id).alias("line_id"),
         "split.file_name",
         F.expr("int(place + to_line_no + 1)").alias("line_no"),
-        "line",
+        *located.drop("split").columns,
     )
-
-
-def read_csv_lines(spark: SparkSession, folder: str, pattern: str, first_id: int = 1) -> DataFrame:
-    """The numbered lines of the files in ``folder`` whose names match a glob ``pattern``."""
-    return number_lines(with_origin(spark.read.text(folder, pathGlobFilter=pattern)), first_id)
-
-
-class CsvTable:
-    """The typed rows loaded so far, in ``rows``, and the broken lines, in ``quarantine``."""
-
-    def __init__(self, spark: SparkSession, path: str, csv_format: CsvFormat):
-        self.format = csv_format
-        self.rows = AppendTable(spark, f"{path}/rows")
-        self.quarantine = AppendTable(spark, f"{path}/quarantine")
-
-    def next_line_id(self) -> int:
-        """The id from which the lines of further files are to be numbered."""
-        tables = [table.read() for table in (self.rows, self.quarantine) if table.commit_names()]
-        return 1 + max((table.agg(F.max("line_id")).first()[0] or 0 for table in tables), default=0)
-
-    def append(self, name: str, lines: DataFrame) -> None:
-        """Add a batch of lines that are known to be new, unless ``name`` was added before."""
-        self.rows.commit(name, self.format.accepted_rows(lines))
-        self.quarantine.commit(name, self.format.rejected_lines(lines))
-
-    def load(self, lines: DataFrame) -> None:
-        """Add those lines whose file name and line number have not been loaded before."""
-        parts = {self.rows: self.format.accepted_rows, self.quarantine: self.format.rejected_lines}
-        for table, select in parts.items():
-            loads, new = len(table.commit_names()), lines
-            if loads:
-                new = lines.join(table.read(), ["file_name", "line_no"], "left_anti")
-            table.commit(f"load-{loads + 1}", select(new))
-
-    def verdicts(self) -> DataFrame:
-        """line_id, ``accepted`` and the fields of every loaded line; null fields if rejected."""
-        accepted = self.rows.read().select(
-            "line_id", F.lit(True).alias("accepted"), *map(named, self.format.schema.names)
-        )
-        rejected = self.quarantine.read().select("line_id", F.lit(False).alias("accepted"))
-        return accepted.unionByName(rejected, allowMissingColumns=True)

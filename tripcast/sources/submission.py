@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.functions.columns import named
 from tripcast.functions.csv_fields import NULL_TEXT
 from tripcast.sources import files
 
@@ -20,13 +21,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_submission(ranking: DataFrame, path: str) -> None:
+def write_submission(
+    ranking: DataFrame, path: str, id_column: str = "id", heading: str = "country"
+) -> None:
     """Write a ranking as a folder of CSV files, quoted only where a value needs it.
 
     The file has no rank column: a user's lines follow one another, best first. Each list is
     unrolled in the task that writes it, so no sort is needed.
     """
-    lines = ranking.select("id", F.explode("top_labels").alias("country"))
+    lines = ranking.select(named(id_column), F.explode("top_labels").alias(heading))
     lines.write.options(**_CSV_OPTIONS).csv(path)
 
 

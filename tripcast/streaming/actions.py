@@ -14,20 +14,20 @@ from tripcast.operators.incremental import MeasureStore
 from tripcast.plans.scoring import load_saved_model
 from tripcast.plans.users import cohort_users
 from tripcast.sources.commits import UpsertTable
-from tripcast.sources.files import output_folder
+from tripcast.sources.files import claim, output_folder
 from tripcast.streaming.runner import Pace, each_batch, stream_table
 
 
 def stream_session_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the 58 behaviour measures in ``session_features`` current; return the cohort's."""
+    """Keep the 58 behaviour measures of active cohort users in ``session_features`` current."""
     folder = output_folder(spark, output_dir, "session-features")
-    store = MeasureStore(spark, f"{folder}/session_features", "user_id", preset.SESSION_MEASURES)
-    actions = stream_table(spark, data_dir, "sessions", pace)
+    cohort = cohort_users(spark, data_dir)
+    store = MeasureStore(spark, f"{folder}/session_features", "id", preset.SESSION_MEASURES, cohort)
+    actions = stream_table(spark, data_dir, "sessions", pace).withColumnRenamed("user_id", "id")
     each_batch(actions, store.absorb, folder, "session_features", pace)
-    current = store.read().withColumnRenamed("user_id", "id")
-    return current.join(cohort_users(spark, data_dir), "id", "left_semi")
+    return store.read()
 
 
 def stream_live_rankings(
@@ -40,10 +40,12 @@ def stream_live_rankings(
     """Keep each new user's likeliest countries in ``live_rankings`` current.
 
     A user is ranked again whenever their profile or an action of theirs arrives. Actions that
-    come before the profile are measured at once, and count as soon as it is there.
+    come before the profile are measured at once, and count as soon as it is there. A restart
+    with another model is refused.
     """
     model = load_saved_model(spark, data_dir, model_path)
     folder = output_folder(spark, output_dir, "live-rankings")
+    claim(spark, f"{folder}/live_rankings_model.json", model.digest)
     profiles = UpsertTable(spark, f"{folder}/live_profiles", ["id"])
     behaviour = MeasureStore(spark, f"{folder}/live_behaviour", "id", model.measures)
     rankings = UpsertTable(spark, f"{folder}/live_rankings", ["id"])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripcast.operators.incremental import MeasureStore
 from tripcast.operators.measures import DistinctCount, RowCount
-from tripcast.sources.csv_lines import SESSION_CSV, CsvTable, holds_data, number_lines, with_origin
+from tripcast.sources.csv_lines import SESSION_CSV, holds_data, with_origin
+from tripcast.sources.csv_table import CsvTable, Delivery
 from tripcast.sources.files import output_folder
 from tripcast.streaming.runner import Pace, each_batch, stream_table
 
@@ -43,8 +44,10 @@ def stream_session_csv(
         stream = stream_table(spark, data_dir, "session_csv_lines", pace)
 
     def load(name: str, batch: DataFrame) -> None:
-        lines = number_lines(batch, table.next_line_id()) if csv_dir else batch
-        table.append(name, lines)
+        if csv_dir:
+            lines = table.load_batch(name, Delivery.of_text(batch))
+        else:
+            table.append(name, lines := batch)
         judged = table.rows.read_commit(name).withColumn("verdict", F.lit("accepted"))
         for verdict, others in (
             ("rejected", table.quarantine.read_commit(name)),

@@ -13,7 +13,7 @@ from tripcast.operators.ranking import to_long
 from tripcast.operators.tables import stack
 from tripcast.plans.scoring import load_saved_model
 from tripcast.plans.users import USER_TABLES, labelled_users, without_dates
-from tripcast.sources.files import output_folder
+from tripcast.sources.files import claim, output_folder
 from tripcast.sources.tables import read_table
 from tripcast.streaming.runner import Pace, append_stream, stream_table, upsert_stream
 
@@ -106,6 +106,7 @@ def stream_rank_new_users(
     ranking = model.rank(without_actions, ["id"], preset.LIST_LENGTH)
     rows = to_long(ranking, ["id"], "country", "probability")
     folder = output_folder(spark, output_dir, "new-users")
+    claim(spark, f"{folder}/first_rankings_model.json", model.digest)
     return append_stream(rows, folder, "first_rankings", pace)
 
 
