@@ -80,18 +80,20 @@ def test_changed_leaves_at_the_same_path_are_refused(spark, data, tmp_path, job)
 
 
 def test_a_batch_of_one_key_reads_a_small_part_of_a_large_store(spark, tmp_path):
-    def bytes_read():
-        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-        return sum(one.getBytesRead() for one in statistics)
-
     store = MeasureStore(spark, str(tmp_path), "key", [RowCount("n"), Median("middle", "x")])
-    store.absorb("all", spark.range(1_000_000).selectExpr("id div 20 AS key", "sqrt(id) AS x"))
-    size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
-    # Vectored reads would bypass the file system's counters.
-    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        before = bytes_read()
-        store.absorb("one", spark.sql("SELECT 0L AS key, 0D AS x"))
-        assert 0 < bytes_read() - before < size / 10
+    log = spark.range(1_000_000, numPartitions=8).selectExpr("id div 20 AS key", "sqrt(id) AS x")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.absorb("all", log)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "one key")
+    store.absorb("one", spark.sql("SELECT 0L AS key, 0D AS x"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("one key"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+    assert 0 < sum(attempt.inputRecords() for attempt in attempts) < 1_000_000 / 10
     assert rows_of(store.read().where("key = 0")) == [(0, 21, 3.0)]
 
 

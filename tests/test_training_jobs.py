@@ -9,6 +9,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from tripcast.boosting.model import Model
 from tripcast.boosting.settings import BoostSettings
+from tripcast.boosting.training import saved_rounds
 from tripcast.operators.features import FeatureTable
 from tripcast.plans import deliveries, experiments, feature_tables, training
 from tripcast.plans.users_sql import DATED_USERS, LABELLED_USERS, UNLABELLED_USERS
@@ -150,6 +152,29 @@ def test_cross_validation_ranks_every_labelled_user_once(spark, medium_dir, outp
     assert all(0 < user.true_probability < 1 for user in users)
 
 
+def test_a_fold_is_ranked_without_its_own_labels(spark, medium_dir, output, monkeypatch):
+    def rankings():
+        table = experiments.cross_validated_ranking(spark, medium_dir, output, SHORT, folds=2)
+        rows = rows_of(table.select("fold", "id", "top_countries"))
+        return [sorted(row for row in rows if row[0] == fold) for fold in (0, 1)]
+
+    before, table = rankings(), feature_tables.stored_features(spark, medium_dir, output)
+    relabelled = F.expr("if(pmod(xxhash64(id), 2) = 0, 'other', country_destination)")
+    changed = replace(table, rows=table.rows.withColumn("country_destination", relabelled))
+    monkeypatch.setattr(experiments, "stored_features", lambda *_: changed)
+    after = rankings()
+    assert after[0] == before[0] and after[1] != before[1]
+
+
+def test_the_default_model_learns_more_than_class_frequencies(spark, medium_dir, output):
+    ranking = training.train_and_write_submission(spark, medium_dir, output)
+    assert ranking.where("rank = 1").select("country").distinct().count() >= 3
+    labels = Counter(query(medium_dir, f"SELECT country_destination FROM ({LABELLED_USERS})"))
+    entropy = -sum(n * math.log(n / labels.total()) for n in labels.values()) / labels.total()
+    last = saved_rounds(spark, Workspace(spark, output).progress_path)[-1]
+    assert last.round_no == 21 and last.quality.log_loss <= 0.8 * entropy
+
+
 def test_cohort_starts_share_their_held_out_users(spark, small_dir):
     starts = [dt.date(2012, 1, 1), dt.date(2014, 1, 1)]
     table = experiments.cohort_start_comparison(spark, small_dir, None, SHORT, starts)
