@@ -22,7 +22,6 @@ from tripcast.llm.bits import FINGERPRINT_BITS, flips_within, mask_of
 from tripcast.llm.rows import row_key, without_rows
 from tripcast.llm.window_fingerprints import Lanes
 from tripcast.operators.skew import Lookup
-from tripcast.sources.files import checkpoint
 
 # A shingle loses one of this weight each time the number of items that share it doubles, down
 # to 1. So the wording of a question template counts for less than the question.
