@@ -17,7 +17,7 @@ REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 200
 TEXT_BYTES_AT_ONCE = 6 * 2**20
 
-_SEPARATOR = "~"
+_SEPARATOR = " ~ "
 _TRIAL_TEXT = " It's  a\ttrial,\r\n\nof 12 Wörter ́ ~ . "
 
 
@@ -37,6 +37,7 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         trial = self._load()
         self.largest_id = max(trial.get_vocab().values())
+        self._separator = _ids_of(trial, _SEPARATOR)
         wordwise = [token for word in _TRIAL_TEXT.split() for token in _ids_of(trial, word)]
         if by_word and wordwise != _ids_of(trial, _TRIAL_TEXT):
             raise ValueError(f"{path} does not encode each word on its own")
@@ -62,22 +63,31 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        # Codes follow first appearance, so the known words keep their places.
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new = coded.dictionary.slice(known)
+        coded = split.flatten().dictionary_encode()
+        by_word = self._recall(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; those not met before are encoded and remembered."""
+        # The remembered words probe the few given ones, so no large hash table is ever built.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        places = np.full(len(words), -1)
+        places[matches[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        by_word = ids.take(coded.indices.slice(known))
-        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        if (room := REMEMBERED_WORDS - len(self._words)) > 0:
+            self._words = pa.concat_arrays([self._words, new[:room]])
+            self._ids = ids[:REMEMBERED_WORDS]
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode the words in one call, unless the separator cannot be told from them."""
-        separator = _ids_of(self._tokenizer, _SEPARATOR)
-        joined = f" {_SEPARATOR} ".join([*words.to_pylist(), ""])
-        ids = np.array(_ids_of(self._tokenizer, joined), np.uint32)
-        ends = np.flatnonzero(ids == separator[0]) if len(separator) == 1 else ()
+        [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _SEPARATOR)
+        ids = np.array(_ids_of(self._tokenizer, joined.as_py() + _SEPARATOR), np.uint32)
+        ends = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else ()
         if len(ends) != len(words):
             return self._encode_each(words)
         offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
