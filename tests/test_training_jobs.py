@@ -22,6 +22,7 @@ from tests.support import (
     stop_before_publishing,
     write_csv_files,
 )
+from tripcast import preset
 from tripcast.boosting.model import Model
 from tripcast.boosting.settings import BoostSettings
 from tripcast.boosting.training import saved_rounds
@@ -174,6 +175,12 @@ def test_the_default_model_learns_more_than_class_frequencies(spark, medium_dir,
     last = saved_rounds(spark, Workspace(spark, output).progress_path)[-1]
     assert last.round_no == 21 and last.quality.log_loss <= 0.8 * entropy
 
+    importance = training.trained_feature_importance(spark, medium_dir, output)
+    leading = {name for (name,) in rows_of(importance.where("rank <= 15").select("feature"))}
+    assert leading & {"age", "age_adj"}
+    assert leading & {measure.name for measure in preset.SESSION_MEASURES}
+    assert any(name.startswith("site_language") for name in leading)
+
 
 def test_cohort_starts_share_their_held_out_users(spark, small_dir):
     starts = [dt.date(2012, 1, 1), dt.date(2014, 1, 1)]
