@@ -60,6 +60,33 @@ def test_the_job_reports_every_document(spark, small_dir):
     assert {row.taken / row.size for row in report} == {0, 1, 2, 3}
 
 
+def test_the_job_reports_repeated_rows_one_by_one(spark, tmp_path):
+    rows = [(1, "a b", None, "rare")] * 2 + [(None, None, None, "rare")] * 2
+    rows += [(2, "c " * 500, None, "usual")]
+    samples.documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.source_mix(spark, str(tmp_path)).where("source_size = 4")
+    expected = [(1, 2, 6)] * 2 + [(None, 0, 0)] * 2
+    assert_same_rows(rows_of(report.select("doc_id", "size", "taken")), expected)
+
+
+def test_thousands_of_sources_get_the_same_targets_on_every_run(spark):
+    sizes = {f"site-{n:04d}": 1 + n * n % 97 for n in range(3000)}
+    rows = [(n, "w " * size, None, source) for n, (source, size) in enumerate(sizes.items())]
+    docs, mix = samples.documents(spark, rows), Mix((0.7, 0.2, 0.1), volume=1.5)
+    first, second = (
+        dict(rows_of(allot_copies(table, mix).select("source", "target")))
+        for table in (docs, docs.repartition(3))
+    )
+    assert first == second
+    assert first == pytest.approx(plain_targets(sizes, dict(zip(sizes, mix.weights * 1000)), 1.5))
+
+
+def test_without_any_weight_nothing_is_taken(spark):
+    docs = samples.documents(spark, [(1, "a b", None, "x"), (2, "c", None, None)])
+    assert mix_sources(docs, Mix({"x": 0})).isEmpty()
+    assert mix_sources(docs.where("false"), Mix((5, 2, 1))).isEmpty()
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         Mix({"a": -1})

@@ -108,12 +108,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and tell how many words of each document that takes."""
+    """Mix the sources to their weights, and tell how many words of each document that takes.
+
+    Every input row has its own line, read off its last copy, even if it repeats another row.
+    """
     allotted = allot_copies(read_table(spark, data_dir, "documents"), SOURCE_MIX)
-    emitted = emit_copies(allotted, keep_skipped=True)
-    copies = F.count("copy")
-    return emitted.groupBy("doc_id", "size", "source_size", "target").agg(
-        (copies * F.col("size")).alias("taken"), copies.alias("copies")
+    emitted = emit_copies(allotted, keep_skipped=True).fillna(0, "copy")
+    return emitted.where("copy = copies").selectExpr(
+        "doc_id", "size", "source_size", "target", "copy * size AS taken", "copies"
     )
 
 

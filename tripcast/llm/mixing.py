@@ -7,16 +7,20 @@ where they are, however large one source is, and a repeated task or run gives th
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import named, unused_name
+from tripcast.operators.order_statistics import running_totals
 from tripcast.operators.skew import Lookup
+from tripcast.sources.files import checkpoint
 
 _DRAW_BITS = 53
+_WEIGHT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -101,32 +105,43 @@ def mix_sources(
 
 
 def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Add ``target`` to a table with one row per source, which is all that these windows see.
+    """Add ``target`` to a table with one row per source. No task needs to hold all of them.
 
     Raising the amount per unit of weight fills the sources up in order of cap / weight. Each
     guess of how many are full gives an amount that is at most the true one, and the right guess
     gives that, so it is the largest.
     """
-    weighted = sizes.withColumn("weight", _weight(mix.weights).cast("double"))
-    cap = F.when(F.col("weight") > 0, F.col("source_size") * float(mix.max_repeats)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(cap, "weight"), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
+    weight, repeats = F.col("weight"), float(mix.max_repeats)
+    usable = F.when(weight > 0, F.col("source_size")).otherwise(0)
+    weighted = _weigh(checkpoint(sizes), mix.weights).withColumn("usable", usable)
+    filling = F.struct(F.try_divide("usable", weight), "source")
+    summed = _accumulate(weighted, filling, ["source_size", "usable", "weight"])
 
-    def left_over(total: Column, used: Column) -> Column:
-        return total - F.coalesce(F.sum(used).over(earlier), F.lit(0.0))
+    spent = (F.col("usable_through") - F.col("usable")) * repeats
+    amount_left = F.col("source_size_total") * float(mix.volume) - spent
+    weight_left = F.col("weight_total") - F.col("weight_through") + weight
+    per_weight = summed.agg(F.max(F.try_divide(amount_left, weight_left))).first()[0] or 0.0
+    return weighted.withColumn("target", F.least(F.col("usable") * repeats, weight * per_weight))
 
-    amount = left_over(F.sum("source_size").over(everything) * float(mix.volume), cap)
-    weight = left_over(F.sum("weight").over(everything), F.col("weight"))
-    guesses = weighted.withColumn("per_weight", F.try_divide(amount, weight))
-    fair_share = F.max("per_weight").over(everything) * F.col("weight")
-    return guesses.withColumn("target", F.least(cap, fair_share))
 
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _weigh(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Add each source's ``weight``."""
     name = F.col("source.name")
     if isinstance(weights, Mapping):
-        listed = [F.when(name.eqNullSafe(source), float(w)) for source, w in weights.items()]
-        return F.coalesce(*listed, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        pairs = zip(weights, _whole_numbers(weights.values()))
+        listed = [F.when(name.eqNullSafe(source), weight) for source, weight in pairs]
+        return sizes.withColumn("weight", F.coalesce(*listed, F.lit(0)))
+    counted = _accumulate(sizes.withColumn("n", F.lit(1)), F.struct(name.isNull(), name), ["n"])
+    turn = ((F.col("n_through") - 1) % len(weights)).cast("int")
+    weight = F.get(F.lit(_whole_numbers(weights)), turn)
+    return counted.select(*sizes.columns, weight.alias("weight"))
+
+
+def _whole_numbers(weights: Collection[float]) -> list[int]:
+    """The weights in the same proportions, as integers whose sums are equal in any order."""
+    _, exponent = math.frexp(max(weights))
+    return [math.ceil(math.ldexp(weight, _WEIGHT_BITS - exponent)) for weight in weights]
+
+
+def _accumulate(sources: DataFrame, order: Column, amounts: Sequence[str]) -> DataFrame:
+    return running_totals(sources.withColumns({"key": F.lit(0), "value": order}), amounts)
