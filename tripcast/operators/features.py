@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tripcast.operators.layout import FeatureLayout
 from tripcast.operators.measures import Measure, summarize
 from tripcast.operators.skew import join_spread
 from tripcast.operators.tables import Cohort, columns_of_type, split_by_label
+from tripcast.session import side_by_side
 from tripcast.sources import files
 
 SPLIT = "split"
@@ -153,7 +155,11 @@ def build_features(
     prepared = _checked(prepare_entities(entities, config, holidays), config)
     ids = prepared.select(named(config.id_column))
     only = ids.distinct() if config.repeated_ids else ids
-    summary = summarize(log, config.log_key, config.measures, only)
+    summary, vocabulary = side_by_side(
+        log.sparkSession,
+        partial(summarize, log, config.log_key, config.measures, only),
+        partial(_vocabulary, prepared, config, vocabulary),
+    )
     return _assemble(prepared, summary, config, vocabulary)
 
 
@@ -166,15 +172,18 @@ def assemble_features(
 ) -> FeatureTable:
     """``build_features`` from a ``summary`` of the log, which several builds can share."""
     prepared = _checked(prepare_entities(entities, config, holidays), config)
-    return _assemble(prepared, summary, config, vocabulary)
+    return _assemble(prepared, summary, config, _vocabulary(prepared, config, vocabulary))
+
+
+def _vocabulary(prepared: DataFrame, config: FeatureConfig, given: Vocabulary | None) -> Vocabulary:
+    if given is not None:
+        return given
+    return Vocabulary.fit(prepared, category_columns(prepared, config), config.min_level_share)
 
 
 def _assemble(
-    prepared: DataFrame, summary: DataFrame, config: FeatureConfig, vocabulary: Vocabulary | None
+    prepared: DataFrame, summary: DataFrame, config: FeatureConfig, vocabulary: Vocabulary
 ) -> FeatureTable:
-    if vocabulary is None:
-        categories = category_columns(prepared, config)
-        vocabulary = Vocabulary.fit(prepared, categories, config.min_level_share)
     measures = summary.withColumnRenamed(config.log_key, config.id_column)
     join = join_spread if config.repeated_ids else DataFrame.join
     rows = join(vocabulary.merge_rare(prepared), measures, config.id_column, "left")

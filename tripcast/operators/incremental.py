@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tripcast.operators.measures import (
 )
 from tripcast.operators.skew import HotKeys, Lookup
 from tripcast.operators.tables import restrict_events
+from tripcast.session import side_by_side
 from tripcast.sources.commits import AppendTable, UpsertTable, near_keys
 from tripcast.sources.digests import table_digest
 from tripcast.sources.files import checkpoint, claim
@@ -79,11 +81,11 @@ class MeasureStore:
             return False
         key = named(self.key)
         log = log.where(key.isNotNull())
-        for column, table in self._tallies.items():
-            tallies = log.groupBy(key, named(column)).agg(F.count("*").alias(_ROWS))
-            table.commit(name, self._of_members(tallies))
-
-        summary = checkpoint(self._of_members(log.groupBy(key).agg(*self._aggregates)))
+        summary, _ = side_by_side(
+            log.sparkSession,
+            lambda: checkpoint(self._of_members(log.groupBy(key).agg(*self._aggregates))),
+            partial(self._commit_tallies, name, log),
+        )
         touched, near = summary.select(key), F.lit(True)
         if absorbed:
             near = near_keys(touched, [self.key])
@@ -110,6 +112,11 @@ class MeasureStore:
         rows = self._summaries.read() if keys is None else self._summaries.lookup(keys)
         return rows.select(named(self.key), *[named(measure.name) for measure in self.measures])
 
+    def _commit_tallies(self, name: str, log: DataFrame) -> None:
+        for column, table in self._tallies.items():
+            tallies = log.groupBy(named(self.key), named(column)).agg(F.count("*").alias(_ROWS))
+            table.commit(name, self._of_members(tallies))
+
     def _of_members(self, rows: DataFrame) -> DataFrame:
         return rows if self._members is None else self._members.join_to(rows, self.key, "left_semi")
 
