@@ -11,6 +11,7 @@ from tripcast.llm import jobs
 from tripcast.llm.chain_crf import Chain, ChainCrf, Likelihood
 from tripcast.llm.html_blocks import parse_page
 from tripcast.llm.html_extraction import extract_main_text, fit_extractor, main_text
+from tripcast.llm.html_features import describe_page
 from tripcast.sources.tables import small_table
 
 LABELLED = "html string, main_text string"
@@ -83,6 +84,29 @@ def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "html, part",
+    [
+        ("<div id=usercomments>x</div>", "comments"),
+        ("<div class=adbox>x</div>", "advert"),
+        ("<div class=sidebar>x</div>", "sidebar"),
+        ("<div class='address download'>x</div>", "none"),
+        ("<div aria-label=Advertisement>x</div>", "advert"),
+        ("<article><p>a<section><h2>Comments (3)</h2><p>x</section></article>", "comments"),
+        ("<article><p>a<h2>Comments</h2><p>x</article>", "content"),
+        ("<article><section><h2>Comments in Python</h2><p>x</section></article>", "content"),
+        ("<title>Comments</title><article><h1>Comments</h1><p>x</article>", "content"),
+    ],
+)
+def test_parts_are_known_by_their_names_and_captions(html, part):
+    assert f"nearest={part}" in describe_page(parse_page(html)).features[-1]
+
+
+def test_paragraphs_in_boxes_of_their_own_are_still_siblings():
+    page = parse_page("<div><div><p>a</div><div><div><p>b</div></div><ul><li>c</ul></div>")
+    assert describe_page(page).edges == [0, 0, 0]
+
+
 def test_held_out_pages_are_extracted_exactly(model):
     for html, expected in map(made_up_page, range(100, 160)):
         assert main_text(html, model) == expected

@@ -6,8 +6,9 @@ The features only describe. How much each counts, and in which direction, is lea
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from tripcast.llm.chain_crf import Chain
@@ -31,12 +32,27 @@ PART_WORDS = {
     "responses thread",
     "trimmings": "byline meta share sharing social tags",
 }
+# Words that are often run together with those, as in "topnav" or "adbox".
+BOX_WORDS = (
+    "area bar block bottom box container inner item left list page panel reader right section "
+    "site slot top unit user wrap wrapper"
+).split()
+# First lines by which parts announce themselves, in English, French, German and Spanish.
+CAPTIONS = {
+    "advert": "advertisement, anzeige, publicidad, publicité, sponsored, sponsored content",
+    "comments": "comentarios, comment, commentaires, comments, kommentare, leave a comment, "
+    "leave a reply, reader comments, replies, user comments",
+    "sidebar": "most read, read next, related, related articles, related posts, related stories",
+}
 CONTENT = "content"
 EDGE_KINDS = 3
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_PART_CAPTIONED = {line: part for part, lines in CAPTIONS.items() for line in lines.split(", ")}
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GROUPS = frozenset("blockquote dd dl figure hgroup li ol tbody tfoot thead ul".split())
+_TWO_WORDS = re.compile("({0})({0})".format("|".join([*_PART_OF, *BOX_WORDS])))
+_GROUPS = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
 
 
 class _Context(NamedTuple):
@@ -52,7 +68,10 @@ class _Context(NamedTuple):
 def describe_page(page: Page) -> Chain:
     """The features of each block, and how closely it is related to the block before it."""
     parts = {element: _parts(element) for element in page.elements}
-    headline, story, heart = _landmarks(page, parts)
+    homes = _homes(page, parts)
+    for element, part in _captioned(page):
+        parts[element] = parts[element] - {CONTENT} | {part}
+    headline, story, heart = _landmarks(page, parts, homes)
     contexts = _contexts(page, parts, story, heart)
     features, side = [], "before" if headline else "no"
     for number, block in enumerate(page.blocks):
@@ -72,10 +91,11 @@ def describe_page(page: Page) -> Chain:
                 f"where={where}",
                 f"headline={side}",
                 f"headline={side},where={where}",
+                f"headline={side},nearest={context.nearest_part}",
+                f"headline={side},is_title={page.title.startswith(block.text)}",
                 f"from_end={min(len(page.blocks) - number, 3)}",
             ]
         )
-    homes = [_home(block) for block in page.blocks]
     return Chain(features, [_kinship(*pair) for pair in zip(homes[:1] + homes, homes)])
 
 
@@ -90,17 +110,35 @@ def _text_features(block: Block) -> list[str]:
 
 
 def _parts(element: Element) -> set[str]:
-    """The parts of a page that an element's tag and names suggest."""
-    names = [element.tag]
+    """The parts of a page that an element's tag and names suggest; the whole page is no part."""
+    names = [element.tag] if element.parent else []
     if element.attributes or "-" in element.tag:
-        given = (element.attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        names = [word.lower() for word in _NAME_WORD.findall(" ".join([element.tag, *given]))]
+        given = (element.attributes.get(key) or "" for key in _NAMING_ATTRIBUTES)
+        words = _NAME_WORD.findall(" ".join([element.tag, *given]))
+        names = [name for word in words for name in _taken_apart(word.lower())]
     parts = {_PART_OF[name] for name in names if name in _PART_OF}
     return parts - {CONTENT} or parts
 
 
+def _taken_apart(name: str) -> tuple[str, ...]:
+    both = name not in _PART_OF and _TWO_WORDS.fullmatch(name)
+    return both.groups() if both else (name,)
+
+
+def _captioned(page: Page) -> Iterator[tuple[Element, str]]:
+    """The boxes whose first line, such as "Comments (3)", says which part they are."""
+    begun: set[Element] = {page.elements[0]}
+    for block in page.blocks:
+        opened = list(takewhile(lambda element: element not in begun, _lineage(block.element)))
+        begun.update(opened)
+        part = _PART_CAPTIONED.get(block.text.strip("0123456789(): ").lower())
+        around = block.element.container.parent
+        if part and around in opened and not page.title.startswith(block.text):
+            yield around, part
+
+
 def _landmarks(
-    page: Page, parts: dict[Element, set[str]]
+    page: Page, parts: dict[Element, set[str]], homes: list[Element]
 ) -> tuple[Block | None, Element | None, Element | None]:
     """The likeliest headline, the smallest element that holds it and more text, and the element
     with the most text of its own. Text counts for less under each name of page furniture.
@@ -110,20 +148,20 @@ def _landmarks(
         factor = 1.0 if not parts[element] else 1.5 if CONTENT in parts[element] else 0.02
         trust[element] = min(4.0, trust[element.parent] * factor)
 
-    def prominence(block: Block) -> tuple:
-        home = _home(block)
+    def prominence(heading: tuple[Block, Element]) -> tuple:
+        block, home = heading
         around = home.parent if parts[home] == {"header"} and home.parent.parent else block.element
         level = block.element.container.tag
         return page.title.startswith(block.text), trust[around] >= 1, level == "h1", trust[around]
 
-    headings = [block for block in page.blocks if block.element.container.tag in HEADINGS]
-    headline = max(headings, key=prominence, default=None)
-    story = headline and _home(headline)
+    placed = list(zip(page.blocks, homes))
+    headings = [(block, home) for block, home in placed if block.element.container.tag in HEADINGS]
+    headline, story = max(headings, key=prominence, default=(None, None))
     if story and parts[story] == {"header"}:
         story = story.parent.container
     amounts: dict[Element, float] = defaultdict(float)
-    for block in page.blocks:
-        amounts[_home(block)] += len(block.text) * (1 - block.link_share) * trust[block.element]
+    for block, home in placed:
+        amounts[home] += len(block.text) * (1 - block.link_share) * trust[block.element]
     return headline, story, max(amounts, key=amounts.get, default=None)
 
 
@@ -158,14 +196,21 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _home(block: Block) -> Element:
-    """The element in which a block stands beside its siblings; lists and quotes do not count."""
-    home = block.element.container
-    for _ in range(4):
-        home = home.parent.container if home.parent else home
-        if home.tag not in _GROUPS:
-            break
-    return home
+def _homes(page: Page, parts: dict[Element, set[str]]) -> list[Element]:
+    """For each block, the element in which it stands beside its siblings.
+
+    Lists, tables and quotes do not count, nor does a nameless box around a single block.
+    """
+    blocks_in = Counter(block.element for block in page.blocks)
+    for element in reversed(page.elements):
+        blocks_in[element.parent] += blocks_in[element]
+    root, *others = page.elements
+    home_within = {None: root, root: root}
+    for element in others:
+        is_wrapping = element.tag == "div" and blocks_in[element] == 1 and not parts[element]
+        passes_on = is_wrapping or element.tag in _GROUPS or element.container is not element
+        home_within[element] = home_within[element.parent] if passes_on else element
+    return [home_within[block.element.container.parent] for block in page.blocks]
 
 
 def _kinship(first: Element, second: Element) -> int:
