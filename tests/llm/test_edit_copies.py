@@ -1,12 +1,15 @@
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
-from tripcast.llm.edit_copies import compare_texts, edit_copy_classes
+from tripcast.llm import edit_copies
+from tripcast.llm.edit_copies import EditSearch, compare_texts, edit_copy_classes
 from tripcast.llm.edit_distance import edit_distance_within
 from tripcast.llm.edit_embedding import EditEmbedding, symbols
 from tripcast.sources.tables import small_table
@@ -84,11 +87,45 @@ def test_classes_hold_planted_copies_and_nothing_else(spark):
         rows.append((number, edited(text, 2, number)))
         expected.append((number, 100))
     for number in range(200, 210):
+        # These endings differ from each other in under 5% of the text, the longer ones in more.
         rows.append((number, text + samples.prose(20, number)))
+        expected.append((number, 200))
+    for number in range(300, 310):
+        rows.append((number, text + samples.prose(60, number)))
         expected.append((number, number))
     docs = samples.with_clashing_columns(samples.documents(spark, rows))
     assert_same_rows(rows_of(edit_copy_classes(docs)), expected)
 
 
+def test_the_limit_grows_with_the_text_and_copies_need_no_shared_band(spark):
+    # Made-up corruptions: evenly spread insertions, up to 5% of the new length and one beyond.
+    texts = []
+    for seed, tail in [(0, ""), (1, "#")]:
+        text = samples.prose(2000, seed)[:9500]
+        texts += [text, "".join(text[at : at + 19] + "#" for at in range(0, 9500, 19)) + tail]
+    assert not EditEmbedding().shared_bands(fingerprints(texts[:1]), fingerprints(texts[1:2]))[0]
+    found = edit_copy_classes(samples.documents(spark, list(enumerate(texts))))
+    assert_same_rows(rows_of(found), [(0, 0), (1, 0), (2, 2), (3, 3)])
+    assert EditSearch().distance(*texts[:2]) == 500
+
+
+@pytest.mark.parametrize("share", [0.05, 0.3])
+def test_classes_equal_brute_force_across_blocks(spark, monkeypatch, share):
+    monkeypatch.setattr(edit_copies, "BLOCK_CHARACTERS", 100)
+    bases = [samples.prose(count, count, "ee") for count in range(1, 20)]
+    texts = [edited(t, int(share * len(t)) + n // 2, f"{t}{n}") for t in bases for n in range(3)]
+    rows = list(enumerate(["", "a", "🙂", *bases, *texts]))
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(rows, 2)
+        if abs(len(a) - len(b)) <= (limit := share * max(len(a), len(b)))
+        and levenshtein(a, b) <= limit
+    ]
+    # One wide band lets almost no copies meet.
+    search = EditSearch(EditEmbedding(1, 1, 200), max_share=share)
+    found = edit_copy_classes(samples.documents(spark, rows), search)
+    assert links and dict(rows_of(found)) == samples.classes_of(range(len(rows)), links)
+
+
 def test_no_documents_have_no_classes(spark):
     assert edit_copy_classes(samples.documents(spark, [])).isEmpty()

@@ -1,12 +1,14 @@
-"""Texts that are a few edits apart: embed, meet in bands of sampled bits, verify.
+"""Texts that differ in a small share of their length: embed, meet in bands of samples, verify.
 
-The method is that of Zhang and Zhang (2017). Every reported link is verified exactly. A true link
-is missed only if the walks part in all bands, which grows likely once the edits outnumber about
-the square root of the text's length.
+The method is that of Zhang and Zhang (2017). Every reported link is verified exactly. The bands
+miss a true link if the walks part in all of them, which grows likely once the edits outnumber
+about the square root of the text's length. So the classes that the bands give are completed by a
+search for unchanged pieces, which misses no link.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,11 +24,14 @@ from tripcast.llm.batches import map_rows, values_of
 from tripcast.llm.components import LINK_SCHEMA, connected_components
 from tripcast.llm.edit_distance import edit_distance_within
 from tripcast.llm.edit_embedding import EditEmbedding, symbols
+from tripcast.llm.edit_pieces import candidate_classes
 from tripcast.llm.rows import text_or_empty
 from tripcast.operators.skew import Lookup, join_spread
 from tripcast.sources.files import checkpoint, working_table
 
 CELL_GROWTH = 8
+SHELF_GROWTH = 1.05
+BLOCK_CHARACTERS = 2**24
 
 _COMPARISON = (
     "struct<fingerprint: string, others: array<struct<"
@@ -36,16 +41,22 @@ _COMPARISON = (
 
 @dataclass(frozen=True)
 class EditSearch:
-    """Two texts are copies within ``max_edits`` edits and ``max_share`` of the longer's length."""
+    """Two texts are copies if their edits are at most ``max_share`` of the longer's length."""
 
     embedding: EditEmbedding = EditEmbedding()
-    max_edits: int = 32
     max_share: float = 0.05
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_share < 1:
+            raise ValueError(f"max_share must be from 0 to below 1, not {self.max_share}")
+
+    def limit(self, length: int) -> int:
+        """The most edits between two copies, the longer of which has this length."""
+        return int(self.max_share * length)
+
     def distance(self, first: str, second: str) -> int | None:
         """The exact edit distance of two copies; ``None`` for other texts."""
-        limit = min(self.max_edits, int(self.max_share * max(len(first), len(second))))
-        return edit_distance_within(first, second, limit)
+        return edit_distance_within(first, second, self.limit(max(len(first), len(second))))
 
 
 def edit_fingerprint(text_column: str, embedding: EditEmbedding = EditEmbedding()) -> Column:
@@ -95,23 +106,24 @@ def edit_copy_classes(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each row's id and ``class_id``, the smallest id that verified links lead to.
+    """Each row's id and ``class_id``, the smallest id that a chain of copies leads to.
 
     Equal texts are always one class, as are all null and empty ones. Rows that repeat an id are
     judged each by its own text. ``class_id`` is null only if all ids of the class are.
     """
     texts = docs.select(named(id_column), text_or_empty(text_column)).toDF("id", "text")
-    texts = texts.withColumn("node", F.xxhash64("text"))
+    texts = texts.withColumns({"node": F.xxhash64("text"), "length": F.length("text")})
     fingerprint = edit_fingerprint("text", search.embedding).alias("fingerprint")
-    rows = checkpoint(texts.select("id", "node", fingerprint))
+    rows = checkpoint(texts.select("id", "node", "length", fingerprint))
     width = search.embedding.band_samples
     keys = [
         F.xxhash64(F.lit(band), F.substring("fingerprint", band * width + 1, width))
         for band in range(search.embedding.bands)
     ]
     members = rows.drop("id").distinct().select("node", F.explode(F.array(*keys)).alias("band"))
-    roots = _link_bands(members, texts.drop("id"), search)
-    classed = join_spread(rows.drop("fingerprint"), roots, "node", "left")
+    roots = _link_bands(members, texts.select("node", "text"), search)
+    roots = _link_rest(roots, texts.drop("id"), rows.select("node", "length"), search)
+    classed = join_spread(rows.select("id", "node"), roots, "node", "left")
     classed = checkpoint(classed.select("id", F.coalesce("root", "node").alias("root")))
     smallest = classed.groupBy("root").agg(F.min("id").alias("class_id"))
     named_classes = join_spread(classed, smallest, "root", "inner")
@@ -170,6 +182,69 @@ def _verify(pairs: DataFrame, texts: DataFrame, search: EditSearch) -> DataFrame
     return map_rows(pairs.select("high", "low", "high_text", "low_text"), keep_copies, LINK_SCHEMA)
 
 
+def _link_rest(
+    roots: DataFrame, texts: DataFrame, lengths: DataFrame, search: EditSearch
+) -> DataFrame:
+    """(node, root) once the copies that share no band are linked too.
+
+    Texts of similar length share a shelf. A shelf is cut into blocks of bounded size, and every
+    two of its blocks are searched together. So the work grows with the square of their number.
+    """
+
+    def link(cell: pa.Table) -> pa.Table:
+        links = np.array(list(_cell_links(cell, search)), np.int64).reshape(-1, 2)
+        return pa.table({"high": links.max(axis=1), "low": links.min(axis=1)})
+
+    blocks = F.greatest(F.lit(2), F.ceil(F.sum("length") / BLOCK_CHARACTERS)).alias("blocks")
+    shelves = Lookup.of(_on_shelves(lengths.distinct(), search).groupBy("shelf").agg(blocks))
+    classed = texts.dropDuplicates(["node"]).join(roots, "node", "left")
+    placed = (
+        shelves.join_to(_on_shelves(classed, search), "shelf", "inner")
+        .withColumns({"root": F.coalesce("root", "node"), "block": F.pmod("node", "blocks")})
+        .withColumn("other", F.expr("explode(array_remove(sequence(0L, blocks - 1), block))"))
+    )
+    ends = "least(block, other) AS low", "greatest(block, other) AS high"
+    cells = placed.selectExpr("shelf", *ends, "root", "at_home", "text")
+    links = cells.groupBy("shelf", "low", "high").applyInArrow(link, LINK_SCHEMA)
+    return connected_components(roots.union(links))
+
+
+def _on_shelves(texts: DataFrame, search: EditSearch) -> DataFrame:
+    """Each text on its own ``shelf``, where it is ``at_home``, and on those of longer copies."""
+    longest_copy = F.col("length") / (1 - search.max_share) + 1
+    own, last = (F.floor(F.log(SHELF_GROWTH, length)) for length in ("length", longest_copy))
+    shelved = texts.where("length > 0").withColumn("shelf", F.explode(F.sequence(own, last)))
+    return shelved.withColumn("at_home", F.col("shelf") == own)
+
+
+def _cell_links(cell: pa.Table, search: EditSearch) -> Iterator[tuple[int, int]]:
+    """Links between roots that connect all copies of which the longer is at home in this cell."""
+    texts = cell["text"].to_pylist()
+    roots, classes = (a.tolist() for a in np.unique(cell["root"].to_numpy(), return_inverse=True))
+    at_home = np.flatnonzero(cell["at_home"].to_numpy()).tolist()
+    limits = {number: limit for number in at_home if (limit := search.limit(len(texts[number])))}
+    members = defaultdict(list)
+    for number, own in enumerate(classes):
+        members[own].append(number)
+    leaders = list(range(len(roots)))
+
+    def leader(own: int) -> int:
+        while leaders[own] != own:
+            leaders[own] = leaders[leaders[own]]
+            own = leaders[own]
+        return own
+
+    for number, candidates in candidate_classes(texts, classes, limits):
+        text, own = texts[number], classes[number]
+        for other in candidates:
+            if leader(other) == leader(own):
+                continue
+            shorter = (texts[n] for n in members[other] if (len(texts[n]), n) < (len(text), number))
+            if any(search.distance(text, each) is not None for each in shorter):
+                leaders[leader(other)] = leader(own)
+                yield roots[own], roots[other]
+
+
 def _fingerprints(columns: Sequence[pa.Array], embedding: EditEmbedding) -> list[np.ndarray]:
     """The fingerprints of each column, walking a text that occurs several times only once."""
     numbers: dict[bytes, int] = {}

@@ -6,6 +6,9 @@ import numpy as np
 
 from tripcast.llm.edit_embedding import symbols
 
+_GRAM_CHARACTERS = 6
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def edit_distance_within(first: str, second: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or ``None`` if it is above ``limit``.
@@ -16,6 +19,8 @@ def edit_distance_within(first: str, second: str, limit: int) -> int | None:
     goal = len(second) - len(first)
     if abs(goal) > limit or _surplus_characters(first, second) > 2 * limit:
         return None
+    if _surplus_grams(first, second) > _GRAM_CHARACTERS * limit:
+        return None
     unreached = -len(first) - len(second) - 2
     furthest = {0: -1}
     for edits in range(limit + 1):
@@ -32,12 +37,33 @@ def edit_distance_within(first: str, second: str, limit: int) -> int | None:
     return None
 
 
+def gram_hashes(text: str, width: int, step: int = 1) -> np.ndarray:
+    """A 64-bit hash, best in its high bits, of every ``step``-th run of ``width`` characters."""
+    padded = symbols(text) + bytes(width + 8)
+    hashes = np.zeros(len(range(0, len(text) - width + 1, step)), np.uint64)
+    for offset in range(0, width, 8):
+        eights = np.ndarray(len(hashes), "<u8", padded, offset, (step,))
+        hashes ^= hashes >> 32
+        hashes += eights & (256 ** min(8, width - offset) - 1)
+        hashes *= _MIXER
+    return hashes
+
+
 def _surplus_characters(first: str, second: str) -> int:
     """How many characters have no partner in the other text; an edit accounts for two at most."""
     counts = (np.bincount(np.frombuffer(symbols(t), "u1"), minlength=256) for t in (first, second))
     return int(np.abs(np.subtract(*counts)).sum())
 
 
+def _surplus_grams(first: str, second: str) -> int:
+    """How many runs of the longer text have no partner; an edit spoils only those that cover it."""
+    fewer, more = sorted((gram_hashes(t, _GRAM_CHARACTERS) for t in (first, second)), key=len)
+    fewer.sort()
+    grams, counts = np.unique(more, return_counts=True)
+    partners = fewer.searchsorted(grams, "right") - fewer.searchsorted(grams)
+    return int(np.maximum(counts - partners, 0).sum())
+
+
 def _slide(first: str, second: str, row: int, diagonal: int) -> int:
     """Follow a diagonal for as long as the texts agree, in growing and then shrinking strides."""
     stride = 1

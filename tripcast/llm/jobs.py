@@ -97,7 +97,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are a few character edits apart."""
+    """Group the documents whose character edits are at most 5% of the longer one's length."""
     return edit_copy_classes(read_table(spark, data_dir, "documents"))
 
 
