@@ -83,6 +83,22 @@ def test_leaks_equal_brute_force(spark, search, python_steps):
     assert python_steps(found) == []
 
 
+def test_a_similar_passage_is_found_however_far_its_fingerprint(spark):
+    # Made-up misquotes: each has one inner word replaced, which leaves 40 of 45 shingles.
+    words = samples.words(49, "quoted")
+    changes = [(at, n) for at in range(4, 45) for n in range(30)]
+    quotes = [" ".join([*words[:at], f"w{n}", *words[at + 1 :]]) for at, n in changes]
+    wanted = simhash(Counter(shingles(" ".join(words))))
+    distances = [(simhash(Counter(shingles(quote))) ^ wanted).bit_count() for quote in quotes]
+    far = [number for number, distance in enumerate(distances) if distance > 14]
+    docs = samples.documents(spark, [(number, quotes[number]) for number in far])
+    items = benchmark(spark, [(1, " ".join(words))])
+    assert far
+    expected = [(number, 1, 0.8, 0, 49, distances[number]) for number in far]
+    assert_same_rows(rows_of(find_leaks(docs, items)), expected)
+    assert drop_contaminated(docs, items).isEmpty()
+
+
 def test_only_contaminated_rows_go(spark, as_if_large):
     clean = samples.awkward_rows()
     leaky = [(1, ITEMS[0][1]), (None, f"{samples.prose(30_000, 0)} {ITEMS[1][1]}")]

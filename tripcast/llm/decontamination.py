@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. Windows of each item's size slide over a document word by word, and get a weighted SimHash.
-2. The items' fingerprints are indexed by blocks of bits (multi-index hashing, Norouzi et al.,
-   2012), so that a window finds every item of its size within the Hamming radius.
+1. Each item is indexed by its rarest shingles, the anchors: so many that a window without any of
+   them cannot be similar enough (prefix filtering, Chaudhuri et al., 2006).
+2. Around an anchor, windows of its item's size slide word by word, and get a weighted SimHash.
 3. The exact weighted Jaccard similarity of the shingles verifies each of those candidates.
 
 A window can only reach a similarity s if that share of its shingles occurs somewhere in the
@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import named
-from tripcast.llm.bits import FINGERPRINT_BITS, flips_within, mask_of
+from tripcast.llm.bits import FINGERPRINT_BITS
 from tripcast.llm.rows import row_key, without_rows
 from tripcast.llm.window_fingerprints import Lanes
 from tripcast.operators.skew import Lookup
+from tripcast.sources.files import checkpoint
 
 # A shingle loses one of this weight each time the number of items that share it doubles, down
 # to 1. So the wording of a question template counts for less than the question.
@@ -33,27 +34,21 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a leak: a window within ``radius`` bits of an item, and this similar.
+    """What counts as a leak: a window at least this similar to an item.
 
-    Words are runs of letters and digits in lower case. A verbatim passage always has distance 0.
-    At the default similarity, 19 in 20 of the barely similar windows lie within the default radius.
-    ``blocks`` trades the size of the index against chance candidates; it never changes the result.
+    Words are runs of letters and digits in lower case. By default no such window is missed.
+    A lower ``radius`` also demands fingerprints within so many bits, which a verbatim passage
+    always meets and a reworded one only by chance.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
+    radius: int = FINGERPRINT_BITS
 
     def __post_init__(self) -> None:
-        in_range = 0 < self.min_similarity <= 1 and 1 <= self.blocks <= FINGERPRINT_BITS
-        if not in_range or self.shingle_words < 1 or self.radius < 0:
+        if not 0 < self.min_similarity <= 1 or self.shingle_words < 1 or self.radius < 0:
             raise ValueError(f"{self} has a setting out of range")
 
-    def block_bits(self) -> list[range]:
-        """The bits of each block. Two near fingerprints differ in few bits of at least one."""
-        return [range(block, FINGERPRINT_BITS, self.blocks) for block in range(self.blocks)]
-
 
 def find_leaks(
     docs: DataFrame,
@@ -103,7 +98,7 @@ class _Index:
     lanes: Lanes
     vocabulary: Lookup
     item_shingles: Lookup
-    blocks: Lookup
+    anchors: Lookup
 
     @classmethod
     def of(cls, benchmark: DataFrame, search: LeakSearch) -> _Index:
@@ -111,7 +106,8 @@ class _Index:
         occurrences = texts.select("item", F.explode(_shingles(search)))
         counts = Lookup.of(occurrences.groupBy("item", "col").count().toDF("item", "shingle", "n"))
         weight = F.greatest(F.lit(1), FULL_WEIGHT + 1 - F.length(F.bin(F.count("*"))))
-        vocabulary = Lookup.of(counts.table.groupBy("shingle").agg(weight.alias("weight")))
+        measures = weight.alias("weight"), F.count("*").alias("sharers")
+        vocabulary = Lookup.of(counts.table.groupBy("shingle").agg(*measures))
         # Fewer than the square root of twice the benchmark's words, so they can be collected.
         distinct_sizes = counts.table.groupBy("item").agg(F.sum("n")).drop("item").distinct()
         sizes = sorted(size for (size,) in distinct_sizes.collect()) or [1]
@@ -123,11 +119,10 @@ class _Index:
             F.sum("n").cast("int").alias("size"),
             *[F.expr(f"sum(n * {term}) AS {name}") for name, term in terms.items()],
         )
-        items = items.selectExpr("item", "size", "weight", f"{lanes.fingerprint()} AS fingerprint")
-        entries = _block_keys(items, search, search.radius // search.blocks).selectExpr(
-            "block_key", "item", "weight AS item_weight", "fingerprint AS item_fingerprint"
+        items = items.selectExpr(
+            "item", "size", "weight AS item_weight", f"{lanes.fingerprint()} AS item_fingerprint"
         )
-        return cls(sizes, lanes, vocabulary, counts, Lookup.of(entries))
+        return cls(sizes, lanes, vocabulary, counts, Lookup.of(_anchors(weighted, items, search)))
 
     @property
     def stride(self) -> int:
@@ -135,16 +130,28 @@ class _Index:
         return self.sizes[-1]
 
 
+def _anchors(weighted: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """``items`` with each rarest ``shingle``, until the others weigh too little for a leak."""
+    commonest_first = Window.partitionBy("item").orderBy(F.desc("sharers"), "shingle")
+    so_far = F.sum(F.col("n") * F.col("weight")).over(commonest_first).alias("so_far")
+    ranked = weighted.select("item", "shingle", so_far).join(items, "item")
+    needed = search.min_similarity * F.col("item_weight") - _ROUNDING
+    return ranked.where(F.col("so_far") >= needed).drop("so_far")
+
+
 def _matching_windows(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch, id_column: str, text_column: str
 ) -> DataFrame:
     index = _Index.of(benchmark, search)
     texts = docs.select(row_key(id_column, text_column), named(text_column)).toDF("row", "text")
-    tiles = _running_sums(_promising_tiles(texts, index, search), index)
-    probes = _block_keys(_fingerprinted_windows(tiles, index, search), search, 0)
+    tiles = checkpoint(_promising_tiles(texts, index, search))
+    tiles = _running_sums(tiles, index).join(_anchored_items(tiles, index), ["row", "tile"])
+    windows = _fingerprinted_windows(tiles, index, search)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(index.blocks.side, "block_key").withColumn("distance", distance)
-    return _verified(near.where(F.col("distance") <= search.radius), index, search)
+    windows = windows.withColumn("distance", distance)
+    if search.radius < FINGERPRINT_BITS:
+        windows = windows.where(F.col("distance") <= search.radius)
+    return _verified(windows, index, search)
 
 
 def _shingles(search: LeakSearch) -> Column:
@@ -179,6 +186,12 @@ def _promising_tiles(texts: DataFrame, index: _Index, search: LeakSearch) -> Dat
     return suspects.withColumn("shingles", _shingles(search)).selectExpr("row", pieces)
 
 
+def _anchored_items(tiles: DataFrame, index: _Index) -> DataFrame:
+    """Each (row, tile) with every item that has an anchor in it."""
+    placed = tiles.select("row", "tile", F.explode("shingles").alias("shingle"))
+    return index.anchors.join_to(placed, "shingle", "inner").drop("shingle").distinct()
+
+
 def _running_sums(tiles: DataFrame, index: _Index) -> DataFrame:
     """Give each tile ``sums``, whose entry i covers its first i shingles."""
     placed = tiles.select("row", "tile", F.posexplode("shingles").alias("at", "shingle"))
@@ -201,8 +214,7 @@ def _fingerprinted_windows(tiles: DataFrame, index: _Index, search: LeakSearch)
     needed = f"size * {search.min_similarity}D - {_ROUNDING}D"
     starts = f"explode(sequence(0, least({index.stride} - 1, size(shingles) - size))) AS start"
     windows = (
-        tiles.selectExpr("*", f"explode(array({', '.join(map(str, index.sizes))})) AS size")
-        .where(f"size <= size(shingles) AND get(sums, size(shingles)).known >= {needed}")
+        tiles.where(f"size <= size(shingles) AND get(sums, size(shingles)).known >= {needed}")
         .selectExpr("*", starts)
         .where(f"get(sums, start + size).known - get(sums, start).known >= {needed}")
     )
@@ -213,6 +225,9 @@ def _fingerprinted_windows(tiles: DataFrame, index: _Index, search: LeakSearch)
     return windows.selectExpr("*", *within).selectExpr(
         "row",
         f"tile * {index.stride} + start AS first_word",
+        "item",
+        "item_weight",
+        "item_fingerprint",
         "size",
         "weight",
         f"{index.lanes.fingerprint()} AS fingerprint",
@@ -220,26 +235,15 @@ def _fingerprinted_windows(tiles: DataFrame, index: _Index, search: LeakSearch)
     )
 
 
-def _block_keys(fingerprints: DataFrame, search: LeakSearch, distance: int) -> DataFrame:
-    """A row with a ``block_key`` for each block and each value within ``distance`` of its own."""
-    variants = ", ".join(
-        f"struct({mask_of(bits)}L, {flips}L)"
-        for bits in search.block_bits()
-        for flips in flips_within(bits, distance)
-    )
-    varied = fingerprints.selectExpr("*", f"inline(array({variants})) AS (mask, flips)")
-    return varied.selectExpr("*", "xxhash64(size, mask, (fingerprint & mask) ^ flips) AS block_key")
-
-
 def _verified(candidates: DataFrame, index: _Index, search: LeakSearch) -> DataFrame:
     """The candidates whose shingles, repeats counted, share enough of their joint weight."""
     pair = ["row", "first_word", "item", "size", "distance", "weight", "item_weight"]
-    once = candidates.select(*pair, "shingles").distinct()
-    counts = once.select(*pair, F.explode("shingles").alias("shingle")).groupBy(*pair, "shingle")
+    placed = candidates.select(*pair, F.explode("shingles").alias("shingle"))
+    counts = placed.groupBy(*pair, "shingle")
     in_both = (
         counts.count()
         .join(index.item_shingles.side, ["item", "shingle"])
-        .join(index.vocabulary.side.toDF("shingle", "each"), "shingle")
+        .join(index.vocabulary.side.selectExpr("shingle", "weight AS each"), "shingle")
     )
     shared = F.sum(F.least("count", "n") * F.col("each"))
     similarity = shared / (F.col("weight") + F.col("item_weight") - shared)
