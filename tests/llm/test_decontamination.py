@@ -53,7 +53,7 @@ def brute_force(rows, search):
     for doc_id, text in set(rows):
         own = shingles(text)
         for item_id, item in ITEMS:
-            size, wanted, found = len(shingles(item)), weigh(shingles(item)), []
+            size, wanted, found = min(len(own), len(shingles(item))), weigh(shingles(item)), []
             for start in range(len(own) - size + 1 if size else 0):
                 window = weigh(own[start : start + size])
                 similarity = (window & wanted).total() / (window | wanted).total()
@@ -99,6 +99,20 @@ def test_a_similar_passage_is_found_however_far_its_fingerprint(spark):
     assert drop_contaminated(docs, items).isEmpty()
 
 
+def test_a_document_shorter_than_an_item_is_compared_whole(spark):
+    words, question = samples.words(50, "cut"), samples.prose(14, 0)
+    items = [(n, TEMPLATE + TEMPLATE + samples.prose(14, n)) for n in range(8)]
+    items = benchmark(spark, [*items, (8, " ".join(words))])
+    rows = [(count, " ".join(words[:count])) for count in (49, 41, 40)]
+    # The question has only 14 of its item's 24 shingles, but 56 of its weight of 66.
+    rows += [(1, f"following statements is true {question}")]
+    # The short last tile of a long document is no window.
+    rows += [(2, " ".join(samples.words(46, "before") + words[:41]))]
+    found = find_leaks(samples.documents(spark, rows), items).drop("bit_distance")
+    expected = [(49, 8, 45 / 46, 0, 49), (41, 8, 37 / 46, 0, 41), (1, 0, 56 / 66, 0, 18)]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_only_contaminated_rows_go(spark, as_if_large):
     clean = samples.awkward_rows()
     leaky = [(1, ITEMS[0][1]), (None, f"{samples.prose(30_000, 0)} {ITEMS[1][1]}")]

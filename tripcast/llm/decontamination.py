@@ -3,6 +3,7 @@
 1. Each item is indexed by its rarest shingles, the anchors: so many that a window without any of
    them cannot be similar enough (prefix filtering, Chaudhuri et al., 2006).
 2. Around an anchor, windows of its item's size slide word by word, and get a weighted SimHash.
+   A document that is shorter than the item is its own one window.
 3. The exact weighted Jaccard similarity of the shingles verifies each of those candidates.
 
 A window can only reach a similarity s if that share of its shingles occurs somewhere in the
@@ -95,6 +96,7 @@ class _Index:
     """The benchmark's distinct texts, prepared for the search. Sizes count shingles."""
 
     sizes: list[int]
+    least_weight: int
     lanes: Lanes
     vocabulary: Lookup
     item_shingles: Lookup
@@ -122,7 +124,9 @@ class _Index:
         items = items.selectExpr(
             "item", "size", "weight AS item_weight", f"{lanes.fingerprint()} AS item_fingerprint"
         )
-        return cls(sizes, lanes, vocabulary, counts, Lookup.of(_anchors(weighted, items, search)))
+        anchors = Lookup.of(_anchors(weighted, items, search))
+        least_weight = anchors.table.agg(F.min("item_weight")).first()[0] or 1
+        return cls(sizes, least_weight, lanes, vocabulary, counts, anchors)
 
     @property
     def stride(self) -> int:
@@ -171,13 +175,15 @@ def _shingles(search: LeakSearch) -> Column:
 
 
 def _promising_tiles(texts: DataFrame, index: _Index, search: LeakSearch) -> DataFrame:
-    """(row, tile, shingles) of the tiles with enough known shingles for the smallest item."""
+    """(row, tile, shingles) of the tiles with enough known shingles for the lightest item."""
     placed = texts.select("row", F.posexplode(_shingles(search)).alias("at", "shingle"))
     known = placed.join(index.vocabulary.side, "shingle", "left_semi")
     own_tile = f"int(at div {index.stride})"
     tiled = known.selectExpr("row", f"explode(array({own_tile} - 1, {own_tile})) AS tile")
     counted = tiled.where("tile >= 0").groupBy("row", "tile").count()
-    enough = counted.where(F.col("count") >= search.min_similarity * index.sizes[0] - _ROUNDING)
+    # By weight, since a short document can lack many of an item's light shingles and still match.
+    needed = search.min_similarity * index.least_weight / FULL_WEIGHT
+    enough = counted.where(F.col("count") >= needed - _ROUNDING)
     listed = Lookup.of(enough.groupBy("row").agg(F.collect_list("tile").alias("tiles")))
 
     suspects = listed.join_to(texts, "row", "inner").dropDuplicates(["row"])
@@ -213,8 +219,11 @@ def _fingerprinted_windows(tiles: DataFrame, index: _Index, search: LeakSearch)
     """Every item-sized window that starts in a tile's first half and could be similar enough."""
     needed = f"size * {search.min_similarity}D - {_ROUNDING}D"
     starts = f"explode(sequence(0, least({index.stride} - 1, size(shingles) - size))) AS start"
+    # A first tile that is shorter than an item holds the whole document.
+    fitted = F.expr("if(tile = 0, least(size, size(shingles)), size)")
     windows = (
-        tiles.where(f"size <= size(shingles) AND get(sums, size(shingles)).known >= {needed}")
+        tiles.withColumn("size", fitted)
+        .where(f"size <= size(shingles) AND get(sums, size(shingles)).known >= {needed}")
         .selectExpr("*", starts)
         .where(f"get(sums, start + size).known - get(sums, start).known >= {needed}")
     )
