@@ -1,17 +1,20 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.support import assert_same_rows, rows_of
-from tripcast.llm import edit_copies
+from tripcast.llm import edit_copies, edit_distance
 from tripcast.llm.edit_copies import EditSearch, compare_texts, edit_copy_classes
 from tripcast.llm.edit_distance import edit_distance_within
 from tripcast.llm.edit_embedding import EditEmbedding, symbols
+from tripcast.llm.edit_screen import may_be_within
 from tripcast.sources.tables import small_table
 
 
@@ -45,6 +48,54 @@ def test_the_bounded_distance_is_exact(first, second, limit):
     assert edit_distance_within(first, second, limit) == (true if true <= limit else None)
 
 
+@pytest.mark.parametrize("columns", [1, 7, 192])
+def test_the_distance_is_exact_on_both_sides_of_the_limit(monkeypatch, columns):
+    monkeypatch.setattr(edit_distance, "COLUMNS_AT_ONCE", columns)
+    monkeypatch.setattr(edit_distance, "_GRAM_TEST_LIMIT", 10)
+    for seed in range(40):
+        text = samples.prose(10 + seed, seed)
+        other = edited(text[seed % 9 :] + text[: seed % 13], seed, seed)
+        true = levenshtein(text, other)
+        for pair in ((text, other), (other, text)):
+            found = [edit_distance_within(*pair, true + spare) for spare in (-1, 0, 1, 500)]
+            assert found == [None, true, true, true]
+
+
+def test_many_edits_do_not_cost_their_square(monkeypatch):
+    slides, slide = [], edit_distance._slide
+    monkeypatch.setattr(edit_distance, "_slide", lambda *given: slides.append(1) or slide(*given))
+    text = samples.prose(5000, 0)[:20_000]
+    # A made-up corruption: every 20th character is replaced.
+    other = "".join(text[at : at + 19] + "#" for at in range(0, len(text), 20))
+    assert EditSearch().distance(text, other) == 1000
+    assert len(slides) < 2000
+
+
+@pytest.mark.parametrize("length", [20, 63, 64, 65, 128, 700])
+def test_screening_keeps_exactly_the_texts_within_the_limit(length):
+    text = "".join(random.Random(length).choices("abde", k=length))
+    others = [edited(text[n % 5 :] + text[: n % 7], n * length // 150, n) for n in range(40)]
+    for limit in (0, 1, 2, 7, length // 5):
+        near = [other for other in others if abs(len(other) - length) <= limit]
+        expected = [edit_distance_within(text, other, limit) is not None for other in near]
+        assert list(may_be_within(symbols(text), map(symbols, near), limit)) == expected
+
+
+def test_variants_just_beyond_the_limit_are_not_verified_pair_by_pair(monkeypatch):
+    texts = [edited(samples.prose(200, 0)[:600], 30, seed) for seed in range(150)]
+    texts.append(max(texts, key=len) + "##")
+    verified, distance = Counter(), EditSearch.distance
+
+    def counted(search, first, second):
+        verified[first] += 1
+        return distance(search, first, second)
+
+    monkeypatch.setattr(EditSearch, "distance", counted)
+    cell = pa.table({"text": texts, "root": range(151), "at_home": [True] * 151})
+    assert list(edit_copies._cell_links(cell, EditSearch())) == [(150, texts.index(texts[-1][:-2]))]
+    assert max(verified.values()) < 32
+
+
 def test_a_fingerprint_depends_only_on_its_own_text():
     texts = ["", "a", "🙂", *(samples.prose(count, count) for count in range(1, 600))]
     together = fingerprints(texts)
