@@ -1,11 +1,12 @@
 import os
+import pickle
 from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from tests.support import Stopped, rows_of, session_settings, stop_before_publishing
 from tripcast.boosting import blocks, booster, forest
@@ -125,6 +126,43 @@ def test_the_model_does_not_depend_on_how_the_work_is_shared_out(spark, data, mo
     assert again.nodes == tuple(node for node in model.nodes if node.round_no <= 2)
 
 
+def test_only_splits_leave_the_executors(data, model, monkeypatch):
+    monkeypatch.setattr(booster, "MIN_ROWS_TO_SHUFFLE", 0, raising=False)
+    collected = []
+
+    def noting(fetch):
+        return lambda table: collected.append(fetch(table)) or collected[-1]
+
+    monkeypatch.setattr(RDD, "collect", noting(RDD.collect))
+    monkeypatch.setattr(type(data.rows), "toArrow", noting(type(data.rows).toArrow))
+    sizes = []
+    for rows_per_task in (200, 50):
+        monkeypatch.setattr(booster, "MAX_ROWS_PER_TASK", rows_per_task)
+        collected.clear()
+        [fitted] = fit_models([Fit(data, replace(SAMPLED, rounds=1))])
+        assert fitted.nodes == tuple(node for node in model.nodes if node.round_no == 1)
+        sizes.append(len(pickle.dumps(collected)))
+    assert sizes[1] < 1.5 * sizes[0]
+
+
+def test_executors_find_the_same_splits_in_several_passes_and_after_losses(data, monkeypatch):
+    short = replace(UNSAMPLED, rounds=2)
+    fits = [Fit(data, short), Fit(data.without(["kind"]), replace(short, rounds=1))]
+
+    def run():
+        with Booster(fits) as running:
+            running.finish()
+            return running.models(), [quality.by_rank for quality in running.training_quality()]
+
+    expected = run()
+    monkeypatch.setattr(booster, "MIN_ROWS_TO_SHUFFLE", 0)
+    monkeypatch.setattr(booster, "MAX_ROWS_PER_TASK", 150)
+    monkeypatch.setattr(booster, "HISTOGRAM_BYTES_PER_PASS", 7 * 16 * data.bins.size)
+    # Nothing stays cached, so every parent's histogram has to be computed again.
+    monkeypatch.setattr(RDD, "cache", lambda records: records)
+    assert run() == expected
+
+
 def test_a_level_too_large_for_one_pass_takes_several(data, model, monkeypatch):
     monkeypatch.setattr(booster, "HISTOGRAM_BYTES_PER_PASS", 3 * 16 * data.bins.size)
     [fitted] = fit_models([Fit(data, replace(SAMPLED, rounds=2))])

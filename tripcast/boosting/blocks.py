@@ -10,6 +10,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(lists), len(values) // len(lists)).T)
 
 
+def in_limbs(values: np.ndarray) -> np.ndarray:
+    """Two arrays that add up to ``values``: a multiple of ``LIMB``, and the rest."""
+    multiples = np.trunc(values * (1 / LIMB)) * LIMB
+    return np.array([multiples, values - multiples])
+
+
 def pack(rows: DataFrame, make_block: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
     """A table with one block per Arrow batch of ``rows``."""
 
@@ -59,7 +66,7 @@ class Blocks:
 
     def __init__(self, table: DataFrame):
         self._table = checkpoint(table).persist()
-        self._tasks = self._table.rdd.getNumPartitions()
+        self.tasks = self._table.rdd.getNumPartitions()
         self._outdated: list[DataFrame] = []
         self._updates = 0
 
@@ -91,6 +98,17 @@ class Blocks:
         two rows that add up to it, a multiple of ``LIMB`` and the rest. So whole numbers that are
         exact within each task stay exact over millions of tasks.
         """
+        with self.task_sums(accumulate) as partials:
+            copies = self.tasks
+            while copies > 1 and copies * task_bytes > COLLECT_BYTES:
+                copies = math.ceil(copies / MERGE_FAN_IN)
+                grouped = partials.withColumn("source", F.col("source") % copies)
+                partials = grouped.groupBy("key", "source").applyInArrow(_merge_group, _SUM_SCHEMA)
+            return _add_by_key(partials.toArrow())
+
+    @contextmanager
+    def task_sums(self, accumulate: Callable[[Sums, tuple], None]) -> Iterator[DataFrame]:
+        """One pass: each task's own (key, source, sums), to be read in the ``with`` block."""
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: Sums = defaultdict(float)
@@ -98,15 +116,8 @@ class Blocks:
                 accumulate(sums, block)
             yield _sum_rows(sums, TaskContext.get().partitionId())
 
-        partials = self._table.mapInArrow(task, _SUM_SCHEMA)
-        copies = self._tasks
-        while copies > 1 and copies * task_bytes > COLLECT_BYTES:
-            copies = math.ceil(copies / MERGE_FAN_IN)
-            grouped = partials.withColumn("source", F.col("source") % copies)
-            partials = grouped.groupBy("key", "source").applyInArrow(_merge_group, _SUM_SCHEMA)
-        sums = _add_by_key(partials.toArrow())
+        yield self._table.mapInArrow(task, _SUM_SCHEMA)
         self._free_outdated()
-        return sums
 
     def _free_outdated(self) -> None:
         while self._outdated:
@@ -136,13 +147,7 @@ def _add_by_key(partials: pa.Table) -> Sums:
     parts = defaultdict(list)
     for key, value in zip(map(tuple, partials["key"].to_pylist()), partials["sums"]):
         parts[key].append(np.frombuffer(value.as_buffer()))
-    sums: Sums = {}
-    for key, own in parts.items():
-        rest = np.array(own)
-        multiples = np.trunc(rest * (1 / LIMB))
-        rest -= multiples * LIMB
-        sums[key] = np.array([multiples.sum(axis=0) * LIMB, rest.sum(axis=0)])
-    return sums
+    return {key: in_limbs(np.array(own)).sum(axis=1) for key, own in parts.items()}
 
 
 def _merge_group(partials: pa.Table) -> pa.Table:

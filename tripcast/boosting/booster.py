@@ -2,8 +2,8 @@
 
 One pass over the binned rows serves one level of all classes' trees, and of all models that are
 fitted together. It yields histograms whose size depends on the models' shape and not on the
-number of rows. The rows themselves are shuffled once, at the start, and never collected. Fits
-with the same rows and bins share one copy of them.
+number of rows, and the executors turn them into splits. The rows themselves are shuffled once, at
+the start, and never collected. Fits with the same rows and bins share one copy of them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.boosting.binning import Bins, fit_bins
+from tripcast.boosting.binning import Bins, BinTest, fit_bins
 from tripcast.boosting.blocks import Blocks, Sums, as_matrix, pack
 from tripcast.boosting.growth import GrowingTree, Node, SplitSearch
 from tripcast.boosting.histograms import (
@@ -32,6 +32,7 @@ from tripcast.boosting.histograms import (
     add_block,
     add_trees,
 )
+from tripcast.boosting.levels import Levels
 from tripcast.boosting.model import Model
 from tripcast.boosting.settings import BoostSettings
 from tripcast.functions.columns import named
@@ -40,6 +41,7 @@ from tripcast.operators.labels import class_counts
 from tripcast.operators.layout import FeatureLayout
 
 MIN_ROWS_PER_TASK = 8_000
+MIN_ROWS_TO_SHUFFLE = 16_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 HISTOGRAM_BYTES_PER_PASS = 64 * 2**20
 
@@ -149,12 +151,15 @@ class Booster:
         self._nodes: list[list[Node]] = [[] for _ in fits]
         self._begun: tuple[list[list[GrowingTree]], Sums] | None = None
         self._searches = [SplitSearch(fit.data.bins, fit.settings) for fit in fits]
+        self._tests = [{c.split: c.test for c in fit.data.bins.candidates()} for fit in fits]
         self._held_out: Blocks | None = None
         self._trees_for_held_out: dict[int, list[BinnedTree]] = defaultdict(list)
         self._caches = ExitStack()
 
     def __enter__(self) -> Booster:
         self._training = self._cache([(fit.data.rows, fit.data.row_count) for fit in self.fits])
+        self._levels = Levels(self._searches, self._search_tasks())
+        self._caches.callback(self._levels.clear)
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -179,9 +184,10 @@ class Booster:
         trees = {}
         for number, fit_nodes in enumerate(nodes):
             self._nodes[number].extend(fit_nodes)
-            trees[number] = _binned_trees(fit_nodes, self._searches[number])
+            trees[number] = _binned_trees(fit_nodes, self._tests[number])
             self._trees_for_held_out[number] += trees[number]
         self._training.update(partial(add_trees, trees))
+        self._levels.clear()
         self.round_no, self._begun = round_no, None
 
     def training_quality(self) -> list[Quality]:
@@ -195,7 +201,8 @@ class Booster:
             self._held_out = self._cache([(f.held_out, f.held_out.count()) for f in self.fits])
         self._held_out.update(partial(add_trees, self._trees_for_held_out))
         self._trees_for_held_out = defaultdict(list)
-        return self._qualities(self._sum(self._held_out, {}, measure=True))
+        size = sum(8 * (len(fit.data.classes) + 2) for fit in self.fits)
+        return self._qualities(self._held_out.sum(partial(add_block, {}, True), size))
 
     def models(self) -> list[Model]:
         """The models as they stand."""
@@ -219,7 +226,7 @@ class Booster:
 
     def _grow_level(self, trees: list[list[GrowingTree]], measure: bool) -> Sums:
         """Settle a level of all trees, in as many passes as its histograms need."""
-        sums: Sums = {}
+        found, sums = {}, {}
         for turn, nodes in enumerate(self._passes(trees)):
             requests = {
                 number: Request(
@@ -231,11 +238,16 @@ class Booster:
                 )
                 for number, by_class in nodes.items()
             }
-            sums |= self._sum(self._training, requests, measure and not turn)
+            accumulate = partial(add_block, requests, measure and not turn)
+            with self._training.task_sums(accumulate) as partials:
+                settled, measured = self._levels.settle(partials, self.round_no + 1)
+            found |= settled
+            sums |= measured
+        self._levels.descend()
         for number, fit_trees in enumerate(trees):
             for class_id, tree in enumerate(fit_trees):
                 keys = [(number, class_id, node) for node in tree.wanted]
-                tree.grow([sums.pop(key).reshape(2, -1, 2) for key in keys])
+                tree.grow([settled for key in keys for settled in found[key]])
         return sums
 
     def _passes(self, trees: list[list[GrowingTree]]) -> list[dict[int, dict[int, list[int]]]]:
@@ -252,10 +264,12 @@ class Booster:
                     used += size
         return passes
 
-    def _sum(self, blocks: Blocks, requests: Mapping[int, Request], measure: bool) -> Sums:
-        sizes = [16 * r.bin_count * sum(map(len, r.nodes)) for r in requests.values()]
-        sizes += [8 * (len(fit.data.classes) + 2) for fit in self.fits]
-        return blocks.sum(partial(add_block, requests, measure), sum(sizes))
+    def _search_tasks(self) -> int:
+        """How many tasks search for splits: none if all rows are too few to pay for a shuffle."""
+        if sum(fit.data.row_count for fit in self.fits) < MIN_ROWS_TO_SHUFFLE:
+            return 0
+        cores = self.fits[0].data.rows.sparkSession.sparkContext.defaultParallelism
+        return min(cores, self._training.tasks, max(len(fit.data.classes) for fit in self.fits))
 
     def _qualities(self, sums: Sums) -> list[Quality]:
         found = (np.sum(sums.get((number,), [[0.0]]), axis=0) for number in range(len(self.fits)))
@@ -304,12 +318,12 @@ def _pack_rows(rows: DataFrame, data: TrainingSet, fits: Sequence[int], tasks: i
     return pack(selected.repartition(tasks), make_block)
 
 
-def _binned_trees(nodes: Iterable[Node], search: SplitSearch) -> list[BinnedTree]:
+def _binned_trees(nodes: Iterable[Node], tests: Mapping[tuple, BinTest]) -> list[BinnedTree]:
     trees: dict[tuple[int, int], BinnedTree] = {}
     for node in nodes:
         tree = trees.setdefault((node.round_no, node.class_id), BinnedTree(node.class_id, {}, {}))
         if node.feature is None:
             tree.leaves[node.node_no] = node.leaf_value
         else:
-            tree.tests[node.node_no] = search.tests[node.feature, node.threshold, node.missing_left]
+            tree.tests[node.node_no] = tests[node.feature, node.threshold, node.missing_left]
     return list(trees.values())

@@ -30,6 +30,14 @@ class Node(NamedTuple):
     gain: float | None = None
 
 
+class Settled(NamedTuple):
+    """A node and its children if they are leaves, its test if any, and the child to sum next."""
+
+    nodes: list[Node]
+    test: BinTest | None = None
+    wanted: int | None = None
+
+
 class SplitSearch:
     """Scores every candidate split of a node from its histogram.
 
@@ -39,11 +47,13 @@ class SplitSearch:
 
     def __init__(self, bins: Bins, settings: BoostSettings):
         self.settings = settings
-        self.candidates = list(bins.candidates())
-        self.tests = {candidate.split: candidate.test for candidate in self.candidates}
-        self._starts, self._fullest = bins.starts, bins.fullest
-        self._features = np.array([c.feature for c in self.candidates], int)
-        columns, first, last, _ = np.array([c.test for c in self.candidates], int).reshape(-1, 4).T
+        # Arrays, because the search travels to the executors with every pass.
+        candidates = list(bins.candidates())
+        self._features = np.array([c.feature for c in candidates], np.int32)
+        self._thresholds = np.array([c.threshold for c in candidates], float)
+        self._tests = np.array([c.test for c in candidates], np.int32).reshape(-1, 4)
+        self._starts, self._fullest = bins.starts.astype(np.int32), bins.fullest
+        columns, first, last, _ = self._tests.T
         self._before, self._last = self._starts[columns] + [first - 1, last]
 
     def draw_candidates(self, random: np.random.Generator) -> np.ndarray:
@@ -89,12 +99,17 @@ class SplitSearch:
         gain = float(scores[at] - self._score(gradient, cover)) / 2
         if gain <= max(self.settings.min_split_gain, MIN_GAIN):
             return None
-        candidate = self.candidates[allowed[at]]
+        candidate = self._candidate(allowed[at])
         inside = float(g[at]), float(h[at])
         outside = gradient - inside[0], cover - inside[1]
         *_, missing_left = candidate.test
         return candidate, gain, outside if missing_left else inside
 
+    def _candidate(self, number: int) -> Candidate:
+        column, first, last, missing_left = self._tests[number].tolist()
+        test = column, first, last, bool(missing_left)
+        return Candidate(int(self._features[number]), float(self._thresholds[number]), test)
+
     def _step(self, gradient: Numbers, cover: Numbers) -> Numbers:
         step = -gradient / (cover + self.settings.l2)
         cap = self.settings.max_leaf_step
@@ -124,38 +139,39 @@ class GrowingTree:
         self._search = search
         self._place = (round_no, class_id)
         self._offered = search.draw_candidates(random)
-        self._parents: dict[int, np.ndarray] = {}
-
-    def grow(self, histograms: list[np.ndarray]) -> None:
-        """Settle one level, given the histograms of the ``wanted`` nodes."""
-        arrived, self.wanted = self.wanted, []
-        for node_no, histogram in zip(arrived, histograms, strict=True):
-            self._settle(node_no, histogram)
-            if node_no > 1:
-                self._settle(node_no ^ 1, self._parents.pop(node_no // 2) - histogram)
 
-    def _settle(self, node_no: int, histogram: np.ndarray) -> None:
+    def search(
+        self, node_no: int, histogram: np.ndarray, parent: np.ndarray | None
+    ) -> list[tuple[Settled, np.ndarray]]:
+        """What becomes of a wanted node and of its sibling, each with its histogram."""
+        histograms = {node_no: histogram}
+        if node_no > 1:
+            histograms[node_no ^ 1] = parent - histogram
+        return [(self._settle(number, own), own) for number, own in histograms.items()]
+
+    def grow(self, found: list[Settled]) -> None:
+        """Add one level, given what ``search`` found for all the ``wanted`` nodes."""
+        self.nodes += [node for settled in found for node in settled.nodes]
+        self.tests |= {settled.nodes[0].node_no: settled.test for settled in found if settled.test}
+        self.wanted = [settled.wanted for settled in found if settled.wanted]
+
+    def _settle(self, node_no: int, histogram: np.ndarray) -> Settled:
         gradient, cover = self._search.totals(histogram)
         found = self._can_split(node_no, cover) and self._search.best(histogram, self._offered)
         if not found:
-            self._add_leaf(node_no, gradient, cover)
-            return
+            return Settled([self._leaf(node_no, gradient, cover)])
         candidate, gain, left = found
-        self.nodes.append(Node(*self._place, node_no, cover, None, *candidate.split, gain))
-        self.tests[node_no] = candidate.test
+        split = Node(*self._place, node_no, cover, None, *candidate.split, gain)
         children = {2 * node_no: left, 2 * node_no + 1: (gradient - left[0], cover - left[1])}
         lighter, heavier = sorted(children, key=lambda child: children[child][1])
         if self._can_split(heavier, children[heavier][1]):
-            self._parents[node_no] = histogram
-            self.wanted.append(lighter)
-        else:
-            for child, totals in children.items():
-                self._add_leaf(child, *totals)
+            return Settled([split], candidate.test, lighter)
+        leaves = [self._leaf(child, *totals) for child, totals in children.items()]
+        return Settled([split, *leaves], candidate.test)
 
     def _can_split(self, node_no: int, cover: float) -> bool:
         settings = self._search.settings
         return node_no < 2**settings.max_depth and cover >= 2 * settings.min_child_weight
 
-    def _add_leaf(self, node_no: int, gradient: float, cover: float) -> None:
-        value = self._search.leaf_value(gradient, cover)
-        self.nodes.append(Node(*self._place, node_no, cover, value))
+    def _leaf(self, node_no: int, gradient: float, cover: float) -> Node:
+        return Node(*self._place, node_no, cover, self._search.leaf_value(gradient, cover))
