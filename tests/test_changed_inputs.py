@@ -97,6 +97,23 @@ def test_a_batch_of_one_key_reads_a_small_part_of_a_large_store(spark, tmp_path)
     assert rows_of(store.read().where("key = 0")) == [(0, 21, 3.0)]
 
 
+def test_a_batch_of_scattered_keys_does_not_shuffle_the_whole_store(spark, tmp_path):
+    store = MeasureStore(spark, str(tmp_path), "key", [RowCount("n"), Median("middle", "x")])
+    store.absorb("all", spark.range(200_000).selectExpr("id div 10 AS key", "double(id) AS x"))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "scattered")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        store.absorb("some", spark.range(1000).selectExpr("id AS key", "0D AS x"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("scattered"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+    assert 0 < sum(attempt.shuffleWriteRecords() for attempt in attempts) < 200_000 / 5
+    assert rows_of(store.read().where("key = 1")) == [(1, 11, 14.0)]
+
+
 @pytest.mark.parametrize("hot_key_rows", ["50", "1000000"])
 def test_the_log_is_scanned_twice_with_or_without_a_hot_key(spark, small_dir, hot_key_rows):
     def executions():

@@ -24,7 +24,7 @@ from tripcast.operators.tables import restrict_events
 from tripcast.session import side_by_side
 from tripcast.sources.commits import AppendTable, UpsertTable, near_keys
 from tripcast.sources.digests import table_digest
-from tripcast.sources.files import checkpoint, claim
+from tripcast.sources.files import checkpoint, claim, working_table
 
 _ROWS = "_rows"
 
@@ -86,17 +86,18 @@ class MeasureStore:
             lambda: checkpoint(self._of_members(log.groupBy(key).agg(*self._aggregates))),
             partial(self._commit_tallies, name, log),
         )
-        touched, near = summary.select(key), F.lit(True)
+        touched, near = None, F.lit(True)
         if absorbed:
-            near = near_keys(touched, [self.key])
-            stored = self._summaries.lookup(touched, near).where(F.isnotnull(_ROWS))
+            touched = Lookup.of(summary.select(key))
+            near = near_keys(touched.table, [self.key])
+            stored = self._summaries.lookup(touched.side, near).where(F.isnotnull(_ROWS))
             both = summary.unionByName(stored, allowMissingColumns=True)
             summary = checkpoint(both.groupBy(key).agg(*self._merged))
         hot = HotKeys.from_counts(summary, self.key, _ROWS)
         for measure in self._from_values:
             values = self._tallies[measure.column].read_near(near)
             if absorbed:
-                values = restrict_events(values, self.key, touched, self.key, hot)
+                values = self._of_touched(values, touched, hot)
             table = measure.table(values, self.key, named(_ROWS), hot)
             summary = summary.join(table, self.key, "left")
         if enrol and not absorbed:
@@ -117,6 +118,13 @@ class MeasureStore:
             tallies = log.groupBy(named(self.key), named(column)).agg(F.count("*").alias(_ROWS))
             table.commit(name, self._of_members(tallies))
 
+    def _of_touched(self, tallies: DataFrame, touched: Lookup, hot: HotKeys) -> DataFrame:
+        """The tallies of a batch's keys, in one scan that moves no others if those keys are few."""
+        spread = HotKeys() if touched.is_small else hot
+        own = restrict_events(tallies, self.key, touched.side, self.key, spread)
+        # Busy and ordinary keys are measured apart, and each kind would search the store again.
+        return working_table(own) if hot else own
+
     def _of_members(self, rows: DataFrame) -> DataFrame:
         return rows if self._members is None else self._members.join_to(rows, self.key, "left_semi")
 
