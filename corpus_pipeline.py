@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.llm import jobs
+from tripcast.llm.batches import limit_batches
 from tripcast.llm.decontamination import drop_contaminated
 from tripcast.llm.language import drop_unidentified
 from tripcast.llm.mixing import mix_sources
@@ -26,11 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from these documents' ``lang``; an unlabelled one is judged like any other.
     """
+    limit_batches(spark)
     return drop_unidentified(docs, jobs.fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near or exact copies."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -46,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to the token files, and return its place and checksum there."""
+    limit_batches(spark)
     return jobs.write_and_check_tokens(docs)
 
 

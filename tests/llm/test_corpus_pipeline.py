@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from tests.llm import samples
 from tests.support import rows_of, session_settings, write_table
@@ -35,5 +38,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [start for start, _ in spans] == [0, *map(sum, spans[:-1])]
 
 
+@pytest.mark.parametrize("chosen, most", [(None, 5 * 2**20), ("1m", 2 * 2**20)])
+def test_python_workers_get_long_documents_a_few_at_a_time(spark, chosen, most):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: chosen or "64m"}):
+        if chosen is None:
+            spark.conf.unset(setting)
+        corpus_pipeline.keep_known_languages(spark, samples.documents(spark, []), "")
+        texts = spark.range(200, numPartitions=1).selectExpr("rpad(id, 100000, 'a') AS text")
+        assert max(rows_of(texts.mapInArrow(sizes, "size long"))) < (most,)
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert all(table.isEmpty() for table in run_stages(spark, tmp_path, []))
