@@ -10,6 +10,7 @@ from pyspark import RDD, TaskContext
 
 from tests.support import Stopped, rows_of, session_settings, stop_before_publishing
 from tripcast.boosting import blocks, booster, forest
+from tripcast.boosting.binning import Bins, ColumnBins
 from tripcast.boosting.booster import Booster, Fit, Quality, TrainingSet
 from tripcast.boosting.forest import Forest, Split
 from tripcast.boosting.histograms import add_block, in_sample
@@ -186,6 +187,17 @@ def test_a_skewed_feature_keeps_every_threshold_that_fits(spark, max_bins, cuts)
     assert len(data.bins.columns[0].cuts) == cuts
 
 
+def test_columns_that_rows_lack_together_are_summed_once():
+    bins = Bins(tuple(ColumnBins(name, (0.0, 1.0), (3, 0, 4, 1)) for name in "abcd"))
+    nan = np.nan
+    rows = [[nan, nan, nan, 0], [nan, nan, nan, 1], [nan] * 4, [nan, 0, 1, 0], [0, 0, 0, 0]]
+    entries = bins.entries(bins.encode(np.array(rows).T))
+    listed = [places[:length].tolist() for places, length in zip(entries.places, entries.lengths)]
+    assert listed == [[], [15], [12], [0, 11], []]
+    assert entries.gaps.tolist() == [0, 4, 8]
+    assert entries.has_gaps.tolist() == [True, True, True, False, False]
+
+
 def test_sums_stay_exact_beyond_the_precision_of_a_double(spark, monkeypatch):
     monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
 

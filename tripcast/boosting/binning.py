@@ -76,6 +76,22 @@ class ColumnBins(NamedTuple):
     counts: tuple[int, ...]
 
 
+class Entries(NamedTuple):
+    """The places of some rows in a histogram: so many ``lengths`` per row, and then padding.
+
+    Rows marked in ``has_gaps`` also lie in all of ``gaps``, which their ``places`` leave out.
+    """
+
+    places: np.ndarray
+    lengths: np.ndarray
+    gaps: np.ndarray
+    has_gaps: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Entries:
+        """The entries of these rows, in their order."""
+        return Entries(self.places[rows], self.lengths[rows], self.gaps, self.has_gaps[rows])
+
+
 @dataclass(frozen=True)
 class Bins:
     """The bins of a layout's numeric and then category columns, side by side in a histogram.
@@ -111,15 +127,22 @@ class Bins:
             bins[i] = np.where(np.isnan(values[i]), 0, place + 1)
         return bins
 
-    def entries(self, bins: np.ndarray) -> np.ndarray:
+    def entries(self, bins: np.ndarray) -> Entries:
         """Per row, its places in a histogram other than the fullest bins, padded with ``size``.
 
         That leaves out about half of the work: what a fullest bin holds is known by subtraction.
+        Columns that many rows lack together, as after an outer join, are summed once for all.
         """
-        places = bins.T + self.starts
-        places = np.sort(np.where(places == self.fullest, self.size, places), axis=1)
-        used = (places < self.size).any(axis=0)
-        return np.ascontiguousarray(places[:, used], np.min_scalar_type(self.size))
+        starts, size = self.starts, self.size
+        listed = bins != (self.fullest - starts).astype(bins.dtype)[:, None]
+        missing = listed & (bins == 0)
+        lacked = _missing_together(missing)
+        has_gaps = missing[lacked].all(axis=0)
+        listed[lacked] &= ~has_gaps
+        places = np.where(listed, bins + starts.astype(np.min_scalar_type(size))[:, None], size)
+        lengths = listed.sum(axis=0, dtype=np.min_scalar_type(len(bins)))
+        places = np.sort(np.ascontiguousarray(places.T), axis=1)[:, : lengths.max()]
+        return Entries(np.ascontiguousarray(places), lengths, starts[lacked], has_gaps)
 
     def candidates(self) -> Iterator[Candidate]:
         """Every possible split, by feature and threshold."""
@@ -156,6 +179,14 @@ def fit_bins(rows: DataFrame, layout: FeatureLayout, row_count: int, max_bins: i
     return Bins(tuple(columns))
 
 
+def _missing_together(missing: np.ndarray) -> np.ndarray:
+    """Of the rows' patterns in a (column, row) matrix, the one that holds most missing values."""
+    packed = np.ascontiguousarray(np.packbits(missing, axis=0).T)
+    patterns = packed.view(f"V{packed.shape[1]}").ravel()
+    _, examples, counts = np.unique(patterns, return_index=True, return_counts=True)
+    return missing[:, examples[np.argmax(counts * missing[:, examples].sum(axis=0))]]
+
+
 def _between(lower: float, upper: float) -> float:
     middle = lower / 2 + upper / 2
     return middle if middle > lower else upper

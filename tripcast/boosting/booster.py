@@ -298,14 +298,12 @@ def _pack_rows(rows: DataFrame, data: TrainingSet, fits: Sequence[int], tasks: i
     def make_block(batch: pa.RecordBatch) -> Block:
         encoded = bins.encode(as_matrix(batch["values"]))
         entries = bins.entries(encoded)
-        lengths = (entries < bins.size).sum(axis=1, dtype=np.int32)
-        order = lengths.argsort(kind="stable")
+        order = entries.lengths.argsort(kind="stable")
         return Block(
             labels=batch["label"].fill_null(-1).to_numpy()[order],
             id_hashes=batch["id_hash"].to_numpy().view(np.uint64)[order],
             bins=encoded.take(order, axis=1),
-            entries=entries[order],
-            lengths=lengths[order],
+            entries=tuple(entries.take(order)),
             margins={fit: np.zeros((class_count, batch.num_rows)) for fit in fits},
         )
 

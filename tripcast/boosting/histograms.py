@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripcast.boosting.binning import BinTest
+from tripcast.boosting.binning import BinTest, Entries
 from tripcast.boosting.blocks import Sums
-from tripcast.boosting.softmax import derivatives, softmax
+from tripcast.boosting.softmax import derivatives_at, softmax
 
 # Derivatives are rounded to whole multiples of 1 / SCALE, whatever the number of rows, so that
 # their sums are the same in any order. A double holds the sum over twice a task's rows exactly.
@@ -21,7 +21,7 @@ _ROWS_AT_ONCE = 512
 
 
 class Block(NamedTuple):
-    """Some rows, ordered by their number of ``entries``, which ``lengths`` holds.
+    """Some rows, ordered by their number of ``entries``: the fields of an ``Entries``.
 
     ``bins`` is a (column, row) matrix. Each fit on these rows has (class, row) ``margins``.
     """
@@ -29,8 +29,7 @@ class Block(NamedTuple):
     labels: np.ndarray
     id_hashes: np.ndarray
     bins: np.ndarray
-    entries: np.ndarray
-    lengths: np.ndarray
+    entries: tuple[np.ndarray, ...]
     margins: dict[int, np.ndarray]
 
 
@@ -75,7 +74,7 @@ def add_trees(trees: Mapping[int, Sequence[BinnedTree]], fields: tuple) -> Block
         for tree in trees.get(fit, ()):
             members = _members(block.bins, tree.tests, everyone)
             for node, value in tree.leaves.items():
-                own[tree.class_id, np.flatnonzero(members[node])] += value
+                np.add.at(own[tree.class_id], members[node].nonzero()[0], value)
     return block._replace(margins=margins)
 
 
@@ -89,20 +88,41 @@ def in_sample(id_hashes: np.ndarray, key: int, fraction: float) -> np.ndarray:
 
 def _add_derivatives(request: Request, sums: Sums, block: Block, fit: int) -> None:
     """Per (fit, class, node), the sums of both derivatives by entry, and last over all rows."""
-    first, second = derivatives(block.margins[fit], block.labels)
+    probabilities = softmax(block.margins[fit])
+    everyone = np.ones(len(block.labels), bool)
+    entries, roots = Entries(*block.entries), []
     for class_id, nodes in enumerate(request.nodes):
         if not nodes:
             continue
-        # As one complex number, both derivatives are added in a single scatter.
-        pairs = np.rint(first[class_id] * SCALE).astype(complex)
-        pairs.imag = np.rint(second[class_id] * SCALE)
-        sampled = in_sample(block.id_hashes, request.sample_keys[class_id], request.subsample)
-        members = _members(block.bins, request.tests[class_id], sampled)
-        for node in nodes:
+        members = _members(block.bins, request.tests[class_id], everyone)
+        node_rows = [members[node].nonzero()[0] for node in nodes]
+        pairs = _pairs(request, block, class_id, probabilities[class_id], np.concatenate(node_rows))
+        for node, rows in zip(nodes, node_rows):
             key = (fit, class_id, node)
             if key not in sums:
                 sums[key] = np.zeros(request.bin_count + 1, complex)
-            _scatter(sums[key], block, pairs, np.flatnonzero(members[node]))
+            target, pairs = (sums[key], pairs[: len(rows)]), pairs[len(rows) :]
+            if node == 1:
+                roots.append(target)
+            else:
+                _scatter([target], entries, rows)
+    if roots:
+        _scatter(roots, entries, everyone.nonzero()[0])
+
+
+def _pairs(
+    request: Request, block: Block, class_id: int, probabilities: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """The scaled derivatives of some rows, 0 outside the tree's sample.
+
+    As one complex number, both derivatives are added in a single step.
+    """
+    first, second = derivatives_at(probabilities.take(rows), block.labels.take(rows) == class_id)
+    drawn = in_sample(block.id_hashes.take(rows), request.sample_keys[class_id], request.subsample)
+    scale = drawn * SCALE
+    pairs = np.empty(len(rows), complex)
+    pairs.real, pairs.imag = np.rint(first * scale), np.rint(second * scale)
+    return pairs
 
 
 def _add_quality(sums: Sums, block: Block, fit: int) -> None:
@@ -135,12 +155,20 @@ def _members(
     return members
 
 
-def _scatter(histogram: np.ndarray, block: Block, pairs: np.ndarray, rows: np.ndarray) -> None:
-    total = histogram[-1] + pairs[rows].sum()
+def _scatter(
+    targets: Sequence[tuple[np.ndarray, np.ndarray]], entries: Entries, rows: np.ndarray
+) -> None:
+    """Add the same rows to several histograms, each given with its pairs for those rows."""
     for start in range(0, len(rows), _ROWS_AT_ONCE):
-        some = rows[start : start + _ROWS_AT_ONCE]
-        longest = block.lengths[some[-1]]
-        places = block.entries.take(some, axis=0)[:, :longest].astype(np.intp).ravel()
-        np.add.at(histogram, places, pairs[some].repeat(longest))
-    # The last place has taken the padding.
-    histogram[-1] = total
+        some = slice(start, start + _ROWS_AT_ONCE)
+        longest = entries.lengths[rows[some][-1]]
+        places = entries.places.take(rows[some], axis=0)[:, :longest].astype(np.intp).ravel()
+        for histogram, pairs in targets:
+            total = histogram[-1]
+            np.add.at(histogram, places, pairs[some].repeat(longest))
+            # The last place has taken the padding.
+            histogram[-1] = total
+    has_gaps = entries.has_gaps.take(rows)
+    for histogram, pairs in targets:
+        histogram[entries.gaps] += pairs[has_gaps].sum()
+        histogram[-1] += pairs.sum()

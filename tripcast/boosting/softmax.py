@@ -12,7 +12,10 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def derivatives(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``derivatives_at`` every class's probability, for every entity."""
+    return derivatives_at(softmax(margins), np.arange(len(margins))[:, None] == labels)
+
+
+def derivatives_at(p: np.ndarray, is_label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss's first derivative, p - y, and the usual bound on its second, 2p(1 - p)."""
-    probabilities = softmax(margins)
-    is_label = np.arange(len(margins))[:, None] == labels
-    return probabilities - is_label, 2 * probabilities * (1 - probabilities)
+    return p - is_label, 2 * p * (1 - p)
