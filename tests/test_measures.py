@@ -93,6 +93,31 @@ def test_the_median_is_exact_for_ordinary_and_hot_keys(spark, rows):
         assert_same_rows(rows_of(summarize(repeated, "key", [Median("m", "x")])), expected)
 
 
+def test_values_are_shuffled_once_and_a_hot_keys_only_as_tallies(spark):
+    log = spark.range(20_000, numPartitions=2).selectExpr(
+        "if(id % 2 = 0, 0, id % 400) AS key", "double(id % 400 + id div 10000) AS x"
+    )
+    many_keys = {
+        HOT_KEY_ROWS_SETTING: "100",
+        BROADCAST_BYTES_SETTING: "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "medians")
+    try:
+        with session_settings(spark, many_keys):
+            found = rows_of(summarize(log, "key", [Median("m", "x")], only=spark.range(300)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(0, 199.5), *((key, key + 0.5) for key in range(1, 300, 2))])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("medians"))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+    assert 10_000 <= sum(attempt.shuffleWriteRecords() for attempt in attempts) < 15_000
+
+
 def test_one_keys_running_total_is_shared_out_over_tasks(spark):
     rows = spark.range(4000).selectExpr("nullif(1, 1) AS key", "id AS value", "id % 7 AS x")
     with session_settings(spark, SEPARATE_TASKS):

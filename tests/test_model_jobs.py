@@ -3,12 +3,20 @@
 import csv
 import json
 import math
+import threading
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, files_under, lists_by_id, read_submission, rows_of
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    files_under,
+    lists_by_id,
+    read_submission,
+    rows_of,
+)
 from tripcast.boosting.explanation import explain_top_class
 from tripcast.boosting.forest import Forest, Split
 from tripcast.boosting.settings import BoostSettings
@@ -111,6 +119,22 @@ def test_coarser_bins_lose_gain_and_own_bins_lose_none(spark, small_dir, tmp_pat
             assert row.thresholds == values[1:] and row.binned_gain == row.exact_gain
 
 
+def test_a_first_update_is_prepared_beside_the_old_version_and_published_after_it(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    prepared = threading.Event()
+
+    def stop_once_prepared(*arguments):
+        assert prepared.wait(300)
+        raise Stopped
+
+    monkeypatch.setattr(updates, "stored_features", stop_once_prepared)
+    monkeypatch.setattr(updates, "build_features", lambda *arguments: prepared.set())
+    with pytest.raises(Stopped):
+        updates.update_feature_tables(spark, small_dir, str(tmp_path))
+    assert not (tmp_path / "features").exists()
+
+
 def test_an_update_equals_a_build_from_the_merged_inputs(spark, small_dir, tmp_path):
     merged, output = f"{tmp_path}/merged", f"{tmp_path}/out"
     users = deliveries.upsert_csv_users(spark, small_dir).drop("line_id", "change")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from tripcast.plans.deliveries import CsvInput
 from tripcast.plans.feature_tables import stored_features
 from tripcast.plans.users import all_users
 from tripcast.plans.workspace import Workspace
+from tripcast.session import side_by_side
 from tripcast.sources.digests import digest, table_digest
-from tripcast.sources.files import output_folder, working_table
+from tripcast.sources.files import exists, output_folder, working_table
 from tripcast.sources.tables import read_table
 
 
@@ -34,12 +37,11 @@ def update_feature_tables(
     either version, with the new numeric features in the order of their names.
     """
     folder = output_folder(spark, output_dir, "feature-update")
-    old = stored_features(spark, data_dir, folder, feature_version)
+    has_old = exists(spark, Workspace(spark, folder, feature_version).features_path)
     delivery = CsvInput(spark, data_dir, csv_dir)
     late = read_table(spark, data_dir, "late_sessions").drop("delivered_on")
-    origin = {"update": digest([old.origin, delivery.digest, table_digest(late)])}
-    workspace = Workspace(spark, folder, new_version or f"{feature_version}_{origin['update']}")
 
+    @cache
     def build() -> FeatureTable:
         profiles, actions = delivery.load_both(folder)
         merged = upsert(all_users(spark, data_dir), profiles.where("id != ''"), "id", "line_id")
@@ -49,6 +51,17 @@ def update_feature_tables(
         users = working_table(merged.drop("line_id", "change"))
         return build_features(users, log, preset.FEATURES, holidays)
 
+    def take_in() -> list[str]:
+        digests = [delivery.digest, table_digest(late)]
+        if not has_old:
+            # Both versions are needed, so they are prepared together. The old is published first.
+            build()
+        return digests
+
+    store_old = partial(stored_features, spark, data_dir, folder, feature_version)
+    old, arrived = side_by_side(spark, store_old, take_in)
+    origin = {"update": digest([old.origin, *arrived])}
+    workspace = Workspace(spark, folder, new_version or f"{feature_version}_{origin['update']}")
     new = workspace.store_features(build, origin)
     change = (
         F.when(F.isnull("old"), "added")
