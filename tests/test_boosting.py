@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import RDD, TaskContext
+from pyspark import RDD, TaskContext, cloudpickle
 
 from tests.support import Stopped, rows_of, session_settings, stop_before_publishing
 from tripcast.boosting import blocks, booster, forest
@@ -146,6 +146,15 @@ def test_only_splits_leave_the_executors(data, model, monkeypatch):
     assert sizes[1] < 1.5 * sizes[0]
 
 
+def test_new_nodes_are_collected_without_the_code_of_their_classes(data, model, monkeypatch):
+    monkeypatch.setattr(booster, "MIN_ROWS_TO_SHUFFLE", 0)
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(collect(rdd)) or collected[-1])
+    [fitted] = fit_models([Fit(data, replace(SAMPLED, rounds=1))])
+    assert fitted.nodes == tuple(node for node in model.nodes if node.round_no == 1)
+    assert 0 < sum(len(cloudpickle.dumps(sent)) for sent in collected) < 100 * len(fitted.nodes)
+
+
 def test_executors_find_the_same_splits_in_several_passes_and_after_losses(data, monkeypatch):
     short = replace(UNSAMPLED, rounds=2)
     fits = [Fit(data, short), Fit(data.without(["kind"]), replace(short, rounds=1))]

@@ -16,7 +16,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from tripcast.boosting.blocks import Sums, in_limbs
-from tripcast.boosting.growth import GrowingTree, Settled, SplitSearch
+from tripcast.boosting.growth import GrowingTree, Node, Settled, SplitSearch
 
 # The kinds of record: a task's sums, a parent's histogram, new nodes, and a task's quality sums.
 _PART, _PARENT, _NODES, _QUALITY = range(4)
@@ -53,7 +53,7 @@ class Levels:
         sums: Sums = defaultdict(float)
         for key, (_, value) in sorted(record for record in results if record[1][0] == _QUALITY):
             sums[key] += in_limbs(np.frombuffer(value))
-        nodes = [(key, value) for key, (kind, value) in results if kind == _NODES]
+        nodes = [(key, _as_settled(value)) for key, (kind, value) in results if kind == _NODES]
         return dict(sorted(nodes, key=itemgetter(0))), sums
 
     def descend(self) -> None:
@@ -86,7 +86,7 @@ def _search(
     for key, histogram in histograms.items():
         *tree, node_no = key
         found = tree_of(*tree).search(node_no, histogram.reshape(2, -1, 2), parents.get(key))
-        yield key, (_NODES, [settled for settled, _ in found])
+        yield key, (_NODES, [_as_plain(settled) for settled, _ in found])
         for settled, own in found:
             if settled.wanted:
                 yield (*tree, settled.wanted), (_PARENT, own)
@@ -96,6 +96,15 @@ def _as_record(row: dict) -> Record:
     return tuple(row["key"]), (_PART, row["sums"])
 
 
+def _as_plain(settled: Settled) -> tuple:
+    """Only the numbers: a named tuple would take its class's code along in every pickled batch."""
+    return list(map(tuple, settled.nodes)), settled.test, settled.wanted
+
+
+def _as_settled(plain: Iterable[tuple]) -> list[Settled]:
+    return [Settled([Node(*node) for node in nodes], *rest) for nodes, *rest in plain]
+
+
 def _is_result(record: Record) -> bool:
     return record[1][0] != _PARENT
 
