@@ -207,6 +207,45 @@ def test_columns_that_rows_lack_together_are_summed_once():
     assert entries.has_gaps.tolist() == [True, True, True, False, False]
 
 
+@pytest.mark.parametrize("cut_count", [2, 300])
+def test_layers_hold_each_entry_once_and_give_back_the_bins(cut_count):
+    cuts, counts = tuple(map(float, range(cut_count))), (3, 0, 4, *[1] * (cut_count - 1))
+    bins = Bins(tuple(ColumnBins(name, cuts, counts) for name in "abcd"))
+    values = np.random.default_rng(5).choice([np.nan, -1, 0, 0, 1, 299], (4, 200))
+    values[:3, ::3] = np.nan
+    encoded = bins.encode(values)
+    order, layers = bins.layers(encoded)
+    assert sum(map(len, layers.places)) == bins.entries(encoded).lengths.sum()
+    np.testing.assert_array_equal(layers.bins(), encoded[:, order])
+
+
+def test_one_full_row_does_not_widen_the_stored_sparse_ones(spark, monkeypatch):
+    names = tuple(f"x{i}" for i in range(40))
+    values = [f"if(id = 0, 1, 0) AS {name}" for name in names]
+    rows = spark.range(2000).selectExpr("id", "string(id % 2) AS label", *values)
+    sparse = TrainingSet.prepare(rows, FeatureLayout(names, Vocabulary()), "id", "label")
+    packed, pack = [], booster.pack
+    monkeypatch.setattr(booster, "pack", lambda *given: packed.append(pack(*given)) or packed[-1])
+    with Booster([Fit(sparse)]):
+        assert sum(len(stored) for [stored] in packed[0].collect()) < 50 * 2000
+
+
+def test_many_blocks_in_pieces_give_the_same_model_after_a_loss(spark, data, model, monkeypatch):
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 100)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda *given: cached.append(persist(*given)) or cached[-1])
+    small_batches = session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    with small_batches, Booster([Fit(data, SAMPLED)]) as running:
+        for _ in range(4):
+            running.boost()
+        for pieces in cached:
+            pieces.unpersist(blocking=True)
+        running.finish()
+        assert running.models() == [model]
+    assert cached and not any(pieces.getStorageLevel().useMemory for pieces in cached)
+
+
 def test_sums_stay_exact_beyond_the_precision_of_a_double(spark, monkeypatch):
     monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
 

@@ -87,9 +87,33 @@ class Entries(NamedTuple):
     gaps: np.ndarray
     has_gaps: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Entries:
-        """The entries of these rows, in their order."""
-        return Entries(self.places[rows], self.lengths[rows], self.gaps, self.has_gaps[rows])
+
+class Layers(NamedTuple):
+    """The ``Entries`` of rows that come in order of falling length, without any padding.
+
+    ``places`` holds the rows' first places, their second and so on, each up to the last row that
+    has one. ``widths`` counts each column's bins, and ``fullest`` names the one that is not listed.
+    """
+
+    places: list[np.ndarray]
+    gaps: np.ndarray
+    has_gaps: np.ndarray
+    widths: np.ndarray
+    fullest: np.ndarray
+
+    def bins(self) -> np.ndarray:
+        """The (column, row) matrix of bins, which is quicker to restore than to fetch."""
+        rows = np.arange(len(self.has_gaps))
+        columns = np.arange(len(self.widths)).repeat(self.widths)
+        numbers = np.concatenate([np.arange(n, dtype=self.fullest.dtype) for n in self.widths])
+        bins = np.empty((len(self.widths), len(rows)), self.fullest.dtype)
+        bins[:] = self.fullest[:, None]
+        bins[columns[self.gaps]] *= ~self.has_gaps
+        flat, offsets = bins.reshape(-1), columns * len(rows)
+        for layer in self.places:
+            places = layer.astype(np.intp)
+            flat[offsets.take(places) + rows[: len(places)]] = numbers.take(places)
+        return bins
 
 
 @dataclass(frozen=True)
@@ -144,6 +168,16 @@ class Bins:
         places = np.sort(np.ascontiguousarray(places.T), axis=1)[:, : lengths.max()]
         return Entries(np.ascontiguousarray(places), lengths, starts[lacked], has_gaps)
 
+    def layers(self, bins: np.ndarray) -> tuple[np.ndarray, Layers]:
+        """The rows by falling number of ``entries``, and their entries in that order."""
+        places, lengths, gaps, has_gaps = self.entries(bins)
+        order = lengths.argsort(kind="stable")[::-1]
+        counts = len(lengths) - np.bincount(lengths).cumsum()
+        layers = [layer[:filled].copy() for layer, filled in zip(places[order].T, counts)]
+        widths = np.diff(self.starts, append=self.size)
+        fullest = (self.fullest - self.starts).astype(bins.dtype)
+        return order, Layers(layers, gaps, has_gaps[order], widths, fullest)
+
     def candidates(self) -> Iterator[Candidate]:
         """Every possible split, by feature and threshold."""
         features = count()

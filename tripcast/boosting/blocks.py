@@ -1,23 +1,27 @@
 """Rows packed into blocks of arrays, for jobs that pass over the same rows many times.
 
-A block is a tuple of arrays for one Arrow batch of rows. It is stored as one binary value, so a
-pass costs no conversion per row. Blocks stay on the executors; only sums of a stated size leave.
+A block is a tuple of arrays for some Arrow batches of rows. Blocks are cached as an RDD, whose
+bytes reach Python as they are; a cached table would convert them to rows and to Arrow on every
+pass. Blocks stay on the executors; only sums of a stated size leave.
 """
 
 from __future__ import annotations
 
+import gc
+import io
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tripcast.sources.files import checkpoint
 
@@ -25,16 +29,15 @@ UPDATES_PER_CHECKPOINT = 5
 MERGE_FAN_IN = 64
 COLLECT_BYTES = 64 * 2**20
 LIMB = 2.0**26
+OBJECTS_WORTH_FREEZING = 25_000
+
+# Blocks are cached in pieces: the JVM rounds large arrays up to whole heap regions, and Spark does
+# not count that waste.
+PIECE_BYTES = 200_000
 
 Sums = dict[tuple[int, ...], np.ndarray]
 
-_BLOCK_SCHEMA = StructType().add("block", BinaryType())
-_SUM_SCHEMA = (
-    StructType()
-    .add("key", ArrayType(LongType()))
-    .add("source", IntegerType())
-    .add("sums", BinaryType())
-)
+_PIECE_SCHEMA = StructType().add("piece", BinaryType())
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -49,13 +52,16 @@ def in_limbs(values: np.ndarray) -> np.ndarray:
     return np.array([multiples, values - multiples])
 
 
-def pack(rows: DataFrame, make_block: Callable[[pa.RecordBatch], tuple]) -> DataFrame:
-    """A table with one block per Arrow batch of ``rows``."""
+def pack(rows: DataFrame, make_block: Callable[..., tuple], batch_count: int = 1) -> DataFrame:
+    """The pieces of one ``make_block(*batches)`` per ``batch_count`` Arrow batches of ``rows``."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode(make_block(batch)) for batch in batches if batch.num_rows)
+        filled = (batch for batch in batches if batch.num_rows)
+        while some := list(islice(filled, batch_count)):
+            for piece in _encode(make_block(*some)):
+                yield pa.record_batch({"piece": [piece]})
 
-    return rows.mapInArrow(task, _BLOCK_SCHEMA)
+    return rows.mapInArrow(task, _PIECE_SCHEMA)
 
 
 class Blocks:
@@ -65,30 +71,28 @@ class Blocks:
     """
 
     def __init__(self, table: DataFrame):
-        self._table = checkpoint(table).persist()
-        self.tasks = self._table.rdd.getNumPartitions()
-        self._outdated: list[DataFrame] = []
+        self._spark = table.sparkSession
+        self._pieces = _checkpointed(table).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.tasks = self._pieces.getNumPartitions()
+        self._outdated: list[RDD] = []
         self._updates = 0
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._table.unpersist()
+        self._pieces.unpersist()
         self._free_outdated()
 
     def update(self, change: Callable[[tuple], tuple]) -> None:
         """Replace each block by ``change(block)``, as part of the next pass."""
-
-        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encode(change(block)) for block in _decode(batches))
-
-        table = self._table.mapInArrow(task, _BLOCK_SCHEMA)
+        pieces = self._pieces.mapPartitions(_decode).map(change).flatMap(_encode)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            table = checkpoint(table)
-        self._outdated.append(self._table)
-        self._table = table.persist()
+            rows = pieces.map(lambda piece: (piece,))
+            pieces = _checkpointed(self._spark.createDataFrame(rows, _PIECE_SCHEMA))
+        self._outdated.append(self._pieces)
+        self._pieces = pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def sum(self, accumulate: Callable[[Sums, tuple], None], task_bytes: int) -> Sums:
         """Sum float arrays by key, each block adding its part with ``accumulate(sums, block)``.
@@ -99,24 +103,26 @@ class Blocks:
         exact within each task stay exact over millions of tasks.
         """
         with self.task_sums(accumulate) as partials:
-            copies = self.tasks
+            copies, parts = self.tasks, partials.mapPartitionsWithIndex(_by_source)
             while copies > 1 and copies * task_bytes > COLLECT_BYTES:
                 copies = math.ceil(copies / MERGE_FAN_IN)
-                grouped = partials.withColumn("source", F.col("source") % copies)
-                partials = grouped.groupBy("key", "source").applyInArrow(_merge_group, _SUM_SCHEMA)
-            return _add_by_key(partials.toArrow())
+                parts = parts.map(partial(_regroup, copies)).groupByKey().mapValues(_total)
+            by_key = defaultdict(list)
+            for (key, _), values in parts.collect():
+                by_key[key].append(values)
+            return {key: _total(own) for key, own in by_key.items()}
 
     @contextmanager
-    def task_sums(self, accumulate: Callable[[Sums, tuple], None]) -> Iterator[DataFrame]:
-        """One pass: each task's own (key, source, sums), to be read in the ``with`` block."""
+    def task_sums(self, accumulate: Callable[[Sums, tuple], None]) -> Iterator[RDD]:
+        """One pass: each task's own (key, bytes of the sums), to be read in the ``with`` block."""
 
-        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def task(pieces: Iterable[bytes]) -> Iterator[tuple]:
             sums: Sums = defaultdict(float)
-            for block in _decode(batches):
+            for block in _decode(pieces):
                 accumulate(sums, block)
-            yield _sum_rows(sums, TaskContext.get().partitionId())
+            return ((key, values.tobytes()) for key, values in sums.items())
 
-        yield self._table.mapInArrow(task, _SUM_SCHEMA)
+        yield self._pieces.mapPartitions(task)
         self._free_outdated()
 
     def _free_outdated(self) -> None:
@@ -124,31 +130,46 @@ class Blocks:
             self._outdated.pop().unpersist()
 
 
-def _encode(block: tuple) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(tuple(block), pickle.HIGHEST_PROTOCOL)]})
+def _encode(block: tuple) -> Iterator[bytes]:
+    """A block's pieces, ended by an empty one."""
+    data = pickle.dumps(tuple(block), pickle.HIGHEST_PROTOCOL)
+    yield from (data[start : start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES))
+    yield b""
+
+
+def _decode(pieces: Iterable[bytes]) -> Iterator[tuple]:
+    _prepare_worker()
+    buffer = io.BytesIO()
+    for piece in pieces:
+        buffer.write(piece)
+        if not piece:
+            buffer.seek(0)
+            yield pickle.load(buffer)
+            buffer.seek(0)
+
+
+def _prepare_worker() -> None:
+    """Spare a Python worker two costs that would otherwise come back with every short task."""
+    # Garbage is collected after each task, which searches all imported modules unless frozen.
+    if len(gc.get_objects()) > OBJECTS_WORTH_FREEZING:
+        gc.collect()
+        gc.freeze()
+    # Once so large an array was freed, glibc reuses the memory of blocks instead of mapping more.
+    np.empty(31 * 2**20, np.uint8)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["block"])
+def _checkpointed(table: DataFrame) -> RDD:
+    return checkpoint(table).rdd.map(lambda row: bytes(row.piece))
 
 
-def _sum_rows(sums: Sums, source: int) -> pa.RecordBatch:
-    parts = [(key, limb) for key, values in sums.items() for limb in np.atleast_2d(values)]
-    return pa.record_batch(
-        {
-            "key": pa.array([key for key, _ in parts], pa.list_(pa.int64())),
-            "source": pa.array([source] * len(parts), pa.int32()),
-            "sums": pa.array([limb.tobytes() for _, limb in parts], pa.binary()),
-        }
-    )
+def _by_source(source: int, partials: Iterable[tuple]) -> Iterator[tuple]:
+    return (((key, source), np.frombuffer(sums)) for key, sums in partials)
 
 
-def _add_by_key(partials: pa.Table) -> Sums:
-    parts = defaultdict(list)
-    for key, value in zip(map(tuple, partials["key"].to_pylist()), partials["sums"]):
-        parts[key].append(np.frombuffer(value.as_buffer()))
-    return {key: in_limbs(np.array(own)).sum(axis=1) for key, own in parts.items()}
+def _regroup(copies: int, part: tuple) -> tuple:
+    (key, source), values = part
+    return (key, source % copies), values
 
 
-def _merge_group(partials: pa.Table) -> pa.Table:
-    return pa.table(_sum_rows(_add_by_key(partials), partials["source"][0].as_py()))
+def _total(parts: Iterable[np.ndarray]) -> np.ndarray:
+    return in_limbs(np.vstack(list(parts))).sum(axis=1)

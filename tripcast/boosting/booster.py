@@ -44,6 +44,7 @@ MIN_ROWS_PER_TASK = 8_000
 MIN_ROWS_TO_SHUFFLE = 16_000
 MAX_BYTES_PER_TASK = 128 * 2**20
 HISTOGRAM_BYTES_PER_PASS = 64 * 2**20
+BATCHES_PER_BLOCK = 5
 
 
 @dataclass(frozen=True)
@@ -295,17 +296,18 @@ def _pack_rows(rows: DataFrame, data: TrainingSet, fits: Sequence[int], tasks: i
     layout, bins, class_count = data.binned_layout, data.bins, len(data.classes)
     vocabulary = layout.vocabulary
 
-    def make_block(batch: pa.RecordBatch) -> Block:
-        encoded = bins.encode(as_matrix(batch["values"]))
-        entries = bins.entries(encoded)
-        order = entries.lengths.argsort(kind="stable")
-        return Block(
-            labels=batch["label"].fill_null(-1).to_numpy()[order],
-            id_hashes=batch["id_hash"].to_numpy().view(np.uint64)[order],
-            bins=encoded.take(order, axis=1),
-            entries=tuple(entries.take(order)),
-            margins={fit: np.zeros((class_count, batch.num_rows)) for fit in fits},
+    def make_block(*batches: pa.RecordBatch) -> Block:
+        table = pa.Table.from_batches(batches)
+        encoded = np.hstack([bins.encode(as_matrix(batch["values"])) for batch in batches])
+        order, layers = bins.layers(encoded)
+        block = Block(
+            labels=table["label"].fill_null(-1).to_numpy()[order],
+            id_hashes=table["id_hash"].to_numpy().view(np.uint64)[order],
+            layers=tuple(layers),
+            margins={},
+            normalizers={},
         )
+        return block.with_margins({fit: np.zeros((class_count, table.num_rows)) for fit in fits})
 
     values = [*map(named, layout.numeric), *map(vocabulary.position, vocabulary.columns)]
     selected = rows.select(
@@ -313,7 +315,7 @@ def _pack_rows(rows: DataFrame, data: TrainingSet, fits: Sequence[int], tasks: i
         F.xxhash64(named(data.id_column)).alias("id_hash"),
         F.array(*values).cast("array<double>").alias("values"),
     )
-    return pack(selected.repartition(tasks), make_block)
+    return pack(selected.repartition(tasks), make_block, BATCHES_PER_BLOCK)
 
 
 def _binned_trees(nodes: Iterable[Node], tests: Mapping[tuple, BinTest]) -> list[BinnedTree]:

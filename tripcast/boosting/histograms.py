@@ -7,30 +7,33 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripcast.boosting.binning import BinTest, Entries
+from tripcast.boosting.binning import BinTest, Layers
 from tripcast.boosting.blocks import Sums
-from tripcast.boosting.softmax import derivatives_at, softmax
+from tripcast.boosting.softmax import derivatives_at, normalizers
 
 # Derivatives are rounded to whole multiples of 1 / SCALE, whatever the number of rows, so that
 # their sums are the same in any order. A double holds the sum over twice a task's rows exactly.
 SCALE = 2.0**32
 MAX_ROWS_PER_TASK = 2**20
 
-# Rows added to a histogram at once; few enough for the temporary arrays to stay in the CPU cache.
-_ROWS_AT_ONCE = 512
-
 
 class Block(NamedTuple):
-    """Some rows, ordered by their number of ``entries``: the fields of an ``Entries``.
+    """Some rows, in the order of their ``layers``: the fields of a ``Layers``.
 
-    ``bins`` is a (column, row) matrix. Each fit on these rows has (class, row) ``margins``.
+    Each fit on these rows has (class, row) ``margins``, and their ``normalizers``, which serve all
+    levels of a round.
     """
 
     labels: np.ndarray
     id_hashes: np.ndarray
-    bins: np.ndarray
-    entries: tuple[np.ndarray, ...]
+    layers: tuple
     margins: dict[int, np.ndarray]
+    normalizers: dict[int, np.ndarray]
+
+    def with_margins(self, margins: dict[int, np.ndarray]) -> Block:
+        """The same rows with other margins."""
+        found = {fit: normalizers(own) for fit, own in margins.items()}
+        return self._replace(margins=margins, normalizers=found)
 
 
 class Request(NamedTuple):
@@ -58,9 +61,11 @@ class BinnedTree(NamedTuple):
 def add_block(requests: Mapping[int, Request], measure: bool, sums: Sums, fields: tuple) -> None:
     """Add a block to the requested histograms and, if ``measure``, to its fits' quality."""
     block = Block(*fields)
+    has_splits = any(any(requests[fit].tests) for fit in block.margins if fit in requests)
+    bins = Layers(*block.layers).bins() if has_splits else np.empty((0, len(block.labels)))
     for fit in block.margins:
         if fit in requests:
-            _add_derivatives(requests[fit], sums, block, fit)
+            _add_derivatives(requests[fit], sums, block, bins, fit)
         if measure:
             _add_quality(sums, block, fit)
 
@@ -68,14 +73,13 @@ def add_block(requests: Mapping[int, Request], measure: bool, sums: Sums, fields
 def add_trees(trees: Mapping[int, Sequence[BinnedTree]], fields: tuple) -> Block:
     """The block with its fits' new trees added to the margins."""
     block = Block(*fields)
+    bins = Layers(*block.layers).bins()
     margins = {fit: own.copy() for fit, own in block.margins.items()}
-    everyone = np.ones(len(block.labels), bool)
     for fit, own in margins.items():
         for tree in trees.get(fit, ()):
-            members = _members(block.bins, tree.tests, everyone)
-            for node, value in tree.leaves.items():
-                np.add.at(own[tree.class_id], members[node].nonzero()[0], value)
-    return block._replace(margins=margins)
+            values = np.array([0.0, *tree.leaves.values()])
+            own[tree.class_id] += values.take(_reached(bins, tree.tests, list(tree.leaves)))
+    return block.with_margins(margins)
 
 
 def in_sample(id_hashes: np.ndarray, key: int, fraction: float) -> np.ndarray:
@@ -86,28 +90,23 @@ def in_sample(id_hashes: np.ndarray, key: int, fraction: float) -> np.ndarray:
     return (mixed >> 32) < round(fraction * 2**32)
 
 
-def _add_derivatives(request: Request, sums: Sums, block: Block, fit: int) -> None:
+def _add_derivatives(
+    request: Request, sums: Sums, block: Block, bins: np.ndarray, fit: int
+) -> None:
     """Per (fit, class, node), the sums of both derivatives by entry, and last over all rows."""
-    probabilities = softmax(block.margins[fit])
-    everyone = np.ones(len(block.labels), bool)
-    entries, roots = Entries(*block.entries), []
+    layers, margins = Layers(*block.layers), block.margins[fit]
+    peaks = margins.max(axis=0)
     for class_id, nodes in enumerate(request.nodes):
         if not nodes:
             continue
-        members = _members(block.bins, request.tests[class_id], everyone)
-        node_rows = [members[node].nonzero()[0] for node in nodes]
-        pairs = _pairs(request, block, class_id, probabilities[class_id], np.concatenate(node_rows))
-        for node, rows in zip(nodes, node_rows):
-            key = (fit, class_id, node)
-            if key not in sums:
-                sums[key] = np.zeros(request.bin_count + 1, complex)
-            target, pairs = (sums[key], pairs[: len(rows)]), pairs[len(rows) :]
-            if node == 1:
-                roots.append(target)
-            else:
-                _scatter([target], entries, rows)
-    if roots:
-        _scatter(roots, entries, everyone.nonzero()[0])
+        reached = _reached(bins, request.tests[class_id], nodes)
+        rows = np.flatnonzero(reached > 0)
+        powers = np.exp(margins[class_id].take(rows) - peaks.take(rows))
+        pairs = _pairs(request, block, class_id, powers / block.normalizers[fit].take(rows), rows)
+        histograms = np.zeros((len(nodes), request.bin_count + 1), complex)
+        _scatter(histograms, layers, rows, reached[rows] - 1, pairs)
+        for node, histogram in zip(nodes, histograms):
+            sums[fit, class_id, node] += histogram
 
 
 def _pairs(
@@ -117,7 +116,7 @@ def _pairs(
 
     As one complex number, both derivatives are added in a single step.
     """
-    first, second = derivatives_at(probabilities.take(rows), block.labels.take(rows) == class_id)
+    first, second = derivatives_at(probabilities, block.labels.take(rows) == class_id)
     drawn = in_sample(block.id_hashes.take(rows), request.sample_keys[class_id], request.subsample)
     scale = drawn * SCALE
     pairs = np.empty(len(rows), complex)
@@ -131,44 +130,47 @@ def _add_quality(sums: Sums, block: Block, fit: int) -> None:
     Rank 0 stands for a label that training lacks, which adds nothing to the loss.
     """
     known = np.flatnonzero(block.labels >= 0)
-    labels, margins = block.labels[known], block.margins[fit][:, known]
-    own = (labels, np.arange(len(known)))
+    labels, margins = block.labels[known], block.margins[fit].take(known, axis=1)
+    own = margins[labels, np.arange(len(known))]
     earlier_class = np.arange(len(margins))[:, None] < labels
-    ahead = (margins > margins[own]) | ((margins == margins[own]) & earlier_class)
+    ahead = (margins > own) | ((margins == own) & earlier_class)
     by_rank = np.bincount(ahead.sum(axis=0) + 1, minlength=len(margins) + 1)
     by_rank[0] = len(block.labels) - len(known)
-    loss = -np.log(softmax(margins)[own]).sum()
+    powers = np.exp(own - margins.max(axis=0, initial=-np.inf))
+    loss = -np.log(powers / block.normalizers[fit][known]).sum()
     sums[(fit,)] += np.array([loss, *by_rank])
 
 
-def _members(
-    bins: np.ndarray, tests: Mapping[int, BinTest], at_root: np.ndarray
-) -> dict[int, np.ndarray]:
-    """Which rows reach each node. The children of node n are 2n and 2n + 1."""
-    members = {1: at_root}
-    for node, (column, first, last, missing_left) in sorted(tests.items()):
-        # Bins are unsigned, so those below the range wrap around to above it.
-        inside = members[node] & (bins[column] - first <= bins.dtype.type(last - first))
-        outside = members[node] ^ inside
-        sides = (outside, inside) if missing_left else (inside, outside)
-        members[2 * node], members[2 * node + 1] = sides
-    return members
+def _reached(bins: np.ndarray, tests: Mapping[int, BinTest], nodes: Sequence[int]) -> np.ndarray:
+    """Which of ``nodes`` each row reaches, counted from 1; 0 for none.
+
+    None of them may lie below another. The children of node n are 2n and 2n + 1.
+    """
+    number = np.min_scalar_type(len(nodes)).type
+    below = {node: number(place) for place, node in enumerate(nodes, start=1)}
+    for node, (column, first, last, missing_left) in sorted(tests.items(), reverse=True):
+        if 2 * node in below or 2 * node + 1 in below:
+            left, right = below.pop(2 * node, number(0)), below.pop(2 * node + 1, number(0))
+            inside, outside = (right, left) if missing_left else (left, right)
+            # Bins are unsigned, so those below the range wrap around to above it.
+            is_inside = bins[column] - first <= bins.dtype.type(last - first)
+            # This chooses as np.where does, but without a branch per row.
+            below[node] = outside ^ ((inside ^ outside) * is_inside.view(np.uint8))
+    return np.broadcast_to(below[1], bins.shape[1])
 
 
 def _scatter(
-    targets: Sequence[tuple[np.ndarray, np.ndarray]], entries: Entries, rows: np.ndarray
+    histograms: np.ndarray, layers: Layers, rows: np.ndarray, targets: np.ndarray, pairs: np.ndarray
 ) -> None:
-    """Add the same rows to several histograms, each given with its pairs for those rows."""
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        some = slice(start, start + _ROWS_AT_ONCE)
-        longest = entries.lengths[rows[some][-1]]
-        places = entries.places.take(rows[some], axis=0)[:, :longest].astype(np.intp).ravel()
-        for histogram, pairs in targets:
-            total = histogram[-1]
-            np.add.at(histogram, places, pairs[some].repeat(longest))
-            # The last place has taken the padding.
-            histogram[-1] = total
-    has_gaps = entries.has_gaps.take(rows)
-    for histogram, pairs in targets:
-        histogram[entries.gaps] += pairs[has_gaps].sum()
-        histogram[-1] += pairs.sum()
+    """Add the ``pairs`` of ascending ``rows``, each to the histogram that its target numbers."""
+    flat = histograms.reshape(-1)
+    offsets = targets.astype(np.min_scalar_type(len(flat))) * histograms.shape[1]
+    is_whole = len(histograms) == 1 and len(rows) == len(layers.has_gaps)
+    counts = rows.searchsorted(list(map(len, layers.places)))
+    for layer, count in zip(layers.places, counts[counts > 0].tolist()):
+        places = layer if is_whole else layer.take(rows[:count]) + offsets[:count]
+        np.add.at(flat, places.astype(np.intp), pairs[:count])
+    totals = np.zeros(2 * len(histograms), complex)
+    np.add.at(totals, 2 * targets.astype(np.intp) + layers.has_gaps.take(rows), pairs)
+    histograms[:, layers.gaps] += totals[1::2, None]
+    histograms[:, -1] += totals[::2] + totals[1::2]

@@ -13,7 +13,6 @@ from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import DataFrame
 
 from tripcast.boosting.blocks import Sums, in_limbs
 from tripcast.boosting.growth import GrowingTree, Node, Settled, SplitSearch
@@ -37,17 +36,17 @@ class Levels:
         self._above: list = []
         self._current: list = []
 
-    def settle(self, partials: DataFrame, round_no: int) -> tuple[dict[Key, list[Settled]], Sums]:
+    def settle(self, partials: RDD, round_no: int) -> tuple[dict[Key, list[Settled]], Sums]:
         """The new nodes by wanted (fit, class, node), and the quality sums, of one pass."""
         search = partial(_search, self._searches, round_no)
         if self._partitions:
-            parts = partials.rdd.map(_as_record).partitionBy(self._partitions, _tree_number)
+            parts = partials.map(_as_record).partitionBy(self._partitions, _tree_number)
             # The parents are partitioned like the parts already, so they stay where they are.
             both = reduce(RDD.union, self._above, parts).partitionBy(self._partitions, _tree_number)
             self._current.append(both.mapPartitions(search, preservesPartitioning=True).cache())
             results = self._current[-1].filter(_is_result).collect()
         else:
-            parts = list(map(_as_record, partials.toArrow().to_pylist()))
+            parts = list(map(_as_record, partials.collect()))
             self._current.append(list(search(sum(self._above, parts))))
             results = list(filter(_is_result, self._current[-1]))
         sums: Sums = defaultdict(float)
@@ -92,8 +91,9 @@ def _search(
                 yield (*tree, settled.wanted), (_PARENT, own)
 
 
-def _as_record(row: dict) -> Record:
-    return tuple(row["key"]), (_PART, row["sums"])
+def _as_record(part: tuple[Key, bytes]) -> Record:
+    key, sums = part
+    return key, (_PART, sums)
 
 
 def _as_plain(settled: Settled) -> tuple:

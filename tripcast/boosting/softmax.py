@@ -11,6 +11,12 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=0)
 
 
+def normalizers(margins: np.ndarray) -> np.ndarray:
+    """What ``softmax`` divides by: a probability is exp(margin - highest margin) over this."""
+    peaks = margins.max(axis=0, initial=-np.inf)
+    return sum((np.exp(own - peaks) for own in margins), np.zeros(len(peaks)))
+
+
 def derivatives(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``derivatives_at`` every class's probability, for every entity."""
     return derivatives_at(softmax(margins), np.arange(len(margins))[:, None] == labels)
