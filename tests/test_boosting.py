@@ -146,6 +146,16 @@ def test_only_splits_leave_the_executors(data, model, monkeypatch):
     assert sizes[1] < 1.5 * sizes[0]
 
 
+@pytest.mark.parametrize("rows_per_task", [400, 150])
+def test_few_rows_keep_their_histograms_on_the_executors(data, model, monkeypatch, rows_per_task):
+    monkeypatch.setattr(booster, "MAX_ROWS_PER_TASK", rows_per_task)
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(collect(rdd)) or collected[-1])
+    [fitted] = fit_models([Fit(data, replace(SAMPLED, rounds=1))])
+    assert fitted.nodes == tuple(node for node in model.nodes if node.round_no == 1)
+    assert 0 < sum(len(cloudpickle.dumps(sent)) for sent in collected) < 100 * len(fitted.nodes)
+
+
 def test_new_nodes_are_collected_without_the_code_of_their_classes(data, model, monkeypatch):
     monkeypatch.setattr(booster, "MIN_ROWS_TO_SHUFFLE", 0)
     collected, collect = [], RDD.collect

@@ -27,28 +27,21 @@ Record = tuple[Key, tuple[int, object]]
 class Levels:
     """Settles the levels of all fits' trees, one after the other, in so many ``partitions``.
 
-    With no partitions it works in this process, which suits the small trees of few rows.
+    With no partitions one task both sums and searches, which spares few rows the shuffle.
     """
 
     def __init__(self, searches: Sequence[SplitSearch], partitions: int):
         self._searches = searches
         self._partitions = partitions
-        self._above: list = []
-        self._current: list = []
+        self._above: list[RDD] = []
+        self._current: list[RDD] = []
 
     def settle(self, partials: RDD, round_no: int) -> tuple[dict[Key, list[Settled]], Sums]:
         """The new nodes by wanted (fit, class, node), and the quality sums, of one pass."""
         search = partial(_search, self._searches, round_no)
-        if self._partitions:
-            parts = partials.map(_as_record).partitionBy(self._partitions, _tree_number)
-            # The parents are partitioned like the parts already, so they stay where they are.
-            both = reduce(RDD.union, self._above, parts).partitionBy(self._partitions, _tree_number)
-            self._current.append(both.mapPartitions(search, preservesPartitioning=True).cache())
-            results = self._current[-1].filter(_is_result).collect()
-        else:
-            parts = list(map(_as_record, partials.collect()))
-            self._current.append(list(search(sum(self._above, parts))))
-            results = list(filter(_is_result, self._current[-1]))
+        records = self._with_parents(partials.map(_as_record))
+        self._current.append(records.mapPartitions(search, preservesPartitioning=True).cache())
+        results = self._current[-1].filter(_is_result).collect()
         sums: Sums = defaultdict(float)
         for key, (_, value) in sorted(record for record in results if record[1][0] == _QUALITY):
             sums[key] += in_limbs(np.frombuffer(value))
@@ -57,9 +50,8 @@ class Levels:
 
     def descend(self) -> None:
         """End a level: its histograms become the parents, and the former parents are freed."""
-        if self._partitions:
-            for records in self._above:
-                records.unpersist()
+        for records in self._above:
+            records.unpersist()
         self._above, self._current = self._current, []
 
     def clear(self) -> None:
@@ -67,6 +59,14 @@ class Levels:
         self.descend()
         self.descend()
 
+    def _with_parents(self, parts: RDD) -> RDD:
+        """The parts and the level above, with all records of a tree in one partition."""
+        if not self._partitions:
+            return reduce(RDD.union, self._above, parts).coalesce(1)
+        parts = parts.partitionBy(self._partitions, _tree_number)
+        # The parents are partitioned like the parts already, so they stay where they are.
+        return reduce(RDD.union, self._above, parts).partitionBy(self._partitions, _tree_number)
+
 
 def _search(
     searches: Sequence[SplitSearch], round_no: int, records: Iterable[Record]
